@@ -39,12 +39,16 @@ class ForestParams:
 
 @dataclass(frozen=True)
 class SearchParams:
-    """The model search. ``time_limit`` is in seconds; ``problem_type`` is 'binary' or 'regression'."""
+    """The model search. ``time_limit`` is in seconds; ``problem_type`` is 'binary' or 'regression'.
+
+    The best model is saved in ``model_folder``, or else in the workspace.
+    """
 
     presets: str = "good_quality"
     time_limit: int = 300
     eval_metric: str = "f1"
     problem_type: str = "binary"
+    model_folder: str | None = None
     replace_model: bool = True
     n_bins: int = 32
     seed: int = SEED
@@ -56,9 +60,10 @@ class SearchParams:
 
 @dataclass(frozen=True)
 class SynthesisParams:
-    """How many synthetic rows to draw."""
+    """How many synthetic rows to draw, and whether numbers follow an 'empirical' or a 'beta' distribution."""
 
     n_rows: int = 100
+    marginal: str = "empirical"
     seed: int = SEED
 
 

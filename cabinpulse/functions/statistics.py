@@ -9,11 +9,16 @@ CONFUSION_COUNTS = ("true_pos", "false_pos", "false_neg", "true_neg")
 SMALLEST_PROBABILITY = 1e-15
 
 
-def confusion_counts(label: Column, prediction: Column) -> list[Column]:
+def count_where(condition: Column, weight: Column) -> Column:
+    """The number of cases that meet the condition, each row standing for ``weight`` cases."""
+    return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
+
+
+def confusion_counts(label: Column, prediction: Column, weight: Column) -> list[Column]:
     """The four aggregates of ``CONFUSION_COUNTS``, with label 1 as the positive class."""
     actual, predicted = label == 1, prediction == 1
     cases = (actual & predicted, ~actual & predicted, actual & ~predicted, ~actual & ~predicted)
-    return [F.count_if(case).alias(name) for name, case in zip(CONFUSION_COUNTS, cases)]
+    return [count_where(case, weight).alias(name) for name, case in zip(CONFUSION_COUNTS, cases)]
 
 
 def n_judged() -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.config import ForestParams
-from cabinpulse.functions.columns import constant_array, require_columns, text_columns
-from cabinpulse.models.features import bin_edges, bin_number, quantile_knots
+from cabinpulse.functions.columns import bin_number, constant_array, require_columns, text_columns
+from cabinpulse.models.features import bin_edges, quantile_knots
 from cabinpulse.models.forest import Codes
 from cabinpulse.models.training_set import bootstrap_pieces, two_classes, weighted_cells, with_known_target
 from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +53,7 @@ class Blend:
 
 @dataclass(frozen=True)
 class Stack:
-    """A second-level model that reads the first level's estimates from the vector ``first_level``."""
+    """A second-level model that reads the first level's estimates from the array ``first_level``."""
 
     members: Sequence[Model]
     top: Model
@@ -65,4 +64,4 @@ class Stack:
 
 
 def with_first_level(rows: DataFrame, estimates: Sequence[str]) -> DataFrame:
-    return rows.withColumn("first_level", array_to_vector(F.array(*estimates)))
+    return rows.withColumn("first_level", F.array(*estimates))

@@ -1,15 +1,21 @@
 """The kinds of model that a search can try, each as a function from a training set to a fitted model."""
 
+from __future__ import annotations
+
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import Estimator, Transformer, classification, regression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabinpulse.models.ensembles import Model
 from cabinpulse.models.extra_trees import ExtraTrees, grow_extra_trees
-from cabinpulse.models.training_set import TrainingSet, bootstrap_pieces, tasks_for_fit
+from cabinpulse.models.linear import LinearModel, fit_ridge
+from cabinpulse.models.training_set import TrainingSet, bootstrap_pieces
+from cabinpulse.sizing import spread, tasks_for
 
 # Leaves keep at least this share of the training rows, so that their means are not noise.
 _LEAF_SHARE = 0.001
@@ -22,8 +28,9 @@ class MllibModel:
     fitted: Transformer
 
     @classmethod
-    def fit(cls, estimator: Estimator, table: DataFrame) -> "MllibModel":
-        fitted = estimator.fit(table)
+    def fit(cls, estimator: Estimator, table: DataFrame) -> MllibModel:
+        # The copy has no training summary. A summary holds the session, which tasks cannot always be sent.
+        fitted = estimator.fit(table).copy()
         if fitted.hasParam("probabilityCol"):
             return cls(fitted.setProbabilityCol("_output").setRawPredictionCol("").setPredictionCol(""))
         return cls(fitted.setPredictionCol("_output"))
@@ -33,21 +40,6 @@ class MllibModel:
         return self.fitted.transform(rows).withColumn(name, estimate).drop("_output")
 
 
-def _tree_settings(training: TrainingSet) -> dict:
-    return {
-        "featuresCol": "ordinal",
-        "weightCol": "weight",
-        "maxBins": max(training.space.bin_counts),
-        "minWeightFractionPerNode": _LEAF_SHARE,
-        "seed": training.seed,
-    }
-
-
-def _boosting(training: TrainingSet) -> Estimator:
-    estimator = classification.GBTClassifier if training.binary else regression.GBTRegressor
-    return estimator(maxDepth=5, stepSize=0.3, **_tree_settings(training))
-
-
 def forest(training: TrainingSet, n_trees: int = 20, max_depth: int = 8) -> MllibModel:
     estimator = classification.RandomForestClassifier if training.binary else regression.RandomForestRegressor
     settings = {"numTrees": n_trees, "maxDepth": max_depth, "cacheNodeIds": True, **_tree_settings(training)}
@@ -69,30 +61,41 @@ def boosted_trees_until_no_gain(training: TrainingSet, watched_fold: int, max_tr
 
 def extra_trees(training: TrainingSet, n_trees: int = 32, max_depth: int = 10) -> ExtraTrees:
     min_leaf_weight = max(_LEAF_SHARE * training.n_rows, 1)
-    return grow_extra_trees(training.cells, training.space.bin_counts, n_trees, max_depth, min_leaf_weight, training.seed)
+    bin_counts = training.space.bin_counts
+    return grow_extra_trees(training.cells, bin_counts, n_trees, max_depth, min_leaf_weight, training.seed)
 
 
-def linear(training: TrainingSet) -> MllibModel:
-    """Logistic or least-squares regression. The slight ridge penalty is there because indicators are collinear."""
-    estimator = classification.LogisticRegression if training.binary else regression.LinearRegression
-    settings = {"featuresCol": "scaled", "weightCol": "weight", "regParam": 1e-4, "tol": 1e-5}
-    return MllibModel.fit(estimator(**settings), training.for_mllib(training.cells))
+def linear(training: TrainingSet) -> LinearModel:
+    """Logistic or least-squares regression on category indicators and standardised numbers."""
+    return fit_ridge(training.cells, training.space.scaled_terms, logistic=training.binary)
 
 
 def neural_net(training: TrainingSet, n_hidden: int = 12, max_passes: int = 50) -> MllibModel:
     """A network with one hidden layer. MLlib's takes no weights, so it learns from the rows, not the cells."""
-    space = training.space
-    n_inputs = sum(map(len, space.categories.values())) + len(space.edges)
+    layers = [len(training.space.scaled_terms), n_hidden, 2]
     estimator = classification.MultilayerPerceptronClassifier(
-        featuresCol="scaled", layers=[n_inputs, n_hidden, 2], maxIter=max_passes, tol=1e-4, seed=training.seed
+        featuresCol="scaled", layers=layers, maxIter=max_passes, tol=1e-4, seed=training.seed
     )
-    rows, n_tasks = training.rows.select("bins", "label"), tasks_for_fit(training.rows, training.n_rows)
-    if rows.rdd.getNumPartitions() < n_tasks <= rows.sparkSession.sparkContext.defaultParallelism:
-        rows = rows.repartition(n_tasks)
+    rows = spread(training.rows.select("bins", "label"), tasks_for(training.rows.sparkSession, training.n_rows))
     return MllibModel.fit(estimator, training.for_mllib(rows))
 
 
-FAMILIES: dict[str, Callable[[TrainingSet], MllibModel | ExtraTrees]] = {
+def _tree_settings(training: TrainingSet) -> dict[str, Any]:
+    return {
+        "featuresCol": "ordinal",
+        "weightCol": "weight",
+        "maxBins": max(training.space.bin_counts),
+        "minWeightFractionPerNode": _LEAF_SHARE,
+        "seed": training.seed,
+    }
+
+
+def _boosting(training: TrainingSet) -> Estimator:
+    estimator = classification.GBTClassifier if training.binary else regression.GBTRegressor
+    return estimator(maxDepth=5, stepSize=0.3, **_tree_settings(training))
+
+
+FAMILIES: dict[str, Callable[[TrainingSet], Model]] = {
     "boosted_trees": boosted_trees,
     "forest": forest,
     "extra_trees": extra_trees,

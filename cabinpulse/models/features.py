@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
-from cabinpulse.functions.columns import as_category, constant_array, quoted, require_columns, text_columns
+from cabinpulse.functions.columns import as_category, bin_number, constant_array, require_columns, text_columns
 from cabinpulse.operators.encoding import count_categories
-from cabinpulse.operators.quantiles import exact_quantiles
+from cabinpulse.operators.quantiles import rounded_quantiles
 from cabinpulse.operators.reshape import melt_numbers
 
 # A text rarer than this shares one bin with all other rare and unseen ones.
@@ -25,9 +25,9 @@ _RARE_SHARE = 0.002
 
 
 def quantile_knots(rows: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
-    """Each column's finite inner quantiles, ascending. Being exact, they do not depend on the table's layout."""
+    """Each column's finite inner quantiles, ascending. They do not depend on the table's layout."""
     knots = {name: [] for name in columns}
-    for row in exact_quantiles(melt_numbers(rows, columns), ["column_name"], n_parts).collect():
+    for row in rounded_quantiles(melt_numbers(rows, columns), ["column_name"], n_parts).collect():
         if math.isfinite(row["knot_value"]):
             knots[row["column_name"]].append(row["knot_value"])
     return {name: sorted(values) for name, values in knots.items()}
@@ -38,18 +38,6 @@ def bin_edges(knots: Sequence[float]) -> list[float]:
     return sorted({*knots, sys.float_info.max})
 
 
-def bin_number(name: str, edges: Sequence[float]) -> Column:
-    """The index of the first edge that the value does not exceed, as an unrolled binary search."""
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if(double({quoted(name)}) <= {edges[middle]!r}D, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return F.expr(search(0, len(edges)))
-
-
 @dataclass(frozen=True)
 class FeatureSpace:
     """The frequent categories of each text feature; the bin edges and standardised bin centres of each number."""
@@ -79,6 +67,20 @@ class FeatureSpace:
     def bin_counts(self) -> list[int]:
         return [len(known) + 1 for known in (*self.categories.values(), *self.edges.values())]
 
+    @property
+    def scaled_terms(self) -> list[str]:
+        """As SQL over ``bins``: an indicator for each frequent category, and each number standardised."""
+        indicators = [
+            f"double(bins[{index}] = {place})"
+            for index, known in enumerate(self.categories.values())
+            for place in range(1, len(known) + 1)
+        ]
+        numbers = [
+            f"array({', '.join(f'{centre!r}D' for centre in centres)})[bins[{index}]]"
+            for index, centres in enumerate(self.centres.values(), len(self.categories))
+        ]
+        return indicators + numbers
+
     def bins(self) -> Column:
         """A row's bin in every feature, as an array. Bin 0 of a text feature holds the rare and unseen texts."""
         texts = [
@@ -88,19 +90,9 @@ class FeatureSpace:
         return F.array(*texts, *[bin_number(name, edges) for name, edges in self.edges.items()])
 
     def with_vectors(self, binned: DataFrame) -> DataFrame:
-        """Add the vectors that follow from ``bins``: ``ordinal`` for trees and ``scaled`` for all other models."""
-        indicators = [
-            F.expr(f"double(bins[{index}] = {place})")
-            for index, known in enumerate(self.categories.values())
-            for place in range(1, len(known) + 1)
-        ]
-        numbers = [
-            F.get(constant_array(centres, "double"), F.col("bins")[index])
-            for index, centres in enumerate(self.centres.values(), len(self.categories))
-        ]
-        return binned.withColumns(
-            {"ordinal": array_to_vector("bins"), "scaled": array_to_vector(F.array(*indicators, *numbers))}
-        )
+        """Add the vectors that follow from ``bins``: ``ordinal`` for trees and ``scaled`` for networks."""
+        scaled = F.expr(f"array({', '.join(self.scaled_terms)})")
+        return binned.withColumns({"ordinal": array_to_vector("bins"), "scaled": array_to_vector(scaled)})
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add everything that any model needs. Spark computes only the columns that are used."""

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import time
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.ml import classification, regression
-from pyspark.ml.util import MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinpulse.concurrency import in_parallel
@@ -17,6 +16,8 @@ from cabinpulse.functions.columns import named
 from cabinpulse.models.ensembles import Bag, Blend, Model, Stack
 from cabinpulse.models.extra_trees import ExtraTrees
 from cabinpulse.models.families import MllibModel
+from cabinpulse.models.features import FeatureSpace
+from cabinpulse.models.linear import LinearModel
 from cabinpulse.models.serving import MODEL_MISSING, READ_ERRORS, SCORED, ServedModel
 from cabinpulse.sources import files
 
@@ -28,15 +29,14 @@ _MLLIB_CLASSES = {
     model_class.__name__: model_class
     for model_class in (
         classification.GBTClassificationModel,
-        classification.LogisticRegressionModel,
         classification.MultilayerPerceptronClassificationModel,
         classification.RandomForestClassificationModel,
         regression.GBTRegressionModel,
-        regression.LinearRegressionModel,
         regression.RandomForestRegressionModel,
     )
 }
 
+# The models that are stored in files of their own.
 Part = MllibModel | ExtraTrees
 
 
@@ -51,21 +51,37 @@ class Predictor:
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         return self.model.score(self.space.encode(rows), name).select(*map(named, rows.columns), name)
 
-    def save(self, spark: SparkSession, folder: str, replace: bool = True) -> None:
-        """Store the predictor in a clean ``folder``. Without ``replace``, an existing folder is an error."""
-        if not replace and files.exists(spark, folder):
-            raise FileExistsError(f"A model already exists at {folder}")
-        writer = _PredictorWriter(spark, self)
-        (writer.overwrite() if replace else writer).save(folder)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Make this the predictor of ``folder``, in place of an earlier one.
+
+        Each save starts in a clean subfolder, and the manifest is switched to it last. Until then the
+        earlier predictor keeps serving, and none of its files can end up in the new one.
+        """
+        version, parts = f"version-{time.time_ns()}", []
+        outline = _outline(self.model, parts)
+        saves = [partial(_save_part, spark, part, f"{folder}/{version}/{n}") for n, part in enumerate(parts)]
+        manifest = {
+            "name": self.name,
+            "version": version,
+            "parts": in_parallel(spark, saves),
+            "model": outline,
+            "space": asdict(self.space),
+        }
+        files.write_json(spark, f"{folder}/{MANIFEST}", manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Predictor:
         manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
-        loads = [partial(_load_part, spark, kind, _part_path(folder, n)) for n, kind in enumerate(manifest["parts"])]
+        stored = f"{folder}/{manifest['version']}"
+        loads = [partial(_load_part, spark, kind, f"{stored}/{n}") for n, kind in enumerate(manifest["parts"])]
         model = _assemble(manifest["model"], in_parallel(spark, loads))
         return cls(manifest["name"], FeatureSpace(**manifest["space"]), model)
 
 
+def has_predictor(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/{MANIFEST}")
+
+
 def serve_predictor(spark: SparkSession, folder: str) -> ServedModel:
     """Load a search's predictor for serving. An absent or damaged one gives a status, not an error."""
     try:
@@ -76,26 +92,6 @@ def serve_predictor(spark: SparkSession, folder: str) -> ServedModel:
     return ServedModel(SCORED, predictor.name, predictor).for_features(predictor.space.features)
 
 
-class _PredictorWriter(MLWriter):
-    """Writes the fitted parts, then the manifest, so that a half-written folder never loads."""
-
-    def __init__(self, spark: SparkSession, predictor: Predictor):
-        super().__init__()
-        self.session(spark)
-        self.predictor = predictor
-
-    def saveImpl(self, path: str) -> None:
-        spark, parts = self.sparkSession, []
-        outline = _outline(self.predictor.model, parts)
-        kinds = in_parallel(spark, [partial(_save_part, spark, part, _part_path(path, n)) for n, part in enumerate(parts)])
-        manifest = {"name": self.predictor.name, "space": asdict(self.predictor.space), "parts": kinds, "model": outline}
-        files.write_json(spark, f"{path}/{MANIFEST}", manifest)
-
-
-def _part_path(folder: str, number: int) -> str:
-    return f"{folder}/parts/{number}"
-
-
 def _save_part(spark: SparkSession, part: Part, path: str) -> str:
     if isinstance(part, ExtraTrees):
         part.save(spark, path)
@@ -109,8 +105,8 @@ def _load_part(spark: SparkSession, kind: str, path: str) -> Part:
 
 
 def _outline(model: Model, parts: list[Part]) -> dict[str, Any]:
-    """How a model is put together, as JSON. Its fitted parts are appended to ``parts`` and named by number."""
-    inner: Callable[[Model], dict[str, Any]] = partial(_outline, parts=parts)
+    """How a model is put together, as JSON. Its parts are appended to ``parts`` and named by number."""
+    inner = partial(_outline, parts=parts)
     match model:
         case Bag(members):
             return {"bag": [inner(member) for member in members]}
@@ -118,12 +114,14 @@ def _outline(model: Model, parts: list[Part]) -> dict[str, Any]:
             return {"blend": {name: inner(member) for name, member in members.items()}, "weights": dict(weights)}
         case Stack(members, top):
             return {"stack": [inner(member) for member in members], "top": inner(top)}
+        case LinearModel():
+            return {"linear": asdict(model)}
     parts.append(model)
     return {"part": len(parts) - 1}
 
 
 def _assemble(outline: dict[str, Any], parts: list[Part]) -> Model:
-    inner: Callable[[dict[str, Any]], Model] = partial(_assemble, parts=parts)
+    inner = partial(_assemble, parts=parts)
     match outline:
         case {"bag": members}:
             return Bag([inner(member) for member in members])
@@ -131,4 +129,6 @@ def _assemble(outline: dict[str, Any], parts: list[Part]) -> Model:
             return Blend({name: inner(member) for name, member in members.items()}, weights)
         case {"stack": members, "top": top}:
             return Stack([inner(member) for member in members], inner(top))
+        case {"linear": fields}:
+            return LinearModel(**fields)
     return parts[outline["part"]]

@@ -98,6 +98,9 @@ class Registry:
             codes[entry["feature"]][entry["category"]] = entry["code"]
         return Forest.from_nodes(collect_at_most(nodes, MAX_NODES, "nodes in one model"), dict(codes))
 
+    def load_newest(self) -> Forest:
+        return self.load(self.newest_save())
+
     def describe(self, application_root: str = APPLICATION_ROOT) -> DataFrame:
         """Each save as the prediction service presents it. Of an unreadable one, only the id is told."""
         path, listed = F.col("model_path"), F.array_size("features") > 0

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
+from cabinpulse.functions.columns import moment
 from cabinpulse.functions.labels import predicted_label
 from cabinpulse.models.ensembles import Model
 from cabinpulse.models.forest import forest_probability
@@ -98,7 +99,7 @@ def replay_requests(checked: DataFrame, registry: Registry) -> DataFrame:
 
     def of_the_time(values: list, before_any: Column) -> Column:
         choices = [
-            F.when(F.expr(f"received_at >= TIMESTAMP_NTZ '{save['saved_at']}'"), value)
+            F.when(F.col("received_at") >= moment(save["saved_at"]), value)
             for (save, _), value in zip(history, values)
         ]
         return F.coalesce(*reversed(choices), before_any)

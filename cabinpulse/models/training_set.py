@@ -7,7 +7,6 @@ are, and all further passes of all fits run over the cells.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -20,13 +19,11 @@ from cabinpulse.functions.columns import named, require_columns
 from cabinpulse.models.features import FeatureSpace
 from cabinpulse.operators.split import random_fold
 from cabinpulse.schema import ROW_ID
-from cabinpulse.scratch import cached, checkpoint_with_size
-from cabinpulse.sizing import rows_per_task
+from cabinpulse.scratch import cached, checkpoint
+from cabinpulse.sizing import only_record, tasks_for
 
 PROBLEM_TYPES = ("binary", "regression")
 
-# Below this many rows per task, an iterative fit spends more on scheduling than on arithmetic.
-_LEAST_ROWS_PER_TASK = 30_000
 _BOOTSTRAP_PIECES = 10_000
 
 
@@ -41,12 +38,6 @@ def with_known_target(rows: DataFrame, target: str) -> DataFrame:
     return rows.withColumn("label", named(target).cast("double")).where("label IS NOT NULL AND NOT isnan(label)")
 
 
-def tasks_for_fit(rows: DataFrame, n_rows: int) -> int:
-    spark = rows.sparkSession
-    at_full_size = math.ceil(n_rows / rows_per_task(spark))
-    return max(at_full_size, min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism))
-
-
 @contextmanager
 def weighted_cells(binned: DataFrame, binary: bool, keep: Sequence[str] = ()) -> Iterator[tuple[DataFrame, int]]:
     """Cached cells of ``bins``, ``label`` and ``weight``, and the number of rows behind them.
@@ -56,11 +47,18 @@ def weighted_cells(binned: DataFrame, binary: bool, keep: Sequence[str] = ()) ->
     """
     keys = ["bins", *keep, "label"] if binary else ["bins", *keep]
     mean_label = [] if binary else [F.avg("label").alias("label")]
-    stored, n_cells = checkpoint_with_size(binned.groupBy(*keys).agg(*mean_label, F.count("*").alias("weight")))
+    stored = checkpoint(binned.groupBy(*keys).agg(*mean_label, F.count("*").alias("weight")))
+    n_cells, n_rows = only_record(stored.selectExpr("count(*)", "sum(weight)")).values()
     if n_cells == 0:
         raise ValueError("There are no training rows")
-    with cached(stored.repartition(tasks_for_fit(stored, n_cells), "bins").sortWithinPartitions(*keys)) as cells:
-        yield cells, cells.agg(F.sum("weight")).first()[0]
+    n_tasks = tasks_for(stored.sparkSession, n_cells)
+    with cached(stored.repartition(n_tasks, "bins").sortWithinPartitions(*keys)) as cells:
+        yield cells, n_rows
+
+
+def weighted_cases(binned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows counted by their bins and exact label. Every metric of a model is the same on these as on the rows."""
+    return binned.groupBy("bins", "label", *keep).agg(F.count("*").alias("weight"))
 
 
 def bootstrap_pieces(cells: DataFrame, n_rows: int) -> DataFrame:
@@ -80,6 +78,11 @@ class TrainingSet:
     binary: bool
     seed: int
 
+    @property
+    def cases(self) -> DataFrame:
+        """The ``weighted_cases`` on which fitted models are judged."""
+        return self.cells if self.binary else weighted_cases(self.rows, keep=["fold"])
+
     def without(self, fold: int) -> TrainingSet:
         """All other folds, with a seed of their own."""
         others = F.col("fold") != fold

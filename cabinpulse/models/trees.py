@@ -37,7 +37,7 @@ class Trees:
         tree, number, left, right = (
             nodes[name].to_numpy().astype(np.int64) for name in ("tree_no", "node_no", "left_no", "right_no")
         )
-        is_leaf = nodes["feature"].is_null().to_numpy()
+        is_leaf = left < 0
         address = (tree << 32) + number
         wanted = np.where(is_leaf[:, None], address[:, None], (tree << 32)[:, None] + np.stack([left, right], axis=1))
         children = np.searchsorted(address, wanted).clip(max=len(address) - 1)
@@ -52,8 +52,9 @@ class Trees:
             below = np.unique(children[splits])
             depth, splits = depth + 1, below[~is_leaf[below]]
         feature = pc.index_in(nodes["feature"], pa.array(features, pa.string())).fill_null(0).to_numpy()
-        threshold, value = nodes["threshold"].to_numpy(), nodes["p_satisfied"].to_numpy()
-        return cls(roots, feature.astype(np.intp), threshold, children, value, depth)
+        # A split that names no feature has no value to compare, so it sends every row to the right.
+        threshold = np.where(nodes["feature"].is_null().to_numpy(), np.nan, nodes["threshold"].to_numpy())
+        return cls(roots, feature.astype(np.intp), threshold, children, nodes["p_satisfied"].to_numpy(), depth)
 
     def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, the leaf that each row reaches. ``matrix`` has one line per feature.

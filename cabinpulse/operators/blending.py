@@ -53,15 +53,15 @@ class Selection:
 def select_greedily(cases: DataFrame, members: Sequence[str], metric: Metric, n_picks: int = 25) -> Selection:
     """Forward selection with replacement (Caruana et al., 2004): keep adding the member that helps most.
 
-    ``cases`` has ``label`` and a complete column per member. Ties go to the first name in code point
-    order. The first pick is the best single member, so the best blend is never worse than that.
+    ``cases`` has ``label``, ``weight`` and a complete column per member. Ties go to the first name in code
+    point order. The first pick is the best single member, so the best blend is never worse than that.
 
     One pass scores all candidates for the next pick. On small tables, where starting a job costs more
     than the arithmetic, a pass also scores every blend that the following picks could lead to.
     """
     members = sorted(members)
     picks, scores = (), ()
-    with cached(cases.select("label", *map(quoted, members))) as stored:
+    with cached(cases.select("label", "weight", *map(quoted, members))) as stored:
         lookahead = _lookahead(stored.count(), len(members))
         while len(picks) < n_picks:
             steps = range(1, min(lookahead, n_picks - len(picks)) + 1)
@@ -91,7 +91,7 @@ def _score_blends(
     counts = constant_array([[*map(blend.count, members), len(blend)] for blend in blends], "array<double>")
     total = " + ".join(f"_counts[{index}] * {quoted(name)}" for index, name in enumerate(members))
     blended = cases.select("*", F.posexplode(counts).alias("blend", "_counts")).selectExpr(
-        "blend", "label", f"({total}) / _counts[{len(members)}] AS estimate"
+        "blend", "label", "weight", f"({total}) / _counts[{len(members)}] AS estimate"
     )
     found = dict(metric.scores(blended, ["blend"]).collect())
     return {blend: found.get(index) or 0.0 for index, blend in enumerate(blends)}

@@ -10,7 +10,7 @@ from cabinpulse.functions.columns import as_category, constant_array, named
 from cabinpulse.operators.ordering import with_position
 from cabinpulse.operators.reshape import melt_texts
 from cabinpulse.scratch import checkpoint
-from cabinpulse.sizing import lookup_rows
+from cabinpulse.sizing import broadcast_if_small, lookup_rows
 
 UNSEEN_CODE = -1
 
@@ -37,9 +37,8 @@ def apply_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> D
 def translate(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
     """Replace values through a table of (column name, old value, new value); null where it has no entry.
 
-    A null is a value like any other. A dictionary that proves small is written into the plan, so that
-    the rows stay where they are. A larger one is joined, and adaptive execution splits the partitions
-    of frequent values.
+    A null is a value like any other. A dictionary that proves small is written into the plan or
+    broadcast, so that the rows stay where they are. Only a large one makes them shuffle.
     """
     dictionary = dictionary.toDF("_column", "_old", "_new")
     limit = lookup_rows(rows.sparkSession)
@@ -54,8 +53,9 @@ def translate(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) ->
     replacements = {}
     for name in columns:
         for_null = F.lit(tables[name].pop(None, None)).cast(new_type)
-        table = F.map_from_arrays(constant_array(tables[name], old_type), constant_array(tables[name].values(), new_type))
-        replacements[name] = F.when(named(name).isNull(), for_null).otherwise(F.try_element_at(table, named(name)))
+        olds, news = constant_array(tables[name], old_type), constant_array(tables[name].values(), new_type)
+        found = F.try_element_at(F.map_from_arrays(olds, news), named(name))
+        replacements[name] = F.when(named(name).isNull(), for_null).otherwise(found)
     return rows.withColumns(replacements)
 
 
@@ -77,6 +77,7 @@ def _categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 
 def _translate_by_joins(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
+    dictionary = broadcast_if_small(dictionary)
     for name in columns:
         entries = dictionary.where(F.col("_column") == name)
         joined = rows.join(entries, named(name).eqNullSafe(F.col("_old")), "left")

@@ -1,7 +1,8 @@
 """Judging predictions.
 
 Most functions take a table of cases with the truth in ``label`` and a model's probability, or its
-predicted number, in ``estimate``. They return one row per group of ``keys``.
+predicted number, in ``estimate``. If it has a ``weight`` column, each row stands for that many cases.
+They return one row per group of ``keys``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -23,17 +24,14 @@ ERROR_METRICS = ("root_mean_squared_error", "mean_absolute_error", "mean_squared
 
 def classification_report(rows: DataFrame, keys: Keys, label: Column, prediction: Column) -> DataFrame:
     """``n_rows``, the four confusion counts, ``accuracy`` and the ``f1`` of label 1."""
-    return (
-        rows.groupBy(*keys)
-        .agg(*statistics.confusion_counts(label, prediction))
-        .select(
-            *keys,
-            statistics.n_judged().alias("n_rows"),
-            *statistics.CONFUSION_COUNTS,
-            statistics.accuracy().alias("accuracy"),
-            statistics.f1().alias("f1"),
-        )
-    )
+    counts = rows.groupBy(*keys).agg(*statistics.confusion_counts(label, prediction, _weight(rows)))
+    return _with_rates(counts, keys)
+
+
+def merge_reports(reports: DataFrame, keys: Keys) -> DataFrame:
+    """The ``classification_report`` over all cases of several such reports."""
+    counts = reports.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in statistics.CONFUSION_COUNTS])
+    return _with_rates(counts, keys)
 
 
 def report_at_half(cases: DataFrame, keys: Keys) -> DataFrame:
@@ -43,19 +41,25 @@ def report_at_half(cases: DataFrame, keys: Keys) -> DataFrame:
 
 def mean_errors(cases: DataFrame, keys: Keys) -> DataFrame:
     """``n_rows`` and the metrics that are means over the cases."""
-    error = F.col("estimate") - F.col("label")
+    error, weight = F.col("estimate") - F.col("label"), _weight(cases)
+    n_rows = statistics.count_where(error.isNotNull(), weight)
+
+    def mean(loss: Column) -> Column:
+        return F.try_divide(F.sum(loss * weight), n_rows)
+
     return cases.groupBy(*keys).agg(
-        F.count(error).alias("n_rows"),
-        F.avg(F.abs(error)).alias("mean_absolute_error"),
-        F.avg(error * error).alias("mean_squared_error"),
-        F.sqrt(F.avg(error * error)).alias("root_mean_squared_error"),
-        F.avg(statistics.log_loss(F.col("label"), F.col("estimate"))).alias("log_loss"),
+        n_rows.alias("n_rows"),
+        mean(F.abs(error)).alias("mean_absolute_error"),
+        mean(error * error).alias("mean_squared_error"),
+        F.sqrt(mean(error * error)).alias("root_mean_squared_error"),
+        mean(statistics.log_loss(F.col("label"), F.col("estimate"))).alias("log_loss"),
     )
 
 
 def median_absolute_error(cases: DataFrame, keys: Keys) -> DataFrame:
-    errors = cases.withColumn("value", F.abs(F.col("estimate") - F.col("label")))
-    return exact_quantiles(errors, keys, 2).select(*keys, F.col("knot_value").alias("median_absolute_error"))
+    errors = cases.withColumns({"value": F.abs(F.col("estimate") - F.col("label")), "weight": _weight(cases)})
+    medians = exact_quantiles(errors, keys, 2, weight="weight")
+    return medians.select(*keys, F.col("knot_value").alias("median_absolute_error"))
 
 
 def threshold_curve(cases: DataFrame, keys: Keys) -> DataFrame:
@@ -63,10 +67,14 @@ def threshold_curve(cases: DataFrame, keys: Keys) -> DataFrame:
 
     ``n_pos`` and ``n_neg`` count the cases of each label that lie exactly on the threshold.
     """
+    positive, weight = F.col("label") == 1, _weight(cases)
     counts = (
         cases.where("estimate IS NOT NULL")
         .groupBy(*keys, F.col("estimate").alias("threshold"))
-        .agg(F.count_if(F.col("label") == 1).alias("n_pos"), F.count_if(F.col("label") != 1).alias("n_neg"))
+        .agg(
+            statistics.count_where(positive, weight).alias("n_pos"),
+            statistics.count_where(~positive, weight).alias("n_neg"),
+        )
     )
     return running_totals(counts, keys, [F.desc("threshold")], ["n_pos", "n_neg"]).selectExpr(
         *keys,
@@ -84,9 +92,14 @@ def roc_auc(cases: DataFrame, keys: Keys) -> DataFrame:
     """The exact area under the ROC curve, ties counting half; null if a label is absent.
 
     Each positive case beats the negative ones below its threshold, so pairs are counted, never formed.
+    ``n_rows`` and ``log_loss`` come with it, since the curve holds all that they need.
     """
+    n_rows = F.expr("sum(n_pos + n_neg)")
     area = F.expr("try_divide(sum(n_pos * (true_neg + n_neg / 2)), double(sum(n_pos)) * sum(n_neg))")
-    return threshold_curve(cases, keys).groupBy(*keys).agg(area.alias("roc_auc"))
+    if_positive, if_negative = (statistics.log_loss(F.lit(label), F.col("threshold")) for label in (1, 0))
+    loss = F.sum(F.col("n_pos") * if_positive + F.col("n_neg") * if_negative) / n_rows
+    curve = threshold_curve(cases, keys)
+    return curve.groupBy(*keys).agg(n_rows.alias("n_rows"), area.alias("roc_auc"), loss.alias("log_loss"))
 
 
 def best_threshold(cases: DataFrame, keys: Keys) -> DataFrame:
@@ -96,6 +109,20 @@ def best_threshold(cases: DataFrame, keys: Keys) -> DataFrame:
     return best.withColumn("n_rows", statistics.n_judged())
 
 
+def _weight(cases: DataFrame) -> Column:
+    return F.col("weight") if "weight" in cases.columns else F.lit(1)
+
+
+def _with_rates(counts: DataFrame, keys: Keys) -> DataFrame:
+    return counts.select(
+        *keys,
+        statistics.n_judged().alias("n_rows"),
+        *statistics.CONFUSION_COUNTS,
+        statistics.accuracy().alias("accuracy"),
+        statistics.f1().alias("f1"),
+    )
+
+
 @dataclass(frozen=True)
 class Metric:
     """A metric that a search can optimise. ``compute`` returns it in the column of its name."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.operators.ordering import running_totals
-from cabinpulse.scratch import checkpoint_with_size
+from cabinpulse.scratch import checkpoint
 from cabinpulse.sizing import rows_per_task
 
 QUARTILES = ("q25", "q50", "q75")
@@ -23,48 +23,56 @@ _BUCKETS_PER_UNIT = 4096
 _LAST_BUCKET = 2**20
 
 
-def exact_quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    n_parts: int,
-    with_extremes: bool = False,
-    weight: str | None = None,
-) -> DataFrame:
+def exact_quantiles(values: DataFrame, keys: Sequence[str], n_parts: int, weight: str | None = None) -> DataFrame:
     """The values that cut each group's ``value`` column into ``n_parts`` equal parts.
 
     Returns the keys, ``knot`` and ``knot_value``: the quantile for ``knot / n_parts``, interpolated
-    linearly between the sorted values. ``with_extremes`` adds knots 0 and ``n_parts``. Null and NaN
-    are ignored, and a group without values has no rows. ``weight`` names a column that says how many
-    times a row counts. ``values`` may be read twice, so store it first if it is costly to compute.
+    linearly between the sorted values. Null and NaN are ignored, and a group without values has no
+    rows. ``weight`` names a column that says how many times a row counts. ``values`` may be read twice,
+    so store it first if it is costly to compute.
     """
-    value = F.col("value").cast("double")
-    known = values.where(value.isNotNull() & ~F.isnan(value)).select(
-        *keys, value.alias("value"), _bucket(value).alias("bucket"), (F.col(weight) if weight else F.lit(1)).alias("n")
-    )
-    knots = range(n_parts + 1) if with_extremes else range(1, n_parts)
-    wanted, n_wanted = checkpoint_with_size(_wanted_ranks(known, keys, knots, n_parts))
+    known = _in_buckets(values, keys, weight)
+    wanted = checkpoint(_with_wanted_ranks(_ordered_buckets(known, keys), n_parts, inner_only=True))
 
     found = wanted.where("least = greatest").withColumnRenamed("least", "value")
     still_open = wanted.where("least < greatest")
-    if not still_open.isEmpty():
-        resolved = _resolve(known, still_open, keys, few=n_wanted <= rows_per_task(values.sparkSession))
+    if n_open := still_open.count():
+        resolved = _resolve(known, still_open, keys, few=n_open <= rows_per_task(values.sparkSession))
         found = found.unionByName(resolved, allowMissingColumns=True)
-
-    low, high = F.min("value"), F.max("value")
-    between = F.when(low == high, low).otherwise(F.least(low + F.max("fraction") * (high - low), high))
-    return found.groupBy(*keys, "knot").agg(between.alias("knot_value"))
+    return _interpolate(found, keys)
 
 
 def exact_quartiles(values: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per group that has values: the keys, ``q25``, ``q50`` and ``q75``."""
     columns = [F.max(F.when(F.col("knot") == k, F.col("knot_value"))).alias(q) for k, q in enumerate(QUARTILES, 1)]
-    return exact_quantiles(values, keys, 4, weight=weight).groupBy(*keys).agg(*columns)
+    return exact_quantiles(values, keys, 4, weight).groupBy(*keys).agg(*columns)
 
 
 def exact_median(rows: DataFrame, column: str, weight: str | None = None) -> float | None:
     """The median of a column's known values, or None if it has none."""
-    middle = exact_quantiles(rows.withColumn("value", F.col(column)), [], 2, weight=weight).first()
-    return middle["knot_value"] if middle else None
+    middle = exact_quantiles(rows.withColumn("value", F.col(column)), [], 2, weight).collect()
+    return middle[0]["knot_value"] if middle else None
+
+
+def rounded_quantiles(values: DataFrame, keys: Sequence[str], n_parts: int) -> DataFrame:
+    """Like ``exact_quantiles`` in a single pass: each knot is the greatest value in the bucket of its rank.
+
+    Unlike the built-in sketch, the result does not depend on how the rows are ordered or partitioned.
+    """
+    wanted = _with_wanted_ranks(_ordered_buckets(_in_buckets(values, keys), keys), n_parts, inner_only=True)
+    return wanted.groupBy(*keys, "knot").agg(F.min("greatest").alias("knot_value"))
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], n_parts: int) -> DataFrame:
+    """Exact knots 0 to ``n_parts`` from each ``value``'s count ``n``, given with its ``running_totals``."""
+    return _interpolate(_with_wanted_ranks(counts, n_parts, inner_only=False), keys)
+
+
+def _in_buckets(values: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    value = F.col("value").cast("double")
+    return values.where(value.isNotNull() & ~F.isnan(value)).select(
+        *keys, value.alias("value"), _bucket(value).alias("bucket"), (F.col(weight) if weight else F.lit(1)).alias("n")
+    )
 
 
 def _bucket(value: Column) -> Column:
@@ -73,32 +81,31 @@ def _bucket(value: Column) -> Column:
     return (F.signum(value) * F.least(root * _BUCKETS_PER_UNIT, F.lit(_LAST_BUCKET))).cast("int")
 
 
-def _wanted_ranks(known: DataFrame, keys: Sequence[str], knots: range, n_parts: int) -> DataFrame:
-    """For every knot, the one or two ranks around it: their bucket, and their rank within that bucket."""
+def _ordered_buckets(known: DataFrame, keys: Sequence[str]) -> DataFrame:
     buckets = known.groupBy(*keys, "bucket").agg(
         F.sum("n").alias("n"), F.min("value").alias("least"), F.max("value").alias("greatest")
     )
     # The number of buckets is fixed, so a group's buckets always fit one task.
     group = Window.partitionBy(*keys)
-    placed = buckets.withColumns(
-        {"before": F.sum("n").over(group.orderBy("bucket")) - F.col("n"), "last": F.sum("n").over(group) - 1}
-    )
-    # Knot k lies at rank k * last / n_parts. Whole-number arithmetic keeps that exact.
-    nearby = F.expr(
+    return buckets.withColumns({"n_upto": F.sum("n").over(group.orderBy("bucket")), "n_total": F.sum("n").over(group)})
+
+
+def _with_wanted_ranks(counts: DataFrame, n_parts: int, inner_only: bool) -> DataFrame:
+    """Repeat each row for every ``knot`` that needs one of its ``n`` values, the one at ``rank`` among them."""
+    # Knot k lies at rank k * last / n_parts of its group. Whole-number arithmetic keeps that exact.
+    nearby = (
         f"sequence(greatest((before - 1) * {n_parts} div greatest(last, 1), 0),"
-        f" least((before + n) * {n_parts} div greatest(last, 1), {n_parts}))"
+        f" least(n_upto * {n_parts} div greatest(last, 1), {n_parts}))"
     )
-    ranks = F.expr(f"sequence(knot * last div {n_parts}, (knot * last + {n_parts - 1}) div {n_parts})")
+    around = f"sequence(knot * last div {n_parts}, (knot * last + {n_parts - 1}) div {n_parts})"
     return (
-        placed.withColumn("knot", F.explode(nearby))
-        .where(F.col("knot").between(knots[0], knots[-1]))
-        .withColumn("rank", F.explode(ranks))
-        .where("rank >= before AND rank < before + n")
+        counts.selectExpr("*", "n_upto - n AS before", "n_total - 1 AS last")
+        .selectExpr("*", f"explode({nearby}) AS knot")
+        .where(f"knot > 0 AND knot < {n_parts}" if inner_only else "true")
+        .selectExpr("*", f"explode({around}) AS rank")
+        .where("rank >= before AND rank < n_upto")
         .selectExpr(
-            *keys,
-            "bucket",
-            "least",
-            "greatest",
+            *counts.columns,
             "int(knot) AS knot",
             "rank - before AS rank",
             f"knot * last % {n_parts} / {n_parts} AS fraction",
@@ -117,3 +124,9 @@ def _resolve(known: DataFrame, wanted: DataFrame, keys: Sequence[str], few: bool
     ordered = running_totals(counts.join(asked, "place", "left_semi"), ["place"], ["value"], ["n"])
     held = F.expr("filter(asked, ask -> ask.rank >= n_upto - n AND ask.rank < n_upto)")
     return ordered.join(asked, "place").select("place.*", "value", F.inline(held))
+
+
+def _interpolate(found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    low, high = F.min("value"), F.max("value")
+    between = F.when(low == high, low).otherwise(F.least(low + F.max("fraction") * (high - low), high))
+    return found.groupBy(*keys, "knot").agg(between.alias("knot_value"))

@@ -23,7 +23,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
     A feature is null if its field is absent or not allowed. ``violations`` names those features,
     separated by commas, or is 'body' if the body is no JSON object. No body can make this fail.
 
-    Callers drop ``body`` before they remove repeated requests, so that bodies are never shuffled.
+    Only invalid requests keep their ``body``, so that little is shuffled when repeats are removed.
     """
     parsed = _computed_once(requests, {"_members": json_object(F.col("body"))})
     members = F.col("_members")
@@ -32,12 +32,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     failed = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in FEATURES])
     checked = typed.withColumn("violations", F.when(members.isNull(), MALFORMED).otherwise(failed))
-    return checked.select(*requests.columns, (F.col("violations") == "").alias("valid"), "violations", *FEATURES)
+    valid = F.col("violations") == ""
+    flagged = checked.withColumns({"valid": valid, "body": F.when(~valid, F.col("body"))})
+    return flagged.select(*requests.columns, "valid", "violations", *FEATURES)
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
-    """The invalid requests as they were sent, with what was wrong."""
-    return checked.where("NOT valid").drop("valid", *FEATURES)
+    """The invalid requests as they were sent, with what was wrong and what could be read."""
+    return checked.where("NOT valid")
 
 
 def violations_by_caller(checked: DataFrame) -> DataFrame:
@@ -79,7 +81,8 @@ def align_with_outcomes(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
     features = [F.when(F.col("valid"), F.col(name)).alias(name) for name in FEATURES]
     asked = checked.select("request_id", *features).distinct().withColumn("has_request", F.lit(True))
     labelled = outcomes.withColumn(LABEL, answer_label(F.col(LABEL)))
-    answered = latest_per_key(labelled, "request_id", ["answered_at", "outcome_id"]).withColumn("has_outcome", F.lit(True))
+    latest = latest_per_key(labelled, "request_id", ["answered_at", "outcome_id"])
+    answered = latest.withColumn("has_outcome", F.lit(True))
     aligned = asked.join(answered, "request_id", "full").fillna(False, ["has_request", "has_outcome"])
     return aligned.select("request_id", "has_request", "has_outcome", *FEATURES, LABEL)
 

@@ -13,8 +13,8 @@ from cabinpulse.schema import DOUBLE, TEXT
 def melt(rows: DataFrame, columns: Sequence[str], as_type: DataType, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: the ``keep`` columns, ``column_name`` and ``value``, NaN as null."""
     if not columns:
-        nothing = F.lit(None)
-        return rows.select(*keep, nothing.cast(TEXT).alias("column_name"), nothing.cast(as_type).alias("value")).limit(0)
+        nothing = {"column_name": F.lit(None).cast(TEXT), "value": F.lit(None).cast(as_type)}
+        return rows.select(*keep).withColumns(nothing).limit(0)
     names = [quoted(name) for name in columns]
     alike = rows.selectExpr(*keep, *[f"CAST({name} AS {as_type.simpleString()}) AS {name}" for name in names])
     return nan_to_null(alike.unpivot(list(keep), names, "column_name", "value"))
@@ -28,19 +28,7 @@ def melt_texts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
     return melt(rows, columns, TEXT, keep)
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """Apply SQL aggregates, with ``{}`` standing for the column, to each column in a single pass.
-
-    There is one row per column, named in ``column_name``, even if ``rows`` is empty.
-    """
-    summaries = []
-    for name in columns:
-        fields = [F.expr(f"{template.replace('{}', quoted(name))} AS {alias}") for alias, template in aggregates.items()]
-        summaries.append(F.struct(F.lit(name).alias("column_name"), *fields))
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
-
-
-def with_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def with_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
     """Complete a summary of at most one row per ``column_name``: absent columns get nulls, and 0 for ``counts``."""
     names = summary.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name")

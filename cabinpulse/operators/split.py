@@ -14,7 +14,7 @@ from cabinpulse.config import SplitParams
 from cabinpulse.functions.columns import named, require_columns
 from cabinpulse.functions.randomness import random_bits, uniform
 from cabinpulse.operators.ordering import with_position
-from cabinpulse.schema import SPLIT
+from cabinpulse.schema import ROW_ID, SPLIT
 from cabinpulse.sizing import collect_at_most
 
 MAX_CLASSES = 100
@@ -25,6 +25,16 @@ Counts = Mapping[Hashable, int]
 Quotas = Mapping[str | int, Counts]
 
 
+def one_set(sets: DataFrame, name: str) -> DataFrame:
+    """The 'train', 'val' or 'test' rows. If the sets are stored as partitions, only that one is read."""
+    return sets.where(F.col(SPLIT) == name)
+
+
+def feature_columns(sets: DataFrame, target: str) -> list[str]:
+    """What a model may learn from: everything but the target, the row's id and its set."""
+    return [name for name in sets.columns if name not in (target, ROW_ID, SPLIT)]
+
+
 def largest_remainder(counts: Counts, size: int) -> dict[Hashable, int]:
     """Share ``size`` rows among classes in proportion to their counts. Ties go to the earlier class."""
     total = sum(counts.values())

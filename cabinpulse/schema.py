@@ -21,6 +21,8 @@ DELAY_LOGS = {"arrival_delay": "arrival_delay_log", "departure_delay": "departur
 FEATURES = (*PASSENGER_FEATURES, *DELAY_LOGS.values())
 TEXT_FEATURES = ("gender", "customer_type", "type_of_travel", "travel_class")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
+# The numeric features as they stand in the raw table, with delays in minutes.
+MEASURES = ("age", "flight_distance", "departure_delay", "arrival_delay")
 
 # The ratings given after the flight, by their header in the airline's export. They would leak the label.
 RATING_HEADERS = {

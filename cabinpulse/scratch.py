@@ -5,22 +5,25 @@ setting falls back to a temporary folder.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+_choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under the checkpoint folder."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cabinpulse-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if not folder and context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cabinpulse-"))
     return context.getCheckpointDir()
 
 
@@ -30,16 +33,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
+    """Compute ``rows`` once, store them in the shared folder and cut their lineage. Meant for aggregates."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def checkpoint_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``rows`` and count them in the same pass, to choose a plan by their size."""
-    size = Observation()
-    stored = checkpoint(rows.observe(size, F.count("*").alias("n_rows")))
-    return stored, size.get["n_rows"]
+    """Checkpoint ``rows`` and count them, to choose a plan by their size."""
+    stored = checkpoint(rows)
+    return stored, stored.count()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for whole tables: Parquet is far smaller, and later passes read only their columns."""
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

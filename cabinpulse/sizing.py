@@ -1,15 +1,25 @@
 """Size checks: what may be collected, broadcast or handed to one task."""
 
+import math
 from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabinpulse.functions.columns import quoted, text_columns
+
 ROWS_PER_TASK_SETTING = "spark.cabinpulse.rowsPerTask"
 LOOKUP_ROWS_SETTING = "spark.cabinpulse.lookupRows"
+BROADCAST_BYTES_SETTING = "spark.cabinpulse.broadcastBytes"
+
+_BYTES_PER_FIELD = 8
+
+# Below this many rows, a task spends more on being scheduled than on arithmetic.
+_LEAST_ROWS_PER_TASK = 30_000
 
 
 class TooLargeError(ValueError):
@@ -21,11 +31,35 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "1000000"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep each within ``rows_per_task``, and up to one per core if they have work enough."""
+    worthwhile = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(n_rows / rows_per_task(spark)), worthwhile, 1)
+
+
 def lookup_rows(spark: SparkSession) -> int:
     """How many entries a lookup table may have to be written into the plan instead of joined."""
     return int(spark.conf.get(LOOKUP_ROWS_SETTING, "500"))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored table of numbers and texts, and mark it for broadcast if it is small enough.
+
+    A larger one is left to a shuffle join, in which adaptive execution splits the partitions of hot keys.
+    """
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
+    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(stored)]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(stored.columns)}L", *texts])
+    [(n_bytes,)] = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return F.broadcast(stored) if n_bytes <= limit else stored
+
+
+def only_record(summary: DataFrame) -> dict[str, Any]:
+    """The single row of an aggregate over a whole table."""
+    [row] = summary.collect()
+    return row.asDict()
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """All of ``rows`` as an Arrow table. More than ``limit`` rows are an error, never cut off."""
     table = rows.limit(limit + 1).toArrow()
@@ -39,7 +73,8 @@ def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work. Large scans are left alone."""
+def spread(scan: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Share a small scan among idle cores, at most ``n_tasks``, before costly work. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    wanted = min(n_tasks or cores, cores)
+    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() <= wanted else scan

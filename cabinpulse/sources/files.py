@@ -1,6 +1,7 @@
 """Small files on any file system that Spark can reach."""
 
 import json
+import uuid
 from collections.abc import Mapping
 from typing import Any
 
@@ -31,12 +32,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a file under a hidden name and then rename it, so that a reader never sees half of it."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
+    rename_option = getattr(hadoop, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename_option, 1)
+    overwrite[0] = rename_option.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, overwrite)
 
 
 def write_json(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:

@@ -1,6 +1,5 @@
 """A table of a SQLite file, read in parallel by ranges of its row ids."""
 
-import math
 import sqlite3
 from collections.abc import Iterator
 from contextlib import closing
@@ -9,11 +8,13 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from cabinpulse.sizing import rows_per_task
-from cabinpulse.sources.tables import absent_table
+from cabinpulse.schema import DOUBLE, LONG, TEXT
+from cabinpulse.sizing import small_table, tasks_for
 
+# SQLite takes a column's kind from these words in its declared type.
+_DECLARED_TYPES = {"INT": LONG, "REAL": DOUBLE, "FLOA": DOUBLE, "DOUB": DOUBLE, "NUM": DOUBLE, "DEC": DOUBLE}
 _ROWS_PER_FETCH = 10_000
 
 
@@ -33,22 +34,20 @@ def _read_only_uri(database: str) -> str:
     return f"{mounted_path(database).as_uri()}?mode=ro"
 
 
-def column_names(database: str, table: str) -> list[str]:
+def declared_schema(database: str, table: str) -> StructType:
+    """The table's columns with the widest Spark type for what each declares."""
     with closing(sqlite3.connect(_read_only_uri(database), uri=True)) as connection:
-        return [column[0] for column in connection.execute(f"SELECT * FROM {identifier(table)} WHERE 0").description]
+        columns = connection.execute("SELECT name, upper(type) FROM pragma_table_info(?)", [table]).fetchall()
+    if not columns:
+        raise ValueError(f"No table '{table}' in {database}")
+    types = [next((to for word, to in _DECLARED_TYPES.items() if word in declared), TEXT) for _, declared in columns]
+    return StructType([StructField(name, data_type) for (name, _), data_type in zip(columns, types)])
 
 
 def read_sqlite(
-    spark: SparkSession,
-    database: str,
-    table: str,
-    schema: StructType,
-    n_partitions: int | None = None,
-    missing_ok: bool = False,
+    spark: SparkSession, database: str, table: str, schema: StructType, n_partitions: int | None = None
 ) -> DataFrame:
     """The columns of ``schema`` from every row of ``table``. Each task opens the file read-only."""
-    if not mounted_path(database).is_file():
-        return absent_table(spark, database, schema if missing_ok else None)
     uri, source = _read_only_uri(database), identifier(table)
     with closing(sqlite3.connect(uri, uri=True)) as connection:
         first, last, n_rows = (
@@ -56,10 +55,9 @@ def read_sqlite(
             for measure in ("min(_rowid_)", "max(_rowid_)", "count(*)")
         )
     if n_rows == 0:
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
 
-    wanted = n_partitions or max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task(spark)))
-    n_ranges, span = min(wanted, n_rows), last - first + 1
+    n_ranges, span = min(n_partitions or tasks_for(spark, n_rows), n_rows), last - first + 1
     statement = f"SELECT {', '.join(map(identifier, schema.names))} FROM {source} WHERE _rowid_ BETWEEN ? AND ?"
     arrow_schema = to_arrow_schema(schema)
 
