@@ -40,7 +40,7 @@ def error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = metrics.mean_errors(_estimates(cases), _BY_CANDIDATE).join(F.broadcast(medians), _BY_CANDIDATE, "left")
     complete = with_every_column(errors, _candidates(cases), counts=["n_rows"]).withColumnsRenamed(_RESULT_NAMES)
     by_metric = complete.unpivot(["model_name", "n_cases"], list(metrics.ERROR_METRICS), "metric", "metric_value")
-    return by_metric.withColumn("score", -F.col("metric_value"))
+    return by_metric.selectExpr("model_name", "metric", "n_cases", "metric_value", "0 - metric_value AS score")
 
 
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
