@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.columns import is_complete, nan_to_null, weighted_sum
-from cabinpulse.models.training_set import two_classes, with_known_target
+from cabinpulse.models.training_set import with_known_target
 from cabinpulse.schema import FEATURES, LABEL, NUMERIC_FEATURES
 from cabinpulse.scratch import cached
 from cabinpulse.sizing import only_record
@@ -45,7 +45,7 @@ class LinearModel:
 def fit_ridge(table: DataFrame, terms: Sequence[str], logistic: bool) -> LinearModel:
     """Fit ``label`` on rows that have a ``weight``. A slight ridge penalty lets the terms be collinear."""
     estimator = (LogisticRegression if logistic else LinearRegression)(weightCol="weight", regParam=1e-4, tol=1e-5)
-    return _fit(estimator, table.withColumn("label", two_classes()) if logistic else table, terms, logistic)
+    return _fit(estimator, table, terms, logistic)
 
 
 def with_all_numbers(rows: DataFrame) -> DataFrame:

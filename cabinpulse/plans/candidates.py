@@ -1,6 +1,6 @@
 """Queries that fit one kind of search candidate on the training set and predict the validation set with it.
 
-Each returns ``row_id``, the true label, the ``probability`` of label 1 and the ``prediction``.
+Each returns at least ``row_id``, the true label and the ``probability`` of label 1.
 """
 
 from contextlib import AbstractContextManager
@@ -28,9 +28,9 @@ _BLENDED = {"forest": "forest", "boosted_trees": "boosted", "linear": "linear"}
 
 
 def logistic_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of an unpenalised logistic regression, for the rows that have all four numbers."""
+    """Probabilities from an unpenalised logistic regression, for the rows that have all four numbers."""
     train, val = _train_and_val(spark, data_dir)
-    return _predictions(with_all_numbers(val), fit_maximum_likelihood(train))
+    return _predictions(with_all_numbers(val), fit_maximum_likelihood(train)).drop("prediction")
 
 
 def boosted_trees_candidate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The results of the queries on held-out probabilities in DuckDB SQL."""
 
-from cabinpulse.plans.shared_sql import CONFUSION, RATES
+from cabinpulse.plans.shared_sql import CONFUSION, RATES, known
 
-_ESTIMATES = """(
-    SELECT case_id, satisfaction, model_name, if(isnan(given), NULL, given) AS p, (p > 0.5)::INT AS prediction
+_ESTIMATES = f"""(
+    SELECT case_id, satisfaction, model_name, {known("given")} AS p, (p > 0.5)::INT AS prediction
     FROM (SELECT DISTINCT * FROM holdout_scores) UNPIVOT INCLUDE NULLS (given FOR model_name IN (COLUMNS('^p_')))
 )"""
 

@@ -14,8 +14,13 @@ def union_over(names: Iterable[str], template: str) -> str:
     return "\nUNION ALL ".join(template.replace("{}", name) for name in names)
 
 
+def known(column: str) -> str:
+    """The column with NaN as null. DuckDB answers ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
+
 def without_nan(table: str, *columns: str) -> str:
-    replacements = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in columns)
+    replacements = ", ".join(f"{known(name)} AS {name}" for name in columns)
     return f"(SELECT * REPLACE ({replacements}) FROM {table})"
 
 

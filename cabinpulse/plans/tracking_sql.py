@@ -1,6 +1,6 @@
 """The results of the queries on the run log in DuckDB SQL."""
 
-from cabinpulse.plans.shared_sql import without_nan
+from cabinpulse.plans.shared_sql import known, without_nan
 
 _STATES = """(
     SELECT run_id, entry_id, logged_at, run_name, job_type, status, tags, config.*, metrics.* FROM experiment_runs
@@ -45,7 +45,7 @@ SELECT s.run_id, s.model_name AS best_model, s.score_val AS f1, b.run_id AS base
     s.score_val > b.f1 AS beats_baseline
 FROM {_F1_SEARCHES} AS s
 ASOF LEFT JOIN (
-    SELECT * FROM {_STATES} WHERE status = 'finished' AND job_type = 'baseline' AND NOT isnan(f1)
+    SELECT * FROM {_STATES} WHERE status = 'finished' AND job_type = 'baseline' AND {known("f1")} IS NOT NULL
     QUALIFY run_id = max(run_id) OVER (PARTITION BY logged_at)
 ) AS b ON s.logged_at >= b.logged_at
 """

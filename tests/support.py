@@ -36,11 +36,13 @@ def request_body(changes: Record | None = None, without: Iterable[str] = ()) ->
 
 
 def add_file(data_dir: Path | str, table: str, rows: pa.Table | list[Record], schema: StructType | None = None) -> None:
-    """Let one more Parquet file arrive in a table's folder."""
+    """Let one more Parquet file arrive in a table's folder. A running stream never sees half of it."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if schema is None else pa.Table.from_pylist(rows, to_arrow_schema(schema))
-    pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+    hidden = folder / f".{uuid.uuid4().hex}"
+    pq.write_table(content, hidden)
+    hidden.rename(folder / f"{hidden.name[1:]}.parquet")
 
 
 def read_frame(data_dir: Path | str, table: str) -> pd.DataFrame:
