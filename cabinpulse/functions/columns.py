@@ -57,21 +57,6 @@ def as_category(name: str) -> Column:
     return F.coalesce(named(name).cast("string"), F.lit(MISSING_CATEGORY))
 
 
-def bin_number(name: str, edges: Sequence[float]) -> Column:
-    """The index of the first edge that the value does not exceed, as an unrolled binary search.
-
-    A missing value, like one above all edges, gets the number of edges.
-    """
-
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"if(double({quoted(name)}) <= {edges[middle]!r}D, {search(low, middle)}, {search(middle + 1, high)})"
-
-    return F.expr(search(0, len(edges)))
-
-
 def weighted_sum(terms: Iterable[str], weights: Iterable[float]) -> Column:
     """The sum of SQL expressions, each times its weight."""
     return F.expr(" + ".join(f"{float(weight)!r}D * ({term})" for term, weight in zip(terms, weights)) or "0D")

@@ -1,48 +1,21 @@
-"""The standard normal distribution, for which Spark has no built-in functions."""
+"""The quantiles of the standard normal distribution, for which Spark has no built-in function."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.columns import quoted
-from cabinpulse.functions.randomness import uniform
+# The rational approximation of Odeh and Evans (1974), in ascending powers. Its error is below 2e-8.
+_NUMERATOR = (-0.322232431088, -1.0, -0.342242088547, -0.204231210245e-1, -0.453642210148e-4)
+_DENOMINATOR = (0.993484626060e-1, 0.588581570495, 0.531103462366, 0.103537752850, 0.38560700634e-2)
 
-# The tail area by Abramowitz and Stegun, formula 26.2.17. The error is below 8e-8.
-_TAIL_SCALE = 0.2316419
-_TAIL_SERIES = (0.0, 0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
-# The quantile by Odeh and Evans (1974). The error is below 2e-8.
-_QUANTILE_NUMERATOR = (-0.322232431088, -1.0, -0.342242088547, -0.204231210245e-1, -0.453642210148e-4)
-_QUANTILE_DENOMINATOR = (0.993484626060e-1, 0.588581570495, 0.531103462366, 0.103537752850, 0.38560700634e-2)
+def normal_quantile(probability: Column) -> Column:
+    """The value that a standard normal number stays below with a probability strictly between 0 and 1."""
+    root = F.sqrt(-2 * F.log(F.least(probability, 1 - probability)))
+    return F.signum(probability - 0.5) * (root + _polynomial(_NUMERATOR, root) / _polynomial(_DENOMINATOR, root))
 
 
-def normal_cdf(name: str) -> Column:
-    """The probability that a standard normal number is at most the column's value."""
-    z = quoted(name)
-    series = _polynomial(_TAIL_SERIES, f"(1 / (1 + {_TAIL_SCALE}D * abs({z})))")
-    tail = f"exp(-{z} * {z} / 2) / {math.sqrt(2 * math.pi)}D * {series}"
-    return F.expr(f"0.5D + signum({z}) * (0.5D - {tail})")
-
-
-def normal_quantile(name: str) -> Column:
-    """The inverse of ``normal_cdf``, for a column of probabilities strictly between 0 and 1."""
-    p = quoted(name)
-    root = f"sqrt(-2 * ln(least({p}, 1 - {p})))"
-    correction = f"{_polynomial(_QUANTILE_NUMERATOR, root)} / {_polynomial(_QUANTILE_DENOMINATOR, root)}"
-    return F.expr(f"signum({p} - 0.5D) * ({root} + {correction})")
-
-
-def normal_pair(key: Column, seed: int, purpose: str) -> tuple[Column, Column]:
-    """Two independent standard normal numbers that depend on the key, the seed and the purpose (Box-Muller)."""
-    radius = F.sqrt(-2 * F.log(uniform(key, seed, f"{purpose} radius")))
-    angle = 2 * math.pi * uniform(key, seed, f"{purpose} angle")
-    return radius * F.cos(angle), radius * F.sin(angle)
-
-
-def _polynomial(coefficients: Sequence[float], x: str) -> str:
-    """Horner's form as SQL, for coefficients in ascending order of power."""
-    literals = [f"{coefficient!r}D" for coefficient in reversed(coefficients)]
-    return reduce(lambda higher, literal: f"({higher} * {x} + {literal})", literals)
+def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
+    return reduce(lambda higher, coefficient: higher * x + coefficient, reversed(coefficients))

@@ -56,8 +56,8 @@ TRAINED_AGES = (7, 85)
 TRAINED_DISTANCES = (31, 4983)
 
 
-def json_object(body: Column) -> Column:
-    """The top-level members of a body as a map of texts; null unless the body is exactly one JSON object.
+def json_objects(body: Column) -> Column:
+    """The JSON objects that make up the whole of a body, as maps of texts; null if it holds anything else.
 
     Spark's parser stops at the end of the first value and overlooks what follows. Inside an array
     anything that follows is an error, unless it closes that array itself. The rare bodies that could
@@ -65,12 +65,10 @@ def json_object(body: Column) -> Column:
     """
     in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STANDARD_JSON)
     in_object = F.from_json(F.concat(F.lit('{"":'), body, F.lit("}")), "map<string,string>", _STANDARD_JSON)
-    stays_inside = ~body.contains("]") | in_object.isNotNull()
-    return F.when((F.array_size(in_array) == 1) & stays_inside, F.get(in_array, 0))
+    return F.when(~body.contains("]") | in_object.isNotNull(), in_array)
 
 
-def member_text(members: Column, keys: tuple[str, ...]) -> Column:
-    """The value of the first of ``keys`` that is present, even if it is null. Of a repeated key, the last."""
-    names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+def member_text(names: Column, values: Column, keys: tuple[str, ...]) -> Column:
+    """The value of the first of ``keys`` that is among ``names``, even if that value is null."""
     place = F.coalesce(*[F.nullif(F.array_position(names, key), F.lit(0)) for key in keys])
     return F.get(values, (place - 1).cast("int"))

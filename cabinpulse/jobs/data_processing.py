@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cabinpulse.config import SplitParams
 from cabinpulse.functions.columns import named
-from cabinpulse.functions.randomness import fingerprint
 from cabinpulse.operators import prepare
 from cabinpulse.operators.split import stratified_split
 from cabinpulse.schema import LABEL, ROW_ID, SPLIT
@@ -28,8 +27,7 @@ def prepare_table(surveys: DataFrame, workspace: Workspace, target: str = LABEL)
     the split tell passengers with equal answers apart, and no model ever sees it.
     """
     prepare.check_labels(surveys, target)
-    distinct = prepare.count_copies(surveys).withColumn(ROW_ID, fingerprint(surveys.columns))
-    kept = staged(prepare.with_label(prepare.drop_id_and_ratings(distinct), target))
+    kept = staged(prepare.with_label(prepare.drop_id_and_ratings(prepare.count_survey_copies(surveys)), target))
 
     arrival_fill = prepare.arrival_fill_value(kept)
     prepared = prepare.with_delay_logs(kept.drop("n_copies"), arrival_fill)

@@ -15,7 +15,7 @@ QUARANTINE = "quarantined_deliveries"
 
 def prepare_deliveries(deliveries: DataFrame, surveys: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the good deliveries prepared as in training, with the stored table's fill value. Returns all of them."""
-    arrival_fill = prepare.arrival_fill_value(prepare.distinct_rows(surveys))
+    arrival_fill = prepare.arrival_fill_value(prepare.distinct_surveys(surveys))
     prepared = intake.prepare_deliveries(deliveries, arrival_fill)
     _write_with_quarantine(PREPARED_DELIVERIES, prepared.where("NOT quarantined"), deliveries, workspace)
     return prepared

@@ -11,8 +11,8 @@ from cabinpulse.models.registry import Registry
 from cabinpulse.models.serving import ServedModel, answer_requests, with_prediction
 from cabinpulse.operators import prepare
 from cabinpulse.operators.requests import check_requests, rejected_requests
-from cabinpulse.schema import FEATURES
-from cabinpulse.scratch import cached
+from cabinpulse.schema import FEATURES, LABEL
+from cabinpulse.scratch import cached, staged
 from cabinpulse.sizing import spread
 from cabinpulse.workspace import Workspace
 
@@ -42,10 +42,9 @@ def answer(requests: DataFrame, served: ServedModel, workspace: Workspace) -> Da
 
 def score_surveys(surveys: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
     """Store and return a prediction for every distinct raw row, its features prepared as in training."""
-    with cached(prepare.distinct_rows(surveys)) as distinct:
-        prepared = prepare.with_delay_logs(distinct, prepare.arrival_fill_value(distinct))
-        scored = with_prediction(prepared, model)
-        return workspace.write(PREDICTIONS, scored.select("survey_id", "probability", "prediction"))
+    distinct = staged(prepare.distinct_surveys(surveys).drop(LABEL))
+    scored = with_prediction(prepare.with_delay_logs(distinct, prepare.arrival_fill_value(distinct)), model)
+    return workspace.write(PREDICTIONS, scored.select("survey_id", "probability", "prediction"))
 
 
 def publish_model_info(registry: Registry, workspace: Workspace) -> DataFrame:

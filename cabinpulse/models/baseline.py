@@ -1,6 +1,7 @@
 """The baseline random forest: grown by MLlib, and exported as the node table that the registry stores."""
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.config import ForestParams
-from cabinpulse.functions.columns import bin_number, constant_array, require_columns, text_columns
+from cabinpulse.functions.columns import constant_array, require_columns, text_columns
 from cabinpulse.models.features import bin_edges, quantile_knots
 from cabinpulse.models.forest import Codes
 from cabinpulse.models.training_set import bootstrap_pieces, two_classes, weighted_cells, with_known_target
 from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS
+from cabinpulse.operators.binning import with_bins
 from cabinpulse.operators.encoding import apply_codes, fit_codes
 from cabinpulse.scratch import new_folder
 from cabinpulse.sizing import collect_at_most
@@ -43,31 +45,43 @@ def fit_forest(
     Missing numbers form the highest bin, so they go right in training just as they do in scoring.
     """
     require_columns(train, features, "Feature")
-    train = with_known_target(train, target)
+    spark, train = train.sparkSession, with_known_target(train, target)
     texts = [name for name in features if name in text_columns(train)]
-    code_table = fit_codes(train, texts)
-    codes = {name: {} for name in texts}
-    for entry in collect_at_most(code_table, MAX_CODES, "category codes for one model").to_pylist():
-        codes[entry["feature"]][entry["category"]] = entry["code"]
-
-    coded = apply_codes(train, code_table, texts)
-    edges = {name: bin_edges(knots) for name, knots in quantile_knots(coded, features, params.n_bins).items()}
-    binned = coded.select(F.array(*[bin_number(name, edges[name]) for name in features]).alias("bins"), "label")
+    numbers = [name for name in features if name not in texts]
+    code_table, knots = in_parallel(
+        spark, [partial(fit_codes, train, texts), partial(quantile_knots, train, numbers, params.n_bins)]
+    )
+    codes = _collect_codes(code_table, texts)
+    # The most frequent codes of a text feature get a bin each.
+    frequent = {name: list(codes[name].values())[: params.n_bins // 2] for name in texts}
+    knots |= {name: [code + side for code in frequent[name] for side in (-0.5, 0.5)] for name in texts}
+    edges = {name: bin_edges(knots[name]) for name in features}
+    binned = with_bins(apply_codes(train, code_table, texts), edges)
 
     n_groups = math.ceil(params.n_trees / _TREES_PER_GROUP)
     with weighted_cells(binned, binary=True) as (cells, n_rows):
-        pieces = bootstrap_pieces(cells, n_rows).select(array_to_vector("bins").alias("features"), two_classes(), "weight")
+        vectors = cells.select(array_to_vector("bins").alias("features"), two_classes(), "weight")
+        pieces = bootstrap_pieces(vectors, n_rows)
         groups = [range(first, params.n_trees, n_groups) for first in range(n_groups)]
-        grown = in_parallel(train.sparkSession, [partial(_grow, pieces, edges, group, params) for group in groups])
+        grown = in_parallel(spark, [partial(_grow, pieces, edges, group, params) for group in groups])
     return FittedForest(pa.concat_tables(grown), codes)
 
 
+def _collect_codes(code_table: DataFrame, texts: Sequence[str]) -> Codes:
+    """Each text feature's codes, most frequent first."""
+    entries = collect_at_most(code_table, MAX_CODES, "category codes for one model")
+    codes = {name: {} for name in texts}
+    for entry in entries.sort_by([("n_rows", "descending"), ("code", "ascending")]).to_pylist():
+        codes[entry["feature"]][entry["category"]] = entry["code"]
+    return codes
+
+
 def _grow(pieces: DataFrame, edges: Mapping[str, list[float]], tree_numbers: range, params: ForestParams) -> pa.Table:
     spark = pieces.sparkSession
     model = RandomForestClassifier(
         numTrees=len(tree_numbers),
         maxDepth=params.max_depth,
-        maxBins=params.n_bins + 1,
+        maxBins=params.n_bins + 2,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
         cacheNodeIds=True,
@@ -91,7 +105,9 @@ def _node_table(saved: DataFrame, edges: Mapping[str, list[float]], min_rows_to_
     n_rows = F.expr("impurityStats[0] + impurityStats[1]")
     splits = (F.col("leftChild") >= 0) & (n_rows >= min_rows_to_split)
     index, last_left_bin = F.col("split.featureIndex"), F.expr("int(get(split.leftCategoriesOrThreshold, 0))")
-    edge = F.get(F.get(constant_array(edges.values(), "array<double>"), index), last_left_bin)
+    # Beyond the last edge lies the split of all numbers from the missing ones.
+    upper_ends = constant_array([[*own, sys.float_info.max] for own in edges.values()], "array<double>")
+    edge = F.get(F.get(upper_ends, index), last_left_bin)
     nodes = saved.select("treeID", "nodeData.*").select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import math
 import statistics
-import sys
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
-from cabinpulse.functions.columns import as_category, bin_number, constant_array, require_columns, text_columns
+from cabinpulse.functions.columns import as_category, constant_array, require_columns, text_columns
+from cabinpulse.operators.binning import with_bins
 from cabinpulse.operators.encoding import count_categories
 from cabinpulse.operators.quantiles import rounded_quantiles
-from cabinpulse.operators.reshape import melt_numbers
+from cabinpulse.operators.reshape import melt_numbered
+from cabinpulse.schema import DOUBLE
 
 # A text rarer than this shares one bin with all other rare and unseen ones.
 _RARE_SHARE = 0.002
@@ -27,15 +28,15 @@ _RARE_SHARE = 0.002
 def quantile_knots(rows: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
     """Each column's finite inner quantiles, ascending. They do not depend on the table's layout."""
     knots = {name: [] for name in columns}
-    for row in rounded_quantiles(melt_numbers(rows, columns), ["column_name"], n_parts).collect():
-        if math.isfinite(row["knot_value"]):
-            knots[row["column_name"]].append(row["knot_value"])
+    for number, _, value in rounded_quantiles(melt_numbered(rows, columns, DOUBLE), ["column_no"], n_parts).collect():
+        if math.isfinite(value):
+            knots[columns[number]].append(value)
     return {name: sorted(values) for name, values in knots.items()}
 
 
-def bin_edges(knots: Sequence[float]) -> list[float]:
-    """The upper ends of the bins. Missing values fall beyond the last one, into a bin of their own."""
-    return sorted({*knots, sys.float_info.max})
+def bin_edges(knots: Iterable[float]) -> list[float]:
+    """The distinct knots as edges for ``with_bins``. A column without any still needs one edge."""
+    return sorted(set(map(float, knots))) or [0.0]
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ class FeatureSpace:
 
     @property
     def bin_counts(self) -> list[int]:
-        return [len(known) + 1 for known in (*self.categories.values(), *self.edges.values())]
+        texts = [len(known) + 1 for known in self.categories.values()]
+        return texts + [len(edges) + 2 for edges in self.edges.values()]
 
     @property
     def scaled_terms(self) -> list[str]:
@@ -81,13 +83,13 @@ class FeatureSpace:
         ]
         return indicators + numbers
 
-    def bins(self) -> Column:
-        """A row's bin in every feature, as an array. Bin 0 of a text feature holds the rare and unseen texts."""
+    def with_bins(self, rows: DataFrame) -> DataFrame:
+        """Add ``bins``, a row's bin in every feature. Bin 0 of a text feature holds the rare and unseen texts."""
         texts = [
             F.array_position(constant_array(known, "string"), as_category(name)).cast("int")
             for name, known in self.categories.items()
         ]
-        return F.array(*texts, *[bin_number(name, edges) for name, edges in self.edges.items()])
+        return with_bins(rows, self.edges).withColumn("bins", F.concat(F.array(*texts), "bins"))
 
     def with_vectors(self, binned: DataFrame) -> DataFrame:
         """Add the vectors that follow from ``bins``: ``ordinal`` for trees and ``scaled`` for networks."""
@@ -96,7 +98,7 @@ class FeatureSpace:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add everything that any model needs. Spark computes only the columns that are used."""
-        return self.with_vectors(rows.withColumn("bins", self.bins()))
+        return self.with_vectors(self.with_bins(rows))
 
 
 def _frequent_categories(train: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[str]]:
@@ -114,8 +116,8 @@ def _frequent_categories(train: DataFrame, features: Sequence[str], limit: int)
 def _centres(knots: Sequence[float], edges: Sequence[float]) -> list[float]:
     """A typical standardised value for each bin, and 0, the mean, for the bin of missing values."""
     if len(set(knots)) < 2:
-        return [0.0] * (len(edges) + 1)
-    members = [[] for _ in edges]
+        return [0.0] * (len(edges) + 2)
+    members = [[] for _ in range(len(edges) + 1)]
     for knot in knots:
         members[bisect_left(edges, knot)].append(knot)
     mean, deviation = statistics.mean(knots), statistics.pstdev(knots)

@@ -102,6 +102,6 @@ def training_set(
         raise ValueError(f"Unknown problem type '{params.problem_type}'; choose from {PROBLEM_TYPES}")
     binary, known = params.problem_type == "binary", with_known_target(train, target)
     space = FeatureSpace.fit(known, features, params.n_bins)
-    rows = known.withColumns({"bins": space.bins(), "fold": random_fold(named(key), n_folds, params.seed)})
+    rows = space.with_bins(known).withColumn("fold", random_fold(named(key), n_folds, params.seed))
     with weighted_cells(rows, binary, keep=["fold"]) as (cells, n_rows):
         yield TrainingSet(space, rows, cells, n_rows, binary, params.seed)

@@ -67,8 +67,8 @@ class Trees:
         for root in self.roots:
             node = np.full(n_rows, root)
             for _ in range(self.depth):
-                goes_left = values[start[node] + rows] <= self.threshold[node]
-                node = right_then_left[node + node + goes_left]
+                goes_left = values.take(start.take(node) + rows) <= self.threshold.take(node)
+                node = right_then_left.take(node + node + goes_left)
             yield node
 
     def mean_value(self, matrix: np.ndarray) -> np.ndarray:

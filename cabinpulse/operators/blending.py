@@ -9,9 +9,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.columns import constant_array, nan_to_null, quoted
+from cabinpulse.functions.columns import constant_array, named, nan_to_null, quoted
 from cabinpulse.functions.labels import DECISION_CUT, predicted_label
-from cabinpulse.operators.metrics import Metric
+from cabinpulse.operators.metrics import Metric, report_at_half
 from cabinpulse.scratch import cached
 
 # About as many blended estimates as one core computes in the time it takes to start a Spark job.
@@ -61,6 +61,8 @@ def select_greedily(cases: DataFrame, members: Sequence[str], metric: Metric, n_
     """
     members = sorted(members)
     picks, scores = (), ()
+    if metric.compute is report_at_half:
+        cases = _merge_unanimous(cases, members)
     with cached(cases.select("label", "weight", *map(quoted, members))) as stored:
         lookahead = _lookahead(stored.count(), len(members))
         while len(picks) < n_picks:
@@ -76,6 +78,14 @@ def select_greedily(cases: DataFrame, members: Sequence[str], metric: Metric, n_
     return Selection(picks, scores)
 
 
+def _merge_unanimous(cases: DataFrame, members: Sequence[str]) -> DataFrame:
+    """Where all members predict the same label, so does every blend. Such cases shrink to four weighted rows."""
+    estimates = F.array(*map(named, members))
+    verdict = F.when(F.array_min(estimates) > DECISION_CUT, 1.0).when(F.array_max(estimates) <= DECISION_CUT, 0.0)
+    merged = [F.coalesce(verdict, named(name)).alias(name) for name in members]
+    return cases.groupBy("label", *merged).agg(F.sum("weight").alias("weight"))
+
+
 def _lookahead(n_cases: int, n_members: int) -> int:
     affordable = min(_ESTIMATES_PER_JOB / max(n_cases, 1), _MAX_BLENDS_PER_JOB)
     steps = 1

@@ -11,34 +11,37 @@ from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.operators.ordering import running_totals
-from cabinpulse.operators.reshape import melt_numbers, melt_texts
+from cabinpulse.operators.reshape import value_counts
+from cabinpulse.schema import DOUBLE, TEXT
 from cabinpulse.scratch import checkpoint
 
+_KNOWN = "value IS NOT NULL"
+
 
 def drift_scores(
     stored: DataFrame, new: DataFrame, group: str, numerical: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
     """One ``score`` per group and column where both sides have values, with the group's ``n_values``."""
-    numbers, categories = in_parallel(
-        stored.sparkSession,
-        [
-            partial(_number_scores, melt_numbers(stored, numerical), melt_numbers(new, numerical, [group]), group),
-            partial(_category_scores, melt_texts(stored, categorical), melt_texts(new, categorical, [group]), group),
-        ],
-    )
+    parts = [
+        partial(_number_scores, stored, new, group, numerical),
+        partial(_category_scores, stored, new, group, categorical),
+    ]
+    numbers, categories = in_parallel(stored.sparkSession, parts)
     return numbers.unionByName(categories)
 
 
-def _value_counts(values: DataFrame, name: str) -> DataFrame:
-    return values.where("value IS NOT NULL").groupBy(*values.columns).agg(F.count("*").alias(name))
-
-
-def _number_scores(stored: DataFrame, new: DataFrame, group: str) -> DataFrame:
+def _number_scores(stored: DataFrame, new: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """1 minus the Kolmogorov-Smirnov distance. The largest gap lies at, or just below, one of the group's values."""
-    steps = running_totals(_value_counts(new, "n"), [group, "column_name"], ["value"], ["n"])
-    sides = stored.withColumn("n_stored", F.lit(1)).unionByName(new.drop(group).withColumn("n_stored", F.lit(0)))
-    counts = sides.where("value IS NOT NULL").groupBy("column_name", "value").agg(F.sum("n_stored").alias("n_stored"))
-    stored_steps = running_totals(counts, ["column_name"], ["value"], ["n_stored"]).where("n_stored_total > 0")
+    counts = value_counts(new, columns, DOUBLE, [group]).where(_KNOWN)
+    steps = running_totals(counts, [group, "column_name"], ["value"], ["n"])
+    stored_counts = (
+        value_counts(stored, columns, DOUBLE)
+        .where(_KNOWN)
+        .union(steps.selectExpr("column_name", "value", "0"))
+        .groupBy("column_name", "value")
+        .agg(F.sum("n").alias("n_stored"))
+    )
+    stored_steps = running_totals(stored_counts, ["column_name"], ["value"], ["n_stored"]).where("n_stored_total > 0")
 
     at = "abs(n_upto / n_total - n_stored_upto / n_stored_total)"
     below = "abs((n_upto - n) / n_total - (n_stored_upto - n_stored) / n_stored_total)"
@@ -49,9 +52,10 @@ def _number_scores(stored: DataFrame, new: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _category_scores(stored: DataFrame, new: DataFrame, group: str) -> DataFrame:
+def _category_scores(stored: DataFrame, new: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """1 minus the total variation distance, which is the sum of each category's smaller share."""
-    stored_counts, counts = checkpoint(_value_counts(stored, "n_stored")), checkpoint(_value_counts(new, "n"))
+    counts = checkpoint(value_counts(new, columns, TEXT, [group]).where(_KNOWN))
+    stored_counts = checkpoint(value_counts(stored, columns, TEXT).where(_KNOWN).withColumnRenamed("n", "n_stored"))
     stored_sizes = stored_counts.groupBy("column_name").agg(F.sum("n_stored").alias("n_stored_total"))
     sizes = counts.groupBy(group, "column_name").agg(F.sum("n").alias("n_values"))
     return (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cabinpulse.functions.columns import as_category, constant_array, named
 from cabinpulse.operators.ordering import with_position
-from cabinpulse.operators.reshape import melt_texts
+from cabinpulse.operators.reshape import melt, value_counts
+from cabinpulse.schema import TEXT
 from cabinpulse.scratch import checkpoint
 from cabinpulse.sizing import broadcast_if_small, lookup_rows
 
@@ -17,7 +18,7 @@ UNSEEN_CODE = -1
 
 def count_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows per feature and category, null counting as the text 'None'."""
-    return _categories(rows, features).groupBy("feature", "category").agg(F.count("*").alias("n_rows"))
+    return value_counts(_as_categories(rows, features), features, TEXT).toDF("feature", "category", "n_rows")
 
 
 def fit_codes(train: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -29,8 +30,7 @@ def fit_codes(train: DataFrame, features: Sequence[str]) -> DataFrame:
 def apply_codes(rows: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace each feature by its code, or by -1 if it has none. Features that ``rows`` lacks are skipped."""
     present = [name for name in features if name in rows.columns]
-    texts = rows.withColumns({name: as_category(name) for name in present})
-    coded = translate(texts, present, codes.select("feature", "category", "code"))
+    coded = translate(_as_categories(rows, present), present, codes.select("feature", "category", "code"))
     return coded.withColumns({name: F.coalesce(named(name), F.lit(UNSEEN_CODE)) for name in present})
 
 
@@ -62,8 +62,8 @@ def translate(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) ->
 def uncoded_categories(intake: DataFrame, codes: DataFrame, features: Sequence[str]) -> DataFrame:
     """The categories in ``intake`` that ``codes`` lacks, with their share of deliveries and first arrival."""
     seen = (
-        _categories(intake, features, keep=["arrived_at"])
-        .groupBy("feature", "category")
+        melt(_as_categories(intake, features), features, TEXT, keep=["arrived_at"])
+        .groupBy(F.col("column_name").alias("feature"), F.col("value").alias("category"))
         .agg(F.count("*").alias("n_deliveries"), F.min("arrived_at").alias("first_seen"))
     )
     share = F.col("n_deliveries") / intake.agg(F.count("*")).scalar()
@@ -71,9 +71,8 @@ def uncoded_categories(intake: DataFrame, codes: DataFrame, features: Sequence[s
     return unseen.select("feature", "category", "n_deliveries", share.alias("share"), "first_seen")
 
 
-def _categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    melted = melt_texts(rows, features, keep)
-    return melted.select(*keep, F.col("column_name").alias("feature"), as_category("value").alias("category"))
+def _as_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: as_category(name) for name in features})
 
 
 def _translate_by_joins(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:

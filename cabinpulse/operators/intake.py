@@ -13,6 +13,8 @@ from cabinpulse.operators.prepare import (
     with_refused_answer,
 )
 from cabinpulse.schema import FEATURES, LABEL
+from cabinpulse.scratch import staged
+from cabinpulse.sizing import broadcast_if_small
 
 
 def refused_answers(intake: DataFrame) -> DataFrame:
@@ -38,13 +40,15 @@ def merge_deliveries(surveys: DataFrame, intake: DataFrame) -> DataFrame:
     """Let each id's last submitted delivery with an accepted answer replace the stored rows of that id.
 
     ``origin`` says whether a row was 'kept', 'updated' or 'inserted'. Both sides are reduced before
-    they meet, and adaptive execution splits the anti join if one id has very many stored versions.
+    they meet, and adaptive execution splits the join if one id has very many stored versions.
     """
     latest = latest_per_key(nan_to_null(with_accepted_answer(intake)), "survey_id", ["submitted_at", "delivery_id"])
-    delivered_ids = with_accepted_answer(intake).select("survey_id").distinct()
-    stored_ids = surveys.select("survey_id").distinct().withColumn("origin", F.lit("updated"))
+    winners = staged(latest.select(*surveys.columns))
+    delivered_ids = broadcast_if_small(winners.select("survey_id"))
+
+    # Not an anti join: Spark would run that first, and so shuffle all copies of a row to one task.
+    marked = distinct_rows(surveys).join(delivered_ids.withColumn("_delivered", F.lit(True)), "survey_id", "left")
+    kept = marked.where("_delivered IS NULL").select(*surveys.columns, F.lit("kept").alias("origin"))
 
-    kept = distinct_rows(surveys).join(delivered_ids, "survey_id", "left_anti").withColumn("origin", F.lit("kept"))
-    delivered = latest.join(stored_ids, "survey_id", "left").fillna({"origin": "inserted"})
-    columns = [*surveys.columns, "origin"]
-    return kept.select(*columns).unionByName(delivered.select(*columns))
+    stored_ids = surveys.select("survey_id").distinct().withColumn("origin", F.lit("updated"))
+    return kept.unionByName(winners.join(stored_ids, "survey_id", "left").fillna({"origin": "inserted"}))

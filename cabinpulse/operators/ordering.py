@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinpulse.functions.columns import named
 from cabinpulse.scratch import checkpoint, checkpoint_with_size
 from cabinpulse.sizing import rows_per_task
 
@@ -70,37 +71,44 @@ def _accumulate(
     n_ranges = math.ceil(n_rows / rows_per_task(spark))
     if n_ranges > 1:
         n_ranges = max(n_ranges, spark.sparkContext.defaultParallelism)
-        return _accumulate_by_range(stored.repartitionByRange(n_ranges, *keys, *order), keys, order, names, how)
+        return _accumulate_by_range(stored, keys, order, names, how, n_ranges)
+    return _accumulate_by_window(stored, keys, order, names, how)
 
+
+def _accumulate_by_window(
+    rows: DataFrame, keys: Sequence[str], order: Order, names: Sequence[str], how: _Accumulation
+) -> DataFrame:
     group = Window.partitionBy(*keys)
     upto = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return stored.withColumns(
+    return rows.withColumns(
         {f"{name}_upto": how.aggregate(name).over(upto) for name in names}
         | {f"{name}_total": how.aggregate(name).over(group) for name in names}
     )
 
 
 def _accumulate_by_range(
-    partitioned: DataFrame, keys: Sequence[str], order: Order, names: Sequence[str], how: _Accumulation
+    rows: DataFrame, keys: Sequence[str], order: Order, names: Sequence[str], how: _Accumulation, n_ranges: int
 ) -> DataFrame:
     # Spark samples the range borders anew on every evaluation; the checkpoint fixes one choice of them.
+    ranged = checkpoint(rows.repartitionByRange(n_ranges, *keys, *order).withColumn("_range", F.spark_partition_id()))
     # As a struct, the keys match in the join below even where they are null.
-    ranged = checkpoint(partitioned.withColumn("_range", F.spark_partition_id()))
     piece = F.struct(*keys, "_range").alias("_piece")
 
+    # Only one group can cross each border, so there are at most two pieces to shift per range.
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     summaries = ranged.groupBy(*keys, "_range").agg(*[how.aggregate(name).alias(name) for name in names])
-    offsets = summaries.select(
+    shifts = summaries.select(
         piece,
+        F.count("*").over(group).alias("_n_pieces"),
         *[how.aggregate(name).over(earlier).alias(f"{name}_earlier") for name in names],
-        *[how.aggregate(name).over(group).alias(f"{name}_total") for name in names],
-    )
-
-    upto = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.select("*", piece).withColumns({f"{name}_own": how.aggregate(name).over(upto) for name in names})
-    return within.join(offsets, "_piece").select(
-        *[within[name] for name in partitioned.columns],
-        *[how.merge(F.col(f"{name}_earlier"), F.col(f"{name}_own")).alias(f"{name}_upto") for name in names],
-        *[f"{name}_total" for name in names],
+        *[how.aggregate(name).over(group).alias(f"{name}_whole") for name in names],
+    ).where("_n_pieces > 1")
+
+    within = _accumulate_by_window(ranged.repartitionById(n_ranges, "_range"), ["_range", *keys], order, names, how)
+    shifted = within.select("*", piece).join(F.broadcast(shifts), "_piece", "left")
+    return shifted.select(
+        *map(named, rows.columns),
+        *[how.merge(F.col(f"{name}_earlier"), F.col(f"{name}_upto")).alias(f"{name}_upto") for name in names],
+        *[F.coalesce(f"{name}_whole", f"{name}_total").alias(f"{name}_total") for name in names],
     )

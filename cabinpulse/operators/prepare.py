@@ -7,14 +7,17 @@ Every step is skipped if its source column is absent.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from cabinpulse.functions.columns import named, nan_to_null
+from cabinpulse.functions.columns import columns_of_type, named, nan_to_null
 from cabinpulse.functions.labels import answer_label
+from cabinpulse.functions.randomness import fingerprint
 from cabinpulse.operators.quantiles import exact_median
-from cabinpulse.schema import DELAY_LOGS, LABEL, RATINGS
+from cabinpulse.schema import DELAY_LOGS, LABEL, RATINGS, ROW_ID
 from cabinpulse.scratch import checkpoint
 
 _LABELS_TO_NAME = 100
+_PACKED_RATINGS = ("_ratings", "_unfit_ratings")
 
 
 class UnexpectedLabelError(ValueError):
@@ -36,16 +39,37 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return nan_to_null(rows).groupBy(*map(named, rows.columns)).agg(F.count("*").alias("n_copies"))
 
 
+def with_packed_ratings(surveys: DataFrame) -> DataFrame:
+    """Replace the ratings by two columns that are equal exactly where all ratings are.
+
+    Ratings matter only for telling rows apart, and packed they nearly halve the cost of that shuffle.
+    Each takes four bits, with 15 for null. The rare row that does not fit carries its ratings as text.
+    """
+    ratings = [name for name in columns_of_type(surveys, IntegralType) if name in RATINGS]
+    if not ratings:
+        return surveys
+    listed = ", ".join(ratings)
+    packed = " | ".join(f"shiftleft(coalesce({name}, 15L), {4 * place})" for place, name in enumerate(ratings))
+    unfit = f"CASE WHEN least({listed}, 0) < 0 OR greatest({listed}, 0) >= 15 THEN string(array({listed})) END"
+    return surveys.withColumns(dict(zip(_PACKED_RATINGS, map(F.expr, (packed, unfit))))).drop(*ratings)
+
+
+def distinct_surveys(surveys: DataFrame) -> DataFrame:
+    """The distinct raw rows, without their ratings."""
+    return distinct_rows(with_packed_ratings(surveys)).drop(*_PACKED_RATINGS)
+
+
+def count_survey_copies(surveys: DataFrame) -> DataFrame:
+    """Like ``distinct_surveys``, with each row's ``n_copies`` and a ``row_id`` hashed from all its raw values."""
+    packed = with_packed_ratings(surveys)
+    return count_copies(packed).withColumn(ROW_ID, fingerprint(packed.columns)).drop(*_PACKED_RATINGS)
+
+
 def with_label(rows: DataFrame, target: str = LABEL) -> DataFrame:
     """Replace the written answer by 1 or 0, or by null if it is not an accepted one."""
     return rows.withColumn(target, answer_label(named(target))) if target in rows.columns else rows
 
 
-def distinct_labelled(surveys: DataFrame) -> DataFrame:
-    """The distinct rows that have an accepted answer, with their label."""
-    return with_label(distinct_rows(surveys)).where(F.col(LABEL).isNotNull())
-
-
 def with_accepted_answer(rows: DataFrame, target: str = LABEL) -> DataFrame:
     return rows.where(answer_label(named(target)).isNotNull())
 
@@ -87,7 +111,7 @@ def with_delay_logs(rows: DataFrame, arrival_fill: float | None) -> DataFrame:
 def audit(surveys: DataFrame) -> DataFrame:
     """One row on what preparation would remove, fill and label. Refused answers are reported, not raised."""
     profile = checkpoint(
-        with_label(count_copies(surveys))
+        with_label(count_survey_copies(surveys))
         .groupBy("arrival_delay", LABEL, F.isnull("departure_delay").alias("no_departure"))
         .agg(F.sum("n_copies").alias("n_in"), F.count("*").alias("n_kept"))
     )
@@ -108,9 +132,10 @@ def audit(surveys: DataFrame) -> DataFrame:
     )
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that come more than once, and whether different versions remain once copies are removed."""
-    versions = count_copies(rows).groupBy(key).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
+def repeated_ids(surveys: DataFrame) -> DataFrame:
+    """The ids that come more than once, and whether different versions remain once copies are removed."""
+    by_id = count_survey_copies(surveys).groupBy("survey_id")
+    versions = by_id.agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
     return versions.where("n_rows > 1").selectExpr(
         "*", "n_rows - n_versions AS n_removed", "n_versions > 1 AS conflicting"
     )

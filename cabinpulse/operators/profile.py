@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cabinpulse.functions.columns import nan_to_null, quoted
-from cabinpulse.operators.ordering import running_totals, with_position
+from cabinpulse.operators.ordering import running_totals
 from cabinpulse.operators.quantiles import QUARTILES, exact_quartiles
-from cabinpulse.operators.reshape import melt, melt_numbers, melt_texts, with_every_column
-from cabinpulse.schema import LONG
+from cabinpulse.operators.reshape import melt_numbered, per_column, value_counts, with_every_column
+from cabinpulse.schema import DOUBLE, LONG, TEXT
 from cabinpulse.scratch import checkpoint
 
 STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
@@ -36,24 +36,25 @@ def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: ``n_rows``, ``n_values``, mean, deviation, extremes and exact quartiles."""
-    values = melt_numbers(rows, columns)
-    quartiles = F.broadcast(exact_quartiles(values, ["column_name"]))
-    summary = moments(values, ["column_name"]).join(quartiles, "column_name", "left")
-    described = summary.selectExpr("column_name", "n_values + n_missing AS n_rows", "n_values", *STATISTICS)
+    values = melt_numbered(rows, columns, DOUBLE)
+    quartiles = F.broadcast(exact_quartiles(values, ["column_no"]))
+    summary = moments(values, ["column_no"]).join(quartiles, "column_no", "left")
+    described = summary.selectExpr("column_no", "n_values + n_missing AS n_rows", "n_values", *STATISTICS)
     return with_every_column(described, columns, counts=["n_rows", "n_values"])
 
 
-def approx_describe(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """A one-pass description whose quartiles are off by at most ``rank_error`` of the values."""
-    sketch = F.percentile_approx("value", [0.25, 0.5, 0.75], round(1 / rank_error))
-    summary = melt_numbers(rows, columns).groupBy("column_name").agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean"),
-        F.min("value").alias("min_value"),
-        *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)],
-        F.max("value").alias("max_value"),
+def approx_describe(rows: DataFrame, columns: Sequence[str], sketch_size: int = 8192) -> DataFrame:
+    """A one-pass description from KLL sketches. At the default size, quartiles are within 0.05% of their rank."""
+    numbers = nan_to_null(rows).selectExpr(*[f"double({name}) AS {name}" for name in map(quoted, columns)])
+    sketch = f"kll_sketch_agg_double({{}}, {sketch_size})"
+    summary = per_column(
+        numbers, columns, n_values="count({})", mean="avg({})", min_value="min({})", max_value="max({})", sketch=sketch
     )
-    return with_every_column(summary, columns, counts=["n_values"])
+    quartiles = [
+        f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {knot / 4}D), NULL) AS {name}"
+        for knot, name in enumerate(QUARTILES, 1)
+    ]
+    return summary.selectExpr("column_name", "n_values", "mean", "min_value", *quartiles, "max_value")
 
 
 def missing_and_distinct(rows: DataFrame) -> DataFrame:
@@ -65,43 +66,34 @@ def missing_and_distinct(rows: DataFrame) -> DataFrame:
     for field in rows.schema:
         by_type[LONG if isinstance(field.dataType, IntegralType) else field.dataType].append(field.name)
     per_value = [
-        melt(rows, names, data_type)
-        .groupBy("column_name", "value")
-        .count()
-        .select("column_name", F.isnull("value").alias("missing"), "count")
+        value_counts(rows, names, data_type).selectExpr("column_name", "value IS NULL AS missing", "n")
         for data_type, names in by_type.items()
     ]
     summary = reduce(DataFrame.unionByName, per_value).groupBy("column_name").agg(
-        F.sum("count").alias("n_rows"),
-        F.sum(F.when(F.col("missing"), F.col("count"))).alias("n_missing"),
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("missing"), F.col("n"))).alias("n_missing"),
         F.count_if(~F.col("missing")).alias("n_distinct"),
     )
     complete = with_every_column(summary, rows.columns, counts=["n_rows", "n_missing", "n_distinct"])
     return complete.selectExpr("column_name", "n_rows", "n_missing", "n_missing > 0 AS any_missing", "n_distinct")
 
 
-def approx_distinct(rows: DataFrame, standard_error: float = 0.01) -> DataFrame:
-    """Estimate every column's distinct values with HyperLogLog++. Only the sketches are shuffled."""
+def approx_distinct(rows: DataFrame, register_bits: int = 15) -> DataFrame:
+    """Estimate every column's distinct values with HyperLogLog, by default to about 0.6%."""
     hashes = nan_to_null(rows).selectExpr(
         *[f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, rows.columns)]
     )
-    summary = melt(hashes, rows.columns, LONG).groupBy("column_name").agg(
-        F.count("value").alias("n_values"),
-        F.approx_count_distinct("value", standard_error).alias("approx_distinct"),
-    )
-    return with_every_column(summary, rows.columns, counts=["n_values", "approx_distinct"])
+    summary = per_column(hashes, rows.columns, n_values="count({})", sketch=f"hll_sketch_agg({{}}, {register_bits})")
+    # A sketch that was never merged estimates from the order of its input. The union makes it forget that.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return summary.select("column_name", "n_values", estimate.alias("approx_distinct"))
 
 
 def category_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each text's count, its share of its column's known values, and its position in code point order."""
-    counts = (
-        melt_texts(rows, columns)
-        .where("value IS NOT NULL")
-        .groupBy("column_name", F.col("value").alias("category"))
-        .agg(F.count("*").alias("n_rows"), F.lit(1).alias("n_categories"))
-    )
-    return running_totals(counts, ["column_name"], ["category"], ["n_rows", "n_categories"]).selectExpr(
-        "column_name", "category", "int(n_categories_upto) AS position", "n_rows", "n_rows / n_rows_total AS share"
+    counts = value_counts(rows, columns, TEXT).where("value IS NOT NULL").withColumn("one", F.lit(1))
+    return running_totals(counts, ["column_name"], ["value"], ["n", "one"]).selectExpr(
+        "column_name", "value AS category", "int(one_upto) AS position", "n AS n_rows", "n / n_total AS share"
     )
 
 
@@ -112,8 +104,7 @@ def distributions(
 
     Bins are closed on the right, the first includes the minimum, and empty ones are listed too.
     """
-    values = melt_numbers(rows, columns).where("value IS NOT NULL")
-    counts = checkpoint(values.groupBy("column_name", "value").agg(F.count("*").alias("n_rows")))
+    counts = checkpoint(value_counts(rows, columns, DOUBLE).where("value IS NOT NULL").withColumnRenamed("n", "n_rows"))
     ranges = counts.groupBy("column_name").agg(
         F.min("value").alias("least"),
         (F.max("value") - F.min("value")).alias("span"),
@@ -121,8 +112,9 @@ def distributions(
     )
     measured = counts.join(F.broadcast(ranges), "column_name")
 
-    bars = with_position(measured.where("NOT binned"), ["column_name"], ["value"]).selectExpr(
-        "column_name", "int(position) AS position", "'value' AS kind", "value AS low", "value AS high", "n_rows"
+    place = "row_number() OVER (PARTITION BY column_name ORDER BY value)"
+    bars = measured.where("NOT binned").selectExpr(
+        "column_name", f"{place} AS position", "'value' AS kind", "value AS low", "value AS high", "n_rows"
     )
     filled = measured.where("binned").withColumn(
         "position", F.expr(f"int(least(greatest(ceil({n_bins} * (value - least) / span), 1), {n_bins}))")

@@ -8,7 +8,7 @@ from cabinpulse.functions.request_fields import (
     REQUEST_FIELDS,
     TRAINED_AGES,
     TRAINED_DISTANCES,
-    json_object,
+    json_objects,
     member_text,
 )
 from cabinpulse.operators.ordering import latest_per_key
@@ -25,13 +25,19 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     Only invalid requests keep their ``body``, so that little is shuffled when repeats are removed.
     """
-    parsed = _computed_once(requests, {"_members": json_object(F.col("body"))})
-    members = F.col("_members")
-    texts = parsed.withColumns({field.name: member_text(members, field.keys) for field in REQUEST_FIELDS})
-    typed = _computed_once(texts, {field.name: field.parse(F.col(field.name)) for field in REQUEST_FIELDS})
-
+    names, values = F.col("_names"), F.col("_values")
+    # One step at a time, so that each result is computed once. Reversed, the last of a repeated key is found.
+    typed = (
+        requests.withColumn("_objects", json_objects(F.col("body")))
+        .withColumn("_members", F.expr("if(array_size(_objects) = 1, _objects[0], NULL)"))
+        .selectExpr("*", "reverse(map_keys(_members)) AS _names", "reverse(map_values(_members)) AS _values")
+        .withColumns({field.name: member_text(names, values, field.keys) for field in REQUEST_FIELDS})
+        .withColumns({field.name: field.parse(F.col(field.name)) for field in REQUEST_FIELDS})
+    )
     failed = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in FEATURES])
-    checked = typed.withColumn("violations", F.when(members.isNull(), MALFORMED).otherwise(failed))
+    outcome = F.struct(F.when(names.isNull(), MALFORMED).otherwise(failed).alias("violations"), *FEATURES)
+    # Filters are not pushed through a generator. A pushed one would parse the body again for every field.
+    checked = typed.select(*requests.columns, F.inline(F.array(outcome)))
     valid = F.col("violations") == ""
     flagged = checked.withColumns({"valid": valid, "body": F.when(~valid, F.col("body"))})
     return flagged.select(*requests.columns, "valid", "violations", *FEATURES)
@@ -85,12 +91,3 @@ def align_with_outcomes(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
     answered = latest.withColumn("has_outcome", F.lit(True))
     aligned = asked.join(answered, "request_id", "full").fillna(False, ["has_request", "has_outcome"])
     return aligned.select("request_id", "has_request", "has_outcome", *FEATURES, LABEL)
-
-
-def _computed_once(rows: DataFrame, columns: dict) -> DataFrame:
-    """Like ``withColumns``, but through a generator, which filters are not pushed through.
-
-    A pushed filter would repeat the costly expressions once for each time it mentions them.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))

@@ -1,4 +1,8 @@
-"""Turning many columns into rows, so that one aggregate can describe them all."""
+"""Turning many columns into rows, so that one aggregate can describe them all.
+
+Grouping by a column's number is much faster than grouping by its name, so the passes over whole
+tables use ``melt_numbered`` and attach the names to their result.
+"""
 
 from collections.abc import Sequence
 
@@ -6,31 +10,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from cabinpulse.functions.columns import nan_to_null, quoted
-from cabinpulse.schema import DOUBLE, TEXT
+from cabinpulse.functions.columns import constant_array, named, nan_to_null, quoted
+
+
+def melt_numbered(rows: DataFrame, columns: Sequence[str], as_type: DataType, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column: the ``keep`` columns, ``column_no`` and ``value``, NaN as null."""
+    type_name = as_type.simpleString()
+    values = ", ".join(f"CAST({quoted(name)} AS {type_name})" for name in columns)
+    each = f"posexplode(CAST(array({values}) AS array<{type_name}>)) AS (column_no, value)"
+    return nan_to_null(rows.selectExpr(*map(quoted, keep), each))
+
+
+def with_column_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``column_no`` by ``column_name``."""
+    column_name = F.get(constant_array(columns, "string"), "column_no").alias("column_name")
+    return rows.select(*[column_name if name == "column_no" else named(name) for name in rows.columns])
 
 
 def melt(rows: DataFrame, columns: Sequence[str], as_type: DataType, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: the ``keep`` columns, ``column_name`` and ``value``, NaN as null."""
-    if not columns:
-        nothing = {"column_name": F.lit(None).cast(TEXT), "value": F.lit(None).cast(as_type)}
-        return rows.select(*keep).withColumns(nothing).limit(0)
-    names = [quoted(name) for name in columns]
-    alike = rows.selectExpr(*keep, *[f"CAST({name} AS {as_type.simpleString()}) AS {name}" for name in names])
-    return nan_to_null(alike.unpivot(list(keep), names, "column_name", "value"))
+    return with_column_names(melt_numbered(rows, columns, as_type, keep), columns)
+
 
+def value_counts(rows: DataFrame, columns: Sequence[str], as_type: DataType, keep: Sequence[str] = ()) -> DataFrame:
+    """How often, ``n``, each ``value`` occurs in each column, null included, within each group of ``keep``."""
+    melted = melt_numbered(rows, columns, as_type, keep)
+    return with_column_names(melted.groupBy(*melted.columns).agg(F.count("*").alias("n")), columns)
 
-def melt_numbers(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return melt(rows, columns, DOUBLE, keep)
 
+def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """Apply SQL aggregates, with ``{}`` standing for the column, to each column. Faster than melting for sketches.
 
-def melt_texts(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    return melt(rows, columns, TEXT, keep)
+    There is one row per column, named in ``column_name``, even if ``rows`` is empty.
+    """
+    fields = ", ".join(f"{template} AS {alias}" for alias, template in aggregates.items())
+    summaries = ", ".join(f"struct({fields.replace('{}', quoted(name))})" for name in columns)
+    numbered = rows.agg(F.expr(f"array({summaries}) AS each")).selectExpr("posexplode(each) AS (column_no, summary)")
+    return with_column_names(numbered.select("column_no", "summary.*"), columns)
 
 
 def with_every_column(summary: DataFrame, columns: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
-    """Complete a summary of at most one row per ``column_name``: absent columns get nulls, and 0 for ``counts``."""
+    """Name and complete a summary of at most one row per column: absent ones get nulls, and 0 for ``counts``."""
     names = summary.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns)).cast("array<string>")).alias("column_name")
+        F.posexplode(constant_array(columns, "string")).alias("column_no", "column_name")
     )
-    return names.join(F.broadcast(summary), "column_name", "left").fillna(0, list(counts))
+    key = "column_no" if "column_no" in summary.columns else "column_name"
+    return names.join(F.broadcast(summary), key, "left").drop("column_no").fillna(0, list(counts))

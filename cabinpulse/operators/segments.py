@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cabinpulse.functions.columns import is_complete, nan_to_null
 from cabinpulse.functions.statistics import correlation
 from cabinpulse.operators.quantiles import QUARTILES, exact_quartiles
-from cabinpulse.operators.reshape import melt_numbers, with_every_column
-from cabinpulse.schema import FEATURES, LABEL, SPLIT
+from cabinpulse.operators.reshape import melt_numbered, with_every_column
+from cabinpulse.schema import DOUBLE, FEATURES, LABEL, SPLIT
 from cabinpulse.scratch import checkpoint
 
 
@@ -44,9 +44,9 @@ def label_correlations(labelled: DataFrame, columns: Sequence[str]) -> DataFrame
     """How each column follows the label, over the rows where it is known: means per label and correlation."""
     value, label = F.col("value"), F.col(LABEL)
     summary = (
-        melt_numbers(labelled, columns, keep=[LABEL])
+        melt_numbered(labelled, columns, DOUBLE, keep=[LABEL])
         .where(value.isNotNull())
-        .groupBy("column_name")
+        .groupBy("column_no")
         .agg(
             F.count("*").alias("n_rows"),
             F.avg(F.when(label == 1, value)).alias("mean_satisfied"),

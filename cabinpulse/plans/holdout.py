@@ -12,14 +12,14 @@ from cabinpulse.functions.statistics import CONFUSION_COUNTS
 from cabinpulse.operators import metrics
 from cabinpulse.operators.blending import average_members, select_greedily
 from cabinpulse.operators.prepare import distinct_rows
-from cabinpulse.operators.reshape import melt_numbers, with_every_column
+from cabinpulse.operators.reshape import melt_numbered, with_column_names, with_every_column
 from cabinpulse.schema import DOUBLE, INT, LABEL, TEXT, struct
 from cabinpulse.scratch import staged
 from cabinpulse.sizing import small_table
 from cabinpulse.sources.tables import read_table
 from cabinpulse.workspace import Workspace
 
-_BY_CANDIDATE = ["column_name"]
+_BY_CANDIDATE = ["column_no"]
 _RESULT_NAMES = {"column_name": "model_name", "n_rows": "n_cases"}
 
 
@@ -52,7 +52,8 @@ def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability from which each candidate should predict 1 to reach its highest F1."""
-    best = metrics.best_threshold(_estimates(_distinct_cases(spark, data_dir)), _BY_CANDIDATE)
+    cases = _distinct_cases(spark, data_dir)
+    best = with_column_names(metrics.best_threshold(_estimates(cases), _BY_CANDIDATE), _candidates(cases))
     return best.withColumnsRenamed(_RESULT_NAMES).select(
         "model_name", "n_cases", "threshold", "f1", "true_pos", "false_pos", "false_neg"
     )
@@ -94,4 +95,5 @@ def _candidates(cases: DataFrame) -> list[str]:
 
 
 def _estimates(cases: DataFrame) -> DataFrame:
-    return melt_numbers(cases, _candidates(cases), [LABEL]).withColumnsRenamed({LABEL: "label", "value": "estimate"})
+    melted = melt_numbered(cases, _candidates(cases), DOUBLE, keep=[LABEL])
+    return melted.withColumnsRenamed({LABEL: "label", "value": "estimate"})

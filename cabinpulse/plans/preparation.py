@@ -40,7 +40,7 @@ def preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_survey_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the raw table holds more than once, telling plain copies from conflicting versions."""
-    return prepare.repeated_keys(read_table(spark, data_dir, "surveys"), "survey_id")
+    return prepare.repeated_ids(read_table(spark, data_dir, "surveys"))
 
 
 def unexpected_labels(spark: SparkSession, data_dir: str) -> DataFrame:

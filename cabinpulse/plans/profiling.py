@@ -8,7 +8,7 @@ from cabinpulse.config import SEED
 from cabinpulse.functions.columns import numeric_columns, text_columns
 from cabinpulse.operators import profile, sampling, segments
 from cabinpulse.operators.drift import drift_scores
-from cabinpulse.operators.prepare import distinct_labelled, distinct_rows
+from cabinpulse.operators.prepare import distinct_rows, distinct_surveys, with_accepted_answer, with_label
 from cabinpulse.schema import MEASURES, RATINGS, TEXT_FEATURES
 from cabinpulse.sources.tables import read_table
 
@@ -61,18 +61,19 @@ def uniform_sample(spark: SparkSession, data_dir: str, size: int = 500, seed: in
 
 def satisfaction_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The satisfied share and mean delay of distinct rows, by cabin class, travel purpose and customer type."""
-    return segments.satisfaction_by(distinct_labelled(read_table(spark, data_dir, "surveys")), SEGMENT)
+    surveys = with_accepted_answer(read_table(spark, data_dir, "surveys"))
+    return segments.satisfaction_by(with_label(distinct_surveys(surveys)), SEGMENT)
 
 
 def route_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact quartiles and maximum of the distinct rows' arrival delays by route, which is the distance."""
-    return segments.delay_profile(distinct_rows(read_table(spark, data_dir, "surveys")), "flight_distance")
+    return segments.delay_profile(distinct_surveys(read_table(spark, data_dir, "surveys")), "flight_distance")
 
 
 def rating_label_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each numeric column of the distinct rows follows the label: the case for dropping the ratings."""
-    surveys = read_table(spark, data_dir, "surveys")
-    found = segments.label_correlations(distinct_labelled(surveys), numeric_columns(surveys.drop("survey_id")))
+    surveys = with_accepted_answer(read_table(spark, data_dir, "surveys"))
+    found = segments.label_correlations(with_label(distinct_rows(surveys)), numeric_columns(surveys.drop("survey_id")))
     return found.select("column_name", F.col("column_name").isin(*RATINGS).alias("is_rating"), *found.columns[1:])
 
 

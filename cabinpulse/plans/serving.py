@@ -11,9 +11,9 @@ from cabinpulse.models import serving
 from cabinpulse.models.registry import Registry
 from cabinpulse.operators import requests
 from cabinpulse.operators.metrics import classification_report
-from cabinpulse.operators.reshape import melt_texts
+from cabinpulse.operators.reshape import melt
 from cabinpulse.operators.split import one_set
-from cabinpulse.schema import LABEL, SPLIT, TEXT_FEATURES
+from cabinpulse.schema import LABEL, SPLIT, TEXT, TEXT_FEATURES
 from cabinpulse.sizing import spread
 from cabinpulse.sources.tables import read_table
 from cabinpulse.workspace import Workspace
@@ -75,7 +75,7 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation accuracy and F1 of the model in use within each category, to find whom it serves badly."""
     val = one_set(read_table(spark, data_dir, "model_inputs"), "val")
     scored = serving.with_prediction(val, Registry(spark, data_dir).load_newest())
-    by_category = melt_texts(scored, TEXT_FEATURES, keep=[LABEL, "prediction"])
+    by_category = melt(scored, TEXT_FEATURES, TEXT, keep=[LABEL, "prediction"])
     return classification_report(by_category, ["column_name", "value"], F.col(LABEL), F.col("prediction")).selectExpr(
         "column_name AS feature",
         "value AS category",

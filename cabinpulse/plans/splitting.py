@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cabinpulse.config import SEED, SplitParams
 from cabinpulse.functions.columns import nan_to_null, require_columns
-from cabinpulse.functions.randomness import fingerprint
 from cabinpulse.models.registry import Registry
 from cabinpulse.operators import encoding, prepare, split
 from cabinpulse.operators.segments import label_balance
@@ -19,8 +18,8 @@ def stratified_split_rows(spark: SparkSession, data_dir: str, params: SplitParam
     """The set of every distinct labelled raw row: random, repeatable, and of exact size within each label."""
     surveys = read_table(spark, data_dir, "surveys")
     require_columns(surveys, [LABEL], "Target column")
-    distinct = prepare.distinct_rows(prepare.with_accepted_answer(surveys))
-    keyed = prepare.with_label(distinct.select("survey_id", LABEL, fingerprint(surveys.columns).alias(ROW_ID)))
+    distinct = prepare.count_survey_copies(prepare.with_accepted_answer(surveys))
+    keyed = prepare.with_label(distinct.select("survey_id", LABEL, ROW_ID))
     return split.stratified_split(staged(keyed), LABEL, ROW_ID, params).drop(ROW_ID)
 
 

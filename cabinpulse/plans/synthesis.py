@@ -14,6 +14,7 @@ from cabinpulse.config import SEED, SynthesisParams
 from cabinpulse.functions.columns import is_complete, nan_to_null, numeric_columns
 from cabinpulse.jobs import synthetic
 from cabinpulse.operators.profile import describe
+from cabinpulse.operators.reshape import value_counts
 from cabinpulse.schema import DOUBLE, FEATURES, LABEL, LONG, NUMERIC_FEATURES, SURVEYS, SYNTHETIC_ROWS, TEXT, struct
 from cabinpulse.scratch import checkpoint
 from cabinpulse.sizing import small_table
@@ -56,7 +57,7 @@ def copula_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parametric_marginal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely beta distribution of each numeric feature: its two shapes, lower end and width."""
-    counts = checkpoint(marginals.number_counts(_real(spark, data_dir), NUMERIC_FEATURES))
+    counts = checkpoint(value_counts(_real(spark, data_dir), NUMERIC_FEATURES, DOUBLE))
     fits = [{"column_name": name, **asdict(fit)} for name, fit in fit_betas(counts).items()]
     numbers = dict.fromkeys(("alpha", "beta", "loc", "scale", "log_likelihood"), DOUBLE)
     return small_table(spark, fits, struct(column_name=TEXT, n_values=LONG, **numbers))

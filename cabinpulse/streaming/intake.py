@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cabinpulse.functions.columns import nan_to_null
 from cabinpulse.operators.prepare import with_accepted_answer, with_label, with_refused_answer
 from cabinpulse.operators.profile import moments
-from cabinpulse.operators.reshape import melt_numbers
-from cabinpulse.schema import MEASURES, RATINGS, SURVEYS
+from cabinpulse.operators.reshape import melt
+from cabinpulse.schema import DOUBLE, MEASURES, RATINGS, SURVEYS
 from cabinpulse.scratch import cached
 from cabinpulse.streaming import batches
 from cabinpulse.workspace import Workspace
@@ -34,5 +34,5 @@ def start_cleaning(deliveries: DataFrame, workspace: Workspace, every: str | Non
 
 def start_profile(deliveries: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Keep a table of each numeric column's counts, mean, deviation and extremes. Its state is one row per column."""
-    profile = moments(melt_numbers(deliveries, PROFILED_COLUMNS), ["column_name"])
+    profile = moments(melt(deliveries, PROFILED_COLUMNS, DOUBLE), ["column_name"])
     return batches.keep_current(profile, workspace, PROFILE, every)

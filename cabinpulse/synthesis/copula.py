@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from cabinpulse.concurrency import in_parallel
-from cabinpulse.functions.columns import bin_number, constant_array, named, nan_to_null, quoted, weighted_sum
-from cabinpulse.functions.normal import normal_cdf, normal_pair, normal_quantile
+from cabinpulse.functions.columns import constant_array, named, nan_to_null, quoted
+from cabinpulse.functions.normal import normal_quantile
 from cabinpulse.functions.randomness import uniform
+from cabinpulse.operators.binning import with_bins
 from cabinpulse.operators.encoding import translate
+from cabinpulse.schema import DOUBLE, LONG, struct
 from cabinpulse.scratch import checkpoint
 from cabinpulse.sizing import broadcast_if_small, lookup_rows, only_record, tasks_for
 from cabinpulse.synthesis import marginals
@@ -30,6 +35,9 @@ MARGINALS = ("empirical", "beta")
 # Pulls the correlations this far towards none, so that equal columns still have a Cholesky factor.
 _SHRINKAGE = 1e-6
 
+# Rows are drawn in blocks of this size, each from a random stream of its own.
+_BLOCK_SIZE = 10_000
+
 
 class NormalScores:
     """A table's values placed on the standard normal scale, each at the middle of its interval."""
@@ -65,8 +73,7 @@ class NormalScores:
 
 
 def _score_table(intervals: DataFrame) -> DataFrame:
-    middles = intervals.selectExpr("column_name", "value", "(low + high) / 2 AS middle")
-    return middles.select("column_name", "value", normal_quantile("middle"))
+    return intervals.select("column_name", "value", normal_quantile(F.expr("(low + high) / 2")))
 
 
 @dataclass(frozen=True)
@@ -103,23 +110,11 @@ class Copula:
 
     def draw(self, n_rows: int, seed: int) -> DataFrame:
         """New rows numbered from 1. Each is a function of its number and the seed, however the work is divided."""
-        spark = self.categories.sparkSession
-        numbered = spark.range(1, n_rows + 1, numPartitions=tasks_for(spark, n_rows)).toDF(SYNTHETIC_ID)
-        drawn = self._with_uniforms(numbered, seed)
+        drawn = _dependent_uniforms(self.categories.sparkSession, self.correlation, self.roles.columns, n_rows, seed)
         drawn = drawn.withColumns({name: self._number(name, seed) for name in self.roles.numerical})
         typed = [named(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
         return self._with_categories(drawn).select(SYNTHETIC_ID, *typed)
 
-    def _with_uniforms(self, numbered: DataFrame, seed: int) -> DataFrame:
-        """Add every column as a point of the unit interval, with the fitted dependence between them."""
-        columns, key = self.roles.columns, F.col(SYNTHETIC_ID)
-        normals = [normal for name in columns[::2] for normal in normal_pair(key, seed, name)]
-        names = [f"_normal_{index}" for index in range(len(columns))]
-        factor = np.linalg.cholesky((1 - _SHRINKAGE) * self.correlation + _SHRINKAGE * np.eye(len(columns)))
-        mixed = [weighted_sum(names[: n + 1], factor[n]).alias(name) for n, name in enumerate(columns)]
-        dependent = numbered.withColumns(dict(zip(names, normals))).select(key, *mixed)
-        return dependent.withColumns({name: normal_cdf(name) for name in columns})
-
     def _number(self, name: str, seed: int) -> Column:
         if name not in self.knots:
             return F.lit(None)
@@ -137,11 +132,13 @@ class Copula:
         intervals = self.categories.select("column_name", "high", "value").take(limit + 1)
         if len(intervals) > limit:
             return self._join_categories(drawn)
-        chosen = {}
-        for name in self.roles.categorical:
-            highs, values = zip(*sorted((high, value) for column, high, value in intervals if column == name))
-            chosen[name] = F.get(constant_array(values, "string"), bin_number(name, highs[:-1]))
-        return drawn.withColumns(chosen)
+        highs, values = defaultdict(list), defaultdict(list)
+        for name, high, value in sorted(intervals):
+            highs[name].append(high)
+            values[name].append(value)
+        places = F.col("_places")
+        chosen = {name: F.get(constant_array(values[name], "string"), places[n]) for n, name in enumerate(highs)}
+        return with_bins(drawn, highs, "_places").withColumns(chosen)
 
     def _join_categories(self, drawn: DataFrame) -> DataFrame:
         """An equi-join on slots of the unit interval. Points fall evenly, and meet two intervals on average."""
@@ -155,3 +152,22 @@ class Copula:
             joined = drawn.join(own, (F.floor(point * n_slots) == F.col("_slot")) & inside)
             drawn = joined.withColumn(name, F.col("_value")).drop(*own.columns)
         return drawn
+
+
+def _dependent_uniforms(
+    spark: SparkSession, correlation: np.ndarray, columns: Sequence[str], n_rows: int, seed: int
+) -> DataFrame:
+    """Numbered rows with a point of the unit interval in every column: correlated normals through their CDF."""
+    factor = np.linalg.cholesky((1 - _SHRINKAGE) * correlation + _SHRINKAGE * np.eye(len(columns)))
+    grid = np.linspace(-8, 8, 8001)
+    cdf = np.array([NormalDist().cdf(z) for z in grid])
+    schema = struct(**{SYNTHETIC_ID: LONG}, **dict.fromkeys(columns, DOUBLE))
+
+    def draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            ids = np.arange(start, min(start + _BLOCK_SIZE, n_rows)) + 1
+            normals = np.random.default_rng([seed, start]).standard_normal((len(ids), len(factor)))
+            yield pa.record_batch([ids, *np.interp(factor @ normals.T, grid, cdf)], names=schema.names)
+
+    n_tasks = min(tasks_for(spark, n_rows), max(math.ceil(n_rows / _BLOCK_SIZE), 1))
+    return spark.range(0, n_rows, _BLOCK_SIZE, n_tasks).mapInArrow(draw_blocks, schema)

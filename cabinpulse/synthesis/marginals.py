@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cabinpulse.operators.ordering import running_totals
 from cabinpulse.operators.quantiles import quantiles_of_counts
-from cabinpulse.operators.reshape import melt_numbers, melt_texts
+from cabinpulse.operators.reshape import value_counts
+from cabinpulse.schema import DOUBLE, TEXT
 
 # A numeric column is summarised by the quantiles for 0, 1/1000, ..., 1.
 N_PARTS = 1000
@@ -15,15 +16,11 @@ N_PARTS = 1000
 _INTERVAL = ("(n_upto - n) / n_total AS low", "n_upto / n_total AS high")
 
 
-def number_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each ``value``'s count ``n``. The missing values of a column are counted in ``n_missing``, under null."""
-    by_value = melt_numbers(rows, columns).groupBy("column_name", "value")
-    return by_value.agg(F.count("value").alias("n"), F.count_if(F.isnull("value")).alias("n_missing"))
-
-
 def number_intervals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each known ``value``'s count ``n`` and its stretch from ``low`` to ``high``, in ascending order."""
-    counts = number_counts(rows, columns)
+    counts = value_counts(rows, columns, DOUBLE).selectExpr(
+        "column_name", "value", "if(value IS NULL, 0, n) AS n", "if(value IS NULL, n, 0) AS n_missing"
+    )
     ordered = running_totals(counts, ["column_name"], ["value"], ["n", "n_missing"]).where("value IS NOT NULL")
     return ordered.selectExpr("*", *_INTERVAL, "n_missing_total / (n_missing_total + n_total) AS missing_share")
 
@@ -36,6 +33,6 @@ def knots(intervals: DataFrame) -> DataFrame:
 
 def category_intervals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each ``value``, as text, with a stretch as wide as its share, most frequent first. Null is a value too."""
-    counts = melt_texts(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    counts = value_counts(rows, columns, TEXT)
     ordered = running_totals(counts, ["column_name"], [F.desc("n"), F.asc_nulls_last("value")], ["n"])
     return ordered.selectExpr("column_name", "value", "n", *_INTERVAL)

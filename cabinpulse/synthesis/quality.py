@@ -13,8 +13,8 @@ from cabinpulse.concurrency import in_parallel
 from cabinpulse.functions.columns import constant_array, is_complete, named, nan_to_null, quoted, require_columns
 from cabinpulse.functions.statistics import correlation
 from cabinpulse.operators.ordering import running_totals
-from cabinpulse.operators.reshape import melt_numbers, melt_texts, with_every_column
-from cabinpulse.schema import INT, TEXT, struct
+from cabinpulse.operators.reshape import melt_numbered, with_every_column
+from cabinpulse.schema import DOUBLE, INT, LONG, TEXT, struct
 from cabinpulse.sizing import small_table
 from cabinpulse.synthesis.roles import CATEGORICAL, NUMERICAL, Roles
 
@@ -61,10 +61,9 @@ class Comparison:
     def validity(self) -> DataFrame:
         """Per column, the share of synthetic values inside the real range, or among the real categories."""
         inside = {name: named(name).between(*ends).cast("int") for name, ends in self.extent.ranges.items()}
-        numbers = melt_numbers(self._rows.where("NOT _real").withColumns(inside), self.roles.numerical)
-        categories = self._category_counts().where("n_real > 0").selectExpr("column_name", "n_synthetic AS n_valid")
-        valid = categories.union(numbers.selectExpr("column_name", "bigint(value)"))
-        totals = valid.groupBy("column_name").agg(F.sum("n_valid").alias("n_valid"))
+        numbers = melt_numbered(self._rows.where("NOT _real").withColumns(inside), self.roles.numerical, LONG)
+        categories = self._category_counts().where("n_real > 0").select("column_no", "n_synthetic")
+        totals = numbers.union(categories).groupBy("column_no").agg(F.sum("value").alias("n_valid"))
         n_rows = F.lit(self.extent.n_synthetic).cast("long")
         return with_every_column(totals, self.roles.columns, counts=["n_valid"]).select(
             "column_name",
@@ -76,11 +75,11 @@ class Comparison:
 
     def shapes(self) -> DataFrame:
         """Per column, 1 minus the Kolmogorov-Smirnov distance of numbers or the total variation of categories."""
-        number_counts = _count_sides(melt_numbers(self._rows, self.roles.numerical, ["_real"]))
-        steps = running_totals(number_counts, ["column_name"], ["value"], _SIDE_COUNTS)
+        number_counts = _count_sides(melt_numbered(self._rows, self.roles.numerical, DOUBLE, ["_real"]))
+        steps = running_totals(number_counts, ["column_no"], ["value"], _SIDE_COUNTS)
         gap = "abs(try_divide(n_real_upto, n_real_total) - try_divide(n_synthetic_upto, n_synthetic_total))"
-        numbers = steps.groupBy("column_name").agg(F.expr(f"1 - max({gap}) AS score"))
-        categories = self._category_counts().groupBy("column_name").agg(self._overlap().alias("score"))
+        numbers = steps.groupBy("column_no").agg(F.expr(f"1 - max({gap}) AS score"))
+        categories = self._category_counts().groupBy("column_no").agg(self._overlap().alias("score"))
         return with_every_column(numbers.union(categories), self.roles.columns).select(
             "column_name",
             self._by_role("ks", "tv").alias("metric"),
@@ -93,13 +92,13 @@ class Comparison:
         """The numerical ``shapes`` within 3 / ``n_parts``, in one pass that shuffles only quantile sketches."""
         middles = constant_array([(part + 0.5) / n_parts for part in range(n_parts)], "double")
         sketches = (
-            melt_numbers(self._rows, self.roles.numerical, ["_real"])
-            .groupBy("column_name", "_real")
+            melt_numbered(self._rows, self.roles.numerical, DOUBLE, ["_real"])
+            .groupBy("column_no", "_real")
             .agg(F.count("*").alias("n"), F.percentile_approx("value", middles, n_parts).alias("knots"))
         )
-        lead = F.sum(F.expr("if(_real, 1, -1)")).over(Window.partitionBy("column_name").orderBy("knot"))
-        knots = sketches.select("column_name", "_real", "n", F.explode("knots").alias("knot")).withColumn("lead", lead)
-        summary = knots.groupBy("column_name").agg(
+        lead = F.sum(F.expr("if(_real, 1, -1)")).over(Window.partitionBy("column_no").orderBy("knot"))
+        knots = sketches.select("column_no", "_real", "n", F.explode("knots").alias("knot")).withColumn("lead", lead)
+        summary = knots.groupBy("column_no").agg(
             F.expr("max(n) FILTER (WHERE _real) AS n_real"),
             F.expr("max(n) FILTER (WHERE NOT _real) AS n_synthetic"),
             F.expr(f"if(min(_real) < max(_real), 1 - max(abs(lead)) / {n_parts}, NULL) AS approx_score"),
@@ -160,7 +159,9 @@ class Comparison:
         }
 
     def _category_counts(self) -> DataFrame:
-        return _count_sides(melt_texts(self._rows, self.roles.categorical, ["_real"]))
+        """The counts of both sides by ``value`` and ``column_no``, which is the place in ``roles.columns``."""
+        counts = _count_sides(melt_numbered(self._rows, self.roles.categorical, TEXT, ["_real"]))
+        return counts.withColumn("column_no", F.col("column_no") + len(self.roles.numerical))
 
     def _overlap(self) -> Column:
         """1 minus the total variation distance, as an aggregate over counts of both sides."""

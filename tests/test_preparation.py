@@ -40,6 +40,12 @@ def test_only_fully_equal_rows_are_repeats(workspace):
     assert len(found) == len({row["row_id"] for row in found}) == 4
 
 
+def test_odd_ratings_tell_rows_apart(workspace):
+    ratings = [(None, 3), (15, 3), (3, None), (-1, 3), (-1, None), (16, 0), (0, 1), (2**31 - 1, 3)]
+    rows = [survey(1, seat_comfort=seat, leg_room=legs) for seat, legs in ratings]
+    assert len(prepared(workspace, rows * 2)[0]) == len(ratings)
+
+
 def test_delays_at_or_below_minus_one_have_no_logarithm(workspace):
     rows = [survey(n, age=n, arrival_delay=delay) for n, delay in enumerate([-0.5, -1.0, -7.0])]
     assert [row["arrival_delay_log"] for row in prepared(workspace, rows)[0]] == [math.log(0.5), None, None]

@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.normal import normal_cdf, normal_quantile
+from cabinpulse.functions.normal import normal_quantile
 from cabinpulse.jobs.synthetic import Preview
+from cabinpulse.operators.reshape import value_counts
 from cabinpulse.plans import synthesis, synthesis_sql
-from cabinpulse.schema import LABEL, NUMERIC_FEATURES
+from cabinpulse.schema import DOUBLE, LABEL, NUMERIC_FEATURES
 from cabinpulse.synthesis.beta import fit_betas
 from cabinpulse.synthesis.copula import Copula
-from cabinpulse.synthesis.marginals import number_counts
 from cabinpulse.synthesis.quality import Comparison
 from cabinpulse.synthesis.roles import PREPARED_ROLES, Roles
 from tests.support import assert_same_rows, read_frame, records, run_sql
@@ -39,11 +39,11 @@ def real(medium_data):
     return read_frame(medium_data, "model_inputs")[PREPARED_ROLES.columns]
 
 
-def test_normal_functions_match_the_standard_library(spark):
+def test_normal_quantiles_match_the_standard_library(spark):
     shares = [1e-13, 1e-6, 0.02, 0.3, 0.5, 0.77, 0.999999]
-    rows = spark.createDataFrame([(p, NormalDist().inv_cdf(p)) for p in shares], "p double, z double")
-    for p, z, cdf, quantile in rows.select("p", "z", normal_cdf("z"), normal_quantile("p")).collect():
-        assert (cdf, quantile) == pytest.approx((p, z), abs=1e-7)
+    rows = spark.createDataFrame([(p,) for p in shares], "p double")
+    for p, quantile in rows.select("p", normal_quantile(F.col("p"))).collect():
+        assert quantile == pytest.approx(NormalDist().inv_cdf(p), abs=1e-7)
 
 
 def test_roles_follow_types_and_few_values(odd_table):
@@ -97,7 +97,7 @@ def test_beta_fit_recovers_known_distributions(spark):
     random = np.random.default_rng(5)
     frame = pd.DataFrame({"hump": 10 + 50 * random.beta(2.5, 4, 40_000), "bowl": random.beta(0.5, 0.7, 40_000)})
     rows = spark.createDataFrame(frame.assign(flat=3.0, absent=np.nan))
-    fits = fit_betas(number_counts(rows, rows.columns))
+    fits = fit_betas(value_counts(rows, rows.columns, DOUBLE))
     for name, truth in {"hump": (2.5, 4, 10, 50), "bowl": (0.5, 0.7, 0, 1)}.items():
         fit = fits[name]
         assert (fit.alpha, fit.beta, fit.loc, fit.scale) == pytest.approx(truth, rel=0.04, abs=0.01)
