@@ -18,6 +18,9 @@ class Choice:
     allowed: tuple[str, ...]
 
     def parse(self, text: Column) -> Column:
+        return text
+
+    def check(self, text: Column) -> Column:
         return F.when(text.isin(*self.allowed), text)
 
 
@@ -32,8 +35,10 @@ class Number:
     whole: bool = False
 
     def parse(self, text: Column) -> Column:
-        number = text.try_cast("double")
-        allowed = text.rlike(_DECIMAL_NUMBER) & number.between(self.least, self.greatest)
+        return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+
+    def check(self, number: Column) -> Column:
+        allowed = number.between(self.least, self.greatest)
         if self.whole:
             return F.when(allowed & (number == F.floor(number)), number.cast("int"))
         return F.when(allowed, number)
@@ -68,7 +73,7 @@ def json_objects(body: Column) -> Column:
     return F.when(~body.contains("]") | in_object.isNotNull(), in_array)
 
 
-def member_text(names: Column, values: Column, keys: tuple[str, ...]) -> Column:
-    """The value of the first of ``keys`` that is among ``names``, even if that value is null."""
-    place = F.coalesce(*[F.nullif(F.array_position(names, key), F.lit(0)) for key in keys])
-    return F.get(values, (place - 1).cast("int"))
+def member_text(names: str, values: str, keys: tuple[str, ...]) -> Column:
+    """From two array columns, the value of the first of ``keys`` that is among the names, even if it is null."""
+    cases = [f"WHEN array_contains({names}, '{key}') THEN array_position({names}, '{key}')" for key in keys]
+    return F.expr(f"get({values}, int(CASE {' '.join(cases)} END) - 1)")

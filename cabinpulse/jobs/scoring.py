@@ -1,43 +1,35 @@
 """The prediction service's work, over whole tables of requests or raw passenger surveys."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from cabinpulse.concurrency import in_parallel
 from cabinpulse.models.ensembles import Model
 from cabinpulse.models.registry import Registry
-from cabinpulse.models.serving import ServedModel, answer_requests, with_prediction
+from cabinpulse.models.serving import ANSWER_COLUMNS, ServedModel, answer_requests, with_prediction
 from cabinpulse.operators import prepare
 from cabinpulse.operators.requests import check_requests, rejected_requests
 from cabinpulse.schema import FEATURES, LABEL
-from cabinpulse.scratch import cached, staged
+from cabinpulse.scratch import staged
 from cabinpulse.sizing import spread
 from cabinpulse.workspace import Workspace
 
-VALID_REQUESTS = "valid_requests"
+CHECKED = "checked_requests"
 QUARANTINE = "quarantined_requests"
 ANSWERS = "answers"
 PREDICTIONS = "predictions"
 
-ANSWER_COLUMNS = ("request_id", "received_at", "status", "prediction", "model_name")
-
 
 def validate(requests: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the valid requests as typed rows and the others in the quarantine. Returns both, each request once."""
-    valid, rejected = _write_with_quarantine(
-        VALID_REQUESTS, lambda checked: checked.where("valid").drop("body"), requests, workspace
-    )
-    return valid.unionByName(rejected.drop("body")).select("request_id", "valid", "violations", *FEATURES)
+    """Store and return each request once, typed. The valid ones form a partition; the others are quarantined."""
+    checked = workspace.write(CHECKED, check_requests(spread(requests)).distinct(), "valid")
+    workspace.write(QUARANTINE, rejected_requests(checked))
+    return checked.select("request_id", "valid", "violations", *FEATURES)
 
 
 def answer(requests: DataFrame, served: ServedModel, workspace: Workspace) -> DataFrame:
-    """Store and return one answer per request. Invalid requests are also put in the quarantine."""
-    answers, _ = _write_with_quarantine(
-        ANSWERS, lambda checked: answer_requests(checked, served).select(*ANSWER_COLUMNS), requests, workspace
-    )
-    return answers
+    """Store each request once with its answer, and return the answers. Invalid requests are also quarantined."""
+    answered = workspace.write(ANSWERS, answer_requests(check_requests(spread(requests)).distinct(), served), "valid")
+    workspace.write(QUARANTINE, rejected_requests(answered))
+    return answered.select("request_id", *ANSWER_COLUMNS)
 
 
 def score_surveys(surveys: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
@@ -54,12 +46,3 @@ def publish_model_info(registry: Registry, workspace: Workspace) -> DataFrame:
     fields = current.asDict() if current else {"loaded": False}
     workspace.write_report("model_info", {name: value for name, value in fields.items() if value is not None})
     return described
-
-
-def _write_with_quarantine(
-    table: str, derive: Callable[[DataFrame], DataFrame], requests: DataFrame, workspace: Workspace
-) -> list[DataFrame]:
-    """Parse every body once, and write the table that ``derive`` makes of the result beside the quarantine."""
-    with cached(check_requests(spread(requests)).distinct()) as checked:
-        outputs = {table: derive(checked), QUARANTINE: rejected_requests(checked)}
-        return in_parallel(workspace.spark, [partial(workspace.write, *output) for output in outputs.items()])

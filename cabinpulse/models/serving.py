@@ -22,6 +22,7 @@ from cabinpulse.schema import FEATURES
 logger = logging.getLogger(__name__)
 
 SCORED, INVALID, MODEL_MISSING, FAILED = "scored", "invalid", "model_missing", "failed"
+ANSWER_COLUMNS = ("status", "prediction", "model_name")
 
 # What reading damaged model files can raise.
 READ_ERRORS = (OSError, ValueError, KeyError, PySparkException, Py4JJavaError)

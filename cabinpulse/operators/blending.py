@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from cabinpulse.functions.columns import constant_array, named, nan_to_null, quoted
 from cabinpulse.functions.labels import DECISION_CUT, predicted_label
 from cabinpulse.operators.metrics import Metric, report_at_half
-from cabinpulse.scratch import cached
+from cabinpulse.scratch import cached, checkpoint_with_size
+from cabinpulse.sizing import spread
 
 # About as many blended estimates as one core computes in the time it takes to start a Spark job.
 _ESTIMATES_PER_JOB = 4_000_000
@@ -63,8 +64,9 @@ def select_greedily(cases: DataFrame, members: Sequence[str], metric: Metric, n_
     picks, scores = (), ()
     if metric.compute is report_at_half:
         cases = _merge_unanimous(cases, members)
-    with cached(cases.select("label", "weight", *map(quoted, members))) as stored:
-        lookahead = _lookahead(stored.count(), len(members))
+    cases, n_cases = checkpoint_with_size(cases.select("label", "weight", *map(named, members)))
+    lookahead = _lookahead(n_cases, len(members))
+    with cached(spread(cases)) as stored:
         while len(picks) < n_picks:
             steps = range(1, min(lookahead, n_picks - len(picks)) + 1)
             blends = [

@@ -12,7 +12,7 @@ from cabinpulse.functions.request_fields import (
     member_text,
 )
 from cabinpulse.operators.ordering import latest_per_key
-from cabinpulse.schema import FEATURES, LABEL
+from cabinpulse.schema import FEATURES, LABEL, SCORE_REQUESTS
 
 MALFORMED = "body"
 
@@ -25,17 +25,17 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     Only invalid requests keep their ``body``, so that little is shuffled when repeats are removed.
     """
-    names, values = F.col("_names"), F.col("_values")
     # One step at a time, so that each result is computed once. Reversed, the last of a repeated key is found.
     typed = (
         requests.withColumn("_objects", json_objects(F.col("body")))
         .withColumn("_members", F.expr("if(array_size(_objects) = 1, _objects[0], NULL)"))
         .selectExpr("*", "reverse(map_keys(_members)) AS _names", "reverse(map_values(_members)) AS _values")
-        .withColumns({field.name: member_text(names, values, field.keys) for field in REQUEST_FIELDS})
+        .withColumns({field.name: member_text("_names", "_values", field.keys) for field in REQUEST_FIELDS})
         .withColumns({field.name: field.parse(F.col(field.name)) for field in REQUEST_FIELDS})
+        .withColumns({field.name: field.check(F.col(field.name)) for field in REQUEST_FIELDS})
     )
     failed = F.concat_ws(",", *[F.when(F.isnull(name), name) for name in FEATURES])
-    outcome = F.struct(F.when(names.isNull(), MALFORMED).otherwise(failed).alias("violations"), *FEATURES)
+    outcome = F.struct(F.when(F.isnull("_names"), MALFORMED).otherwise(failed).alias("violations"), *FEATURES)
     # Filters are not pushed through a generator. A pushed one would parse the body again for every field.
     checked = typed.select(*requests.columns, F.inline(F.array(outcome)))
     valid = F.col("violations") == ""
@@ -44,8 +44,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
-    """The invalid requests as they were sent, with what was wrong and what could be read."""
-    return checked.where("NOT valid")
+    """The invalid requests as they were sent, with what was wrong."""
+    return checked.where("NOT valid").select(*SCORE_REQUESTS.names, "violations")
 
 
 def violations_by_caller(checked: DataFrame) -> DataFrame:

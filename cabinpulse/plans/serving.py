@@ -43,7 +43,7 @@ def align_requests_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_requests_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored answer for each request: the prediction of the model in use, or the status that explains its lack."""
     logged, served = read_table(spark, data_dir, "score_requests"), serving.serve_newest(Registry(spark, data_dir))
-    return scoring.answer(logged, served, Workspace.at(spark, output_dir)).drop("received_at")
+    return scoring.answer(logged, served, Workspace.at(spark, output_dir))
 
 
 def score_with_model_of_the_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 _choosing_folder = threading.Lock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under the checkpoint folder."""
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+            if not folder and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cabinpulse-"))
     return context.getCheckpointDir()

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabinpulse.functions.columns import moment
 from cabinpulse.functions.labels import answer_label
 from cabinpulse.models.ensembles import Model
 from cabinpulse.models.serving import with_prediction
@@ -43,28 +42,34 @@ def start_accuracy(
         "request_id", F.col("answered_at").alias("happened_at"), answer_label(F.col(LABEL)).alias("label")
     )
     events = predictions.unionByName(answers.where("label IS NOT NULL"), allowMissingColumns=True)
-    return batches.start(events, partial(_store, workspace), workspace, DAILY_ACCURACY, every)
+    # Spark skips Parquet files by their dates, but not by times without a zone.
+    dated = events.withColumn("day", F.col("happened_at").cast("date"))
+    return batches.start(dated, partial(_store, workspace), workspace, DAILY_ACCURACY, every)
 
 
 def completed_pairs(events: DataFrame, batch_id: int) -> DataFrame:
     """The pairs of a prediction and an answer whose later row to arrive came in this batch."""
-    new = events.where(F.col(BATCH) == batch_id)
-    first, last = only_record(new.selectExpr("min(happened_at)", "max(happened_at)")).values()
-    related = new
-    if first is not None:
-        near = events.where(F.col("happened_at").between(moment(first - ANSWER_WINDOW), moment(last + ANSWER_WINDOW)))
-        related = near.join(broadcast_if_small(new.select("request_id").distinct()), "request_id", "left_semi")
-
-    asked, answered = related.where("label IS NULL").alias("asked"), related.where("label IS NOT NULL").alias("answered")
+    related = _related_events(events, events.where(F.col(BATCH) == batch_id))
+    asked, answered = related.where("label IS NULL"), related.where("label IS NOT NULL")
     asked_at = F.col("asked.happened_at")
     return (
-        asked.join(answered, "request_id")
+        asked.alias("asked")
+        .join(answered.alias("answered"), "request_id")
         .where(F.col("answered.happened_at").between(asked_at, asked_at + ANSWER_WINDOW))
         .where(F.greatest(f"asked.{BATCH}", f"answered.{BATCH}") == batch_id)
-        .select(asked_at.cast("date").alias("request_date"), "asked.prediction", "answered.label")
+        .selectExpr("asked.day AS request_date", "asked.prediction", "answered.label")
     )
 
 
+def _related_events(events: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored events that could pair with new ones, those included."""
+    first, last = only_record(new.selectExpr("min(day)", "max(day)")).values()
+    if first is None:
+        return new
+    near = events.where(F.col("day").between(first - ANSWER_WINDOW, last + ANSWER_WINDOW))
+    return near.join(broadcast_if_small(new.select("request_id").distinct()), "request_id", "left_semi")
+
+
 def _store(workspace: Workspace, batch: DataFrame, batch_id: int) -> None:
     batches.append_batch(workspace, batch_id, {EVENTS: batch})
     pairs = completed_pairs(workspace.read(EVENTS), batch_id)

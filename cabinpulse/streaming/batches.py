@@ -7,7 +7,6 @@ RocksDB, on disk, and is restored from the checkpoint when an executor is lost.
 import glob
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabinpulse.concurrency import in_parallel
+from cabinpulse.scratch import is_local
 from cabinpulse.sources import files
-from cabinpulse.sources.tables import write_parquet
 from cabinpulse.workspace import Workspace
 
 BATCH = "batch_id"
@@ -58,11 +56,8 @@ def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def append_batch(workspace: Workspace, batch_id: int, outputs: Mapping[str, DataFrame]) -> None:
     """Add a batch to tables, as a partition of each. A batch that is run again replaces its earlier attempt."""
-    writes = [
-        partial(write_parquet, rows, f"{workspace.table_path(table)}/{BATCH}={batch_id}")
-        for table, rows in outputs.items()
-    ]
-    in_parallel(workspace.spark, writes)
+    for table, rows in outputs.items():
+        rows.write.mode("overwrite").parquet(f"{workspace.table_path(table)}/{BATCH}={batch_id}")
 
 
 def start(
@@ -76,7 +71,7 @@ def start(
     """Hand each batch to ``store``: at an interval such as '1 minute', or without one until all files are read."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=workspace.path(f"checkpoints/{name}"))
 
 
@@ -86,8 +81,12 @@ def keep_current(aggregate: DataFrame, workspace: Workspace, table: str, every:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are changed only for that moment."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens a store of its own, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:

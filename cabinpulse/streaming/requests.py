@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabinpulse.jobs.scoring import ANSWER_COLUMNS
-from cabinpulse.models.serving import ServedModel, answer_requests
+from cabinpulse.models.serving import ANSWER_COLUMNS, ServedModel, answer_requests
 from cabinpulse.operators.requests import MALFORMED, check_requests, rejected_requests
 from cabinpulse.scratch import cached
 from cabinpulse.streaming import batches
@@ -23,7 +22,7 @@ def start_scoring(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as checked:
-            answers = answer_requests(checked, served).select(*ANSWER_COLUMNS)
+            answers = answer_requests(checked, served).select("request_id", "received_at", *ANSWER_COLUMNS)
             batches.append_batch(workspace, batch_id, {ANSWERS: answers, QUARANTINE: rejected_requests(checked)})
 
     distinct = batches.without_copies(check_requests(requests), ["request_id"])

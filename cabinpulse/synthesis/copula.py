@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.functions.columns import constant_array, named, nan_to_null, quoted
 from cabinpulse.functions.normal import normal_quantile
-from cabinpulse.functions.randomness import uniform
 from cabinpulse.operators.binning import with_bins
 from cabinpulse.operators.encoding import translate
 from cabinpulse.schema import DOUBLE, LONG, struct
@@ -99,32 +96,45 @@ class Copula:
         )
         if n_rows == 0:
             raise ValueError("There are no rows to fit a copula to")
-        knots = defaultdict(list)
-        for name, _, value, _ in sorted(found):
-            knots[name].append(value)
+        # A column without any value is always missing, so its one knot is never seen.
+        missing_shares = dict.fromkeys(roles.numerical, 1.0) | {row.column_name: row.missing_share for row in found}
+        knots = {
+            name: sorted(row.knot_value for row in found if row.column_name == name) or [0.0]
+            for name in roles.numerical
+        }
         if marginal == "beta":
-            knots = {name: fit.knots(marginals.N_PARTS) for name, fit in fit_betas(scores.numbers).items()}
-        missing_shares = {row["column_name"]: row["missing_share"] for row in found}
+            knots |= {name: fit.knots(marginals.N_PARTS) for name, fit in fit_betas(scores.numbers).items()}
         schema = StructType([field for field in rows.schema if field.name in roles.columns])
-        return cls(schema, roles, dict(knots), missing_shares, scores.categories, correlation, n_rows)
+        return cls(schema, roles, knots, missing_shares, scores.categories, correlation, n_rows)
 
     def draw(self, n_rows: int, seed: int) -> DataFrame:
-        """New rows numbered from 1. Each is a function of its number and the seed, however the work is divided."""
-        drawn = _dependent_uniforms(self.categories.sparkSession, self.correlation, self.roles.columns, n_rows, seed)
-        drawn = drawn.withColumns({name: self._number(name, seed) for name in self.roles.numerical})
+        """New rows numbered from 1. They depend on the seed, and not on how the work is divided or retried."""
         typed = [named(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self._with_categories(drawn).select(SYNTHETIC_ID, *typed)
-
-    def _number(self, name: str, seed: int) -> Column:
-        if name not in self.knots:
-            return F.lit(None)
-        knot_at, place = partial(F.get, constant_array(self.knots[name], "double")), named(name) * marginals.N_PARTS
-        index = F.least(place.cast("int"), F.lit(marginals.N_PARTS - 1))
-        low, high = knot_at(index), knot_at(index + 1)
-        value = F.least(low + (place - index) * (high - low), high)
-        if isinstance(self.schema[name].dataType, IntegralType):
-            value = F.rint(value)
-        return F.when(uniform(F.col(SYNTHETIC_ID), seed, f"{name} known") > self.missing_shares[name], value)
+        return self._with_categories(self._numbers_and_points(n_rows, seed)).select(SYNTHETIC_ID, *typed)
+
+    def _numbers_and_points(self, n_rows: int, seed: int) -> DataFrame:
+        """Correlated normal numbers become points of the unit interval, and in numerical columns their quantiles."""
+        columns, knots, missing_shares = self.roles.columns, self.knots, self.missing_shares
+        whole = {field.name for field in self.schema if isinstance(field.dataType, IntegralType)}
+        factor = np.linalg.cholesky((1 - _SHRINKAGE) * self.correlation + _SHRINKAGE * np.eye(len(columns)))
+        grid = np.linspace(-8, 8, 8001)
+        cdf = np.array([NormalDist().cdf(z) for z in grid])
+
+        def draw_block(start: int) -> pa.RecordBatch:
+            ids, random = np.arange(start, min(start + _BLOCK_SIZE, n_rows)) + 1, np.random.default_rng([seed, start])
+            drawn = dict(zip(columns, np.interp(factor @ random.standard_normal((len(columns), len(ids))), grid, cdf)))
+            for name, quantiles in knots.items():
+                values = np.interp(drawn[name], np.linspace(0, 1, len(quantiles)), quantiles)
+                missing = random.random(len(ids)) < missing_shares[name]
+                drawn[name] = pa.array(values.round() if name in whole else values, mask=missing)
+            return pa.record_batch({SYNTHETIC_ID: ids, **drawn})
+
+        def draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (draw_block(start) for batch in batches for start in batch["id"].to_pylist())
+
+        spark = self.categories.sparkSession
+        starts = spark.range(0, n_rows, _BLOCK_SIZE, tasks_for(spark, n_rows))
+        return starts.mapInArrow(draw_blocks, struct(**{SYNTHETIC_ID: LONG}, **dict.fromkeys(columns, DOUBLE)))
 
     def _with_categories(self, drawn: DataFrame) -> DataFrame:
         """Replace each point by the category whose interval holds it."""
@@ -152,22 +162,3 @@ class Copula:
             joined = drawn.join(own, (F.floor(point * n_slots) == F.col("_slot")) & inside)
             drawn = joined.withColumn(name, F.col("_value")).drop(*own.columns)
         return drawn
-
-
-def _dependent_uniforms(
-    spark: SparkSession, correlation: np.ndarray, columns: Sequence[str], n_rows: int, seed: int
-) -> DataFrame:
-    """Numbered rows with a point of the unit interval in every column: correlated normals through their CDF."""
-    factor = np.linalg.cholesky((1 - _SHRINKAGE) * correlation + _SHRINKAGE * np.eye(len(columns)))
-    grid = np.linspace(-8, 8, 8001)
-    cdf = np.array([NormalDist().cdf(z) for z in grid])
-    schema = struct(**{SYNTHETIC_ID: LONG}, **dict.fromkeys(columns, DOUBLE))
-
-    def draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            ids = np.arange(start, min(start + _BLOCK_SIZE, n_rows)) + 1
-            normals = np.random.default_rng([seed, start]).standard_normal((len(ids), len(factor)))
-            yield pa.record_batch([ids, *np.interp(factor @ normals.T, grid, cdf)], names=schema.names)
-
-    n_tasks = min(tasks_for(spark, n_rows), max(math.ceil(n_rows / _BLOCK_SIZE), 1))
-    return spark.range(0, n_rows, _BLOCK_SIZE, n_tasks).mapInArrow(draw_blocks, schema)
