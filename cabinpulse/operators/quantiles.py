@@ -76,7 +76,7 @@ def _in_buckets(values: DataFrame, keys: Sequence[str], weight: str | None = Non
 
 
 def _bucket(value: Column) -> Column:
-    """A bucket number that never falls as the value rises. Square roots round exactly, so they keep order."""
+    """A bucket number that never falls as the value rises. Square roots, unlike logarithms, always keep order."""
     root = F.sqrt(F.sqrt(F.sqrt(F.abs(value))))
     return (F.signum(value) * F.least(root * _BUCKETS_PER_UNIT, F.lit(_LAST_BUCKET))).cast("int")
 

@@ -142,7 +142,7 @@ def deal(
 def _bucket_sizes(drawn: DataFrame, label: Column) -> dict[Hashable, dict[int, int]]:
     """The rows per class and bucket, both in ascending order."""
     counts = drawn.groupBy(label.alias("label"), "_bucket").count()
-    records = collect_at_most(counts, MAX_CLASSES << _BUCKET_BITS, "buckets: the target has too many classes").to_pylist()
+    records = collect_at_most(counts, MAX_CLASSES << _BUCKET_BITS, "buckets: too many classes").to_pylist()
     sizes = defaultdict(dict)
     for record in sorted(records, key=lambda record: (record["label"] is None, record["label"], record["_bucket"])):
         sizes[record["label"]][record["_bucket"]] = record["count"]

@@ -12,7 +12,7 @@ from cabinpulse.plans.shared_sql import (
     forest_predictions,
     union_over,
 )
-from cabinpulse.plans.training_sql import SCORED_VAL
+from cabinpulse.plans.training_sql import scored_set
 from cabinpulse.schema import FEATURES, TEXT_FEATURES
 
 
@@ -134,7 +134,7 @@ FROM cases JOIN {forest_predictions("cases")} USING (case_no, model_id) GROUP BY
 
 _BY_CATEGORY = union_over(TEXT_FEATURES, "SELECT '{}' AS feature, {} AS category, * FROM scored")
 METRICS_BY_SEGMENT = f"""
-WITH scored AS {SCORED_VAL}
+WITH scored AS {scored_set("val")}
 SELECT feature, category, count(*) AS n_rows, sum(satisfaction)::BIGINT AS n_satisfied,
     sum(prediction)::BIGINT AS n_predicted, {RATES}
 FROM ({_BY_CATEGORY}) GROUP BY feature, category

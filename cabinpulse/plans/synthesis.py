@@ -4,6 +4,7 @@ The real table is ``model_inputs``, all sets together. The comparisons leave out
 """
 
 from dataclasses import asdict
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,15 @@ from cabinpulse.jobs import synthetic
 from cabinpulse.operators.profile import describe
 from cabinpulse.operators.reshape import value_counts
 from cabinpulse.schema import DOUBLE, FEATURES, LABEL, LONG, NUMERIC_FEATURES, SURVEYS, SYNTHETIC_ROWS, TEXT, struct
-from cabinpulse.scratch import checkpoint
+from cabinpulse.scratch import checkpoint, staged
 from cabinpulse.sizing import small_table
 from cabinpulse.sources.tables import read_csv, read_table, write_csv
 from cabinpulse.synthesis import marginals
 from cabinpulse.synthesis.beta import fit_betas
-from cabinpulse.synthesis.copula import Copula, NormalScores
+from cabinpulse.synthesis.copula import MARGINALS, SYNTHETIC_ID, Copula, NormalScores
 from cabinpulse.synthesis.quality import SCORES, Comparison
 from cabinpulse.synthesis.roles import PREPARED_ROLES, detect_roles
-from cabinpulse.workspace import Workspace
+from cabinpulse.workspace import Report, Workspace
 
 
 def detect_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,22 @@ def synthetic_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return small_table(spark, [report], schema)
 
 
+def compare_marginal_families(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The scores of a full-size synthetic table for each way of modelling numbers, to choose between them.
+
+    Beta distributions are compact and reveal little about single passengers; quantiles follow the data closely.
+    """
+    real = _real(spark, data_dir)
+
+    def judged(marginal: str) -> Report:
+        copula = Copula.fit(real, PREPARED_ROLES, marginal)
+        drawn = staged(copula.draw(copula.n_fitted, seed).drop(SYNTHETIC_ID))
+        return {"marginal": marginal, **Comparison(real, drawn, PREPARED_ROLES).scores()}
+
+    reports = in_parallel(spark, [partial(judged, marginal) for marginal in MARGINALS])
+    return small_table(spark, reports, struct(marginal=TEXT, **dict.fromkeys(SCORES, DOUBLE)))
+
+
 def synthetic_preview_job(spark: SparkSession, data_dir: str, n_rows: int = 1000) -> DataFrame:
     """Statistics of rows drawn from a copula of 500 sampled raw rows, beside those of the whole raw table."""
     return synthetic.Preview(read_table(spark, data_dir, "surveys", if_absent=SURVEYS)).statistics(n_rows)
@@ -99,14 +116,8 @@ def real_vs_synthetic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     def described(side: str, rows: DataFrame) -> DataFrame:
         return describe(rows, numeric_columns(rows)).drop("n_rows").select(F.lit(side).alias("side"), "*")
 
-    real, delivered = in_parallel(
-        spark,
-        [
-            lambda: described("real", _real(spark, data_dir)),
-            lambda: described("synthetic", _delivered(spark, data_dir)),
-        ],
-    )
-    return real.union(delivered)
+    sides = {"real": _real(spark, data_dir), "synthetic": _delivered(spark, data_dir)}
+    return reduce(DataFrame.union, in_parallel(spark, [partial(described, *side) for side in sides.items()]))
 
 
 def synthetic_validity(spark: SparkSession, data_dir: str) -> DataFrame:

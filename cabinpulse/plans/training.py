@@ -40,6 +40,17 @@ def model_evaluation_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return small_table(spark, [report], struct(model_id=LONG, n_rows=LONG, **_REPORT))
 
 
+def final_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest saved forest on the test set, which no fit and no choice of model has seen.
+
+    ``accuracy_margin`` is the half-width of a 95% interval: smaller differences between models are noise.
+    """
+    test = one_set(read_table(spark, data_dir, "model_inputs"), "test")
+    scored = with_prediction(test, Registry(spark, data_dir).load_newest())
+    report = classification_report(scored, [], F.col(LABEL), F.col("prediction"))
+    return report.withColumn("accuracy_margin", F.expr("1.96 * sqrt(accuracy * (1 - accuracy) / nullif(n_rows, 0))"))
+
+
 def baseline_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, params: Parameters = Parameters()
 ) -> DataFrame:

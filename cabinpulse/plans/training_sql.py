@@ -2,14 +2,25 @@
 
 from cabinpulse.plans.shared_sql import CONFUSION, INPUTS, NEWEST_SAVE, RATES, forest_predictions
 
-SCORED_VAL = f"""(
+
+def scored_set(name: str) -> str:
+    """The rows of one set with the newest save's predictions."""
+    return f"""(
     WITH cases AS (
         SELECT *, row_id AS case_no, (SELECT model_id FROM {NEWEST_SAVE}) AS model_id
-        FROM {INPUTS} WHERE split_name = 'val'
+        FROM {INPUTS} WHERE split_name = '{name}'
     )
     SELECT * FROM cases JOIN {forest_predictions("cases")} USING (case_no, model_id)
 )"""
 
+
 MODEL_EVALUATION_JOB = f"""
-SELECT (SELECT model_id FROM {NEWEST_SAVE}) AS model_id, count(*) AS n_rows, {CONFUSION}, {RATES} FROM {SCORED_VAL}
+SELECT (SELECT model_id FROM {NEWEST_SAVE}) AS model_id, count(*) AS n_rows, {CONFUSION}, {RATES}
+FROM {scored_set("val")}
+"""
+
+FINAL_MODEL_EVALUATION = f"""
+SELECT count(*) AS n_rows, {CONFUSION}, {RATES},
+    1.96 * stddev_pop((satisfaction = prediction)::INT) / sqrt(count(*)) AS accuracy_margin
+FROM {scored_set("test")}
 """

@@ -23,14 +23,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a file under a hidden name and then rename it, so that a reader never sees half of it."""
     file_system, location = _locate(spark, path)

@@ -52,7 +52,8 @@ def test_baseline_job_reports_its_sets_and_counts(spark, small_data):
     [found] = records(training.baseline_job(spark, small_data, params=SMALL_MODELS))
     n_rows = len(read_frame(small_data, "surveys").drop_duplicates())
     held_out = (3 * n_rows + 9) // 10
-    assert (found["n_train"], found["n_val"], found["n_test"]) == (n_rows - held_out, held_out // 2, (held_out + 1) // 2)
+    assert found["n_train"] == n_rows - held_out
+    assert (found["n_val"], found["n_test"]) == (held_out // 2, (held_out + 1) // 2)
     assert found["accuracy"] == (found["true_pos"] + found["true_neg"]) / found["n_val"]
 
 

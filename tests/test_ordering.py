@@ -11,7 +11,7 @@ from tests.support import NAN, assert_same_rows
 
 
 def test_running_totals_of_a_hot_group_and_a_null_group(spark, both_plans):
-    rows = spark.range(900).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN string(id % 7) END k")
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 'hot', string(nullif(id % 7, 0))) AS k")
     found = running_totals(rows.withColumn("n", F.col("id") % 5), ["k"], [F.desc("id")], ["n"]).toPandas()
     found = found.sort_values("id", ascending=False)
     groups = found.groupby("k", dropna=False)["n"]

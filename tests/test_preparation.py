@@ -29,7 +29,7 @@ def test_missing_arrival_delays_take_the_median_of_the_distinct_rows(workspace):
     delays = [1.0, 2.0, 3.0, 10.0, None, NAN]
     rows = [survey(n, age=n, arrival_delay=delay, departure_delay=None) for n, delay in enumerate(delays)]
     found, report = prepared(workspace, rows + [rows[3]] * 5)
-    assert [row["arrival_delay_log"] for row in found] == pytest.approx([math.log1p(x) for x in (1, 2, 3, 10, 2.5, 2.5)])
+    assert [math.expm1(row["arrival_delay_log"]) for row in found] == pytest.approx([1, 2, 3, 10, 2.5, 2.5])
     assert {row["departure_delay_log"] for row in found} == {None}
     assert report == {"n_rows": 6, "n_columns": 9, "repeats_removed": 5, "delays_filled": 2, "arrival_fill": 2.5}
 

@@ -60,7 +60,8 @@ def test_approximate_quartiles_keep_their_rank_error(spark, medium_data):
 
 
 def test_approximate_distinct_counts_are_close(spark, medium_data):
-    table, estimates = read_frame(medium_data, "surveys"), profiling.approx_distinct_counts(spark, medium_data).collect()
+    table = read_frame(medium_data, "surveys")
+    estimates = profiling.approx_distinct_counts(spark, medium_data).collect()
     assert len(estimates) == 24
     for name, n_values, estimate in estimates:
         assert n_values == table[name].count()

@@ -25,7 +25,7 @@ VIOLATIONS = [
     (GOOD.replace("Male", "\\u004dale"), ""),
     (request_body({"Flight Distance": None, "flight_distance": 900}), "flight_distance"),
     *[(request_body({"Age": age}), "age") for age in (0, 121, 35.5, "35.5", "forty", "", "35d", True, [35], None)],
-    *[(request_body({"arrival_delay_log": log}), "arrival_delay_log") for log in (-0.1, 10.1, "NaN", "Infinity", "1,5")],
+    *[(request_body({"arrival_delay_log": x}), "arrival_delay_log") for x in (-0.1, 10.1, "NaN", "Infinity", "1,5")],
     *[(request_body({"Gender": gender}), "gender") for gender in ("male", "Male ", ["Male"], 1)],
     (request_body({"age": 35, "Class": "First"}, without=["Age"]), "age,travel_class"),
     ("{}", ",".join(FEATURES)),

@@ -155,10 +155,17 @@ def test_synthetic_job_scores_its_file_well(spark, medium_data, real, workspace)
     assert workspace.read_report("synthetic_scores").items() <= found.items()
 
 
+def test_quantiles_follow_spiky_delays_better_than_a_beta_distribution(spark, small_data):
+    beta, empirical = records(synthesis.compare_marginal_families(spark, small_data).orderBy("marginal"))
+    assert min(beta["validity"], empirical["validity"]) > 0.99
+    assert empirical["column_shapes"] > beta["column_shapes"] > 0.8
+
+
 def test_preview_stays_near_the_whole_table(spark, medium_data):
     table = read_frame(medium_data, "surveys").drop(columns="survey_id").describe()
     table.index = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
-    found = synthesis.synthetic_preview_job(spark, medium_data).toPandas().pivot(index="statistic", columns="column_name")
+    preview = synthesis.synthetic_preview_job(spark, medium_data).toPandas()
+    found = preview.pivot(index="statistic", columns="column_name")
     exact, drawn = (found[side].loc[table.index, table.columns] for side in ("real_value", "synthetic_value"))
     assert exact.to_numpy() == pytest.approx(table.to_numpy())
     assert (drawn.loc["min"] >= exact.loc["min"]).all() and (drawn.loc["max"] <= exact.loc["max"]).all()
