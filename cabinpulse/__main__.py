@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("run", help="run a job in a workspace")
     job.add_argument("job", nargs="?", choices=JOBS, default=DEFAULT_JOB)
     job.add_argument("--workspace", required=True, help="folder for tables, models, reports and the run log")
-    job.add_argument("--source", help="the raw table: a SQLite file (.db) or Parquet")
+    job.add_argument("--source", help="the raw table as SQLite (.db) or Parquet; for score, the requests")
     job.add_argument("--table", default=DEFAULT_TABLE, help="the table in a SQLite source")
     job.add_argument("--start-at", metavar="STAGE", help="resume from this stage, using the stored outputs")
     job.add_argument("--parameters", type=Path, help="JSON file of parameters")

@@ -1,10 +1,7 @@
 """Taking in newly delivered passenger surveys. Those with a refused answer go to a quarantine, as they came."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from cabinpulse.concurrency import in_parallel
 from cabinpulse.operators import intake, prepare
 from cabinpulse.workspace import Workspace
 
@@ -15,18 +12,13 @@ QUARANTINE = "quarantined_deliveries"
 
 def prepare_deliveries(deliveries: DataFrame, surveys: DataFrame, workspace: Workspace) -> DataFrame:
     """Store the good deliveries prepared as in training, with the stored table's fill value. Returns all of them."""
-    arrival_fill = prepare.arrival_fill_value(prepare.distinct_surveys(surveys))
-    prepared = intake.prepare_deliveries(deliveries, arrival_fill)
-    _write_with_quarantine(PREPARED_DELIVERIES, prepared.where("NOT quarantined"), deliveries, workspace)
+    prepared = intake.prepare_deliveries(deliveries, prepare.arrival_fill_value(prepare.distinct_surveys(surveys)))
+    workspace.write(QUARANTINE, prepare.with_refused_answer(deliveries))
+    workspace.write(PREPARED_DELIVERIES, prepared.where("NOT quarantined").drop("quarantined"))
     return prepared
 
 
 def merge_deliveries(deliveries: DataFrame, surveys: DataFrame, workspace: Workspace) -> DataFrame:
     """Store and return the raw table with the deliveries merged in. Both inputs stay as they are."""
-    return _write_with_quarantine(MERGED, intake.merge_deliveries(surveys, deliveries), deliveries, workspace)
-
-
-def _write_with_quarantine(table: str, rows: DataFrame, deliveries: DataFrame, workspace: Workspace) -> DataFrame:
-    outputs = {table: rows.drop("quarantined"), QUARANTINE: prepare.with_refused_answer(deliveries)}
-    stored, _ = in_parallel(workspace.spark, [partial(workspace.write, *output) for output in outputs.items()])
-    return stored
+    workspace.write(QUARANTINE, prepare.with_refused_answer(deliveries))
+    return workspace.write(MERGED, intake.merge_deliveries(surveys, deliveries))

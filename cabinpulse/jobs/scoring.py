@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from cabinpulse.models.ensembles import Model
+from cabinpulse.models.predictor import describe_predictor, serve_predictor
 from cabinpulse.models.registry import Registry
-from cabinpulse.models.serving import ANSWER_COLUMNS, ServedModel, answer_requests, with_prediction
+from cabinpulse.models.serving import ANSWER_COLUMNS, MODEL_MISSING, ServedModel, answer_requests, with_prediction
 from cabinpulse.operators import prepare
 from cabinpulse.operators.requests import check_requests, rejected_requests
 from cabinpulse.schema import FEATURES, LABEL
@@ -32,6 +33,14 @@ def answer(requests: DataFrame, served: ServedModel, workspace: Workspace) -> Da
     return answered.select("request_id", *ANSWER_COLUMNS)
 
 
+def answer_with_predictor(requests: DataFrame, folder: str, workspace: Workspace) -> DataFrame:
+    """``answer`` with the predictor that a search saved in ``folder``, and store its description as JSON."""
+    served = serve_predictor(workspace.spark, folder)
+    loaded = served.status != MODEL_MISSING
+    workspace.write_report("model_info", describe_predictor(workspace.spark, folder) if loaded else {"loaded": False})
+    return answer(requests, served, workspace)
+
+
 def score_surveys(surveys: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
     """Store and return a prediction for every distinct raw row, its features prepared as in training."""
     distinct = staged(prepare.distinct_surveys(surveys).drop(LABEL))

@@ -1,7 +1,6 @@
 """Running a model search: fit, rank, save the best model and record the run."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,26 +16,26 @@ logger = logging.getLogger(__name__)
 MODEL_FOLDER = "models/automl"
 
 
+def model_folder(workspace: Workspace, params: SearchParams) -> str:
+    return params.model_folder or workspace.path(MODEL_FOLDER)
+
+
 def run_search(
-    sets: DataFrame,
-    workspace: Workspace,
-    target: str = LABEL,
-    params: SearchParams = SearchParams(),
-    features: Sequence[str] | None = None,
+    sets: DataFrame, workspace: Workspace, target: str = LABEL, params: SearchParams = SearchParams()
 ) -> Report:
     """Search on the training set, rank on the validation set, and make the winner the saved predictor.
 
     The summary gives the winner's metric, with its true sign, on held-out training rows and, prefixed
     by ``val_``, on the validation set. It is returned together with the whole ``leaderboard``.
     """
-    spark, folder = workspace.spark, params.model_folder or workspace.path(MODEL_FOLDER)
+    spark, folder = workspace.spark, model_folder(workspace, params)
     if not params.replace_model and has_predictor(spark, folder):
         raise FileExistsError(f"A predictor already exists in {folder}")
     settings = {"presets": params.presets, "time_limit": params.time_limit}
 
     with workspace.run_log.run(params.run_name, "automl", ["automl"], **settings) as run:
         run.config.update(eval_metric=params.eval_metric, model_type="search")
-        search = search_models(one_set(sets, "train"), features or feature_columns(sets, target), target, params)
+        search = search_models(one_set(sets, "train"), feature_columns(sets, target), target, params)
         leaderboard = search.leaderboard(one_set(sets, "val"))
         best = leaderboard[0]
         search.predictor(best["model_name"]).save(spark, folder)

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cabinpulse.config import Parameters
-from cabinpulse.jobs import baseline, data_processing, search, synthetic
+from cabinpulse.jobs import baseline, data_processing, profiling, scoring, search, synthetic
 from cabinpulse.models.registry import Registry
 from cabinpulse.schema import ROW_ID
 from cabinpulse.sources.surveys import DEFAULT_TABLE, read_surveys
+from cabinpulse.sources.tables import read_parquet
 from cabinpulse.workspace import Report, Workspace
 
 DEFAULT_JOB = "baseline"
@@ -20,12 +21,14 @@ JOBS = {
     "automl": ("search",),
     "full": ("prepare", "split", "train", "evaluate", "search"),
     "synthetic": ("generate", "judge"),
+    "profile": ("profile",),
+    "score": ("score",),
 }
 
 
 @dataclass(frozen=True)
 class Stages:
-    """The stages over one workspace. ``source`` and ``table`` locate the raw data, which only ``prepare`` reads."""
+    """The stages in a workspace. ``source`` and ``table`` locate the raw data, or for ``score`` the requests."""
 
     workspace: Workspace
     params: Parameters = Parameters()
@@ -43,9 +46,7 @@ class Stages:
         return {name: getattr(self, name)() for name in names[first:]}
 
     def prepare(self) -> Report:
-        if not self.source:
-            raise ValueError("Preparation needs the path of the raw table")
-        surveys = read_surveys(self.workspace.spark, self.source, self.table)
+        surveys = read_surveys(self.workspace.spark, self._source(), self.table)
         return data_processing.prepare_table(surveys, self.workspace, self.params.target)
 
     def split(self) -> Report:
@@ -67,8 +68,22 @@ class Stages:
     def judge(self) -> Report:
         return synthetic.judge_generated(self._prepared(), self.workspace)
 
+    def profile(self) -> Report:
+        surveys = read_surveys(self.workspace.spark, self._source(), self.table, missing_ok=True)
+        return profiling.store_profile(surveys, self.workspace)
+
+    def score(self) -> Report:
+        requests = read_parquet(self.workspace.spark, self._source())
+        folder = search.model_folder(self.workspace, self.params.search)
+        return dict(scoring.answer_with_predictor(requests, folder, self.workspace).groupBy("status").count().collect())
+
+    def _source(self) -> str:
+        if not self.source:
+            raise ValueError("This job needs the path of its source")
+        return self.source
+
     def _sets(self) -> DataFrame:
-        return self.workspace.read(data_processing.SETS)
+        return self.workspace.read_finished(data_processing.SETS)
 
     def _prepared(self) -> DataFrame:
-        return self.workspace.read(data_processing.PREPARED).drop(ROW_ID)
+        return self.workspace.read_finished(data_processing.PREPARED).drop(ROW_ID)

@@ -92,7 +92,7 @@ def _tree_settings(training: TrainingSet) -> dict[str, Any]:
 
 def _boosting(training: TrainingSet) -> Estimator:
     estimator = classification.GBTClassifier if training.binary else regression.GBTRegressor
-    return estimator(maxDepth=5, stepSize=0.3, **_tree_settings(training))
+    return estimator(maxDepth=3, stepSize=0.5, **_tree_settings(training))
 
 
 FAMILIES: dict[str, Callable[[TrainingSet], Model]] = {

@@ -71,11 +71,11 @@ class FeatureSpace:
 
     @property
     def scaled_terms(self) -> list[str]:
-        """As SQL over ``bins``: an indicator for each frequent category, and each number standardised."""
+        """As SQL over ``bins``: an indicator for each text bin but the most frequent, and each number standardised."""
         indicators = [
             f"double(bins[{index}] = {place})"
             for index, known in enumerate(self.categories.values())
-            for place in range(1, len(known) + 1)
+            for place in (0, *range(2, len(known) + 1))
         ]
         numbers = [
             f"array({', '.join(f'{centre!r}D' for centre in centres)})[bins[{index}]]"

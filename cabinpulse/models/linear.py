@@ -43,7 +43,7 @@ class LinearModel:
 
 
 def fit_ridge(table: DataFrame, terms: Sequence[str], logistic: bool) -> LinearModel:
-    """Fit ``label`` on rows that have a ``weight``. A slight ridge penalty lets the terms be collinear."""
+    """Fit ``label`` on rows that have a ``weight``. A slight ridge penalty tames collinear and rare terms."""
     estimator = (LogisticRegression if logistic else LinearRegression)(weightCol="weight", regParam=1e-4, tol=1e-5)
     return _fit(estimator, table, terms, logistic)
 

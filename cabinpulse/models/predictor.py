@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -42,11 +42,15 @@ Part = MllibModel | ExtraTrees
 
 @dataclass(frozen=True)
 class Predictor:
-    """Scores rows that hold the plain feature columns, missing values and unseen texts included."""
+    """Scores rows that hold the plain feature columns, missing values and unseen texts included.
+
+    ``purpose`` says what it was fitted for: its problem type, label column and metric.
+    """
 
     name: str
     space: FeatureSpace
     model: Model
+    purpose: dict[str, str] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         return self.model.score(self.space.encode(rows), name).select(*map(named, rows.columns), name)
@@ -62,6 +66,7 @@ class Predictor:
         saves = [partial(_save_part, spark, part, f"{folder}/{version}/{n}") for n, part in enumerate(parts)]
         manifest = {
             "name": self.name,
+            "purpose": self.purpose,
             "version": version,
             "parts": in_parallel(spark, saves),
             "model": outline,
@@ -75,13 +80,21 @@ class Predictor:
         stored = f"{folder}/{manifest['version']}"
         loads = [partial(_load_part, spark, kind, f"{stored}/{n}") for n, kind in enumerate(manifest["parts"])]
         model = _assemble(manifest["model"], in_parallel(spark, loads))
-        return cls(manifest["name"], FeatureSpace(**manifest["space"]), model)
+        return cls(manifest["name"], FeatureSpace(**manifest["space"]), model, manifest["purpose"])
 
 
 def has_predictor(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/{MANIFEST}")
 
 
+def describe_predictor(spark: SparkSession, folder: str) -> dict[str, Any]:
+    """What the prediction service tells about the predictor in ``folder``."""
+    manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
+    features = FeatureSpace(**manifest["space"]).features
+    details = {**manifest["purpose"], "model_path": folder, "feature_count": len(features), "features": features}
+    return {"loaded": True, "model_name": manifest["name"], "model_type": "search", **details}
+
+
 def serve_predictor(spark: SparkSession, folder: str) -> ServedModel:
     """Load a search's predictor for serving. An absent or damaged one gives a status, not an error."""
     try:

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 from cabinpulse.models.forest import Codes, Forest
 from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS
 from cabinpulse.schema import DOUBLE, INT, LONG, TEXT, TIME, struct
-from cabinpulse.sizing import collect_at_most, small_table
+from cabinpulse.sizing import TooLargeError, collect_at_most, small_table
 from cabinpulse.sources.tables import read_table, table_path, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -53,7 +53,9 @@ DEFAULT_MODEL_NAME = "automl"
 DEFAULT_MODEL_PATH = "models/automl"
 APPLICATION_ROOT = "/srv/app/"
 
+# The most saves, and nodes in all of them, that may be loaded side by side.
 MAX_SAVES = 1_000
+MAX_LOADED_NODES = 4 * MAX_NODES
 
 Save = dict[str, Any]
 
@@ -83,7 +85,9 @@ class Registry:
         return row.asDict(recursive=True) if row else None
 
     def history(self) -> list[Save]:
-        """Every save, oldest first."""
+        """Every save, oldest first, provided that all of them could be loaded at once."""
+        if self.nodes.count() > MAX_LOADED_NODES:
+            raise TooLargeError(f"The models in {self.folder} have more than {MAX_LOADED_NODES:,} nodes together")
         saves = collect_at_most(self.saves, MAX_SAVES, "saved models").to_pylist()
         return sorted(saves, key=lambda save: (save["saved_at"], save["model_id"]))
 

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabinpulse.concurrency import in_parallel
 from cabinpulse.functions.columns import as_category, constant_array, named
 from cabinpulse.operators.ordering import with_position
 from cabinpulse.operators.reshape import melt, value_counts
@@ -76,9 +78,8 @@ def _as_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _translate_by_joins(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
-    dictionary = broadcast_if_small(dictionary)
-    for name in columns:
-        entries = dictionary.where(F.col("_column") == name)
+    measures = [partial(broadcast_if_small, dictionary.where(F.col("_column") == name)) for name in columns]
+    for name, entries in zip(columns, in_parallel(rows.sparkSession, measures)):
         joined = rows.join(entries, named(name).eqNullSafe(F.col("_old")), "left")
         rows = joined.withColumn(name, F.col("_new")).drop(*dictionary.columns)
     return rows

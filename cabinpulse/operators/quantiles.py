@@ -120,6 +120,8 @@ def _resolve(known: DataFrame, wanted: DataFrame, keys: Sequence[str], few: bool
     if few:
         asked = F.broadcast(asked)
         known = known.join(F.broadcast(wanted.select("bucket")), "bucket", "left_semi")
+    else:
+        asked = checkpoint(asked)
     counts = known.groupBy(*keys, "bucket", "value").agg(F.sum("n").alias("n")).select(place, "value", "n")
     ordered = running_totals(counts.join(asked, "place", "left_semi"), ["place"], ["value"], ["n"])
     held = F.expr("filter(asked, ask -> ask.rank >= n_upto - n AND ask.rank < n_upto)")

@@ -7,6 +7,8 @@ from cabinpulse.functions.columns import nan_to_null
 from cabinpulse.operators.metrics import ERROR_METRICS
 from cabinpulse.operators.ordering import as_of_join, latest_per_key, with_position
 from cabinpulse.operators.prepare import distinct_rows
+from cabinpulse.scratch import checkpoint
+from cabinpulse.sizing import broadcast_if_small
 
 # The leaderboard columns that the tracker shows beside a model's name.
 SHOWN_COLUMNS = ("score_val", "pred_time_val", "fit_time")
@@ -30,7 +32,8 @@ def ranked_leaderboards(models: DataFrame, entries: DataFrame) -> DataFrame:
     """Each run's models with their ``position`` and the run's name. Shown columns that are absent are skipped."""
     order = _rank_order() if "score_test" in models.columns else [F.col("model_name")]
     ranked = with_position(distinct_rows(models), ["run_id"], order)
-    named = ranked.join(run_states(entries.select("run_id", "logged_at", "entry_id", "run_name")), "run_id", "left")
+    names = run_states(entries.select("run_id", "logged_at", "entry_id", "run_name")).select("run_id", "run_name")
+    named = ranked.join(broadcast_if_small(checkpoint(names)), "run_id", "left")
     shown = [name for name in SHOWN_COLUMNS if name in models.columns]
     return named.select("run_id", "model_name", "run_name", F.col("position").cast("int"), *shown)
 
@@ -87,7 +90,7 @@ def compare_with_baselines(entries: DataFrame, models: DataFrame) -> DataFrame:
 
 def family_summary(entries: DataFrame, models: DataFrame) -> DataFrame:
     """For each metric and model name: how often finished runs trained it, how often it won, and at what cost."""
-    metrics = _finished_runs(entries).select("run_id", "eval_metric")
+    metrics = broadcast_if_small(checkpoint(_finished_runs(entries).select("run_id", "eval_metric")))
     distinct = distinct_rows(models)
     # Wins are added as rows of their own, which spares joining the winners back to every model.
     wins = _winners(distinct).selectExpr("run_id", "best_model AS model_name", "true AS is_win")

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from cabinpulse.config import SEED
 from cabinpulse.functions.columns import numeric_columns, text_columns
+from cabinpulse.jobs.profiling import N_FIRST_ROWS
 from cabinpulse.operators import profile, sampling, segments
 from cabinpulse.operators.drift import drift_scores
 from cabinpulse.operators.prepare import distinct_rows, distinct_surveys, with_accepted_answer, with_label
@@ -49,7 +50,7 @@ def numeric_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.distributions(answers, numeric_columns(answers))
 
 
-def preview_first_rows(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+def preview_first_rows(spark: SparkSession, data_dir: str, size: int = N_FIRST_ROWS) -> DataFrame:
     """The rows with the lowest ids, in an order that no layout of the files can change."""
     return sampling.first_rows(read_table(spark, data_dir, "surveys"), size)
 

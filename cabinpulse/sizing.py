@@ -42,16 +42,21 @@ def lookup_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LOOKUP_ROWS_SETTING, "500"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of numbers and texts against the limit for broadcasts. This takes a pass over it."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
+    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(rows)]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
+    return only_record(rows.selectExpr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))["n_bytes"] <= limit
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a stored table of numbers and texts, and mark it for broadcast if it is small enough.
+    """Mark a stored table for broadcast if it proves small enough.
 
-    A larger one is left to a shuffle join, in which adaptive execution splits the partitions of hot keys.
+    A larger one is left to a shuffle join, in which adaptive execution splits the partitions of hot
+    keys. It does so only if neither side comes straight from an aggregate: one more reason to store it.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
-    texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(stored)]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(stored.columns)}L", *texts])
-    [(n_bytes,)] = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return F.broadcast(stored) if n_bytes <= limit else stored
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def only_record(summary: DataFrame) -> dict[str, Any]:

@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, if_absent: StructT
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))
 
 

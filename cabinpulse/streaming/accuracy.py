@@ -19,7 +19,7 @@ from cabinpulse.models.serving import with_prediction
 from cabinpulse.operators.metrics import classification_report, merge_reports
 from cabinpulse.operators.requests import check_requests
 from cabinpulse.schema import LABEL
-from cabinpulse.sizing import broadcast_if_small, only_record
+from cabinpulse.sizing import fits_broadcast, only_record
 from cabinpulse.streaming import batches
 from cabinpulse.streaming.batches import BATCH
 from cabinpulse.workspace import Workspace
@@ -67,7 +67,8 @@ def _related_events(events: DataFrame, new: DataFrame) -> DataFrame:
     if first is None:
         return new
     near = events.where(F.col("day").between(first - ANSWER_WINDOW, last + ANSWER_WINDOW))
-    return near.join(broadcast_if_small(new.select("request_id").distinct()), "request_id", "left_semi")
+    new_ids = new.select("request_id")
+    return near.join(F.broadcast(new_ids), "request_id", "left_semi") if fits_broadcast(new_ids) else near
 
 
 def _store(workspace: Workspace, batch: DataFrame, batch_id: int) -> None:

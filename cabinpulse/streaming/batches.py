@@ -5,6 +5,7 @@ RocksDB, on disk, and is restored from the checkpoint when an executor is lost.
 """
 
 import glob
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -28,6 +29,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 64 << 30) -> DataFrame:
@@ -71,7 +73,7 @@ def start(
     """Hand each batch to ``store``: at an interval such as '1 minute', or without one until all files are read."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with _starting, _state_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=workspace.path(f"checkpoints/{name}"))
 
 

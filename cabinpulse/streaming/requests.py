@@ -21,12 +21,12 @@ def start_scoring(
     """Append one answer per request id, and put invalid requests in a quarantine as well."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as checked:
-            answers = answer_requests(checked, served).select("request_id", "received_at", *ANSWER_COLUMNS)
-            batches.append_batch(workspace, batch_id, {ANSWERS: answers, QUARANTINE: rejected_requests(checked)})
+        with cached(batch) as answered:
+            answers = answered.select("request_id", "received_at", *ANSWER_COLUMNS)
+            batches.append_batch(workspace, batch_id, {ANSWERS: answers, QUARANTINE: rejected_requests(answered)})
 
     distinct = batches.without_copies(check_requests(requests), ["request_id"])
-    return batches.start(distinct, store, workspace, ANSWERS, every)
+    return batches.start(answer_requests(distinct, served), store, workspace, ANSWERS, every)
 
 
 def start_hourly_counts(requests: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cabinpulse.scratch import new_folder
 from cabinpulse.sources import files
@@ -40,8 +39,14 @@ class Workspace:
     def table_path(self, table: str) -> str:
         return table_path(self.root, table)
 
-    def read(self, table: str, if_absent: StructType | None = None) -> DataFrame:
-        return read_table(self.spark, self.root, table, if_absent)
+    def read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.root, table)
+
+    def read_finished(self, table: str) -> DataFrame:
+        """Like ``read``, but refuse a table whose writer was stopped, as it may lack rows."""
+        if files.exists(self.spark, f"{self.table_path(table)}/_temporary"):
+            raise FileNotFoundError(f"The table {self.table_path(table)} is unfinished; run its stage again")
+        return self.read(table)
 
     def write(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace a table and return it as stored."""

@@ -4,16 +4,15 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cabinpulse import sizing
 from cabinpulse.session import build_session
 from cabinpulse.workspace import Workspace
-from tests.support import settings
+from tests.support import TINY_LIMITS, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
@@ -45,14 +44,7 @@ def workspace(spark: SparkSession, tmp_path) -> Workspace:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make every size check fail, so that small tables take the plans meant for large ones."""
-    limits = {
-        sizing.ROWS_PER_TASK_SETTING: 100,
-        sizing.LOOKUP_ROWS_SETTING: 0,
-        sizing.BROADCAST_BYTES_SETTING: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with settings(spark, limits):
+    with settings(spark, TINY_LIMITS):
         yield
 
 

@@ -3,7 +3,8 @@
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -16,11 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cabinpulse import sizing
 from cabinpulse.schema import LABEL, RATINGS
 
 NAN = float("nan")
 Record = Mapping[str, Any]
 
+# Settings under which every size check fails, so that small tables take the plans meant for large ones.
+TINY_LIMITS = {
+    sizing.ROWS_PER_TASK_SETTING: 100,
+    sizing.LOOKUP_ROWS_SETTING: 0,
+    sizing.BROADCAST_BYTES_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def survey(survey_id: int, **changes: Any) -> dict[str, Any]:
     passenger = {"gender": "Female", "age": 30, "customer_type": "Returning", "type_of_travel": "Business"}
@@ -98,6 +108,12 @@ def majority_rule(train: pd.DataFrame, rows: pd.DataFrame) -> pd.Series:
     return (rows[kind].merge(shares, how="left")["share"] > 0.5).astype(int).set_axis(rows.index)
 
 
+def side_by_side(step: Callable[[str], Any], names: Iterable[str]) -> dict[str, Future]:
+    """Run ``step`` for all names, several at once: on small tables one query leaves most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(step, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Record) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -3,19 +3,21 @@
 import json
 import sqlite3
 from contextlib import closing
+from pathlib import Path
 
 import pytest
 
 from cabinpulse.__main__ import main
 from cabinpulse.config import Parameters, SearchParams, with_overrides
+from cabinpulse.jobs import profiling
 from cabinpulse.jobs.data_processing import SETS
 from cabinpulse.jobs.search import MODEL_FOLDER
 from cabinpulse.jobs.stages import Stages
 from cabinpulse.models.predictor import Predictor
-from cabinpulse.plans import search, tracking, training
+from cabinpulse.plans import profiling_sql, search, tracking, training
 from cabinpulse.plans.index import QUERIES
 from cabinpulse.schema import EXPORT_HEADERS
-from tests.support import assert_same_rows, read_frame, records
+from tests.support import assert_same_rows, read_frame, records, run_sql
 
 SMALL_MODELS = with_overrides(Parameters(), {"forest": {"n_trees": 10}, "search": {"presets": "medium_quality"}})
 
@@ -66,6 +68,22 @@ def test_full_job_judges_both_models_on_one_split_and_logs_both(spark, small_dat
     with pytest.raises(FileExistsError):
         Stages(workspace, Parameters(search=SearchParams(replace_model=False))).run("automl")
 
+    statuses = Stages(workspace, source=f"{small_data}/score_requests.parquet").run("score")["score"]
+    described = workspace.read_report("model_info")
+    assert set(statuses) == {"scored", "invalid"}
+    assert described.items() >= {"model_name": found["model_name"], "eval_metric": "f1", "feature_count": 8}.items()
+
+
+def test_requests_are_answered_even_before_any_search(small_data, workspace):
+    statuses = Stages(workspace, source=f"{small_data}/score_requests.parquet").run("score")["score"]
+    assert set(statuses) == {"model_missing", "invalid"} and workspace.read_report("model_info") == {"loaded": False}
+
+
+def test_profile_is_stored_for_a_dashboard(small_data, workspace):
+    Stages(workspace, source=f"{small_data}/surveys.parquet").run("profile")
+    assert_same_rows(workspace.read(profiling.STATISTICS), run_sql(small_data, profiling_sql.PROFILE_JOB))
+    assert workspace.read(profiling.FIRST_ROWS).count() == 100
+
 
 def test_sweep_logs_each_search_and_leaves_the_last_winner(spark, small_data, workspace):
     found = search.automl_experiment_sweep(spark, small_data, workspace.root)
@@ -86,6 +104,9 @@ def test_summary_turns_a_negated_error_back(spark, small_data, workspace, tmp_pa
 def test_jobs_stop_on_absent_inputs_and_unknown_names(workspace):
     with pytest.raises(FileNotFoundError, match=SETS):
         Stages(workspace).run("automl")
+    Path(workspace.table_path(SETS), "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        Stages(workspace).run("model_training")
     for arguments in (["nightly"], ["automl", "split"], ["baseline"]):
         with pytest.raises(ValueError):
             Stages(workspace).run(*arguments)

@@ -13,9 +13,25 @@ from cabinpulse.models.forest import Forest
 from cabinpulse.models.predictor import Predictor, serve_predictor
 from cabinpulse.models.search import STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE, Preset, search_models
 from cabinpulse.models.training_set import training_set
-from cabinpulse.plans import candidates, search, serving_sql, training
+from cabinpulse.plans import candidates, serving_sql
+from cabinpulse.plans.index import QUERIES
 from cabinpulse.schema import LABEL, NUMERIC_FEATURES
-from tests.support import accuracy, assert_same_rows, f1, majority_rule, read_frame, records, run_sql
+from tests.support import accuracy, assert_same_rows, f1, majority_rule, read_frame, records, run_sql, side_by_side
+
+PREDICTING = (
+    "model_training_job",
+    "boosted_trees_candidate",
+    "extra_trees_candidate",
+    "neural_net_candidate",
+    "stacked_ensemble",
+)
+OTHERS = ("bagged_forest", "automl_leaderboard", "automl_regression", "automl_score_requests", "train_on_synthetic")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, medium_data):
+    fitted = side_by_side(lambda name: QUERIES[name](spark, medium_data), (*PREDICTING, *OTHERS))
+    return lambda name: fitted[name].result()
 
 
 @pytest.fixture(scope="module")
@@ -38,39 +54,30 @@ def puzzle(spark):
     return rows.selectExpr("*", "int((x >= 50) = (`the group` <=> '1')) AS answer")
 
 
-def checked_predictions(result, val, margin):
+def checked_predictions(result, val):
     found = result.toPandas().set_index("row_id").sort_index()
     assert found[LABEL].equals(val[LABEL])
     assert found["probability"].between(0, 1).all() and (found["prediction"] == (found["probability"] > 0.5)).all()
-    assert accuracy(found[LABEL], found["prediction"]) >= accuracy(val[LABEL], val["rule"]) - margin
+    assert accuracy(found[LABEL], found["prediction"]) >= accuracy(val[LABEL], val["rule"])
     return found
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        training.model_training_job,
-        candidates.boosted_trees_candidate,
-        candidates.extra_trees_candidate,
-        candidates.neural_net_candidate,
-        candidates.stacked_ensemble,
-    ],
-)
-def test_models_keep_up_with_the_majority_rule(spark, medium_data, val, query):
-    checked_predictions(query(spark, medium_data), val, margin=0)
+@pytest.mark.parametrize("name", PREDICTING)
+def test_models_keep_up_with_the_majority_rule(result_of, val, name):
+    checked_predictions(result_of(name), val)
 
 
 def test_blend_is_the_weighted_sum_of_its_saved_members(spark, medium_data, val, workspace):
-    found = checked_predictions(candidates.weighted_ensemble_fit(spark, medium_data, workspace.root), val, margin=0)
+    found = checked_predictions(candidates.weighted_ensemble_fit(spark, medium_data, workspace.root), val)
     weights, parts = found.filter(regex="^w_").to_numpy(), found.filter(regex="^p_").to_numpy()
     assert (weights >= 0).all() and weights.sum(axis=1) == pytest.approx(1)
     assert found["probability"].to_numpy() == pytest.approx((weights * parts).sum(axis=1), abs=1e-12)
     assert len(Predictor.load(spark, workspace.path(f"models/{WEIGHTED_ENSEMBLE}")).model.members) == 3
 
 
-def test_bagged_forest_scores_training_rows_out_of_fold(spark, medium_data, train, val):
-    result = candidates.bagged_forest(spark, medium_data)
-    assert checked_predictions(result.where("split_name = 'val'"), val, margin=0)["fold"].isna().all()
+def test_bagged_forest_scores_training_rows_out_of_fold(result_of, train, val):
+    result = result_of("bagged_forest")
+    assert checked_predictions(result.where("split_name = 'val'"), val)["fold"].isna().all()
     held_out = result.where("split_name = 'train'").toPandas()
     assert len(held_out) == len(train) and held_out["fold"].value_counts(normalize=True).between(0.1, 0.15).all()
     assert accuracy(held_out[LABEL], held_out["prediction"]) >= accuracy(train[LABEL], majority_rule(train, train))
@@ -139,16 +146,16 @@ def test_bad_search_settings_are_refused(puzzle, changes):
         search_models(puzzle, ["x"], "answer", SearchParams(**changes))
 
 
-def test_leaderboard_is_ranked_by_the_f1_of_its_counts(spark, medium_data, val):
-    board = search.automl_leaderboard(spark, medium_data).toPandas().sort_values("position")
+def test_leaderboard_is_ranked_by_the_f1_of_its_counts(result_of, val):
+    board = result_of("automl_leaderboard").toPandas().sort_values("position")
     assert len(board) == 5 and board["score_test"].is_monotonic_decreasing
     assert (board.eval("true_pos + false_pos + false_neg + true_neg") == len(val)).all()
     assert board["score_test"].equals(board.eval("2 * true_pos / (2 * true_pos + false_pos + false_neg)"))
     assert board["score_test"].iloc[0] >= f1(val[LABEL], val["rule"])
 
 
-def test_regression_search_matches_a_straight_line(spark, medium_data, train, val):
-    board = search.automl_regression(spark, medium_data).toPandas().sort_values("position")
+def test_regression_search_matches_a_straight_line(result_of, train, val):
+    board = result_of("automl_regression").toPandas().sort_values("position")
     x, y = "departure_delay_log", "arrival_delay_log"
     known = train.dropna(subset=[x, y])
     line_errors = np.polyval(np.polyfit(known[x], known[y], 1), val[x]) - val[y]
@@ -157,8 +164,8 @@ def test_regression_search_matches_a_straight_line(spark, medium_data, train, va
     assert board["mean_rmse"].to_numpy() == pytest.approx(np.sqrt(((val[y] - train[y].mean()) ** 2).mean()))
 
 
-def test_reloaded_winner_answers_every_valid_request(spark, medium_data, train):
-    answers = search.automl_score_requests(spark, medium_data).toPandas()
+def test_reloaded_winner_answers_every_valid_request(result_of, medium_data, train):
+    answers = result_of("automl_score_requests").toPandas()
     asked = run_sql(medium_data, serving_sql.VALIDATE_REQUESTS).to_pandas()
     joined = pd.merge(asked, answers, how="outer", validate="1:1")
     assert joined["status"].equals(joined["valid"].map({True: "scored", False: "invalid"}))
@@ -166,9 +173,9 @@ def test_reloaded_winner_answers_every_valid_request(spark, medium_data, train):
     assert scored["model_name"].nunique() == 1 and accuracy(scored["prediction"], majority_rule(train, scored)) > 0.8
 
 
-def test_forests_from_both_sources_are_judged_on_the_same_rows(spark, medium_data, train, val):
+def test_forests_from_both_sources_are_judged_on_the_same_rows(result_of, medium_data, train, val):
     synthetic = read_frame(medium_data, "synthetic_rows").dropna(subset=LABEL)
-    found = records(training.train_on_synthetic(spark, medium_data).orderBy("source"))
+    found = records(result_of("train_on_synthetic").orderBy("source"))
     for row, source in zip(found, (train, synthetic), strict=True):
         assert (row["n_train"], row["n_val"]) == (len(source), len(val))
         assert row["accuracy"] >= accuracy(val[LABEL], majority_rule(source, val)) - 0.02

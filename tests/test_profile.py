@@ -15,6 +15,10 @@ def test_columns_with_one_value_or_none(spark):
         ("no value", 2, 0, *[None] * 7),
         ("one", 2, 1, 5.0, None, *[5.0] * 5),
     ]
+    assert sorted(profile.approx_describe(rows, rows.columns).collect()) == [
+        ("no value", 0, *[None] * 6),
+        ("one", 1, *[5.0] * 6),
+    ]
     assert profile.distributions(rows, rows.columns).collect() == [("one", 1, "value", 5.0, 5.0, 1)]
 
 

@@ -1,5 +1,6 @@
 """Every query that SQL can state, against DuckDB: on the sample data, and on a skewed copy full of holes."""
 
+from functools import partial
 from importlib import import_module, util
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabinpulse.plans.index import QUERIES
-from tests.support import add_file, assert_same_rows, run_sql
+from tests.support import TINY_LIMITS, add_file, assert_same_rows, run_sql, settings, side_by_side
 
 STATEMENTS = {
     name: statement
@@ -56,11 +57,26 @@ def rough_data(small_data, tmp_path_factory) -> str:
     return str(folder)
 
 
+def compare(spark, data_dir, name):
+    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(spark, small_data):
+    return side_by_side(partial(compare, spark, small_data), STATEMENTS)
+
+
+@pytest.fixture(scope="module")
+def rough_comparisons(spark, rough_data):
+    with settings(spark, TINY_LIMITS):
+        return side_by_side(partial(compare, spark, rough_data), STATEMENTS)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, small_data, name):
-    assert_same_rows(QUERIES[name](spark, small_data), run_sql(small_data, STATEMENTS[name]))
+def test_sample_data(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_rough_data_with_the_plans_for_large_tables(spark, rough_data, as_if_large, name):
-    assert_same_rows(QUERIES[name](spark, rough_data), run_sql(rough_data, STATEMENTS[name]))
+def test_rough_data_with_the_plans_for_large_tables(rough_comparisons, name):
+    rough_comparisons[name].result()
