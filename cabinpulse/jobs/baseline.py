@@ -30,7 +30,7 @@ def train(sets: DataFrame, workspace: Workspace, target: str = LABEL, params: Fo
     """
     features = feature_columns(sets, target)
     nodes, codes = fit_forest(one_set(sets, "train"), features, target, params)
-    save_forest(workspace.spark, workspace.root, MODEL_NAME, nodes, codes, features, target)
+    save_forest(workspace.root, MODEL_NAME, nodes, codes, features, target)
 
     scored = with_prediction(one_set(sets, "val"), Registry(workspace.spark, workspace.root).load_newest())
     stored = workspace.write(VAL_PREDICTIONS, scored.select(ROW_ID, named(target), "probability", "prediction"))

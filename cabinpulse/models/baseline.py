@@ -16,17 +16,13 @@ from cabinpulse.concurrency import in_parallel
 from cabinpulse.config import ForestParams
 from cabinpulse.functions.columns import constant_array, require_columns, text_columns
 from cabinpulse.models.features import bin_edges, quantile_knots
-from cabinpulse.models.forest import Codes
 from cabinpulse.models.training_set import bootstrap_pieces, two_classes, weighted_cells, with_known_target
 from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS
 from cabinpulse.operators.binning import with_bins
-from cabinpulse.operators.encoding import apply_codes, fit_codes
+from cabinpulse.operators.encoding import apply_codes, fit_codes, most_frequent
 from cabinpulse.scratch import new_folder
 from cabinpulse.sizing import collect_at_most
 
-# A saved model carries its codes, so their number is bounded like that of its nodes.
-MAX_CODES = 1_000_000
-
 # MLlib sends all unfinished trees to every task at every level. Groups of trees, grown side by side,
 # keep those messages and the per-row bootstrap counts small.
 _TREES_PER_GROUP = 25
@@ -34,7 +30,7 @@ _TREES_PER_GROUP = 25
 
 class FittedForest(NamedTuple):
     nodes: pa.Table
-    codes: Codes
+    codes: DataFrame
 
 
 def fit_forest(
@@ -48,15 +44,14 @@ def fit_forest(
     spark, train = train.sparkSession, with_known_target(train, target)
     texts = [name for name in features if name in text_columns(train)]
     numbers = [name for name in features if name not in texts]
-    code_table, knots = in_parallel(
+    codes, knots = in_parallel(
         spark, [partial(fit_codes, train, texts), partial(quantile_knots, train, numbers, params.n_bins)]
     )
-    codes = _collect_codes(code_table, texts)
     # The most frequent codes of a text feature get a bin each.
-    frequent = {name: list(codes[name].values())[: params.n_bins // 2] for name in texts}
-    knots |= {name: [code + side for code in frequent[name] for side in (-0.5, 0.5)] for name in texts}
+    frequent = most_frequent(codes, params.n_bins // 2)
+    knots |= {name: [row.code + side for row in frequent[name] for side in (-0.5, 0.5)] for name in texts}
     edges = {name: bin_edges(knots[name]) for name in features}
-    binned = with_bins(apply_codes(train, code_table, texts), edges)
+    binned = with_bins(apply_codes(train, codes, texts), edges)
 
     n_groups = math.ceil(params.n_trees / _TREES_PER_GROUP)
     with weighted_cells(binned, binary=True) as (cells, n_rows):
@@ -67,15 +62,6 @@ def fit_forest(
     return FittedForest(pa.concat_tables(grown), codes)
 
 
-def _collect_codes(code_table: DataFrame, texts: Sequence[str]) -> Codes:
-    """Each text feature's codes, most frequent first."""
-    entries = collect_at_most(code_table, MAX_CODES, "category codes for one model")
-    codes = {name: {} for name in texts}
-    for entry in entries.sort_by([("n_rows", "descending"), ("code", "ascending")]).to_pylist():
-        codes[entry["feature"]][entry["category"]] = entry["code"]
-    return codes
-
-
 def _grow(pieces: DataFrame, edges: Mapping[str, list[float]], tree_numbers: range, params: ForestParams) -> pa.Table:
     spark = pieces.sparkSession
     model = RandomForestClassifier(

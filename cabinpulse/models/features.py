@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.functions.columns import as_category, constant_array, require_columns, text_columns
 from cabinpulse.operators.binning import with_bins
-from cabinpulse.operators.encoding import count_categories
+from cabinpulse.operators.encoding import count_categories, most_frequent
 from cabinpulse.operators.quantiles import rounded_quantiles
 from cabinpulse.operators.reshape import melt_numbered
 from cabinpulse.schema import DOUBLE
@@ -102,14 +102,10 @@ class FeatureSpace:
 
 
 def _frequent_categories(train: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[str]]:
-    # Spark applies a limit on the rank within each task before it shuffles.
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("n_rows"), "category"))
-    top = count_categories(train, features).withColumn("rank", rank).where(F.col("rank") <= limit).collect()
-    categories = {}
+    top, categories = most_frequent(count_categories(train, features), limit), {}
     for name in features:
-        own = sorted((row for row in top if row["feature"] == name), key=lambda row: row["rank"])
-        enough = _RARE_SHARE * sum(row["n_rows"] for row in own)
-        categories[name] = [row["category"] for row in own if row["n_rows"] >= enough]
+        enough = _RARE_SHARE * sum(row.n_rows for row in top[name])
+        categories[name] = [row.category for row in top[name] if row.n_rows >= enough]
     return categories
 
 

@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.columns import MISSING_CATEGORY, named
+from cabinpulse.functions.columns import MISSING_CATEGORY, named, text_columns
 from cabinpulse.models.trees import Trees
-from cabinpulse.operators.encoding import UNSEEN_CODE
+from cabinpulse.operators.encoding import UNSEEN_CODE, apply_codes
 from cabinpulse.session import ship_package
 
 Codes = Mapping[str, Mapping[str, int]]
@@ -52,6 +52,24 @@ class Forest:
         return pa.array(list(codes.values()), pa.int64()).take(places).fill_null(UNSEEN_CODE)
 
 
+@dataclass(frozen=True)
+class ForestWithCodeTable:
+    """A forest whose codes stay a table of ``feature, category, code``, so that there may be any number of them."""
+
+    forest: Forest
+    codes: DataFrame
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table, codes: DataFrame) -> ForestWithCodeTable:
+        return cls(Forest.from_nodes(nodes, {}), codes)
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        texts = [feature for feature in text_columns(rows) if feature in self.forest.features]
+        coded = apply_codes(rows.withColumn("_texts", F.struct(*map(named, texts))), self.codes, texts)
+        originals = {feature: F.col("_texts")[feature] for feature in texts}
+        return self.forest.score(coded, name).withColumns(originals).drop("_texts")
+
+
 def forest_probability(
     spark: SparkSession, forests: Mapping[int, Forest], model_id: Column, columns: Sequence[str]
 ) -> Column:

@@ -1,6 +1,7 @@
 """The store of saved forests: a folder with the tables ``saved_models`` and ``forest_nodes``.
 
 The newest save, by ``saved_at`` and then ``model_id``, is the one in use. An older one never steps in.
+A save lists its category codes itself. Only if they are too many to broadcast do they go to ``forest_codes``.
 """
 
 import logging
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from cabinpulse.models.forest import Codes, Forest
+from cabinpulse.models.forest import Forest, ForestWithCodeTable
 from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS
 from cabinpulse.schema import DOUBLE, INT, LONG, TEXT, TIME, struct
-from cabinpulse.sizing import TooLargeError, collect_at_most, small_table
+from cabinpulse.sizing import TooLargeError, collect_at_most, fits_broadcast, small_table
+from cabinpulse.sources import files
 from cabinpulse.sources.tables import read_table, table_path, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -91,18 +93,21 @@ class Registry:
         saves = collect_at_most(self.saves, MAX_SAVES, "saved models").to_pylist()
         return sorted(saves, key=lambda save: (save["saved_at"], save["model_id"]))
 
-    def load(self, save: Save | None) -> Forest:
+    def load(self, save: Save | None) -> Forest | ForestWithCodeTable:
         if save is None:
             raise ModelUnavailableError(f"No model is saved in {self.folder}")
         if not save["readable"]:
             raise ModelUnavailableError(f"Model {save['model_id']} in {self.folder} is not readable")
-        nodes = self.nodes.where(F.col("model_id") == save["model_id"]).select(*NODE_COLUMNS)
+        own = F.col("model_id") == save["model_id"]
+        nodes = collect_at_most(self.nodes.where(own).select(*NODE_COLUMNS), MAX_NODES, "nodes in one model")
+        if not save["category_codes"] and files.exists(self.spark, table_path(self.folder, "forest_codes")):
+            return ForestWithCodeTable.from_nodes(nodes, read_table(self.spark, self.folder, "forest_codes").where(own))
         codes = defaultdict(dict)
         for entry in save["category_codes"]:
             codes[entry["feature"]][entry["category"]] = entry["code"]
-        return Forest.from_nodes(collect_at_most(nodes, MAX_NODES, "nodes in one model"), dict(codes))
+        return Forest.from_nodes(nodes, dict(codes))
 
-    def load_newest(self) -> Forest:
+    def load_newest(self) -> Forest | ForestWithCodeTable:
         return self.load(self.newest_save())
 
     def describe(self, application_root: str = APPLICATION_ROOT) -> DataFrame:
@@ -125,13 +130,18 @@ class Registry:
 
 
 def save_forest(
-    spark: SparkSession, folder: str, name: str, nodes: pa.Table, codes: Codes, features: Sequence[str], target: str
+    folder: str, name: str, nodes: pa.Table, codes: DataFrame, features: Sequence[str], target: str
 ) -> None:
     """Make ``folder`` a registry that holds this forest alone.
 
     The save is written last and under a new id, so a stop in between never pairs old codes with new trees.
     """
-    model_id = time.time_ns()
+    spark, model_id = codes.sparkSession, time.time_ns()
+    codes, listed_codes = codes.select("feature", "category", "code"), []
+    if fits_broadcast(codes):
+        listed_codes = codes.toArrow().to_pylist()
+    else:
+        write_parquet(codes.withColumn("model_id", F.lit(model_id)), table_path(folder, "forest_codes"))
     stored_nodes = spark.createDataFrame(nodes).select(F.lit(model_id).alias("model_id"), *NODE_COLUMNS)
     write_parquet(stored_nodes.coalesce(1), table_path(folder, "forest_nodes"))
     save = {
@@ -145,11 +155,7 @@ def save_forest(
         "eval_metric": "accuracy",
         "model_path": folder,
         "features": list(features),
-        "category_codes": [
-            {"feature": feature, "category": category, "code": code}
-            for feature, known in codes.items()
-            for category, code in known.items()
-        ],
+        "category_codes": listed_codes,
     }
     write_parquet(small_table(spark, [save], SAVED_MODELS), table_path(folder, "saved_models"))
     logger.info("Saved model %d with %d nodes in %s", model_id, nodes.num_rows, folder)

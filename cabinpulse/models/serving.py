@@ -1,7 +1,7 @@
 """Answering validated requests: with a prediction, or with the reason why there is none."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from cabinpulse.concurrency import in_parallel
 from cabinpulse.functions.columns import moment
 from cabinpulse.functions.labels import predicted_label
 from cabinpulse.models.ensembles import Model
-from cabinpulse.models.forest import forest_probability
+from cabinpulse.models.forest import Forest, forest_probability
 from cabinpulse.models.registry import DEFAULT_MODEL_NAME, ModelUnavailableError, Registry, Save
 from cabinpulse.models.trees import BrokenModelError
 from cabinpulse.schema import FEATURES
@@ -94,7 +94,7 @@ def replay_requests(checked: DataFrame, registry: Registry) -> DataFrame:
     """Answer each request with the save that was the newest at its ``received_at``.
 
     Adds ``model_id``, ``status``, ``probability`` and ``prediction``. The few saves become a chain of
-    comparisons, so there is no join, and each request passes through one forest only.
+    comparisons, so no request has to be shuffled to find its save.
     """
     history = serve_history(registry)
 
@@ -112,12 +112,21 @@ def replay_requests(checked: DataFrame, registry: Registry) -> DataFrame:
             "status": F.when(F.col("valid"), status).otherwise(INVALID),
         }
     )
-    forests = {save["model_id"]: served.model for save, served in history if served.model}
-    chosen = F.when(F.col("valid"), F.col("model_id"))
-    scored = placed.withColumn("probability", forest_probability(registry.spark, forests, chosen, FEATURES))
+    models = {save["model_id"]: served.model for save, served in history if served.model}
+    scored = _score_by_chosen(placed, models, F.when(F.col("valid"), F.col("model_id")))
     return scored.withColumn("prediction", predicted_label(F.col("probability")))
 
 
+def _score_by_chosen(rows: DataFrame, models: Mapping[int, Model], chosen: Column) -> DataFrame:
+    """Add each row's ``probability`` from the model that ``chosen`` names. Plain forests share one pass."""
+    forests = {key: model for key, model in models.items() if isinstance(model, Forest)}
+    rows = rows.withColumn("probability", forest_probability(rows.sparkSession, forests, chosen, FEATURES))
+    for key in models.keys() - forests.keys():
+        merged = F.when(chosen == key, F.col("_own")).otherwise(F.col("probability"))
+        rows = models[key].score(rows, "_own").withColumn("probability", merged).drop("_own")
+    return rows
+
+
 def predict_with_every_save(rows: DataFrame, registry: Registry) -> DataFrame:
     """One row per input row and usable save, with ``model_id`` and ``prediction``, from a single pass."""
     forests = {save["model_id"]: served.model for save, served in serve_history(registry) if served.model}

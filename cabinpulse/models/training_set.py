@@ -64,7 +64,8 @@ def weighted_cases(binned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def bootstrap_pieces(cells: DataFrame, n_rows: int) -> DataFrame:
     """Cut heavy cells into light pieces, so that no tree's bootstrap sample loses a large share at one stroke."""
     pieces = F.ceil(F.col("weight") / max(n_rows / _BOOTSTRAP_PIECES, 1)).cast("int")
-    return cells.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
+    numbered = cells.select("*", pieces.alias("_pieces"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece"))
+    return numbered.withColumn("weight", F.expr("(weight + _piece) div _pieces")).drop("_pieces", "_piece")
 
 
 @dataclass(frozen=True)

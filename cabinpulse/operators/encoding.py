@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
@@ -23,6 +23,16 @@ def count_categories(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return value_counts(_as_categories(rows, features), features, TEXT).toDF("feature", "category", "n_rows")
 
 
+def most_frequent(counts: DataFrame, limit: int) -> dict[str, list[Row]]:
+    """From rows with ``feature``, ``category`` and ``n_rows``, each feature's ``limit`` largest, in that order."""
+    # Spark applies a limit on the rank within each task before it shuffles.
+    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("n_rows"), "category"))
+    by_feature = defaultdict(list)
+    for row in sorted(counts.select(rank.alias("rank"), "*").where(F.col("rank") <= limit).collect()):
+        by_feature[row.feature].append(row)
+    return by_feature
+
+
 def fit_codes(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Number each feature's categories from 0 in code point order: ``feature, category, code, n_rows``."""
     numbered = with_position(count_categories(train, features), ["feature"], ["category"])

@@ -5,7 +5,7 @@ passengers with the same answers both stay, and the fill value is learned after
 Every step is skipped if its source column is absent.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -116,7 +116,7 @@ def audit(surveys: DataFrame) -> DataFrame:
         .agg(F.sum("n_copies").alias("n_in"), F.count("*").alias("n_kept"))
     )
 
-    def kept(condition: str, name: str):
+    def kept(condition: str, name: str) -> Column:
         return F.expr(f"coalesce(sum(n_kept) FILTER (WHERE {condition}), 0) AS {name}")
 
     return profile.agg(

@@ -44,7 +44,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_describe(rows: DataFrame, columns: Sequence[str], sketch_size: int = 8192) -> DataFrame:
-    """A one-pass description from KLL sketches. At the default size, quartiles are within 0.05% of their rank."""
+    """A one-pass description from KLL sketches. At the default size, the quartiles' rank error is about 0.03%."""
     numbers = nan_to_null(rows).selectExpr(*[f"double({name}) AS {name}" for name in map(quoted, columns)])
     sketch = f"kll_sketch_agg_double({{}}, {sketch_size})"
     summary = per_column(

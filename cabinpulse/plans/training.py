@@ -11,7 +11,7 @@ from cabinpulse.functions.statistics import CONFUSION_COUNTS
 from cabinpulse.jobs import baseline
 from cabinpulse.jobs.stages import Stages
 from cabinpulse.models.baseline import fit_forest
-from cabinpulse.models.forest import Forest
+from cabinpulse.models.forest import ForestWithCodeTable
 from cabinpulse.models.registry import Registry
 from cabinpulse.models.serving import with_prediction
 from cabinpulse.operators.metrics import classification_report
@@ -78,7 +78,8 @@ def train_on_synthetic(spark: SparkSession, data_dir: str, params: ForestParams
     synthetic = read_table(spark, data_dir, "synthetic_rows").where(F.col(LABEL).isin(0, 1))
 
     def judged(source: str, train: DataFrame) -> DataFrame:
-        scored = with_prediction(one_set(sets, "val"), Forest.from_nodes(*fit_forest(train, FEATURES, LABEL, params)))
+        forest = ForestWithCodeTable.from_nodes(*fit_forest(train, FEATURES, LABEL, params))
+        scored = with_prediction(one_set(sets, "val"), forest)
         return classification_report(scored, [], F.col(LABEL), F.col("prediction")).select(
             F.lit(source).alias("source"),
             train.agg(F.count("*")).scalar().alias("n_train"),

@@ -105,7 +105,8 @@ class Copula:
         if marginal == "beta":
             knots |= {name: fit.knots(marginals.N_PARTS) for name, fit in fit_betas(scores.numbers).items()}
         schema = StructType([field for field in rows.schema if field.name in roles.columns])
-        return cls(schema, roles, knots, missing_shares, scores.categories, correlation, n_rows)
+        # The last digits depend on the order in which the tasks' sums were added, and must not reach the draws.
+        return cls(schema, roles, knots, missing_shares, scores.categories, correlation.round(8), n_rows)
 
     def draw(self, n_rows: int, seed: int) -> DataFrame:
         """New rows numbered from 1. They depend on the seed, and not on how the work is divided or retried."""

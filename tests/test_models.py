@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cabinpulse.config import ForestParams, SearchParams
 from cabinpulse.models import families
 from cabinpulse.models.baseline import fit_forest
-from cabinpulse.models.forest import Forest
+from cabinpulse.models.forest import ForestWithCodeTable
 from cabinpulse.models.predictor import Predictor, serve_predictor
+from cabinpulse.models.registry import Registry, save_forest
 from cabinpulse.models.search import STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE, Preset, search_models
 from cabinpulse.models.training_set import training_set
 from cabinpulse.plans import candidates, serving_sql
@@ -101,14 +102,22 @@ def test_logistic_regression_equals_a_plain_newton_fit(spark, medium_data, train
 def test_forest_learns_from_missing_values_whatever_the_layout(puzzle):
     params = ForestParams(n_trees=6, max_depth=4)
     fitted = fit_forest(puzzle, ["the group", "x"], "answer", params)
-    forest = Forest.from_nodes(*fitted)
-    assert fitted.codes == {"the group": {"0": 0, "1": 1, "None": 2}}
-    assert len(forest.trees.roots) == 6 and forest.trees.depth <= 4
+    forest = ForestWithCodeTable.from_nodes(*fitted)
+    assert dict(fitted.codes.select("category", "code").collect()) == {"0": 0, "1": 1, "None": 2}
+    assert len(forest.forest.trees.roots) == 6 and forest.forest.trees.depth <= 4
     assert forest.score(puzzle).where("int(probability > 0.5) != answer").count() < 60
-    again = Forest.from_nodes(*fit_forest(puzzle.repartition(3), ["the group", "x"], "answer", params))
+    again = ForestWithCodeTable.from_nodes(*fit_forest(puzzle.repartition(3), ["the group", "x"], "answer", params))
     assert_same_rows(again.score(puzzle), forest.score(puzzle))
 
 
+def test_reloaded_forest_predicts_alike_however_its_codes_are_stored(spark, puzzle, tmp_path, both_plans):
+    fitted = fit_forest(puzzle, ["the group", "x"], "answer", ForestParams(n_trees=3, max_depth=3))
+    save_forest(str(tmp_path), "trial", *fitted, ["the group", "x"], "answer")
+    rows = puzzle.replace("0", "unseen", "the group")
+    reloaded = Registry(spark, str(tmp_path)).load_newest()
+    assert_same_rows(reloaded.score(rows), ForestWithCodeTable.from_nodes(*fitted).score(rows))
+
+
 def test_forest_leaves_small_nodes_unsplit(puzzle):
     nodes, _ = fit_forest(puzzle, ["x"], "answer", ForestParams(n_trees=3, min_rows_to_split=5000))
     assert nodes["left_no"].to_pylist() == [-1] * 3

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from cabinpulse.jobs import scoring
@@ -109,12 +110,15 @@ def test_without_a_usable_registry_the_service_still_answers(spark, tmp_path, wo
 def test_replay_uses_the_save_of_each_moment(spark, tmp_path, both_plans):
     add_save(tmp_path, 7, day=2)
     add_save(tmp_path, 3, day=4, readable=False)
-    add_requests(tmp_path, (1, GOOD), (2, GOOD), (3, None), (4, GOOD))
+    add_save(tmp_path, 5, day=6, category_codes=[])
+    add_file(tmp_path, "forest_codes", pa.Table.from_pylist([code | {"model_id": 5} for code in CODES]))
+    add_requests(tmp_path, (1, GOOD), (2, GOOD), (3, None), (4, GOOD), (6, GOOD))
     assert sorted(serving.score_with_model_of_the_time(spark, str(tmp_path)).collect()) == [
         (0, None, "model_missing", None, None),
         (1, 7, "scored", 0.75, 1),
         (2, 7, "invalid", None, None),
         (3, 3, "model_missing", None, None),
+        (4, 5, "scored", 0.75, 1),
     ]
 
 
