@@ -47,7 +47,10 @@ def prepare_table(surveys: DataFrame, workspace: Workspace, target: str = LABEL)
 
 def split_table(workspace: Workspace, target: str = LABEL, params: SplitParams = SplitParams()) -> Report:
     """Replace the three sets by a new split of the prepared table. Each set is a folder of its own."""
-    sets = workspace.write(SETS, stratified_split(workspace.read_finished(PREPARED), target, ROW_ID, params), SPLIT)
+    prepared = workspace.read_finished(PREPARED)
+    if prepared.isEmpty():
+        raise ValueError("The prepared table has no rows to split")
+    sets = workspace.write(SETS, stratified_split(prepared, target, ROW_ID, params), SPLIT)
     sizes = dict(sets.groupBy(SPLIT).agg(F.count("*")).collect())
     report = {f"n_{name}": sizes.get(name, 0) for name in ("train", "val", "test")}
     logger.info("Split the prepared table: %s", report)

@@ -42,20 +42,25 @@ def with_known_target(rows: DataFrame, target: str) -> DataFrame:
 def weighted_cells(binned: DataFrame, binary: bool, keep: Sequence[str] = ()) -> Iterator[tuple[DataFrame, int]]:
     """Cached cells of ``bins``, ``label`` and ``weight``, and the number of rows behind them.
 
-    Numeric labels are averaged, which changes no least-squares fit. The cells are laid out by their
-    content, so that a seeded fit does not depend on the order of the rows.
+    The cells are laid out by their content, so that a seeded fit does not depend on the order of the rows.
     """
-    keys = ["bins", *keep, "label"] if binary else ["bins", *keep]
-    mean_label = [] if binary else [F.avg("label").alias("label")]
-    stored = checkpoint(binned.groupBy(*keys).agg(*mean_label, F.count("*").alias("weight")))
+    stored = checkpoint(_merge_alike(binned.withColumn("weight", F.lit(1)), binary, keep))
     n_cells, n_rows = only_record(stored.selectExpr("count(*)", "sum(weight)")).values()
     if n_cells == 0:
         raise ValueError("There are no training rows")
     n_tasks = tasks_for(stored.sparkSession, n_cells)
-    with cached(stored.repartition(n_tasks, "bins").sortWithinPartitions(*keys)) as cells:
+    with cached(stored.repartition(n_tasks, "bins").sortWithinPartitions("bins", *keep, "label")) as cells:
         yield cells, n_rows
 
 
+def _merge_alike(weighted: DataFrame, binary: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """Add up the weights of equal bins and labels. Numeric labels are averaged, which changes no least-squares fit."""
+    weight = F.sum("weight").alias("weight")
+    if binary:
+        return weighted.groupBy("bins", *keep, "label").agg(weight)
+    return weighted.groupBy("bins", *keep).agg(F.expr("sum(label * weight) / sum(weight) AS label"), weight)
+
+
 def weighted_cases(binned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows counted by their bins and exact label. Every metric of a model is the same on these as on the rows."""
     return binned.groupBy("bins", "label", *keep).agg(F.count("*").alias("weight"))
@@ -85,9 +90,10 @@ class TrainingSet:
         return self.cells if self.binary else weighted_cases(self.rows, keep=["fold"])
 
     def without(self, fold: int) -> TrainingSet:
-        """All other folds, with a seed of their own."""
+        """All other folds, with a seed of their own. Their cells are merged, which needs no shuffle."""
         others = F.col("fold") != fold
-        return replace(self, rows=self.rows.where(others), cells=self.cells.where(others), seed=self.seed + fold)
+        cells = _merge_alike(self.cells.where(others), self.binary)
+        return replace(self, rows=self.rows.where(others), cells=cells, seed=self.seed + fold)
 
     def for_mllib(self, table: DataFrame) -> DataFrame:
         encoded = self.space.with_vectors(table)

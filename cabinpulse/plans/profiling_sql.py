@@ -13,12 +13,11 @@ SELECT column_name, count(*) AS n_rows, {STATISTICS}
 FROM ({union_over(("survey_id", *_NUMBERS), _AS_NUMBER)}) GROUP BY column_name
 """
 
-COLUMN_MISSING_AND_DISTINCT = f"""
-WITH answers AS {RAW}
-SELECT column_name, count(*) AS n_rows, count(*) - count(x) AS n_missing, count(x) < count(*) AS any_missing,
-    count(DISTINCT x) AS n_distinct
-FROM ({union_over(SURVEYS.names, _AS_TEXT)}) GROUP BY column_name
-"""
+_COLUMN_COUNTS = """
+SELECT '{}' AS column_name, count(*) AS n_rows, n_rows - count({}) AS n_missing, n_missing > 0 AS any_missing,
+    count(DISTINCT {}) AS n_distinct
+FROM """
+COLUMN_MISSING_AND_DISTINCT = union_over(SURVEYS.names, _COLUMN_COUNTS + RAW)
 
 CATEGORY_FREQUENCIES = f"""
 WITH answers AS {RAW}

@@ -93,7 +93,7 @@ FROM ({" UNION ALL ".join(_CORRELATIONS.format(*pair) for pair in combinations(s
 
 
 def _binned(name: str) -> str:
-    least, greatest = (f"{end}({name}) FILTER (is_real = 1) OVER ()" for end in ("min", "max"))
+    least, greatest = (f"{end}({name}::DOUBLE) FILTER (is_real = 1) OVER ()" for end in ("min", "max"))
     return f"greatest(least(coalesce(floor(10 * ({name} - {least}) / nullif({greatest} - {least}, 0)), 0), 9), 0)"
 
 
