@@ -113,8 +113,15 @@ def _centres(knots: Sequence[float], edges: Sequence[float]) -> list[float]:
     """A typical standardised value for each bin, and 0, the mean, for the bin of missing values."""
     if len(set(knots)) < 2:
         return [0.0] * (len(edges) + 2)
-    members = [[] for _ in range(len(edges) + 1)]
-    for knot in knots:
-        members[bisect_left(edges, knot)].append(knot)
-    mean, deviation = statistics.mean(knots), statistics.pstdev(knots)
-    return [(statistics.median(inside or knots[-1:]) - mean) / deviation for inside in members] + [0.0]
+    tamed, members = _without_outliers(knots), [[] for _ in range(len(edges) + 1)]
+    for knot, value in zip(knots, tamed):
+        members[bisect_left(edges, knot)].append(value)
+    mean, deviation = statistics.mean(tamed), statistics.pstdev(tamed)
+    return [(statistics.median(inside or tamed[-1:]) - mean) / deviation for inside in members] + [0.0]
+
+
+def _without_outliers(knots: Sequence[float]) -> Sequence[float]:
+    """Pull in the knots far beyond the outer deciles. A few absurd values would otherwise make all others alike."""
+    low, *_, high = statistics.quantiles(knots, n=10, method="inclusive")
+    reach = high - low
+    return [min(max(knot, low - reach), high + reach) for knot in knots] if reach > 0 else knots

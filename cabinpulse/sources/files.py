@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Mapping
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -26,17 +27,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a file under a hidden name and then rename it, so that a reader never sees half of it."""
     file_system, location = _locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        _rename_over(spark, file_system, draft, location)
+
+
+def _rename_over(spark: SparkSession, file_system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    """Replace a file in one step, which only Hadoop's ``FileContext`` can do."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
     rename_option = getattr(hadoop, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(rename_option, 1)
     overwrite[0] = rename_option.OVERWRITE
-    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, overwrite)
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, target, overwrite)
 
 
 def write_json(spark: SparkSession, path: str, document: Mapping[str, Any]) -> None:
