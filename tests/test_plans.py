@@ -5,11 +5,14 @@ import re
 import pytest
 
 from cabinpulse.models.registry import Registry
+from cabinpulse.operators.encoding import translate
 from cabinpulse.operators.intake import merge_deliveries
 from cabinpulse.operators.ordering import running_totals
 from cabinpulse.operators.requests import check_requests, range_warnings
 from cabinpulse.plans import serving, splitting
 from cabinpulse.sources.tables import read_table
+from cabinpulse.streaming.accuracy import completed_pairs
+from tests.support import settings
 
 
 @pytest.fixture
@@ -21,6 +24,18 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def hot_rows(spark, as_if_large):
+    """Half of these rows have request 0, and a few kilobytes count as a skewed partition."""
+    thresholds = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }
+    with settings(spark, thresholds):
+        yield spark.range(20_000, numPartitions=4).selectExpr("id", "if(id % 2 = 0, 0, id) AS request_id")
+
+
 def test_the_choice_of_set_reaches_the_scan(spark, small_data, plan_of):
     plan = plan_of(serving.metrics_by_segment(spark, small_data), "formatted")
     assert "EqualTo(split_name,val)" in plan and "row_id" not in plan
@@ -46,3 +61,22 @@ def test_one_large_group_is_shared_evenly_among_tasks(spark, plan_of, as_if_larg
     totals = running_totals(spark.range(2000).selectExpr("id", "'hot' AS k", "1 AS n"), ["k"], ["id"], ["n"])
     assert "SinglePartition" not in plan_of(totals)
     assert max(totals.rdd.glom().map(len).collect()) < 200
+
+
+def test_a_frequent_value_is_split_when_its_dictionary_is_too_large_to_broadcast(spark, hot_rows, plan_of):
+    dictionary = spark.range(20_000).selectExpr("'request_id'", "id", "-id")
+    translated = translate(hot_rows, ["request_id"], dictionary)
+    assert len(translated.collect()) == 20_000 and "skew=true" in plan_of(translated)
+
+
+def test_a_request_with_very_many_answers_is_split(hot_rows, plan_of):
+    events = hot_rows.selectExpr(
+        "request_id",
+        "TIMESTAMP_NTZ '2025-01-01' + INTERVAL 1 SECOND * id AS happened_at",
+        "DATE '2025-01-01' AS day",
+        "if(id = request_id, 1, NULL) AS prediction",
+        "if(id = request_id, NULL, 1) AS label",
+        "0 AS batch_id",
+    )
+    pairs = completed_pairs(events, 0)
+    assert len(pairs.collect()) == 9_999 and "skew=true" in plan_of(pairs)

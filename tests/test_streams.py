@@ -7,9 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cabinpulse.jobs.scoring import answer_with_predictor
+from cabinpulse.models.predictor import serve_predictor
+from cabinpulse.models.search import WEIGHTED_ENSEMBLE, Preset, search_models
 from cabinpulse.plans import streams, streams_sql
-from cabinpulse.schema import SURVEY_INTAKE
-from cabinpulse.streaming import batches, intake
+from cabinpulse.schema import FEATURES, LABEL, SCORE_REQUESTS, SURVEY_INTAKE
+from cabinpulse.sources.tables import read_table
+from cabinpulse.streaming import batches, intake, requests
 from tests.support import add_file, assert_same_rows, run_sql
 
 INPUTS = {
@@ -63,3 +67,14 @@ def test_a_stream_with_an_interval_keeps_running(spark, small_data, workspace, t
         query.stop()
     assert workspace.read(intake.PROFILE).selectExpr("min(n_values + n_missing)").first()[0] == 2 * rows.num_rows
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_winner_of_a_search_answers_a_stream_as_it_answers_a_table(spark, small_data, workspace):
+    preset, folder = Preset(["forest", "extra_trees"]), workspace.path("model")
+    found = search_models(read_table(spark, small_data, "model_inputs"), FEATURES, LABEL, preset=preset)
+    found.predictor(WEIGHTED_ENSEMBLE).save(spark, folder)
+
+    arrivals = batches.read_arrivals(spark, f"{small_data}/score_requests.parquet", SCORE_REQUESTS)
+    requests.start_scoring(arrivals, serve_predictor(spark, folder), workspace).awaitTermination()
+    at_once = answer_with_predictor(read_table(spark, small_data, "score_requests"), folder, workspace)
+    assert_same_rows(workspace.read(requests.ANSWERS).select(at_once.columns), at_once)
