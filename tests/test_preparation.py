@@ -52,7 +52,7 @@ def test_delays_at_or_below_minus_one_have_no_logarithm(workspace):
 
 
 def test_labels_ignore_case_and_unicode_padding(workspace):
-    answers = ["\tSatisfied ", "NEUTRAL OR DISSATISFIED\r\n", " satisfied "]
+    answers = ["\tSatisfied ", "NEUTRAL OR DISSATISFIED\r\n", "\u2003satisfied\u00a0"]
     found, _ = prepared(workspace, [survey(n, age=n, satisfaction=text) for n, text in enumerate(answers)])
     assert [row["satisfaction"] for row in found] == [1, 0, 1]
 

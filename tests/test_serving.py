@@ -1,5 +1,6 @@
-"""Request validation, saved forests and the answers that follow. All bodies, also the broken ones, are made up."""
+"""Request validation, saved forests and the answers that follow."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from cabinpulse.schema import FEATURES, SCORE_REQUESTS
 from tests.support import NAN, add_file, records, request_body
 
 GOOD = request_body()
+
+# Bodies made up for the test, many of them broken on purpose, each with the violations that it should get.
 VIOLATIONS = [
     (GOOD, ""),
     (f" \n{GOOD}\t", ""),
@@ -68,6 +71,25 @@ def test_every_rule_names_its_field(spark):
     assert [checked[2][name] for name in FEATURES] == ["Male", 35, "Returning", "Personal", "Economy", 800, 0.5, 0.0]
 
 
+def is_json_object(body):
+    try:
+        return isinstance(json.loads(body), dict)
+    except ValueError:
+        return False
+
+
+def test_a_body_is_malformed_exactly_if_the_standard_library_says_so(spark):
+    # Every cut, deletion and insertion of one character in a body made up for the test.
+    whole = request_body({"note": "a\\b\u00e9", "legs": [1.5e-7, {"x": None}, True]})
+    bodies = set()
+    for place in range(len(whole) + 1):
+        head, tail = whole[:place], whole[place:]
+        bodies |= {head, tail, head + tail[1:], *(head + mark + tail for mark in "{}[],:\"'\\/#0.-+e \t\n\0\u00a0")}
+    checked = check_requests(spark.createDataFrame([(body, body) for body in bodies], "body string, sent string"))
+    malformed = {row["sent"] for row in checked.where("violations = 'body'").collect()}
+    assert malformed ^ {body for body in bodies if not is_json_object(body)} == set()
+
+
 def test_saved_forest_codes_texts_and_sends_missing_numbers_right(spark, tmp_path):
     add_save(tmp_path, 1, day=1)
     expected = [("Male", 35, 0.75), ("Male", 36, 0.5), ("Male", None, 0.5), (None, 1, 0.75), ("Unseen", 1, 0.25)]
@@ -103,7 +125,8 @@ def test_without_a_usable_registry_the_service_still_answers(spark, tmp_path, wo
     with pytest.raises(ModelUnavailableError):
         Registry(spark, str(tmp_path)).load_newest()
 
-    Path(tmp_path, "saved_models.parquet").write_text("damaged on purpose")
+    # A damaged file, made up for the test.
+    Path(tmp_path, "saved_models.parquet").write_text("no Parquet")
     assert serving.score_requests_job(spark, str(tmp_path)).first()["status"] == "model_missing"
 
 

@@ -105,7 +105,7 @@ def test_sample_of_the_raw_table_follows_it(spark, medium_data):
 
 
 def test_codes_follow_code_points_and_unseen_texts_get_minus_one(spark, both_plans):
-    known = ["", "B", "None", "a", "a ", "～", "\U0001f600"]
+    known = ["", "B", "None", "a", "a ", "\uff5e", "\U0001f600"]
     train = spark.createDataFrame([(text,) for text in [*known, None]], "`seat class` string")
     rows = spark.createDataFrame(list(enumerate([*known, None, "First"])), "id int, `seat class` string")
     coded = encoding.apply_codes(rows, encoding.fit_codes(train, ["seat class"]), ["seat class", "absent"])
