@@ -8,7 +8,8 @@ from cabinpulse.config import Parameters
 from cabinpulse.jobs import baseline, data_processing, profiling, scoring, search, synthetic
 from cabinpulse.models.registry import Registry
 from cabinpulse.schema import ROW_ID
-from cabinpulse.sources.surveys import DEFAULT_TABLE, read_surveys
+from cabinpulse.scratch import staged
+from cabinpulse.sources.surveys import DEFAULT_TABLE, is_database, read_surveys
 from cabinpulse.sources.tables import read_parquet
 from cabinpulse.workspace import Report, Workspace
 
@@ -46,8 +47,7 @@ class Stages:
         return {name: getattr(self, name)() for name in names[first:]}
 
     def prepare(self) -> Report:
-        surveys = read_surveys(self.workspace.spark, self._source(), self.table)
-        return data_processing.prepare_table(surveys, self.workspace, self.params.target)
+        return data_processing.prepare_table(self._surveys(), self.workspace, self.params.target)
 
     def split(self) -> Report:
         return data_processing.split_table(self.workspace, self.params.target, self.params.split)
@@ -69,8 +69,7 @@ class Stages:
         return synthetic.judge_generated(self._prepared(), self.workspace)
 
     def profile(self) -> Report:
-        surveys = read_surveys(self.workspace.spark, self._source(), self.table, missing_ok=True)
-        return profiling.store_profile(surveys, self.workspace)
+        return profiling.store_profile(self._surveys(missing_ok=True), self.workspace)
 
     def score(self) -> Report:
         requests = read_parquet(self.workspace.spark, self._source())
@@ -82,6 +81,11 @@ class Stages:
             raise ValueError("This job needs the path of its source")
         return self.source
 
+    def _surveys(self, missing_ok: bool = False) -> DataFrame:
+        """The raw table. A database is read only once, so that all passes are fast and see the same rows."""
+        surveys = read_surveys(self.workspace.spark, self._source(), self.table, missing_ok)
+        return staged(surveys) if is_database(self._source()) else surveys
+
     def _sets(self) -> DataFrame:
         return self.workspace.read_finished(data_processing.SETS)
 

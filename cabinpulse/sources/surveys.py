@@ -9,7 +9,9 @@ from cabinpulse.sources.tables import absent_table, read_parquet
 
 DEFAULT_TABLE = "airline_data"
 
-_SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
+
+def is_database(path: str) -> bool:
+    return path.endswith((".db", ".sqlite", ".sqlite3"))
 
 
 def read_surveys(spark: SparkSession, path: str, table: str = DEFAULT_TABLE, missing_ok: bool = False) -> DataFrame:
@@ -18,7 +20,7 @@ def read_surveys(spark: SparkSession, path: str, table: str = DEFAULT_TABLE, mis
     ``table`` names the table in a database. An absent source is an error, or with ``missing_ok`` an empty table.
     """
     if_absent = SURVEYS if missing_ok else None
-    if not path.endswith(_SQLITE_SUFFIXES):
+    if not is_database(path):
         rows = read_parquet(spark, path, if_absent)
     elif sqlite.mounted_path(path).is_file():
         schema = StructType([_with_known_type(field) for field in sqlite.declared_schema(path, table)])

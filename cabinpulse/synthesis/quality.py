@@ -1,7 +1,7 @@
 """Judging a synthetic table against the real one. Every score lies between 0 and 1, and a copy scores 1."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 from itertools import combinations
 from statistics import fmean
 from typing import NamedTuple
@@ -129,11 +129,10 @@ class Comparison:
         """
         columns, numerical = sorted(self.roles.columns), set(self.roles.numerical)
         pairs = [pair for pair in combinations(columns, 2) if not numerical.issuperset(pair)]
-        bins = {name: _pair_bin(named(name), *ends) for name, ends in self.extent.ranges.items()}
         cells = ", ".join(f"struct(string({quoted(a)}) AS a, string({quoted(b)}) AS b)" for a, b in pairs)
         each_pair = F.posexplode(F.expr(f"array({cells})").cast("array<struct<a: string, b: string>>"))
         joint = (
-            _count_sides(self._rows.withColumns(bins))
+            self._cells()
             .select(each_pair.alias("pair", "cell"), *_SIDE_COUNTS)
             .groupBy("pair", "cell.a", "cell.b")
             .agg(*[F.sum(name).alias(name) for name in _SIDE_COUNTS])
@@ -146,9 +145,8 @@ class Comparison:
         if not (self.extent.n_real and self.extent.n_synthetic):
             return dict.fromkeys(SCORES)
         parts = (self.validity, self.shapes, self.correlations, self.contingencies)
-        valid, shapes, correlations, contingencies = in_parallel(
-            self.spark, [lambda part=part: _defined_scores(part()) for part in parts]
-        )
+        steps = [partial(_defined_scores, part) for part in parts]
+        valid, shapes, correlations, contingencies = in_parallel(self.spark, steps)
         pairs = correlations + contingencies
         return {
             "validity": fmean(valid),
@@ -158,6 +156,11 @@ class Comparison:
             "quality_score": fmean(fmean(scores) for scores in (shapes, pairs) if scores),
         }
 
+    def _cells(self) -> DataFrame:
+        """The counts of both sides for each combination of categories and binned numbers."""
+        bins = {name: _pair_bin(named(name), *ends) for name, ends in self.extent.ranges.items()}
+        return _count_sides(self._rows.withColumns(bins))
+
     def _category_counts(self) -> DataFrame:
         """The counts of both sides by ``value`` and ``column_no``, which is the place in ``roles.columns``."""
         counts = _count_sides(melt_numbered(self._rows, self.roles.categorical, TEXT, ["_real"]))
@@ -190,5 +193,5 @@ def _pair_bin(value: Column, least: float | None, greatest: float | None) -> Col
     return F.floor(F.greatest(F.least(place, F.lit(PAIR_BINS - 1)), F.lit(0)))
 
 
-def _defined_scores(part: DataFrame) -> list[float]:
-    return [score for (score,) in part.select("score").collect() if score is not None]
+def _defined_scores(part: Callable[[], DataFrame]) -> list[float]:
+    return [score for (score,) in part().select("score").collect() if score is not None]

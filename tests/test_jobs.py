@@ -83,6 +83,7 @@ def test_profile_is_stored_for_a_dashboard(small_data, workspace):
     Stages(workspace, source=f"{small_data}/surveys.parquet").run("profile")
     assert_same_rows(workspace.read(profiling.STATISTICS), run_sql(small_data, profiling_sql.PROFILE_JOB))
     assert workspace.read(profiling.FIRST_ROWS).count() == 100
+    assert Stages(workspace, source=workspace.path("absent.db")).run("profile")["profile"]["n_rows"] == 0
 
 
 def test_sweep_logs_each_search_and_leaves_the_last_winner(spark, small_data, workspace):
