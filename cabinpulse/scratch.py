@@ -7,12 +7,19 @@ setting falls back to a temporary folder.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabinpulse.sources import files
+
+Stage = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _choosing_folder = threading.Lock()
+_changing_setting = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,11 +57,44 @@ def checkpoint_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for whole tables: Parquet is far smaller, and later passes read only their columns."""
-    folder = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    return _stage(rows, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like ``staged`` whose tables last until the block ends.
+
+    They lie in a folder that this call makes under a fresh name, and that folder is all it removes.
+    """
+    folder = new_folder(spark, "staging")
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield lambda rows: _stage(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(location, True)
+
+
+def _stage(rows: DataFrame, folder: str) -> DataFrame:
+    with _freeing_shuffle_files(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, so that those of successive steps do not pile up."""
+    with _changing_setting:
+        switched_on = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if switched_on:
+            with _changing_setting:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for several passes. Lost blocks are recomputed from their lineage."""

@@ -42,9 +42,18 @@ def lookup_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(LOOKUP_ROWS_SETTING, "500"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a table may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table of numbers and texts against the limit for broadcasts. This takes a pass over it."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
+    limit = broadcast_bytes(rows.sparkSession)
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(rows)]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
     return only_record(rows.selectExpr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))["n_bytes"] <= limit

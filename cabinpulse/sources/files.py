@@ -9,25 +9,26 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a file under a hidden name and then rename it, so that a reader never sees half of it."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
         stream.write(content)
@@ -52,7 +53,7 @@ def write_json(spark: SparkSession, path: str, document: Mapping[str, Any]) -> N
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"No file at {path}")
     stream = file_system.open(location)
