@@ -20,6 +20,7 @@ from cabinpulse.llm.edit_distance import bigram_parities, shared_prefix_length,
 from cabinpulse.llm.expressions import let, once
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.scratch import Stage, staged, staging
+from cabinpulse.sizing import fits_broadcast
 
 
 def line_dedup_report(docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_lines: int = 256) -> DataFrame:
@@ -147,6 +148,9 @@ def _with_lines(suspects: DataFrame, rows: DataFrame) -> DataFrame:
     def fetch(lines: Column) -> Column:
         return F.transform("suspects", lambda suspect: suspect.withField("line", lines[suspect["line_no"]]))
 
+    # Few documents have suspects. While their keys fit a broadcast, the other texts stay out of the shuffle.
+    if fits_broadcast(suspects.select("key")):
+        rows = rows.join(F.broadcast(suspects.select("key")), "key", "semi")
     fetched = rows.join(suspects, "key").select("key", F.inline(let(_lines(), fetch)))
     sketch = bigram_parities(F.col("line")).alias("sketch")
     return fetched.select(F.struct("key", "line_no").alias("place"), "line", sketch, "shared")
