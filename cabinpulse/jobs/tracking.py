@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cabinpulse.functions.columns import moment
 from cabinpulse.operators import tracking
 from cabinpulse.sizing import only_record
-from cabinpulse.sources import files
-from cabinpulse.sources.snapshots import SnapshotTable
+from cabinpulse.sources.snapshots import BucketedTable
 from cabinpulse.workspace import Workspace
 
 RUNS = "runs"
@@ -21,9 +20,8 @@ def upsert_runs(entries: DataFrame, workspace: Workspace) -> DataFrame:
 
     Each run keeps its latest entry, so entries may come late, twice or in any order.
     """
-    table, batch = SnapshotTable(workspace.spark, workspace.path(RUNS)), tracking.flatten_entries(entries)
-    stored = table.read()
-    return table.replace(tracking.run_states(batch if stored is None else stored.unionByName(batch)))
+    table = BucketedTable(workspace.spark, workspace.path(RUNS), "run_id")
+    return table.update(tracking.flatten_entries(entries), lambda stored, new: tracking.run_states(stored.union(new)))
 
 
 def backfill_runs(entries: DataFrame, workspace: Workspace, n_batches: int = 2) -> DataFrame:
@@ -36,14 +34,13 @@ def backfill_runs(entries: DataFrame, workspace: Workspace, n_batches: int = 2)
 
 
 def log_leaderboards(models: DataFrame, entries: DataFrame, workspace: Workspace) -> DataFrame:
-    """Append the ranked models that the stored leaderboards lack, and return those leaderboards."""
-    spark, path = workspace.spark, workspace.table_path(LEADERBOARDS)
-    ranked = tracking.ranked_leaderboards(models, entries)
-    reader = spark.read.schema(ranked.schema)
-    if files.exists(spark, path):
-        ranked = ranked.join(reader.parquet(path), ["run_id", "model_name"], "left_anti")
-    ranked.sortWithinPartitions("run_id", "position").write.mode("append").parquet(path)
-    return reader.parquet(path)
+    """Add the runs' ranked models to the stored leaderboards, and return those. A run logged again is replaced."""
+
+    def with_runs_replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new.select("run_id").distinct(), "run_id", "anti").union(new)
+
+    table = BucketedTable(workspace.spark, workspace.path(LEADERBOARDS), "run_id")
+    return table.update(tracking.ranked_leaderboards(models, entries), with_runs_replaced)
 
 
 def _span_ends(entries: DataFrame, n_batches: int) -> list[datetime]:

@@ -1,8 +1,11 @@
-"""A Parquet table that is rewritten from its own content, and is whole at every moment."""
+"""Parquet tables that are rewritten from their own content, and are whole at every moment."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabinpulse.sources import files
 from cabinpulse.sources.tables import write_parquet
@@ -33,3 +36,44 @@ class SnapshotTable:
 
     def _current_slot(self) -> str | None:
         return files.read_json(self.spark, self._pointer)["slot"] if files.exists(self.spark, self._pointer) else None
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table cut into buckets by ranges of a whole-number ``key``. An update rewrites only those that it touches.
+
+    As in ``SnapshotTable``, each bucket has two folders that take turns, and one pointer file switches all.
+    """
+
+    spark: SparkSession
+    folder: str
+    key: str
+    keys_per_range: int = 1024
+    n_buckets: int = 1024
+
+    def update(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the buckets of the batch's keys by ``merge(their rows, batch)``, and return the whole table."""
+        bucket = F.expr(f"int(pmod({self.key} DIV {self.keys_per_range}, {self.n_buckets}))")
+        touched = {number for (number,) in batch.select(bucket).distinct().collect()}
+        slots = self._slots()
+        stored = self._read({number: slots[number] for number in touched & slots.keys()}, batch.schema)
+        slots |= {number: 1 - slots.get(number, 1) for number in touched}
+
+        slot = bucket.isin([number for number in touched if slots[number]]).cast("int")
+        merged = merge(stored, batch).withColumns({"bucket": bucket, "slot": slot}).hint("rebalance", "bucket")
+        writer = merged.sortWithinPartitions("bucket", "slot", self.key).write.partitionBy("bucket", "slot")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        files.write_json(self.spark, self._pointer, slots)
+        return self._read(slots, batch.schema)
+
+    @property
+    def _pointer(self) -> str:
+        return f"{self.folder}/_current.json"
+
+    def _slots(self) -> dict[int, int]:
+        stored = files.read_json(self.spark, self._pointer) if files.exists(self.spark, self._pointer) else {}
+        return {int(number): slot for number, slot in stored.items()}
+
+    def _read(self, slots: Mapping[int, int], schema: StructType) -> DataFrame:
+        folders = [f"{self.folder}/bucket={number}/slot={slot}" for number, slot in slots.items()]
+        return self.spark.read.schema(schema).parquet(*folders)

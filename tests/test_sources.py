@@ -7,14 +7,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.jobs.tracking import log_leaderboards, upsert_runs
 from cabinpulse.plans import tracking_sql
 from cabinpulse.schema import SURVEYS
-from cabinpulse.scratch import new_folder
+from cabinpulse.scratch import new_folder, staging
 from cabinpulse.sizing import TooLargeError, collect_at_most
-from cabinpulse.sources.snapshots import SnapshotTable
+from cabinpulse.sources import files
+from cabinpulse.sources.snapshots import BucketedTable, SnapshotTable
 from cabinpulse.sources.sqlite import declared_schema, read_sqlite
 from cabinpulse.sources.surveys import read_surveys
 from cabinpulse.sources.tables import read_csv, read_table, write_csv
@@ -104,6 +106,35 @@ def test_leaderboards_are_not_doubled_and_absent_columns_are_skipped(spark, smal
     assert_same_rows(log(models), run_sql(small_data, tracking_sql.LEADERBOARD_LOG).drop_columns("fit_time"))
 
 
+def test_a_run_that_is_logged_again_gets_new_positions_and_its_current_name(spark, workspace):
+    def log(run_name, *models):
+        entries = spark.createDataFrame([(1, 0, 0, run_name)], ["run_id", "logged_at", "entry_id", "run_name"])
+        rows = spark.createDataFrame(models, "run_id long, model_name string, score_test double")
+        return sorted(log_leaderboards(rows, entries, workspace).collect())
+
+    log("old", (1, "a", 0.7), (1, "b", 0.6), (2, "a", 0.1))
+    expected = [(1, "a", "new", 2), (1, "b", "new", 3), (1, "c", "new", 1), (2, "a", None, 1)]
+    assert log("new", (1, "a", 0.7), (1, "b", 0.6), (1, "c", 0.9)) == expected
+
+
+def test_an_update_leaves_other_buckets_alone_and_a_failed_one_changes_nothing(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id", keys_per_range=10)
+    table.update(spark.range(30), DataFrame.union)
+    before = set(tmp_path.rglob("*.parquet"))
+    with pytest.raises(PySparkException, match="stopped"):
+        table.update(spark.range(5), lambda stored, _: stored.where(F.raise_error("stopped").isNull()))
+    assert table.update(spark.range(12, 14), DataFrame.union).count() == 32
+    assert {file.parts[-3] for file in before ^ set(tmp_path.rglob("*.parquet"))} == {"bucket=1"}
+    assert table.update(spark.range(0), DataFrame.union).count() == 32
+
+
+def test_staged_tables_are_released_with_their_block(spark):
+    with staging(spark) as stage:
+        [file] = stage(spark.range(3, numPartitions=1)).inputFiles()
+        assert files.exists(spark, file)
+    assert not files.exists(spark, file)
+
+
 def test_too_many_rows_are_an_error_and_never_cut_off(spark):
     assert collect_at_most(spark.range(5), 5, "rows").num_rows == 5
     with pytest.raises(TooLargeError):
