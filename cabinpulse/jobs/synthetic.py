@@ -12,7 +12,7 @@ from cabinpulse.functions.columns import numeric_columns
 from cabinpulse.operators.profile import STATISTICS, describe
 from cabinpulse.operators.sampling import uniform_sample
 from cabinpulse.schema import DOUBLE, TEXT, struct
-from cabinpulse.scratch import checkpoint
+from cabinpulse.scratch import checkpoint, staged
 from cabinpulse.sizing import small_table
 from cabinpulse.sources.tables import read_csv, write_csv
 from cabinpulse.synthesis.copula import SYNTHETIC_ID, Copula
@@ -42,6 +42,23 @@ def generate(real: DataFrame, workspace: Workspace, params: SynthesisParams = Sy
     return report
 
 
+def imitate(real: DataFrame, workspace: Workspace, n_rows: int | None = None, seed: int = SEED) -> DataFrame:
+    """Draw a copy of a table as it stands, ids and times included, and store it as CSV with its diagnostic score.
+
+    By default it has as many rows as the table. The diagnosis is of the file as it reads back.
+    """
+    roles = Roles.detect(real, find_ids=True)
+    drawn = real.limit(0)
+    if not real.isEmpty():
+        copula = Copula.fit(real, roles)
+        drawn = staged(copula.draw(copula.n_fitted if n_rows is None else n_rows, seed).drop(SYNTHETIC_ID))
+    write_csv(drawn, workspace.path(SYNTHETIC_CSV))
+    reloaded = read_csv(workspace.spark, workspace.path(SYNTHETIC_CSV), real.schema)
+    score = Comparison(real, reloaded, roles).diagnosis().first()["diagnostic_score"]
+    workspace.write_report("synthetic_diagnostic", {"diagnostic_score": score})
+    return drawn
+
+
 def judge_generated(real: DataFrame, workspace: Workspace) -> Report:
     """Score the CSV that ``generate`` left, as its readers will see it."""
     fitted = workspace.read_report("synthesis")

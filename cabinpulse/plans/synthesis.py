@@ -21,10 +21,10 @@ from cabinpulse.scratch import checkpoint, staged
 from cabinpulse.sizing import small_table
 from cabinpulse.sources.tables import read_csv, read_table, write_csv
 from cabinpulse.synthesis import marginals
-from cabinpulse.synthesis.beta import fit_betas
+from cabinpulse.synthesis.beta import MARGINS, fit_betas
 from cabinpulse.synthesis.copula import MARGINALS, SYNTHETIC_ID, Copula, NormalScores
 from cabinpulse.synthesis.quality import SCORES, Comparison
-from cabinpulse.synthesis.roles import PREPARED_ROLES, detect_roles
+from cabinpulse.synthesis.roles import PREPARED_ROLES, Roles, detect_roles
 from cabinpulse.workspace import Report, Workspace
 
 
@@ -56,12 +56,17 @@ def copula_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, pairs, struct(column_a=TEXT, column_b=TEXT, n_rows=LONG, correlation=DOUBLE))
 
 
-def parametric_marginal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most likely beta distribution of each numeric feature: its two shapes, lower end and width."""
+def parametric_marginal_fit(spark: SparkSession, data_dir: str, margins: tuple[float, float] = MARGINS) -> DataFrame:
+    """The most likely beta distribution of each numeric feature: its two shapes, lower end and width.
+
+    ``margins`` are the least and greatest distance of an end from the data, in ranges. The last two
+    columns say if one of them was hit, a sign that no beta distribution suits the feature.
+    """
     counts = checkpoint(value_counts(_real(spark, data_dir), NUMERIC_FEATURES, DOUBLE))
-    fits = [{"column_name": name, **asdict(fit)} for name, fit in fit_betas(counts).items()]
+    fits = [{"column_name": name, **asdict(fit)} for name, fit in fit_betas(counts, margins).items()]
     numbers = dict.fromkeys(("alpha", "beta", "loc", "scale", "log_likelihood"), DOUBLE)
-    return small_table(spark, fits, struct(column_name=TEXT, n_values=LONG, **numbers))
+    schema = struct(column_name=TEXT, n_values=LONG, **numbers, lower_margin_hit=TEXT, upper_margin_hit=TEXT)
+    return small_table(spark, fits, schema)
 
 
 def synthesize_rows(
@@ -69,11 +74,31 @@ def synthesize_rows(
 ) -> DataFrame:
     """New rows with the real table's distributions and dependence, by default as many, also stored as CSV."""
     copula = Copula.fit(_real(spark, data_dir), PREPARED_ROLES)
-    drawn = copula.draw(copula.n_fitted if n_rows is None else n_rows, seed)
+    drawn = staged(copula.draw(copula.n_fitted if n_rows is None else n_rows, seed))
     write_csv(drawn, Workspace.at(spark, output_dir).path(synthetic.SYNTHETIC_CSV))
     return drawn
 
 
+def synthesize_deliveries_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "survey_intake",
+    n_rows: int | None = None,
+) -> DataFrame:
+    """A synthetic copy of a raw table, by default the deliveries, with new ids and times inside the real range."""
+    return synthetic.imitate(read_table(spark, data_dir, table), Workspace.at(spark, output_dir), n_rows)
+
+
+def keyed_table_diagnostic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries diagnosed against the raw table: unique keys, valid values and matching columns."""
+    real, judged = (read_table(spark, data_dir, name) for name in ("surveys", "survey_intake"))
+    shared = real.select(*[name for name in real.columns if name in judged.columns])
+    roles = Roles.detect(shared, keys=["survey_id"], find_ids=True)
+    real, judged = (nan_to_null(rows).where(is_complete(rows.columns)) for rows in (real, judged))
+    return Comparison(real, judged, roles).diagnosis()
+
+
 def synthetic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_rows: int = 500) -> DataFrame:
     """Draw synthetic rows into a CSV, score the file as it reads back, and record the run."""
     real, workspace = _real(spark, data_dir), Workspace.at(spark, output_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -20,7 +20,7 @@ from cabinpulse.sizing import small_table
 
 # How far the ends may lie outside the data, in ranges. With a shape below 1 the likelihood grows
 # without bound as an end closes in on the data, so there has to be a least margin.
-_MARGINS = (1e-6, 1e2)
+MARGINS = (1e-6, 1e2)
 _GRID_SIZE = 33
 _N_PASSES = 3
 _NEWTON_STEPS = 40
@@ -39,6 +39,9 @@ class BetaFit:
     alpha: float | None = None
     beta: float | None = None
     log_likelihood: float | None = None
+    # 'least' or 'greatest' if that margin, and not the data, decided where the end lies.
+    lower_margin_hit: str | None = None
+    upper_margin_hit: str | None = None
 
     def knots(self, n_parts: int) -> list[float]:
         """The distribution's quantiles, read from a large seeded sample and kept inside the data's range."""
@@ -48,17 +51,17 @@ class BetaFit:
         return np.quantile(draws, np.linspace(0, 1, n_parts + 1)).clip(self.min_value, self.max_value).tolist()
 
 
-def fit_betas(counts: DataFrame) -> dict[str, BetaFit]:
+def fit_betas(counts: DataFrame, margins: tuple[float, float] = MARGINS) -> dict[str, BetaFit]:
     """Fit each ``column_name`` of a stored table of ``value`` and count ``n``. A constant column gets no shapes."""
     finite = counts.where("abs(value) < double('Infinity')").select("column_name", "value", "n")
     extents = finite.groupBy("column_name").agg(F.sum("n"), F.min("value"), F.max("value")).collect()
     fits = {name: BetaFit(n, least, greatest, least, greatest - least) for name, n, least, greatest in extents}
-    grids = {name: np.geomspace([_MARGINS[0]] * 2, _MARGINS[1], _GRID_SIZE) for name in fits if fits[name].scale > 0}
+    grids = {name: np.geomspace([margins[0]] * 2, margins[1], _GRID_SIZE) for name in fits if fits[name].scale > 0}
     for _ in range(_N_PASSES):
         found = _mean_log_distances(finite, fits, grids)
         for name, grid in grids.items():
             distances = np.array([row[2:] for row in found if row["column_name"] == name])
-            fits[name], grids[name] = _best_on_grid(fits[name], grid, distances)
+            fits[name], grids[name] = _best_on_grid(fits[name], grid, distances, margins)
     return fits
 
 
@@ -81,7 +84,9 @@ def _mean_log_distances(counts: DataFrame, fits: Mapping[str, BetaFit], grids: M
     return sorted(means.collect())
 
 
-def _best_on_grid(fit: BetaFit, grid: np.ndarray, distances: np.ndarray) -> tuple[BetaFit, np.ndarray]:
+def _best_on_grid(
+    fit: BetaFit, grid: np.ndarray, distances: np.ndarray, margins: tuple[float, float]
+) -> tuple[BetaFit, np.ndarray]:
     """The most likely pair of ends, and a finer grid between its neighbours."""
     widths = 1 + grid[:, :1] + grid[:, 1]
     logs = np.stack([distances[:, :1] - np.log(widths), distances[:, 1] - np.log(widths)])
@@ -93,8 +98,13 @@ def _best_on_grid(fit: BetaFit, grid: np.ndarray, distances: np.ndarray) -> tupl
     loc, scale = float(fit.min_value - grid[best[0], 0] * span), float(widths[best] * span)
     log_likelihood = fit.n_values * (float(density[best]) - math.log(span))
     lower, upper = (grid[np.clip(np.add(best, side), 0, _GRID_SIZE - 1), [0, 1]] for side in (-2, 2))
+    below, above = (_margin_hit(grid[best[side], side], margins) for side in (0, 1))
     improved = BetaFit(fit.n_values, fit.min_value, fit.max_value, loc, scale, alpha, beta, log_likelihood)
-    return improved, np.geomspace(lower, upper, _GRID_SIZE)
+    return replace(improved, lower_margin_hit=below, upper_margin_hit=above), np.geomspace(lower, upper, _GRID_SIZE)
+
+
+def _margin_hit(distance: float, margins: tuple[float, float]) -> str | None:
+    return next((name for name, limit in zip(("least", "greatest"), margins) if math.isclose(distance, limit)), None)
 
 
 def _most_likely_shapes(logs: np.ndarray) -> np.ndarray:

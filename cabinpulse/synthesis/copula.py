@@ -5,23 +5,24 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import FractionalType, StructType
 
 from cabinpulse.concurrency import in_parallel
-from cabinpulse.functions.columns import constant_array, named, nan_to_null, quoted
+from cabinpulse.functions.columns import constant_array, named, nan_to_null
 from cabinpulse.functions.normal import normal_quantile
+from cabinpulse.functions.times import from_number, times_as_numbers
 from cabinpulse.operators.binning import with_bins
 from cabinpulse.operators.encoding import translate
 from cabinpulse.schema import DOUBLE, LONG, struct
 from cabinpulse.scratch import checkpoint
-from cabinpulse.sizing import broadcast_if_small, lookup_rows, only_record, tasks_for
+from cabinpulse.sizing import broadcast_if_small, lookup_rows, tasks_for
 from cabinpulse.synthesis import marginals
 from cabinpulse.synthesis.beta import fit_betas
 from cabinpulse.synthesis.roles import Roles
@@ -32,6 +33,8 @@ MARGINALS = ("empirical", "beta")
 # Pulls the correlations this far towards none, so that equal columns still have a Cholesky factor.
 _SHRINKAGE = 1e-6
 
+_STEPS_PER_DEVIATION = 16_384
+
 # Rows are drawn in blocks of this size, each from a random stream of its own.
 _BLOCK_SIZE = 10_000
 
@@ -52,25 +55,54 @@ class NormalScores:
         )
 
     def correlation(self) -> tuple[np.ndarray, int]:
-        """The correlation matrix over ``roles.columns``, and the number of rows, from a single aggregate.
+        """The correlation matrix over ``roles.columns``, and the number of rows, from a single pass.
 
-        A missing number has score 0, and a constant column is unrelated to all others.
+        A missing number has score 0, and a constant column is unrelated to all others. Numbers find their
+        scores in a broadcast grid, so no row is ever shuffled by its value.
         """
-        scored = translate(self.rows, self.roles.numerical, _score_table(self.numbers))
-        scored = translate(scored, self.roles.categorical, _score_table(self.categories))
-        names = ["1D", *map(quoted, self.roles.columns)]
-        products = ", ".join(f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(names, 2))
-        totals = only_record(scored.selectExpr("count(*) AS n_rows", f"array({products}) AS products"))
-
-        moments, upper = np.zeros((len(names), len(names))), np.triu_indices(len(names))
-        moments[upper] = moments.T[upper] = np.array(totals["products"]) / max(totals["n_rows"], 1)
+        grids = self.rows.sparkSession.sparkContext.broadcast(_score_grids(self.numbers, self.roles.numerical))
+        size = len(self.roles.columns) + 1
+
+        def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products = np.zeros((size, size))
+            for batch in batches:
+                scores = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+                for name, (edges, steps) in grids.value.items():
+                    scores[name] = steps[np.searchsorted(edges, scores[name])]
+                matrix = np.vstack([np.ones(batch.num_rows), *scores.values()])
+                products += matrix @ matrix.T
+            yield pa.record_batch({"slot": np.arange(size * size), "total": products.ravel()})
+
+        scored = translate(self.rows, self.roles.categorical, _score_table(self.categories))
+        by_task, products = scored.mapInArrow(sum_products, "slot long, total double"), np.zeros(size * size)
+        for slot, total in by_task.groupBy("slot").sum("total").collect():
+            products[slot] = total
+        n_rows = round(products[0])
+        moments = products.reshape(size, size) / max(n_rows, 1)
         covariance = moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
         scale = np.sqrt(np.outer(covariance.diagonal(), covariance.diagonal()))
-        return np.divide(covariance, scale, out=np.eye(len(scale)), where=scale > 0).clip(-1, 1), totals["n_rows"]
+        return np.divide(covariance, scale, out=np.eye(len(scale)), where=scale > 0).clip(-1, 1), n_rows
+
+
+def _mid_score() -> Column:
+    return normal_quantile(F.expr("(low + high) / 2")).alias("score")
 
 
 def _score_table(intervals: DataFrame) -> DataFrame:
-    return intervals.select("column_name", "value", normal_quantile(F.expr("(low + high) / 2")))
+    return intervals.select("column_name", "value", _mid_score())
+
+
+def _score_grids(intervals: DataFrame, columns: Sequence[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per column, the greatest value and the mean score of each step of the normal scale, then 0 for missing values.
+
+    A frequent value fills a step alone and so keeps its exact score. Scores stay within 8 of zero, which
+    bounds the number of steps however many values there are.
+    """
+    scored = intervals.select("column_name", "value", "n", _mid_score())
+    steps = scored.groupBy("column_name", F.floor(F.col("score") * _STEPS_PER_DEVIATION))
+    grid = steps.agg(F.max("value").alias("edge"), F.expr("sum(n * score) / sum(n) AS score")).toArrow().sort_by("edge")
+    by_column = {name: grid.filter(pc.equal(grid["column_name"], name)) for name in columns}
+    return {name: (own["edge"].to_numpy(), np.append(own["score"].to_numpy(), 0.0)) for name, own in by_column.items()}
 
 
 @dataclass(frozen=True)
@@ -90,7 +122,7 @@ class Copula:
         """Fit all ``rows``. Numbers follow their exact quantiles, or with 'beta' a fitted beta distribution."""
         if marginal not in MARGINALS:
             raise ValueError(f"Unknown marginal '{marginal}'; choose from {MARGINALS}")
-        scores = NormalScores(rows, roles)
+        scores = NormalScores(times_as_numbers(rows), roles)
         (correlation, n_rows), found = in_parallel(
             rows.sparkSession, [scores.correlation, marginals.knots(scores.numbers).collect]
         )
@@ -104,19 +136,24 @@ class Copula:
         }
         if marginal == "beta":
             knots |= {name: fit.knots(marginals.N_PARTS) for name, fit in fit_betas(scores.numbers).items()}
-        schema = StructType([field for field in rows.schema if field.name in roles.columns])
+        schema = StructType([field for field in rows.schema if field.name in (*roles.columns, *roles.ids)])
         # The last digits depend on the order in which the tasks' sums were added, and must not reach the draws.
         return cls(schema, roles, knots, missing_shares, scores.categories, correlation.round(8), n_rows)
 
     def draw(self, n_rows: int, seed: int) -> DataFrame:
-        """New rows numbered from 1. They depend on the seed, and not on how the work is divided or retried."""
-        typed = [named(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self._with_categories(self._numbers_and_points(n_rows, seed)).select(SYNTHETIC_ID, *typed)
+        """New rows numbered from 1, which is also the value of every id column.
+
+        They depend on the seed, and not on how the work is divided or retried.
+        """
+        drawn = self._with_categories(self._numbers_and_points(n_rows, seed))
+        drawn = drawn.withColumns(dict.fromkeys(self.roles.ids, F.col(SYNTHETIC_ID)))
+        typed = [from_number(named(field.name), field.dataType).alias(field.name) for field in self.schema]
+        return drawn.select(SYNTHETIC_ID, *typed)
 
     def _numbers_and_points(self, n_rows: int, seed: int) -> DataFrame:
         """Correlated normal numbers become points of the unit interval, and in numerical columns their quantiles."""
         columns, knots, missing_shares = self.roles.columns, self.knots, self.missing_shares
-        whole = {field.name for field in self.schema if isinstance(field.dataType, IntegralType)}
+        whole = {field.name for field in self.schema if not isinstance(field.dataType, FractionalType)}
         factor = np.linalg.cholesky((1 - _SHRINKAGE) * self.correlation + _SHRINKAGE * np.eye(len(columns)))
         grid = np.linspace(-8, 8, 8001)
         cdf = np.array([NormalDist().cdf(z) for z in grid])

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.functions.columns import constant_array, is_complete, named, nan_to_null, quoted, require_columns
 from cabinpulse.functions.statistics import correlation
+from cabinpulse.functions.times import times_as_numbers
 from cabinpulse.operators.ordering import running_totals
 from cabinpulse.operators.reshape import melt_numbered, with_every_column
 from cabinpulse.schema import DOUBLE, INT, LONG, TEXT, struct
 from cabinpulse.sizing import small_table
-from cabinpulse.synthesis.roles import CATEGORICAL, NUMERICAL, Roles
+from cabinpulse.synthesis.roles import CATEGORICAL, ID, NUMERICAL, Roles
 
 SCORES = ("validity", "diagnostic_score", "column_shapes", "pair_trends", "quality_score")
 
@@ -38,17 +39,19 @@ class Comparison:
     """Two tables side by side. Rows with a missing value in any judged column are left out on both sides."""
 
     def __init__(self, real: DataFrame, synthetic: DataFrame, roles: Roles):
-        require_columns(real, roles.columns, "Real column")
-        require_columns(synthetic, roles.columns, "Synthetic column")
+        self._judged = judged = [*roles.columns, *roles.ids]
+        require_columns(real, judged, "Real column")
+        require_columns(synthetic, judged, "Synthetic column")
         real_fields, synthetic_fields = set(real.dtypes), set(synthetic.dtypes)
-        if unlike := sorted(name for name, _ in real_fields - synthetic_fields if name in roles.columns):
+        if unlike := sorted(name for name, _ in real_fields - synthetic_fields if name in judged):
             raise ValueError(f"The real and the synthetic table have different types in {unlike}")
         self.structure = len(real_fields & synthetic_fields) / len(real_fields | synthetic_fields)
         self.spark, self.roles = real.sparkSession, roles
 
-        columns = [named(name) for name in roles.columns]
+        columns = [named(name) for name in judged]
         both = real.select(*columns, F.lit(True).alias("_real")).union(synthetic.select(*columns, F.lit(False)))
-        self._rows = nan_to_null(both).where(is_complete(roles.columns))
+        self._keyed_rows = times_as_numbers(nan_to_null(both)).where(is_complete(judged))
+        self._rows = self._keyed_rows.drop(*roles.ids)
 
     @cached_property
     def extent(self) -> _Extent:
@@ -59,20 +62,33 @@ class Comparison:
         return _Extent(n_real, sides.get(False, [0])[0], dict(zip(self.roles.numerical, real_ranges)))
 
     def validity(self) -> DataFrame:
-        """Per column, the share of synthetic values inside the real range, or among the real categories."""
+        """Per column, the share of synthetic values inside the real range, among the real categories, or distinct."""
         inside = {name: named(name).between(*ends).cast("int") for name, ends in self.extent.ranges.items()}
         numbers = melt_numbered(self._rows.where("NOT _real").withColumns(inside), self.roles.numerical, LONG)
         categories = self._category_counts().where("n_real > 0").select("column_no", "n_synthetic")
-        totals = numbers.union(categories).groupBy("column_no").agg(F.sum("value").alias("n_valid"))
+        ids = melt_numbered(self._keyed_rows.where("NOT _real"), self.roles.ids, TEXT).distinct()
+        keys = ids.select(F.col("column_no") + len(self.roles.columns), F.lit(1)).where(F.lit(bool(self.roles.ids)))
+        totals = numbers.union(categories).union(keys).groupBy("column_no").agg(F.sum("value").alias("n_valid"))
         n_rows = F.lit(self.extent.n_synthetic).cast("long")
-        return with_every_column(totals, self.roles.columns, counts=["n_valid"]).select(
+        is_id = F.col("column_name").isin(list(self.roles.ids))
+        role = F.when(is_id, ID).otherwise(self._by_role(NUMERICAL, CATEGORICAL))
+        return with_every_column(totals, self._judged, counts=["n_valid"]).select(
             "column_name",
-            self._by_role(NUMERICAL, CATEGORICAL).alias("role"),
+            role.alias("role"),
             n_rows.alias("n_rows"),
             "n_valid",
             F.try_divide("n_valid", n_rows).alias("score"),
         )
 
+    def diagnosis(self) -> DataFrame:
+        """``validity`` with the ``structure`` score, and the ``diagnostic_score``: the mean of the two."""
+        validity = self.validity()
+        columns = [row.asDict() for row in validity.collect()]
+        scores = [column["score"] for column in columns if column["score"] is not None]
+        overall = F.lit(fmean([fmean(scores), self.structure]) if scores else None).cast("double")
+        added = {"structure": F.lit(self.structure), "diagnostic_score": overall}
+        return small_table(self.spark, columns, validity.schema).withColumns(added)
+
     def shapes(self) -> DataFrame:
         """Per column, 1 minus the Kolmogorov-Smirnov distance of numbers or the total variation of categories."""
         number_counts = _count_sides(melt_numbered(self._rows, self.roles.numerical, DOUBLE, ["_real"]))

@@ -7,18 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    FractionalType,
-    IntegralType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType
 
 from cabinpulse.functions.columns import columns_of_type, numeric_columns
+from cabinpulse.functions.times import time_columns
 from cabinpulse.operators.profile import missing_and_distinct
 from cabinpulse.schema import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 
@@ -36,7 +28,7 @@ def detect_roles(rows: DataFrame) -> DataFrame:
 
     few_values = F.expr(f"n_distinct <= least({_MAX_INTEGER_CATEGORIES}, (n_rows + 5) div 10)")
     role = (
-        F.when(has_type(TimestampType, TimestampNTZType, DateType), DATETIME)
+        F.when(F.col("column_name").isin(time_columns(rows)), DATETIME)
         .when(has_type(StringType, BooleanType) | (has_type(IntegralType) & few_values), CATEGORICAL)
         .when(has_type(IntegralType) & F.expr("n_distinct = n_rows"), ID)
         .otherwise(NUMERICAL)
@@ -46,21 +38,26 @@ def detect_roles(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Roles:
-    """The columns that are modelled and judged."""
+    """The columns that are modelled and judged. Times count as numerical; ``ids`` are only numbered."""
 
     numerical: Sequence[str]
     categorical: Sequence[str]
+    ids: Sequence[str] = ()
 
     @classmethod
-    def detect(cls, rows: DataFrame) -> Roles:
-        """The roles in a table whose keys have been dropped, so that numbers which all differ are still numbers."""
-        undecided = rows.drop(*columns_of_type(rows, FractionalType))
+    def detect(cls, rows: DataFrame, keys: Sequence[str] = (), find_ids: bool = False) -> Roles:
+        """The roles in a table with the declared ``keys``.
+
+        Other whole numbers that all differ are ids too with ``find_ids``, and otherwise plain numbers.
+        """
+        undecided = rows.drop(*keys, *columns_of_type(rows, FractionalType), *time_columns(rows))
         found = dict(detect_roles(undecided).select("column_name", "role").collect()) if undecided.columns else {}
+        ids = tuple(name for name in rows.columns if name in keys or (find_ids and found.get(name) == ID))
         categorical = [name for name in rows.columns if found.get(name) == CATEGORICAL]
-        numerical = [name for name in numeric_columns(rows) if name not in categorical]
-        if others := [name for name in rows.columns if name not in (*numerical, *categorical)]:
-            raise ValueError(f"Only numbers and categories can be synthesised, not {others}")
-        return cls(numerical, categorical)
+        numerical = [name for name in numeric_columns(rows) + time_columns(rows) if name not in (*categorical, *ids)]
+        if others := [name for name in rows.columns if name not in (*numerical, *categorical, *ids)]:
+            raise ValueError(f"Only numbers, times, categories and ids can be synthesised, not {others}")
+        return cls(numerical, categorical, ids)
 
     @property
     def columns(self) -> list[str]:

@@ -4,19 +4,22 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.normal import normal_quantile
+from cabinpulse.functions.times import from_number, times_as_numbers
 from cabinpulse.jobs.synthetic import Preview
 from cabinpulse.operators.reshape import value_counts
 from cabinpulse.plans import synthesis, synthesis_sql
-from cabinpulse.schema import DOUBLE, LABEL, NUMERIC_FEATURES
+from cabinpulse.schema import DOUBLE, LABEL, MEASURES, NUMERIC_FEATURES
+from cabinpulse.sources.tables import read_table
 from cabinpulse.synthesis.beta import fit_betas
-from cabinpulse.synthesis.copula import Copula
+from cabinpulse.synthesis.copula import Copula, NormalScores
 from cabinpulse.synthesis.quality import Comparison
 from cabinpulse.synthesis.roles import PREPARED_ROLES, Roles
-from tests.support import assert_same_rows, read_frame, records, run_sql
+from tests.support import add_file, assert_same_rows, read_frame, records, run_sql
 
 ODD_ROLES = Roles(["number", "twin", "flat", "absent"], ["the text", "flag", "level"])
 
@@ -48,8 +51,58 @@ def test_normal_quantiles_match_the_standard_library(spark):
 
 def test_roles_follow_types_and_few_values(odd_table):
     assert Roles.detect(odd_table) == ODD_ROLES
-    with pytest.raises(ValueError, match="day"):
-        Roles.detect(odd_table.withColumn("day", F.current_date()))
+    assert Roles.detect(odd_table, find_ids=True).ids == ("number",)
+    assert "day" in Roles.detect(odd_table.withColumn("day", F.current_date())).numerical
+    with pytest.raises(ValueError, match="list"):
+        Roles.detect(odd_table.withColumn("list", F.array("number")))
+
+
+def test_times_come_back_exactly_from_their_numbers(spark):
+    rows = spark.sql("SELECT DATE '1969-07-20' AS a, TIMESTAMP '2025-03-09 03:30' AS b")
+    rows = rows.selectExpr("*", "TIMESTAMP_NTZ '2025-03-09 02:30:00.000001' AS c")
+    back = [from_number(F.col(field.name), field.dataType).alias(field.name) for field in rows.schema]
+    assert_same_rows(times_as_numbers(rows).select(back), rows)
+    assert times_as_numbers(rows).first()["c"] == 1_741_487_400_000_001
+
+
+def test_a_raw_table_is_imitated_with_its_ids_and_times(spark, medium_data, workspace):
+    real = read_frame(medium_data, "survey_intake")
+    result = synthesis.synthesize_deliveries_job(spark, medium_data, workspace.root)
+    drawn = result.toArrow().to_pandas()
+    assert result.dtypes == read_table(spark, medium_data, "survey_intake").dtypes
+    assert sorted(drawn.pop("delivery_id")) == list(range(1, len(real) + 1))
+    ordered = ["arrived_at", "submitted_at", "survey_id", *MEASURES]
+    for name in drawn:
+        assert drawn[name].isna().mean() == pytest.approx(real[name].isna().mean(), abs=0.02)
+        gaps = drawn[name].value_counts(normalize=True).sub(real[name].value_counts(normalize=True), fill_value=0)
+        assert (gaps.sort_index().cumsum().abs().max() if name in ordered else gaps.abs().sum() / 2) < 0.05
+    assert (drawn[ordered].rank().corr() - real[ordered].rank().corr()).abs().max(axis=None) < 0.15
+    assert workspace.read_report("synthetic_diagnostic") == {"diagnostic_score": pytest.approx(1, abs=0.001)}
+
+
+def test_diagnosis_counts_distinct_keys_among_complete_rows(spark, tmp_path):
+    add_file(tmp_path, "surveys", pa.table({"survey_id": [1, 2, 3], "x": [1.0, 5.0, 9.0], "kind": ["a", "b", None]}))
+    judged = {"survey_id": [7, 7, 8, 9, 9], "x": [1.0, 5.0, 6.0, 0.0, 2.0], "kind": list("abbca")}
+    add_file(tmp_path, "survey_intake", pa.table(judged | {"extra": [0, 0, 0, 0, None]}))
+    overall = pytest.approx((0.75 + (0.75 + 0.75 + 0.5) / 3) / 2)
+    assert sorted(synthesis.keyed_table_diagnostic(spark, str(tmp_path)).collect()) == [
+        ("kind", "categorical", 4, 3, 0.75, 0.75, overall),
+        ("survey_id", "id", 4, 3, 0.75, 0.75, overall),
+        ("x", "numerical", 4, 2, 0.5, 0.75, overall),
+    ]
+
+
+def test_no_row_is_shuffled_by_a_numeric_value_to_find_its_score(odd_table, as_if_large, monkeypatch, capsys):
+    scores, map_in_arrow = NormalScores(odd_table, Roles(ODD_ROLES.numerical, [])), type(odd_table).mapInArrow
+
+    def explained(rows, *arguments):
+        rows.explain()
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(odd_table), "mapInArrow", explained)
+    assert scores.correlation()[0][0].tolist() == pytest.approx([1, 1, 0, 0])
+    plan = capsys.readouterr().out
+    assert "Range" in plan and "Exchange" not in plan
 
 
 def test_correlation_equals_that_of_mid_rank_scores(spark, medium_data, real, both_plans):
@@ -102,6 +155,9 @@ def test_beta_fit_recovers_known_distributions(spark):
         fit = fits[name]
         assert (fit.alpha, fit.beta, fit.loc, fit.scale) == pytest.approx(truth, rel=0.04, abs=0.01)
     assert (fits["flat"].alpha, fits["flat"].knots(2)) == (None, [3.0] * 3) and "absent" not in fits
+    assert (fits["hump"].lower_margin_hit, fits["bowl"].lower_margin_hit) == (None, "least")
+    narrow = fit_betas(value_counts(rows, ["hump"], DOUBLE), margins=(1e-6, 1e-3))
+    assert narrow["hump"].upper_margin_hit == "greatest"
 
     drawn = Copula.fit(rows, Roles(["hump"], []), marginal="beta").draw(5000, seed=1).toPandas()["hump"]
     assert (drawn.mean(), drawn.std()) == pytest.approx((frame["hump"].mean(), frame["hump"].std()), rel=0.03)
