@@ -39,15 +39,17 @@ class ForestParams:
 
 @dataclass(frozen=True)
 class SearchParams:
-    """The model search. ``time_limit`` is in seconds; ``problem_type`` is 'binary' or 'regression'.
+    """The model search. ``time_limit`` is in seconds.
 
-    The best model is saved in ``model_folder``, or else in the workspace.
+    Without a ``problem_type``, the target's values decide between 'binary', 'multiclass' and 'regression'.
+    Without an ``eval_metric``, these are judged by F1, accuracy and root mean squared error. All models
+    are saved in ``model_folder``, or else in the workspace.
     """
 
     presets: str = "good_quality"
     time_limit: int = 300
-    eval_metric: str = "f1"
-    problem_type: str = "binary"
+    eval_metric: str | None = None
+    problem_type: str | None = None
     model_folder: str | None = None
     replace_model: bool = True
     n_bins: int = 32

@@ -1,5 +1,7 @@
 """Aggregate expressions that stay defined on empty, constant or one-class input."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +53,17 @@ def correlation(first: Column, second: Column) -> Column:
     x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(first, second), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
+def softmax(totals: Column) -> Column:
+    """An array of log odds as probabilities that sum to 1."""
+
+    def relative(values: Column, summary: Callable[[Column], Column], to_it: Callable[..., Column]) -> Column:
+        # Binding the array to a lambda's argument keeps Spark from computing it again for every use.
+        def each(bound: Column) -> Column:
+            return F.zip_with(bound, F.array_repeat(summary(bound), F.size(bound)), to_it)
+
+        return F.transform(F.array(values), each)[0]
+
+    odds = relative(totals, F.array_max, lambda total, greatest: F.nanvl(F.exp(total - greatest), F.lit(1.0)))
+    return relative(odds, lambda own: F.aggregate(own, F.lit(0.0), lambda a, b: a + b), lambda one, whole: one / whole)

@@ -1,4 +1,4 @@
-"""Training the baseline forest, and evaluating a saved one."""
+"""Training and retraining the baseline forest, and evaluating a saved one."""
 
 import logging
 
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from cabinpulse.config import ForestParams
 from cabinpulse.functions.columns import named
 from cabinpulse.models.baseline import fit_forest
-from cabinpulse.models.registry import Registry, save_forest
+from cabinpulse.models.forest import ForestWithCodeTable
+from cabinpulse.models.registry import Registry
 from cabinpulse.models.serving import with_prediction
 from cabinpulse.operators.metrics import classification_report
 from cabinpulse.operators.split import feature_columns, one_set
-from cabinpulse.schema import LABEL, ROW_ID
+from cabinpulse.schema import FEATURES, LABEL, ROW_ID
 from cabinpulse.sizing import only_record
 from cabinpulse.workspace import Report, Workspace
 
@@ -21,6 +22,7 @@ logger = logging.getLogger(__name__)
 MODEL_NAME = "random_forest"
 RUN_NAME = "baseline-random-forest"
 VAL_PREDICTIONS = "val_predictions"
+ENLARGED_SET = "enlarged_training_set"
 
 
 def train(sets: DataFrame, workspace: Workspace, target: str = LABEL, params: ForestParams = ForestParams()) -> Report:
@@ -30,9 +32,10 @@ def train(sets: DataFrame, workspace: Workspace, target: str = LABEL, params: Fo
     """
     features = feature_columns(sets, target)
     nodes, codes = fit_forest(one_set(sets, "train"), features, target, params)
-    save_forest(workspace.root, MODEL_NAME, nodes, codes, features, target)
+    registry = Registry(workspace.spark, workspace.root)
+    registry.add_forest(MODEL_NAME, nodes, codes, features, target)
 
-    scored = with_prediction(one_set(sets, "val"), Registry(workspace.spark, workspace.root).load_newest())
+    scored = with_prediction(one_set(sets, "val"), registry.load_newest())
     stored = workspace.write(VAL_PREDICTIONS, scored.select(ROW_ID, named(target), "probability", "prediction"))
     report = {"model_name": MODEL_NAME, "n_nodes": nodes.num_rows, "val_accuracy": _judge(stored, target)["accuracy"]}
     workspace.write_report("training", report)
@@ -43,7 +46,7 @@ def train(sets: DataFrame, workspace: Workspace, target: str = LABEL, params: Fo
 def evaluate(sets: DataFrame, registry: Registry, workspace: Workspace, target: str = LABEL) -> Report:
     """Measure the newest saved forest on the validation set, and record its accuracy and F1."""
     with workspace.run_log.run(RUN_NAME, "baseline", ["baseline", MODEL_NAME], model_type=MODEL_NAME) as run:
-        save = registry.newest_save()
+        save = registry.newest_save(forests_only=True)
         report = _judge(with_prediction(one_set(sets, "val"), registry.load(save)), target)
         run.metrics.update(accuracy=report["accuracy"], f1=report["f1"])
         workspace.write_report("metrics", run.metrics)
@@ -51,5 +54,29 @@ def evaluate(sets: DataFrame, registry: Registry, workspace: Workspace, target:
     return {"model_id": save["model_id"], **report}
 
 
+def retrain(
+    sets: DataFrame, added: DataFrame, registry: Registry, workspace: Workspace, params: ForestParams = ForestParams()
+) -> Report:
+    """Fit a forest on the training set and the ``added`` rows, and put it in use if its validation F1 is higher.
+
+    The enlarged set is always written anew from its two sources, so running again adds no row twice.
+    """
+    save, val, columns = registry.newest_save(), one_set(sets, "val"), (*FEATURES, LABEL)
+    old = _judge(with_prediction(val, registry.load(save)), LABEL)
+    given = one_set(sets, "train").select(*columns, F.lit(False).alias("is_added"))
+    enlarged = workspace.write(ENLARGED_SET, given.union(added.select(*columns, F.lit(True))))
+    sizes = only_record(enlarged.selectExpr("count_if(is_added) AS n_added", "count(*) AS n_train"))
+
+    fitted = fit_forest(enlarged, FEATURES, LABEL, params)
+    new = _judge(with_prediction(val, ForestWithCodeTable.from_nodes(*fitted)), LABEL)
+    replaced = new["f1"] > old["f1"]
+    if replaced:
+        registry.add_forest(MODEL_NAME, *fitted, FEATURES, LABEL)
+    report = {"old_model_id": save["model_id"], "old_f1": old["f1"], **sizes, **new, "replaced": replaced}
+    workspace.write_report("retraining", report)
+    logger.info("Retrained the forest: %s", report)
+    return report
+
+
 def _judge(scored: DataFrame, target: str) -> Report:
     return only_record(classification_report(scored, [], named(target), F.col("prediction")))

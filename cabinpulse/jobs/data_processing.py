@@ -10,7 +10,7 @@ from cabinpulse.functions.columns import named
 from cabinpulse.operators import prepare
 from cabinpulse.operators.split import stratified_split
 from cabinpulse.schema import LABEL, ROW_ID, SPLIT
-from cabinpulse.scratch import staged
+from cabinpulse.scratch import staging
 from cabinpulse.sizing import only_record
 from cabinpulse.workspace import Report, Workspace
 
@@ -27,19 +27,19 @@ def prepare_table(surveys: DataFrame, workspace: Workspace, target: str = LABEL)
     the split tell passengers with equal answers apart, and no model ever sees it.
     """
     prepare.check_labels(surveys, target)
-    kept = staged(prepare.with_label(prepare.drop_id_and_ratings(prepare.count_survey_copies(surveys)), target))
-
-    arrival_fill = prepare.arrival_fill_value(kept)
-    prepared = prepare.with_delay_logs(kept.drop("n_copies"), arrival_fill)
-    in_order = sorted(prepared.columns, key=lambda name: (name != ROW_ID, name == target))
-    workspace.write(PREPARED, prepared.select(*map(named, in_order)))
-
-    counts = kept.selectExpr(
-        "count(*) AS n_rows",
-        "coalesce(sum(n_copies - 1), 0) AS repeats_removed",
-        f"count_if({'false' if arrival_fill is None else 'arrival_delay IS NULL'}) AS delays_filled",
-    )
-    report = {**only_record(counts), "n_columns": len(in_order) - 1, "arrival_fill": arrival_fill}
+    with staging(workspace.spark) as stage:
+        kept = stage(prepare.with_label(prepare.drop_id_and_ratings(prepare.count_survey_copies(surveys)), target))
+        arrival_fill = prepare.arrival_fill_value(kept)
+        prepared = prepare.with_delay_logs(kept.drop("n_copies"), arrival_fill)
+        in_order = sorted(prepared.columns, key=lambda name: (name != ROW_ID, name == target))
+        workspace.write(PREPARED, prepared.select(*map(named, in_order)))
+
+        counts = kept.selectExpr(
+            "count(*) AS n_rows",
+            "coalesce(sum(n_copies - 1), 0) AS repeats_removed",
+            f"count_if({'false' if arrival_fill is None else 'arrival_delay IS NULL'}) AS delays_filled",
+        )
+        report = {**only_record(counts), "n_columns": len(in_order) - 1, "arrival_fill": arrival_fill}
     workspace.write_report("preparation", report)
     logger.info("Prepared the raw table: %s", report)
     return report

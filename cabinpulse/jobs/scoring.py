@@ -1,11 +1,12 @@
 """The prediction service's work, over whole tables of requests or raw passenger surveys."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cabinpulse.functions.labels import answer_label
 from cabinpulse.models.ensembles import Model
-from cabinpulse.models.predictor import describe_predictor, serve_predictor
 from cabinpulse.models.registry import Registry
-from cabinpulse.models.serving import ANSWER_COLUMNS, MODEL_MISSING, ServedModel, answer_requests, with_prediction
+from cabinpulse.models.serving import ANSWER_COLUMNS, ServedModel, answer_requests, serve_predictor, with_prediction
 from cabinpulse.operators import prepare
 from cabinpulse.operators.requests import check_requests, rejected_requests
 from cabinpulse.schema import FEATURES, LABEL
@@ -34,18 +35,18 @@ def answer(requests: DataFrame, served: ServedModel, workspace: Workspace) -> Da
 
 
 def answer_with_predictor(requests: DataFrame, folder: str, workspace: Workspace) -> DataFrame:
-    """``answer`` with the predictor that a search saved in ``folder``, and store its description as JSON."""
-    served = serve_predictor(workspace.spark, folder)
-    loaded = served.status != MODEL_MISSING
-    workspace.write_report("model_info", describe_predictor(workspace.spark, folder) if loaded else {"loaded": False})
-    return answer(requests, served, workspace)
+    """``answer`` with the predictor of a model folder, whether or not it is the model in use."""
+    return answer(requests, serve_predictor(workspace.spark, folder), workspace)
 
 
 def score_surveys(surveys: DataFrame, model: Model, workspace: Workspace) -> DataFrame:
-    """Store and return a prediction for every distinct raw row, its features prepared as in training."""
-    distinct = staged(prepare.distinct_surveys(surveys).drop(LABEL))
+    """Store and return a prediction for every distinct raw row, its features prepared as in training.
+
+    The row's own label, or null if it has no accepted one, is stored beside the prediction.
+    """
+    distinct = staged(prepare.distinct_surveys(surveys).withColumn(LABEL, answer_label(F.col(LABEL))))
     scored = with_prediction(prepare.with_delay_logs(distinct, prepare.arrival_fill_value(distinct)), model)
-    return workspace.write(PREDICTIONS, scored.select("survey_id", "probability", "prediction"))
+    return workspace.write(PREDICTIONS, scored.select("survey_id", "probability", "prediction", LABEL))
 
 
 def publish_model_info(registry: Registry, workspace: Workspace) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Running a model search: fit, rank, save the best model and record the run."""
+"""Running a model search: fit, save all models, rank them, put the best in use and record the run."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cabinpulse.config import SearchParams
 from cabinpulse.models.predictor import has_predictor
-from cabinpulse.models.search import search_models
+from cabinpulse.models.registry import Registry
+from cabinpulse.models.search import Search, search_models
+from cabinpulse.models.targets import BINARY
 from cabinpulse.operators.split import feature_columns, one_set
 from cabinpulse.schema import LABEL
 from cabinpulse.workspace import Report, Workspace
@@ -16,17 +19,28 @@ logger = logging.getLogger(__name__)
 MODEL_FOLDER = "models/automl"
 
 
+class SearchRun(NamedTuple):
+    report: Report
+    search: Search
+
+
 def model_folder(workspace: Workspace, params: SearchParams) -> str:
     return params.model_folder or workspace.path(MODEL_FOLDER)
 
 
 def run_search(
-    sets: DataFrame, workspace: Workspace, target: str = LABEL, params: SearchParams = SearchParams()
-) -> Report:
-    """Search on the training set, rank on the validation set, and make the winner the saved predictor.
+    sets: DataFrame,
+    workspace: Workspace,
+    target: str = LABEL,
+    params: SearchParams = SearchParams(),
+    choose_on_val: bool = True,
+) -> SearchRun:
+    """Search on the training set, rank on the validation set, and make the best model the folder's predictor.
 
-    The summary gives the winner's metric, with its true sign, on held-out training rows and, prefixed
-    by ``val_``, on the validation set. It is returned together with the whole ``leaderboard``.
+    The best is the first of that ranking, or else the winner on held-out training rows. All models are
+    saved before they are ranked, so a stop loses no fit. The best of a binary search becomes the
+    workspace's model in use. The summary gives its metric, with the true sign, on held-out training rows
+    and, prefixed by ``val_``, on the validation set.
     """
     spark, folder = workspace.spark, model_folder(workspace, params)
     if not params.replace_model and has_predictor(spark, folder):
@@ -36,21 +50,34 @@ def run_search(
     with workspace.run_log.run(params.run_name, "automl", ["automl"], **settings) as run:
         run.config.update(eval_metric=params.eval_metric, model_type="search")
         search = search_models(one_set(sets, "train"), feature_columns(sets, target), target, params)
+        stored, metric = search.save(spark, folder), search.metric
+        run.config.update(eval_metric=metric.name, skipped=search.skipped)
+
         leaderboard = search.leaderboard(one_set(sets, "val"))
-        best = leaderboard[0]
-        search.predictor(best["model_name"]).save(spark, folder)
+        best = next(model for model in leaderboard if choose_on_val or model["is_winner"])
+        stored = stored.choose(best["model_name"])
+        if search.target.problem_type == BINARY:
+            Registry(spark, workspace.root).add_winner(stored)
 
         summary = {
             "best_model": best["model_name"],
-            params.eval_metric: search.metric.with_sign(best["score_val"]),
-            f"val_{params.eval_metric}": search.metric.with_sign(best["score_test"]),
+            metric.name: metric.with_sign(best["score_val"]),
+            f"val_{metric.name}": metric.with_sign(best["score_test"]),
             "n_models_trained": len(leaderboard),
             "n_val": best["n_val"],
             **settings,
         }
         workspace.write_report("automl_metrics", summary)
         run.config.update(best_model=best["model_name"])
-        run.metrics.update(metric_value=summary[params.eval_metric])
+        run.metrics.update(metric_value=summary[metric.name])
         workspace.run_log.log_leaderboard(run, leaderboard)
     logger.info("Finished the search: %s", summary)
-    return {**summary, "run_name": params.run_name, "leaderboard": leaderboard}
+    return SearchRun({**summary, "run_name": params.run_name, "leaderboard": leaderboard}, search)
+
+
+def rank_saved(sets: DataFrame, folder: str, workspace: Workspace, set_name: str = "test") -> Report:
+    """Rank all models of a model folder on one set, without fitting or changing any, and store the leaderboard."""
+    leaderboard = Search.load(workspace.spark, folder).leaderboard(one_set(sets, set_name))
+    report = {"set": set_name, "leaderboard": leaderboard}
+    workspace.write_report(f"{set_name}_leaderboard", report)
+    return report

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cabinpulse.config import Parameters
 from cabinpulse.jobs import baseline, data_processing, profiling, scoring, search, synthetic
 from cabinpulse.models.registry import Registry
+from cabinpulse.models.serving import serve_newest
 from cabinpulse.schema import ROW_ID
 from cabinpulse.scratch import staged
 from cabinpulse.sources.surveys import DEFAULT_TABLE, is_database, read_surveys
@@ -20,6 +21,7 @@ JOBS = {
     "model_evaluation": ("evaluate",),
     "baseline": ("prepare", "split", "train", "evaluate"),
     "automl": ("search",),
+    "ranking": ("rank",),
     "full": ("prepare", "split", "train", "evaluate", "search"),
     "synthetic": ("generate", "judge"),
     "profile": ("profile",),
@@ -60,7 +62,10 @@ class Stages:
         return baseline.evaluate(self._sets(), registry, self.workspace, self.params.target)
 
     def search(self) -> Report:
-        return search.run_search(self._sets(), self.workspace, self.params.target, self.params.search)
+        return search.run_search(self._sets(), self.workspace, self.params.target, self.params.search).report
+
+    def rank(self) -> Report:
+        return search.rank_saved(self._sets(), search.model_folder(self.workspace, self.params.search), self.workspace)
 
     def generate(self) -> Report:
         return synthetic.generate(self._prepared(), self.workspace, self.params.synthesis)
@@ -73,8 +78,10 @@ class Stages:
 
     def score(self) -> Report:
         requests = read_parquet(self.workspace.spark, self._source())
-        folder = search.model_folder(self.workspace, self.params.search)
-        return dict(scoring.answer_with_predictor(requests, folder, self.workspace).groupBy("status").count().collect())
+        registry = Registry(self.workspace.spark, self.workspace.root)
+        scoring.publish_model_info(registry, self.workspace)
+        answers = scoring.answer(requests, serve_newest(registry), self.workspace)
+        return dict(answers.groupBy("status").count().collect())
 
     def _source(self) -> str:
         if not self.source:

@@ -14,19 +14,26 @@ from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.config import ForestParams
-from cabinpulse.functions.columns import constant_array, require_columns, text_columns
-from cabinpulse.models.features import bin_edges, quantile_knots
-from cabinpulse.models.training_set import bootstrap_pieces, two_classes, weighted_cells, with_known_target
+from cabinpulse.functions.columns import constant_array, named, require_columns, text_columns
+from cabinpulse.models.features import bin_edges, nominal, quantile_knots
+from cabinpulse.models.targets import Target
+from cabinpulse.models.training_set import merge_alike
 from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS
 from cabinpulse.operators.binning import with_bins
-from cabinpulse.operators.encoding import apply_codes, fit_codes, most_frequent
-from cabinpulse.scratch import new_folder
-from cabinpulse.sizing import collect_at_most
+from cabinpulse.operators.encoding import apply_codes, fit_codes
+from cabinpulse.scratch import cached, checkpoint, new_folder
+from cabinpulse.sizing import collect_at_most, only_record, tasks_for
 
 # MLlib sends all unfinished trees to every task at every level. Groups of trees, grown side by side,
 # keep those messages and the per-row bootstrap counts small.
 _TREES_PER_GROUP = 25
 
+# MLlib finds its candidate cuts in a sample of maxBins squared rows. With the greatest value whose square
+# it can hold, it sees every code and bin, and it still keeps only as many cuts as there are values.
+_MAX_BINS = 46_340
+
+_ROWS_PER_PIECE = 64
+
 
 class FittedForest(NamedTuple):
     nodes: pa.Table
@@ -38,51 +45,68 @@ def fit_forest(
 ) -> FittedForest:
     """Code the text features and grow a Gini forest for a 0/1 target.
 
+    A tree can cut between any two codes, and draws its bootstrap sample from single rows.
     Missing numbers form the highest bin, so they go right in training just as they do in scoring.
     """
     require_columns(train, features, "Feature")
-    spark, train = train.sparkSession, with_known_target(train, target)
+    spark, train = train.sparkSession, Target(target).labelled(train)
     texts = [name for name in features if name in text_columns(train)]
     numbers = [name for name in features if name not in texts]
     codes, knots = in_parallel(
         spark, [partial(fit_codes, train, texts), partial(quantile_knots, train, numbers, params.n_bins)]
     )
-    # The most frequent codes of a text feature get a bin each.
-    frequent = most_frequent(codes, params.n_bins // 2)
-    knots |= {name: [row.code + side for row in frequent[name] for side in (-0.5, 0.5)] for name in texts}
-    edges = {name: bin_edges(knots[name]) for name in features}
-    binned = with_bins(apply_codes(train, codes, texts), edges)
+    codes, edges = checkpoint(codes), {name: bin_edges(knots[name]) for name in numbers}
+    bins = F.concat(F.array(*map(named, texts)).cast("array<int>"), "bins")
+    binned = with_bins(apply_codes(train, codes, texts), edges).withColumns({"bins": bins, "weight": F.lit(1)})
+    label = nominal(F.col("label"), "label", 2)
+    vectors = _single_rows(binned).select(array_to_vector("bins").alias("features"), label)
 
     n_groups = math.ceil(params.n_trees / _TREES_PER_GROUP)
-    with weighted_cells(binned, binary=True) as (cells, n_rows):
-        vectors = cells.select(array_to_vector("bins").alias("features"), two_classes(), "weight")
-        pieces = bootstrap_pieces(vectors, n_rows)
-        groups = [range(first, params.n_trees, n_groups) for first in range(n_groups)]
-        grown = in_parallel(spark, [partial(_grow, pieces, edges, group, params) for group in groups])
+    groups = [range(first, params.n_trees, n_groups) for first in range(n_groups)]
+    with cached(vectors) as rows:
+        grown = in_parallel(spark, [partial(_grow, rows, texts, edges, group, params) for group in groups])
     return FittedForest(pa.concat_tables(grown), codes)
 
 
-def _grow(pieces: DataFrame, edges: Mapping[str, list[float]], tree_numbers: range, params: ForestParams) -> pa.Table:
-    spark = pieces.sparkSession
+def _single_rows(binned: DataFrame) -> DataFrame:
+    """The rows laid out by their content, so that a seeded fit does not depend on the order of the input.
+
+    They are shuffled as counted pieces, and many copies of one row make pieces for many tasks.
+    """
+    cells = checkpoint(merge_alike(binned, has_classes=True))
+    [n_rows] = only_record(cells.agg(F.sum("weight"))).values()
+    if not n_rows:
+        raise ValueError("There are no training rows")
+    pieces = cells.withColumn("first", F.expr(f"explode(sequence(1, weight, {_ROWS_PER_PIECE}))"))
+    place = ("bins", "label", "first")
+    dealt = pieces.repartition(tasks_for(cells.sparkSession, n_rows), *place).sortWithinPartitions(*place)
+    return dealt.withColumn("copy", F.expr(f"explode(sequence(first, least(first + {_ROWS_PER_PIECE - 1}, weight)))"))
+
+
+def _grow(
+    rows: DataFrame, texts: Sequence[str], edges: Mapping[str, list[float]], tree_numbers: range, params: ForestParams
+) -> pa.Table:
+    spark = rows.sparkSession
     model = RandomForestClassifier(
         numTrees=len(tree_numbers),
         maxDepth=params.max_depth,
-        maxBins=params.n_bins + 2,
+        maxBins=_MAX_BINS,
         featureSubsetStrategy="sqrt",
-        weightCol="weight",
         cacheNodeIds=True,
         checkpointInterval=-1,
         # MLlib adds the partition's number to the seed, so neighbouring seeds would repeat their draws.
         seed=params.seed + (tree_numbers.start << 32),
-    ).fit(pieces)
+    ).fit(rows)
     folder = new_folder(spark, "trees")
     model.save(folder)
-    nodes = _node_table(spark.read.parquet(f"{folder}/data"), edges, params.min_rows_to_split)
+    nodes = _node_table(spark.read.parquet(f"{folder}/data"), texts, edges, params.min_rows_to_split)
     numbered = nodes.withColumn("tree_no", F.col("tree_no") * tree_numbers.step + tree_numbers.start)
     return collect_at_most(numbered, MAX_NODES, "nodes in one model")
 
 
-def _node_table(saved: DataFrame, edges: Mapping[str, list[float]], min_rows_to_split: int) -> DataFrame:
+def _node_table(
+    saved: DataFrame, texts: Sequence[str], edges: Mapping[str, list[float]], min_rows_to_split: int
+) -> DataFrame:
     """MLlib's saved nodes with thresholds in the features' own units.
 
     MLlib has no least node size for a split. Trees grow from the top, so turning the smaller nodes
@@ -90,14 +114,14 @@ def _node_table(saved: DataFrame, edges: Mapping[str, list[float]], min_rows_to_
     """
     n_rows = F.expr("impurityStats[0] + impurityStats[1]")
     splits = (F.col("leftChild") >= 0) & (n_rows >= min_rows_to_split)
-    index, last_left_bin = F.col("split.featureIndex"), F.expr("int(get(split.leftCategoriesOrThreshold, 0))")
+    index, cut = F.col("split.featureIndex"), F.get("split.leftCategoriesOrThreshold", 0)
     # Beyond the last edge lies the split of all numbers from the missing ones.
     upper_ends = constant_array([[*own, sys.float_info.max] for own in edges.values()], "array<double>")
-    edge = F.get(F.get(upper_ends, index), last_left_bin)
+    edge = F.when(index < len(texts), cut).otherwise(F.get(F.get(upper_ends, index - len(texts)), cut.cast("int")))
     nodes = saved.select("treeID", "nodeData.*").select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
-        F.when(splits, F.get(constant_array(edges, "string"), index)).alias("feature"),
+        F.when(splits, F.get(constant_array([*texts, *edges], "string"), index)).alias("feature"),
         F.when(splits, edge).otherwise(0.0).alias("threshold"),
         F.when(splits, F.col("leftChild")).otherwise(-1).alias("left_no"),
         F.when(splits, F.col("rightChild")).otherwise(-1).alias("right_no"),

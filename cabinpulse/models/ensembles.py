@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 class Model(Protocol):
@@ -28,13 +30,22 @@ class Bag:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         scored, names = _side_by_side(rows, self.members, name)
-        return scored.withColumn(name, sum(map(F.col, names)) / len(names)).drop(*names)
-
-    def score_out_of_fold(self, rows: DataFrame, name: str) -> DataFrame:
-        """Give each training row the estimate of the member that never saw its ``fold``; null if all saw it."""
-        scored, names = _side_by_side(rows, self.members, name)
-        unseen = F.coalesce(*[F.when(F.col("fold") == fold, F.col(own)) for fold, own in enumerate(names)])
-        return scored.withColumn(name, unseen).drop(*names)
+        if isinstance(scored.schema[names[0]].dataType, ArrayType):
+            mean = F.transform(names[0], lambda _, number: sum(F.col(own)[number] for own in names) / len(names))
+        else:
+            mean = sum(map(F.col, names)) / len(names)
+        return scored.withColumn(name, mean).drop(*names)
+
+
+def out_of_fold(rows: DataFrame, bags: Mapping[str, Bag]) -> DataFrame:
+    """The held-out training rows, with a column per bag: the estimate of its member that never saw their ``fold``."""
+    folds = []
+    for fold, members in enumerate(zip(*[bag.members for bag in bags.values()])):
+        own = rows.where(F.col("fold") == fold)
+        for name, member in zip(bags, members):
+            own = member.score(own, name)
+        folds.append(own)
+    return reduce(DataFrame.union, folds)
 
 
 @dataclass(frozen=True)

@@ -3,13 +3,15 @@
 All trees grow together, one level per pass over the cells. For each leaf a few features and one cut in
 each are drawn; the tasks sum up what falls left of every cut; the leaf takes the best of them. What is
 shuffled and collected is two numbers per cut, whatever the size of the data.
+
+Categories are cut in the order of their mean labels, in which the best of all their divisions is one cut.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabinpulse.models.features import FeatureSpace
 from cabinpulse.models.trees import MAX_NODES, Trees
 from cabinpulse.session import ship_package
 from cabinpulse.sizing import TooLargeError
@@ -28,29 +31,32 @@ class ExtraTrees:
     """Trees over the ``bins`` column. Their estimate is the mean of their leaves' mean labels."""
 
     trees: Trees
+    ranks: np.ndarray  # For each feature and bin, its place in the order that cuts refer to.
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         ship_package(rows.sparkSession)
-        shared = rows.sparkSession.sparkContext.broadcast(self.trees)
+        shared = rows.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
         def mean_leaf_value(bins: pa.Array) -> pa.Array:
-            return pa.array(shared.value.mean_value(_matrix(bins)))
+            return pa.array(shared.value.trees.mean_value(_matrix(bins, shared.value.ranks)))
 
         return rows.withColumn(name, mean_leaf_value("bins"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         content = io.BytesIO()
-        np.savez_compressed(content, **asdict(self.trees))
+        np.savez_compressed(content, ranks=self.ranks, **asdict(self.trees))
         files.write_bytes(spark, f"{path}/trees.npz", content.getvalue())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ExtraTrees:
-        return cls(Trees(**np.load(io.BytesIO(files.read_bytes(spark, f"{path}/trees.npz")))))
+        arrays = dict(np.load(io.BytesIO(files.read_bytes(spark, f"{path}/trees.npz"))))
+        ranks = arrays.pop("ranks")
+        return cls(Trees(**arrays), ranks)
 
 
 def grow_extra_trees(
-    cells: DataFrame, bin_counts: Sequence[int], n_trees: int, max_depth: int, min_leaf_weight: float, seed: int
+    cells: DataFrame, space: FeatureSpace, n_trees: int, max_depth: int, min_leaf_weight: float, seed: int
 ) -> ExtraTrees:
     """Grow trees on cached cells of ``bins``, ``label`` and ``weight``.
 
@@ -63,6 +69,7 @@ def grow_extra_trees(
     random = np.random.default_rng(seed)
     sums = cells.selectExpr("bins", "double(weight) AS weight", "weight * label AS total")
     whole = np.array(sums.agg(F.sum("weight"), F.sum("total")).first())
+    bin_counts, ranks = space.bin_counts, _ranks(sums, space, whole[1] / whole[0])
 
     # Per node: its weight and label total, and the lowest and highest bin that it can hold in each feature.
     held = np.tile(whole, (n_trees, 1))
@@ -71,7 +78,7 @@ def grow_extra_trees(
     trees = Trees(roots, roots * 0, np.zeros(n_trees), np.stack([roots, roots], axis=1), held[:, 1] / held[:, 0], 0)
     for _ in range(max_depth):
         features, cuts = _draw_cuts(box, random)
-        left = _sums_left_of_cuts(sums, trees, features, cuts)
+        left = _sums_left_of_cuts(sums, ExtraTrees(trees, ranks), features, cuts)
         sides = np.stack([left, held[:, None] - left], axis=2)
         allowed = (sides[..., 0] >= min_leaf_weight).all(axis=2)
         purity = (sides[..., 1] ** 2 / np.maximum(sides[..., 0], min_leaf_weight)).sum(axis=2)
@@ -82,11 +89,24 @@ def grow_extra_trees(
         held = np.concatenate([held, sides[parents, best].reshape(-1, 2)])
         box = np.concatenate([box, _child_boxes(box[parents], feature, cut)])
         trees = _with_splits(trees, parents, feature, cut, held[:, 1] / held[:, 0])
-    return ExtraTrees(trees)
+    return ExtraTrees(trees, ranks)
+
+
+def _ranks(sums: DataFrame, space: FeatureSpace, mean: float) -> np.ndarray:
+    """Numbers keep the order of their bins. Categories go by mean label, those without rows by the overall mean."""
+    ranks = np.tile(np.arange(max(space.bin_counts), dtype=np.float64), (len(space.features), 1))
+    codes = sums.select("weight", "total", F.posexplode(F.slice("bins", 1, len(space.categories))))
+    means = np.full(ranks.shape, mean)
+    for feature, code, own in codes.groupBy("pos", "col").agg(F.sum("total") / F.sum("weight")).collect():
+        means[feature, code] = own
+    for feature, n_codes in enumerate(space.code_counts):
+        ranks[feature, np.argsort(means[feature, :n_codes], kind="stable")] = np.arange(n_codes)
+    return ranks
 
 
-def _matrix(bins: pa.Array) -> np.ndarray:
-    return np.ascontiguousarray(bins.flatten().to_numpy().reshape(len(bins), -1).T, dtype=np.float64)
+def _matrix(bins: pa.Array, ranks: np.ndarray) -> np.ndarray:
+    by_feature = bins.flatten().to_numpy().reshape(len(bins), -1).T
+    return np.ascontiguousarray(np.take_along_axis(ranks, by_feature, axis=1))
 
 
 def _draw_cuts(box: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -98,17 +118,17 @@ def _draw_cuts(box: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray
     return features, random.integers(low, np.maximum(high, low + 1))
 
 
-def _sums_left_of_cuts(sums: DataFrame, trees: Trees, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def _sums_left_of_cuts(sums: DataFrame, model: ExtraTrees, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """The weight and label total left of each leaf's cuts: one pass. Inner nodes get zeros."""
-    shared = sums.sparkSession.sparkContext.broadcast((trees, features.T.copy(), cuts.T.copy()))
+    shared = sums.sparkSession.sparkContext.broadcast((model, features.T.copy(), cuts.T.copy()))
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grown, tried_features, tried_cuts = shared.value
         left = np.zeros((2, *tried_cuts.shape))
         for batch in batches:
-            matrix, rows = _matrix(batch["bins"]), np.arange(batch.num_rows)
+            matrix, rows = _matrix(batch["bins"], grown.ranks), np.arange(batch.num_rows)
             amounts = batch["weight"].to_numpy(), batch["total"].to_numpy()
-            for leaf in grown.leaves(matrix):
+            for leaf in grown.trees.leaves(matrix):
                 for candidate, (feature, cut) in enumerate(zip(tried_features, tried_cuts)):
                     goes_left = matrix.ravel()[feature[leaf] * len(rows) + rows] <= cut[leaf]
                     for tally, amount in zip(left, amounts):

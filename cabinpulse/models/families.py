@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator, Transformer, classification, regression
 from pyspark.ml.functions import vector_to_array
@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from cabinpulse.models.ensembles import Model
 from cabinpulse.models.extra_trees import ExtraTrees, grow_extra_trees
-from cabinpulse.models.linear import LinearModel, fit_ridge
-from cabinpulse.models.training_set import TrainingSet, bootstrap_pieces
-from cabinpulse.sizing import spread, tasks_for
+from cabinpulse.models.linear import AdditiveModel
+from cabinpulse.models.targets import BINARY, MULTICLASS, PROBLEM_TYPES, REGRESSION
+from cabinpulse.models.training_set import TrainingSet
 
-# Leaves keep at least this share of the training rows, so that their means are not noise.
-_LEAF_SHARE = 0.001
+# Leaves keep at least this many rows, however large the table is.
+_LEAF_ROWS = 3
 
 
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted MLlib model. Its estimate is the probability of label 1, or the predicted number."""
+    """A fitted MLlib model. Its estimate is a number, the probability of label 1, or that of each of more classes."""
 
     fitted: Transformer
 
@@ -36,70 +36,94 @@ class MllibModel:
         return cls(fitted.setPredictionCol("_output"))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        estimate = vector_to_array("_output")[1] if self.fitted.hasParam("probabilityCol") else F.col("_output")
+        estimate = F.col("_output")
+        if self.fitted.hasParam("probabilityCol"):
+            estimate = vector_to_array(estimate)[1] if self.fitted.numClasses == 2 else vector_to_array(estimate)
         return self.fitted.transform(rows).withColumn(name, estimate).drop("_output")
 
 
 def forest(training: TrainingSet, n_trees: int = 20, max_depth: int = 8) -> MllibModel:
-    estimator = classification.RandomForestClassifier if training.binary else regression.RandomForestRegressor
-    settings = {"numTrees": n_trees, "maxDepth": max_depth, "cacheNodeIds": True, **_tree_settings(training)}
-    pieces = training.for_mllib(bootstrap_pieces(training.cells, training.n_rows))
-    return MllibModel.fit(estimator(featureSubsetStrategy="sqrt" if training.binary else "all", **settings), pieces)
+    has_classes = training.target.n_classes > 0
+    kind = classification.RandomForestClassifier if has_classes else regression.RandomForestRegressor
+    estimator = kind(
+        numTrees=n_trees,
+        maxDepth=max_depth,
+        minInstancesPerNode=_LEAF_ROWS,
+        featureSubsetStrategy="sqrt" if has_classes else "all",
+        cacheNodeIds=True,
+        **_tree_settings(training),
+    )
+    return MllibModel.fit(estimator, _for_trees(training, training.rows))
 
 
-def boosted_trees(training: TrainingSet, n_trees: int = 10) -> MllibModel:
-    return MllibModel.fit(_boosting(training).setMaxIter(n_trees), training.for_mllib(training.cells))
+def boosted_trees(training: TrainingSet, n_trees: int = 10, max_depth: int = 3, step: float = 0.5) -> MllibModel:
+    estimator = _boosting(training, max_depth, step).setMaxIter(n_trees)
+    return MllibModel.fit(estimator, _for_trees(training, training.cells))
 
 
-def boosted_trees_until_no_gain(training: TrainingSet, watched_fold: int, max_trees: int = 50) -> MllibModel:
+def boosted_trees_until_no_gain(
+    training: TrainingSet, watched_fold: int, max_trees: int = 50, max_depth: int = 3, step: float = 0.5
+) -> MllibModel:
     """Boost on the other folds until the loss on ``watched_fold`` stops improving, but keep at least two trees."""
-    estimator = _boosting(training).setParams(maxIter=max_trees, validationIndicatorCol="watched", validationTol=0.001)
-    cells = training.for_mllib(training.cells).withColumn("watched", F.col("fold") == watched_fold)
+    estimator = _boosting(training, max_depth, step)
+    estimator.setParams(maxIter=max_trees, validationIndicatorCol="watched", validationTol=0.001)
+    cells = _for_trees(training, training.cells).withColumn("watched", F.col("fold").eqNullSafe(watched_fold))
     model = MllibModel.fit(estimator, cells)
-    return model if model.fitted.getNumTrees >= 2 else boosted_trees(training.without(watched_fold), n_trees=2)
+    return model if model.fitted.getNumTrees >= 2 else boosted_trees(training.without(watched_fold), 2, max_depth, step)
 
 
 def extra_trees(training: TrainingSet, n_trees: int = 32, max_depth: int = 10) -> ExtraTrees:
-    min_leaf_weight = max(_LEAF_SHARE * training.n_rows, 1)
-    bin_counts = training.space.bin_counts
-    return grow_extra_trees(training.cells, bin_counts, n_trees, max_depth, min_leaf_weight, training.seed)
+    return grow_extra_trees(training.cells, training.space, n_trees, max_depth, _LEAF_ROWS, training.seed)
 
 
-def linear(training: TrainingSet) -> LinearModel:
+def linear(training: TrainingSet, penalty: float = 1e-5, lasso_share: float = 0.0) -> Model:
     """Logistic or least-squares regression on category indicators and standardised numbers."""
-    return fit_ridge(training.cells, training.space.scaled_terms, logistic=training.binary)
+    kind = classification.LogisticRegression if training.target.n_classes else regression.LinearRegression
+    estimator = kind(featuresCol="scaled", regParam=penalty, elasticNetParam=lasso_share, tol=1e-5, maxIter=60)
+    rows = training.space.with_scaled(training.rows)
+    # Told that there are two classes and shown only the first, MLlib would always predict the second.
+    fitted = estimator.fit(training.for_mllib(rows) if training.target.n_classes > 2 else rows)
+    return AdditiveModel.of(fitted, training.space.code_counts, training.target.n_classes)
 
 
 def neural_net(training: TrainingSet, n_hidden: int = 12, max_passes: int = 50) -> MllibModel:
-    """A network with one hidden layer. MLlib's takes no weights, so it learns from the rows, not the cells."""
-    layers = [len(training.space.scaled_terms), n_hidden, 2]
+    """A network with one hidden layer."""
+    layers = [training.space.n_scaled, n_hidden, training.target.n_classes]
     estimator = classification.MultilayerPerceptronClassifier(
-        featuresCol="scaled", layers=layers, maxIter=max_passes, tol=1e-4, seed=training.seed
+        featuresCol="scaled", layers=layers, maxIter=max_passes, tol=1e-6, seed=training.seed
     )
-    rows = spread(training.rows.select("bins", "label"), tasks_for(training.rows.sparkSession, training.n_rows))
-    return MllibModel.fit(estimator, training.for_mllib(rows))
+    return MllibModel.fit(estimator, training.for_mllib(training.space.with_scaled(training.rows)))
 
 
 def _tree_settings(training: TrainingSet) -> dict[str, Any]:
-    return {
-        "featuresCol": "ordinal",
-        "weightCol": "weight",
-        "maxBins": max(training.space.bin_counts),
-        "minWeightFractionPerNode": _LEAF_SHARE,
-        "seed": training.seed,
-    }
-
-
-def _boosting(training: TrainingSet) -> Estimator:
-    estimator = classification.GBTClassifier if training.binary else regression.GBTRegressor
-    return estimator(maxDepth=3, stepSize=0.5, **_tree_settings(training))
-
-
-FAMILIES: dict[str, Callable[[TrainingSet], Model]] = {
-    "boosted_trees": boosted_trees,
-    "forest": forest,
-    "extra_trees": extra_trees,
-    "linear": linear,
-    "neural_net": neural_net,
+    n_bins = max(training.space.bin_counts)
+    return {"featuresCol": "coded", "weightCol": "weight", "maxBins": n_bins, "seed": training.seed}
+
+
+def _for_trees(training: TrainingSet, table: DataFrame) -> DataFrame:
+    """MLlib refuses a feature with more codes than the table has rows, so a table that small gets weightless ones."""
+    n_codes = max(training.space.code_counts, default=0)
+    if table.limit(n_codes).count() < n_codes:
+        no_bins = f"array_repeat(0, {len(training.space.features)}) AS bins"
+        filler = table.sparkSession.range(n_codes, numPartitions=1).selectExpr(no_bins, "0D AS label", "0 AS weight")
+        table = table.unionByName(filler, allowMissingColumns=True)
+    return training.for_mllib(training.space.with_coded(table))
+
+
+def _boosting(training: TrainingSet, max_depth: int, step: float) -> Estimator:
+    kind = classification.GBTClassifier if training.target.n_classes else regression.GBTRegressor
+    return kind(maxDepth=max_depth, stepSize=step, **_tree_settings(training))
+
+
+class Family(NamedTuple):
+    fit: Callable[..., Model]
+    problem_types: Sequence[str]
+
+
+FAMILIES = {
+    "boosted_trees": Family(boosted_trees, (BINARY, REGRESSION)),
+    "forest": Family(forest, PROBLEM_TYPES),
+    "extra_trees": Family(extra_trees, (BINARY, REGRESSION)),
+    "linear": Family(linear, PROBLEM_TYPES),
+    "neural_net": Family(neural_net, (BINARY, MULTICLASS)),
 }
-CLASSIFIERS_ONLY = ("neural_net",)

@@ -1,28 +1,37 @@
-"""What the models see of a row: each feature as one of a few bins, learned from training rows alone."""
+"""What the models see of a row, learned from training rows alone.
+
+Every training category has a code of its own. Trees search their cuts among quantile bins of each
+number, while linear models and networks get the numbers themselves.
+"""
 
 from __future__ import annotations
 
 import math
 import statistics
-from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
-from cabinpulse.functions.columns import as_category, constant_array, require_columns, text_columns
+from cabinpulse.functions.columns import as_category, named, require_columns, text_columns
 from cabinpulse.operators.binning import with_bins
-from cabinpulse.operators.encoding import count_categories, most_frequent
+from cabinpulse.operators.encoding import count_categories
 from cabinpulse.operators.quantiles import rounded_quantiles
 from cabinpulse.operators.reshape import melt_numbered
 from cabinpulse.schema import DOUBLE
+from cabinpulse.scratch import cached
+from cabinpulse.sizing import TooLargeError, measured_bytes
+
+# The categories are part of every model of a search. Beyond this size the search stops; it never leaves one out.
+MAX_CATEGORY_BYTES = 128 << 20
 
-# A text rarer than this shares one bin with all other rare and unseen ones.
-_RARE_SHARE = 0.002
+# A number further than this many interdecile ranges outside the deciles is taken for a mistake, and pulled in.
+_OUTLIER_RANGES = 3
 
 
 def quantile_knots(rows: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
@@ -39,89 +48,115 @@ def bin_edges(knots: Iterable[float]) -> list[float]:
     return sorted(set(map(float, knots))) or [0.0]
 
 
+def nominal(codes: Column, name: str, n_values: int) -> Column:
+    """Tell MLlib how many values a coded column has, which saves it a pass and holds even if some are absent."""
+    return codes.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The frequent categories of each text feature; the bin edges and standardised bin centres of each number."""
+    """All categories of each text feature; the bin edges of each number, and its limits, mean and deviation."""
 
+    features: list[str]
     categories: dict[str, list[str]]
     edges: dict[str, list[float]]
-    centres: dict[str, list[float]]
+    scales: dict[str, list[float | None]]
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], n_bins: int) -> FeatureSpace:
         require_columns(train, features, "Feature")
         texts = [name for name in features if name in text_columns(train)]
         numbers = [name for name in features if name not in texts]
-        categories, knots = in_parallel(
-            train.sparkSession,
-            [partial(_frequent_categories, train, texts, n_bins), partial(quantile_knots, train, numbers, 2 * n_bins)],
-        )
-        # Every second knot ends a bin; the others lie in the middle of one.
-        edges = {name: bin_edges(values[1::2]) for name, values in knots.items()}
-        return cls(categories, edges, {name: _centres(knots[name], edges[name]) for name in numbers})
+        steps = [partial(_all_categories, train, texts), partial(quantile_knots, train, numbers, n_bins)]
+        categories, knots = in_parallel(train.sparkSession, steps)
+        edges = {name: bin_edges(knots[name]) for name in numbers}
+        return cls(list(features), categories, edges, {name: _scale(knots[name]) for name in numbers})
 
     @property
-    def features(self) -> list[str]:
-        return [*self.categories, *self.edges]
+    def code_counts(self) -> list[int]:
+        """The number of codes of each text feature. The last code is that of texts which training never saw."""
+        return [len(known) + 1 for known in self.categories.values()]
 
     @property
     def bin_counts(self) -> list[int]:
-        texts = [len(known) + 1 for known in self.categories.values()]
-        return texts + [len(edges) + 2 for edges in self.edges.values()]
+        return self.code_counts + [len(edges) + 2 for edges in self.edges.values()]
 
     @property
-    def scaled_terms(self) -> list[str]:
-        """As SQL over ``bins``: an indicator for each text bin but the most frequent, and each number standardised."""
-        indicators = [
-            f"double(bins[{index}] = {place})"
-            for index, known in enumerate(self.categories.values())
-            for place in (0, *range(2, len(known) + 1))
-        ]
-        numbers = [
-            f"array({', '.join(f'{centre!r}D' for centre in centres)})[bins[{index}]]"
-            for index, centres in enumerate(self.centres.values(), len(self.categories))
-        ]
-        return indicators + numbers
+    def n_scaled(self) -> int:
+        return sum(map(len, self.categories.values())) + 2 * len(self.scales)
 
     def with_bins(self, rows: DataFrame) -> DataFrame:
-        """Add ``bins``, a row's bin in every feature. Bin 0 of a text feature holds the rare and unseen texts."""
-        texts = [
-            F.array_position(constant_array(known, "string"), as_category(name)).cast("int")
-            for name, known in self.categories.items()
-        ]
-        return with_bins(rows, self.edges).withColumn("bins", F.concat(F.array(*texts), "bins"))
+        """Add ``bins``, the codes of the texts and then the bins of the numbers, and the standardised ``numbers``."""
+        texts, codes = ([f"_{kind}_{index}" for index in range(len(self.categories))] for kind in ("text", "code"))
+        if self.categories:
+            indexer = StringIndexerModel.from_arrays_of_labels(list(self.categories.values()), texts, codes, "keep")
+            rows = indexer.transform(rows.withColumns(dict(zip(texts, map(as_category, self.categories)))))
+        numbers = [part for name, scale in self.scales.items() for part in _standardised(name, *scale)]
+        # The indexer gives unseen texts some number beyond the known ones.
+        dense = [F.least(code, F.lit(n_codes - 1)) for code, n_codes in zip(codes, self.code_counts)]
+        added = {
+            "bins": F.concat(F.array(*dense).cast("array<int>"), "bins"),
+            "numbers": F.array(*numbers).cast("array<double>"),
+        }
+        return with_bins(rows, self.edges).withColumns(added).drop(*texts, *codes)
+
+    def with_coded(self, binned: DataFrame) -> DataFrame:
+        """Add the vector ``coded`` for trees, which may then split a text's categories into any two sets."""
+        n_texts = len(self.categories)
+        kinds = {
+            "nominal": [{"idx": index, "num_vals": n_codes} for index, n_codes in enumerate(self.code_counts)],
+            "numeric": [{"idx": index} for index in range(n_texts, len(self.features))],
+        }
+        described = {"attrs": {kind: own for kind, own in kinds.items() if own}, "num_attrs": len(self.features)}
+        return binned.select("*", array_to_vector("bins").alias("coded", metadata={"ml_attr": described}))
+
+    def with_scaled(self, binned: DataFrame) -> DataFrame:
+        """Add the sparse vector ``scaled``: an indicator per category, and each number with a flag for its absence."""
+        codes, indicators = ([f"_{kind}_{n}" for n in range(len(self.categories))] for kind in ("code", "indicators"))
+        numbers = [f"_scaled_{index}" for index in range(2 * len(self.scales))]
+        parts = binned.select(
+            "*",
+            *[nominal(F.col("bins")[index], codes[index], n) for index, n in enumerate(self.code_counts)],
+            *[F.col("numbers")[index].alias(name) for index, name in enumerate(numbers)],
+        )
+        if self.categories:
+            parts = OneHotEncoder(inputCols=codes, outputCols=indicators).fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=indicators + numbers, outputCol="scaled")
+        return assembler.transform(parts).drop(*codes, *indicators, *numbers)
 
     def with_vectors(self, binned: DataFrame) -> DataFrame:
-        """Add the vectors that follow from ``bins``: ``ordinal`` for trees and ``scaled`` for networks."""
-        scaled = F.expr(f"array({', '.join(self.scaled_terms)})")
-        return binned.withColumns({"ordinal": array_to_vector("bins"), "scaled": array_to_vector(scaled)})
+        return self.with_scaled(self.with_coded(binned))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add everything that any model needs. Spark computes only the columns that are used."""
         return self.with_vectors(self.with_bins(rows))
 
 
-def _frequent_categories(train: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[str]]:
-    top, categories = most_frequent(count_categories(train, features), limit), {}
-    for name in features:
-        enough = _RARE_SHARE * sum(row.n_rows for row in top[name])
-        categories[name] = [row.category for row in top[name] if row.n_rows >= enough]
+def _all_categories(train: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+    categories = {name: [] for name in features}
+    with cached(count_categories(train, features)) as counts:
+        if measured_bytes(counts) > MAX_CATEGORY_BYTES:
+            raise TooLargeError(f"The categories of {features} take more than {MAX_CATEGORY_BYTES:,} bytes")
+        for feature, category, _ in sorted(counts.collect()):
+            categories[feature].append(category)
     return categories
 
 
-def _centres(knots: Sequence[float], edges: Sequence[float]) -> list[float]:
-    """A typical standardised value for each bin, and 0, the mean, for the bin of missing values."""
+def _scale(knots: Sequence[float]) -> list[float | None]:
+    """A number's lower and upper limit, if it has a spread to judge them by, and its mean and deviation."""
     if len(set(knots)) < 2:
-        return [0.0] * (len(edges) + 2)
-    tamed, members = _without_outliers(knots), [[] for _ in range(len(edges) + 1)]
-    for knot, value in zip(knots, tamed):
-        members[bisect_left(edges, knot)].append(value)
-    mean, deviation = statistics.mean(tamed), statistics.pstdev(tamed)
-    return [(statistics.median(inside or tamed[-1:]) - mean) / deviation for inside in members] + [0.0]
-
-
-def _without_outliers(knots: Sequence[float]) -> Sequence[float]:
-    """Pull in the knots far beyond the outer deciles. A few absurd values would otherwise make all others alike."""
+        return [None, None, knots[0] if knots else 0.0, 1.0]
     low, *_, high = statistics.quantiles(knots, n=10, method="inclusive")
-    reach = high - low
-    return [min(max(knot, low - reach), high + reach) for knot in knots] if reach > 0 else knots
+    limits = [None, None]
+    if low < high:
+        limits = [low - _OUTLIER_RANGES * (high - low), high + _OUTLIER_RANGES * (high - low)]
+        knots = [min(max(knot, limits[0]), limits[1]) for knot in knots]
+    return [*limits, statistics.mean(knots), statistics.pstdev(knots)]
+
+
+def _standardised(name: str, low: float | None, high: float | None, mean: float, deviation: float) -> list[Column]:
+    """The number in deviations from its mean, or 0 if it is missing or infinite, and a flag for that case."""
+    value = named(name).cast("double")
+    is_known = F.coalesce(F.abs(value) < math.inf, F.lit(False))
+    tamed = F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return [F.when(is_known, (tamed - mean) / deviation).otherwise(0.0), (~is_known).cast("double")]

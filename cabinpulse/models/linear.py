@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+import numpy as np
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.columns import is_complete, nan_to_null, weighted_sum
-from cabinpulse.models.training_set import with_known_target
+from cabinpulse.functions.columns import constant_array, is_complete, nan_to_null, weighted_sum
+from cabinpulse.functions.statistics import softmax
+from cabinpulse.models.targets import Target
 from cabinpulse.schema import FEATURES, LABEL, NUMERIC_FEATURES
 from cabinpulse.scratch import cached
 from cabinpulse.sizing import only_record
@@ -42,6 +44,44 @@ class LinearModel:
         return rows.withColumn(name, 1 / (1 + F.exp(-total)) if self.logistic else total)
 
 
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A linear model of ``bins`` and ``numbers``. A category's effect is looked up, however many there are.
+
+    Each field has one entry per output: a single one, or for more than two classes one each.
+    """
+
+    intercepts: list[float]
+    effects: list[list[list[float]]]
+    slopes: list[list[float]]
+    logistic: bool
+
+    @classmethod
+    def of(cls, fitted: Transformer, code_counts: Sequence[int], n_classes: int) -> AdditiveModel:
+        """Read an MLlib model of the vector ``scaled``. The code of unseen texts has no effect."""
+        if n_classes:
+            intercepts, matrix = fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray()
+        else:
+            intercepts, matrix = [fitted.intercept], fitted.coefficients.toArray()[None]
+        parts = [np.split(row, np.cumsum(np.subtract(code_counts, 1), dtype=int)) for row in matrix]
+        effects = [[[*own.tolist(), 0.0] for own in texts] for *texts, _ in parts]
+        return cls(intercepts, effects, [numbers.tolist() for *_, numbers in parts], n_classes > 0)
+
+    def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
+        effects = constant_array(self.effects, "array<array<double>>")
+        slopes = constant_array(self.slopes, "array<double>")
+
+        def total(intercept: Column, output: Column) -> Column:
+            texts = [effects[output][index][F.col("bins")[index]] for index in range(len(self.effects[0]))]
+            numbers = [slopes[output][index] * F.col("numbers")[index] for index in range(len(self.slopes[0]))]
+            return sum(texts + numbers, intercept)
+
+        if len(self.intercepts) == 1:
+            only = total(F.lit(self.intercepts[0]), F.lit(0))
+            return rows.withColumn(name, 1 / (1 + F.exp(-only)) if self.logistic else only)
+        return rows.withColumn(name, softmax(F.transform(constant_array(self.intercepts, "double"), total)))
+
+
 def fit_ridge(table: DataFrame, terms: Sequence[str], logistic: bool) -> LinearModel:
     """Fit ``label`` on rows that have a ``weight``. A slight ridge penalty tames collinear and rare terms."""
     estimator = (LogisticRegression if logistic else LinearRegression)(weightCol="weight", regParam=1e-4, tol=1e-5)
@@ -58,7 +98,7 @@ def fit_maximum_likelihood(train: DataFrame, target: str = LABEL) -> LinearModel
     Newton's method reaches full precision in about six passes, where L-BFGS would need dozens. A term
     that never varies would make its equations singular; it says nothing, and is left out.
     """
-    with cached(with_all_numbers(with_known_target(train, target)).select("label", *FEATURES)) as rows:
+    with cached(with_all_numbers(Target(target).labelled(train)).select("label", *FEATURES)) as rows:
         checks = ", ".join(f"min({term}) < max({term})" for term in READABLE_TERMS)
         varies = only_record(rows.selectExpr(f"array({checks}) AS varies"))["varies"]
         terms = [term for term, kept in zip(READABLE_TERMS, varies) if kept]

@@ -1,15 +1,16 @@
-"""A fitted model together with its feature space: what a search leaves behind for serving."""
+"""A fitted model together with its feature space, and the folder in which a search keeps its models."""
 
 from __future__ import annotations
 
-import logging
 import time
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.ml import classification, regression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.functions.columns import named
@@ -17,12 +18,11 @@ from cabinpulse.models.ensembles import Bag, Blend, Model, Stack
 from cabinpulse.models.extra_trees import ExtraTrees
 from cabinpulse.models.families import MllibModel
 from cabinpulse.models.features import FeatureSpace
-from cabinpulse.models.linear import LinearModel
-from cabinpulse.models.serving import MODEL_MISSING, READ_ERRORS, SCORED, ServedModel
+from cabinpulse.models.linear import AdditiveModel, LinearModel
+from cabinpulse.models.targets import Target
+from cabinpulse.schema import LABEL
 from cabinpulse.sources import files
 
-logger = logging.getLogger(__name__)
-
 MANIFEST = "predictor.json"
 
 _MLLIB_CLASSES = {
@@ -42,67 +42,112 @@ Part = MllibModel | ExtraTrees
 
 @dataclass(frozen=True)
 class Predictor:
-    """Scores rows that hold the plain feature columns, missing values and unseen texts included.
-
-    ``purpose`` says what it was fitted for: its problem type, label column and metric.
-    """
+    """Scores rows that hold the plain feature columns, missing values and unseen texts included."""
 
     name: str
     space: FeatureSpace
     model: Model
-    purpose: dict[str, str] = field(default_factory=dict)
+    target: Target = Target(LABEL)
+    eval_metric: str | None = None
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         return self.model.score(self.space.encode(rows), name).select(*map(named, rows.columns), name)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Make this the predictor of ``folder``, in place of an earlier one.
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` in the target's own terms, and for a class its ``probability``."""
+        return self.score(rows, "_estimate").withColumns(self.target.outcome(F.col("_estimate"))).drop("_estimate")
+
+    def save(self, spark: SparkSession, folder: str) -> ModelFolder:
+        """Make this the predictor of ``folder``, in place of an earlier one."""
+        return ModelFolder.save(spark, folder, self, {self.name: self.model}, {})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, name: str | None = None) -> Predictor:
+        """The folder's predictor, or another of its models."""
+        stored = ModelFolder.open(spark, folder)
+        name = name or stored.chosen
+        return cls(name, stored.space, stored.models([name])[name], stored.target, stored.eval_metric)
+
+
+@dataclass(frozen=True)
+class ModelFolder:
+    """The saved models of one search, one of which is ``chosen`` as its predictor.
+
+    Each save starts in a clean subfolder, and the manifest is switched to it last. Until then the
+    earlier models keep serving, and none of their files can end up among the new ones.
+    """
 
-        Each save starts in a clean subfolder, and the manifest is switched to it last. Until then the
-        earlier predictor keeps serving, and none of its files can end up in the new one.
-        """
-        version, parts = f"version-{time.time_ns()}", []
-        outline = _outline(self.model, parts)
-        saves = [partial(_save_part, spark, part, f"{folder}/{version}/{n}") for n, part in enumerate(parts)]
+    spark: SparkSession
+    path: str
+    manifest: Mapping[str, Any]
+
+    @classmethod
+    def save(
+        cls, spark: SparkSession, path: str, chosen: Predictor, models: Mapping[str, Model], facts: Mapping[str, Any]
+    ) -> ModelFolder:
+        version, parts = f"version-{time.time_ns()}", {}
+        outlines = {name: _outline(model, parts) for name, model in models.items()}
+        saves = [partial(_save_part, spark, part, f"{path}/{version}/{number}") for number, part in parts.values()]
         manifest = {
-            "name": self.name,
-            "purpose": self.purpose,
+            "chosen": chosen.name,
+            "target": asdict(chosen.target),
+            "eval_metric": chosen.eval_metric,
             "version": version,
             "parts": in_parallel(spark, saves),
-            "model": outline,
-            "space": asdict(self.space),
+            "facts": facts,
+            "models": outlines,
+            "space": asdict(chosen.space),
         }
-        files.write_json(spark, f"{folder}/{MANIFEST}", manifest)
+        # With a manifest of its own, the version stays loadable after later ones have replaced it.
+        files.write_json(spark, f"{path}/{version}/{MANIFEST}", manifest | {"version": "."})
+        return cls(spark, path, manifest).choose(chosen.name)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Predictor:
-        manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
-        stored = f"{folder}/{manifest['version']}"
-        loads = [partial(_load_part, spark, kind, f"{stored}/{n}") for n, kind in enumerate(manifest["parts"])]
-        model = _assemble(manifest["model"], in_parallel(spark, loads))
-        return cls(manifest["name"], FeatureSpace(**manifest["space"]), model, manifest["purpose"])
+    def open(cls, spark: SparkSession, path: str) -> ModelFolder:
+        return cls(spark, path, files.read_json(spark, f"{path}/{MANIFEST}"))
 
+    def choose(self, name: str) -> ModelFolder:
+        changed = replace(self, manifest={**self.manifest, "chosen": name})
+        files.write_json(self.spark, f"{self.path}/{MANIFEST}", changed.manifest)
+        return changed
 
-def has_predictor(spark: SparkSession, folder: str) -> bool:
-    return files.exists(spark, f"{folder}/{MANIFEST}")
+    def models(self, names: Iterable[str] | None = None) -> dict[str, Model]:
+        """Load the named models, or all. A part that several share is read once."""
+        outlines, needed = {name: self.manifest["models"][name] for name in names or self.manifest["models"]}, set()
+        for outline in outlines.values():
+            _assemble(outline, needed.add)
+        kinds = self.manifest["parts"]
+        loads = [partial(_load_part, self.spark, kinds[number], f"{self.version_path}/{number}") for number in needed]
+        parts = dict(zip(needed, in_parallel(self.spark, loads)))
+        return {name: _assemble(outline, parts.get) for name, outline in outlines.items()}
+
+    @property
+    def version_path(self) -> str:
+        return f"{self.path}/{self.manifest['version']}"
 
+    @property
+    def chosen(self) -> str:
+        return self.manifest["chosen"]
 
-def describe_predictor(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """What the prediction service tells about the predictor in ``folder``."""
-    manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
-    features = FeatureSpace(**manifest["space"]).features
-    details = {**manifest["purpose"], "model_path": folder, "feature_count": len(features), "features": features}
-    return {"loaded": True, "model_name": manifest["name"], "model_type": "search", **details}
+    @property
+    def facts(self) -> Mapping[str, Any]:
+        return self.manifest["facts"]
 
+    @property
+    def eval_metric(self) -> str | None:
+        return self.manifest["eval_metric"]
 
-def serve_predictor(spark: SparkSession, folder: str) -> ServedModel:
-    """Load a search's predictor for serving. An absent or damaged one gives a status, not an error."""
-    try:
-        predictor = Predictor.load(spark, folder)
-    except READ_ERRORS as error:
-        logger.warning("No predictor could be loaded from %s: %s", folder, error)
-        return ServedModel(MODEL_MISSING)
-    return ServedModel(SCORED, predictor.name, predictor).for_features(predictor.space.features)
+    @property
+    def space(self) -> FeatureSpace:
+        return FeatureSpace(**self.manifest["space"])
+
+    @property
+    def target(self) -> Target:
+        return Target(**self.manifest["target"])
+
+
+def has_predictor(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/{MANIFEST}")
 
 
 def _save_part(spark: SparkSession, part: Part, path: str) -> str:
@@ -117,8 +162,8 @@ def _load_part(spark: SparkSession, kind: str, path: str) -> Part:
     return ExtraTrees.load(spark, path) if kind == ExtraTrees.__name__ else MllibModel(_MLLIB_CLASSES[kind].load(path))
 
 
-def _outline(model: Model, parts: list[Part]) -> dict[str, Any]:
-    """How a model is put together, as JSON. Its parts are appended to ``parts`` and named by number."""
+def _outline(model: Model, parts: dict[int, tuple[int, Part]]) -> dict[str, Any]:
+    """How a model is put together, as JSON. Its parts are entered in ``parts``, each once, and named by number."""
     inner = partial(_outline, parts=parts)
     match model:
         case Bag(members):
@@ -129,12 +174,14 @@ def _outline(model: Model, parts: list[Part]) -> dict[str, Any]:
             return {"stack": [inner(member) for member in members], "top": inner(top)}
         case LinearModel():
             return {"linear": asdict(model)}
-    parts.append(model)
-    return {"part": len(parts) - 1}
+        case AdditiveModel():
+            return {"additive": asdict(model)}
+    number, _ = parts.setdefault(id(model), (len(parts), model))
+    return {"part": number}
 
 
-def _assemble(outline: dict[str, Any], parts: list[Part]) -> Model:
-    inner = partial(_assemble, parts=parts)
+def _assemble(outline: dict[str, Any], part: Callable[[int], Part | None]) -> Model:
+    inner = partial(_assemble, part=part)
     match outline:
         case {"bag": members}:
             return Bag([inner(member) for member in members])
@@ -144,4 +191,6 @@ def _assemble(outline: dict[str, Any], parts: list[Part]) -> Model:
             return Stack([inner(member) for member in members], inner(top))
         case {"linear": fields}:
             return LinearModel(**fields)
-    return parts[outline["part"]]
+        case {"additive": fields}:
+            return AdditiveModel(**fields)
+    return part(outline["part"])

@@ -1,15 +1,19 @@
-"""The store of saved forests: a folder with the tables ``saved_models`` and ``forest_nodes``.
+"""The model store: a folder with the tables ``saved_models`` and ``forest_nodes``.
 
 The newest save, by ``saved_at`` and then ``model_id``, is the one in use. An older one never steps in.
-A save lists its category codes itself. Only if they are too many to broadcast do they go to ``forest_codes``.
+A save is a forest, or points to the winner of a search in its model folder. A forest lists its category
+codes itself, unless they are too many for one row and go to ``forest_codes``; ``Registry.codes`` reads both.
+
+The tables only grow, and a save's own row comes last. So a stop at any moment leaves the old model in use.
 """
 
+from __future__ import annotations
+
 import logging
 import time
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
-from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
@@ -17,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
+from cabinpulse.models.ensembles import Model
 from cabinpulse.models.forest import Forest, ForestWithCodeTable
+from cabinpulse.models.predictor import ModelFolder, Predictor
 from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS
 from cabinpulse.schema import DOUBLE, INT, LONG, TEXT, TIME, struct
-from cabinpulse.sizing import TooLargeError, collect_at_most, fits_broadcast, small_table
+from cabinpulse.sizing import broadcast_bytes, collect_at_most, fits_broadcast, only_record, small_table
 from cabinpulse.sources import files
-from cabinpulse.sources.tables import read_table, table_path, write_parquet
+from cabinpulse.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
@@ -49,15 +55,17 @@ FOREST_NODES = struct(
     right_no=INT,
     p_satisfied=DOUBLE,
 )
+FOREST_CODES = struct(model_id=LONG, feature=TEXT, category=TEXT, code=LONG)
+_TABLES = {"forest_codes": FOREST_CODES, "forest_nodes": FOREST_NODES, "saved_models": SAVED_MODELS}
+
+FOREST, SEARCH_WINNER = "forest", "search_winner"
 
 # What the service shows for a save without a name or path, and the folder that it runs in.
 DEFAULT_MODEL_NAME = "automl"
 DEFAULT_MODEL_PATH = "models/automl"
 APPLICATION_ROOT = "/srv/app/"
 
-# The most saves, and nodes in all of them, that may be loaded side by side.
-MAX_SAVES = 1_000
-MAX_LOADED_NODES = 4 * MAX_NODES
+_SAVES_PER_GROUP = 16
 
 Save = dict[str, Any]
 
@@ -70,44 +78,61 @@ class Registry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    @cached_property
+    @property
     def saves(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "saved_models", if_absent=SAVED_MODELS)
+        return self._table("saved_models")
 
-    @cached_property
+    @property
     def nodes(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "forest_nodes", if_absent=FOREST_NODES)
-
-    def newest(self) -> DataFrame:
-        """The save in use, as a table of at most one row."""
-        return self.saves.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)
-
-    def newest_save(self) -> Save | None:
-        row = self.newest().first()
-        return row.asDict(recursive=True) if row else None
-
-    def history(self) -> list[Save]:
-        """Every save, oldest first, provided that all of them could be loaded at once."""
-        if self.nodes.count() > MAX_LOADED_NODES:
-            raise TooLargeError(f"The models in {self.folder} have more than {MAX_LOADED_NODES:,} nodes together")
-        saves = collect_at_most(self.saves, MAX_SAVES, "saved models").to_pylist()
-        return sorted(saves, key=lambda save: (save["saved_at"], save["model_id"]))
-
-    def load(self, save: Save | None) -> Forest | ForestWithCodeTable:
+        return self._table("forest_nodes")
+
+    def newest(self, forests_only: bool = False) -> DataFrame:
+        """The save in use, or the last forest before it, as a table of at most one row."""
+        saves = self.saves.where(~F.col("model_type").eqNullSafe(SEARCH_WINNER)) if forests_only else self.saves
+        return saves.orderBy(F.desc("saved_at"), F.desc("model_id")).limit(1)
+
+    def newest_save(self, forests_only: bool = False) -> Save | None:
+        return next(iter(self._fetch(self.newest(forests_only))), None)
+
+    def in_groups(self, wanted: DataFrame) -> Iterator[list[Save]]:
+        """The saves whose ``model_id`` is in ``wanted``, a few at a time: as many as can be loaded side by side."""
+        chosen = self.saves.select("model_id").join(wanted.select("model_id").distinct(), "model_id", "semi")
+        sizes = chosen.join(self.nodes.groupBy("model_id").count(), "model_id", "left").fillna(0)
+        group = {}
+        for model_id, n_nodes in sizes.toLocalIterator():
+            if group and (len(group) == _SAVES_PER_GROUP or sum(group.values()) + n_nodes > MAX_NODES):
+                yield self._fetch(self.saves.where(F.col("model_id").isin(*group)))
+                group = {}
+            group[model_id] = n_nodes
+        yield self._fetch(self.saves.where(F.col("model_id").isin(list(group))))
+
+    def codes(self, save: Save | None) -> DataFrame:
+        """The ``feature``, ``category`` and ``code`` of every text that a save knows, wherever it keeps them."""
+        if save and save["model_type"] == SEARCH_WINNER:
+            known = ModelFolder.open(self.spark, save["model_path"]).space.categories
+            entries = [(name, category, code) for name in known for code, category in enumerate(known[name])]
+            return self.spark.createDataFrame(entries, FOREST_CODES[1:])
+        own = F.col("model_id") == (save["model_id"] if save else None)
+        apart = self._table("forest_codes").where(own).drop("model_id")
+        return self.saves.where(own).select(F.inline("category_codes")).unionByName(apart)
+
+    def load(self, save: Save | None) -> Model:
         if save is None:
             raise ModelUnavailableError(f"No model is saved in {self.folder}")
         if not save["readable"]:
             raise ModelUnavailableError(f"Model {save['model_id']} in {self.folder} is not readable")
+        if save["model_type"] == SEARCH_WINNER:
+            return Predictor.load(self.spark, save["model_path"], save["model_name"])
         own = F.col("model_id") == save["model_id"]
         nodes = collect_at_most(self.nodes.where(own).select(*NODE_COLUMNS), MAX_NODES, "nodes in one model")
-        if not save["category_codes"] and files.exists(self.spark, table_path(self.folder, "forest_codes")):
-            return ForestWithCodeTable.from_nodes(nodes, read_table(self.spark, self.folder, "forest_codes").where(own))
+        if not save["category_codes"]:
+            return ForestWithCodeTable.from_nodes(nodes, self.codes(save))
         codes = defaultdict(dict)
         for entry in save["category_codes"]:
             codes[entry["feature"]][entry["category"]] = entry["code"]
         return Forest.from_nodes(nodes, dict(codes))
 
-    def load_newest(self) -> Forest | ForestWithCodeTable:
+    def load_newest(self) -> Model:
         return self.load(self.newest_save())
 
     def describe(self, application_root: str = APPLICATION_ROOT) -> DataFrame:
@@ -128,34 +153,56 @@ class Registry:
             *[F.when(F.col("readable"), detail).alias(name) for name, detail in details.items()],
         )
 
-
-def save_forest(
-    folder: str, name: str, nodes: pa.Table, codes: DataFrame, features: Sequence[str], target: str
-) -> None:
-    """Make ``folder`` a registry that holds this forest alone.
-
-    The save is written last and under a new id, so a stop in between never pairs old codes with new trees.
-    """
-    spark, model_id = codes.sparkSession, time.time_ns()
-    codes, listed_codes = codes.select("feature", "category", "code"), []
-    if fits_broadcast(codes):
-        listed_codes = codes.toArrow().to_pylist()
-    else:
-        write_parquet(codes.withColumn("model_id", F.lit(model_id)), table_path(folder, "forest_codes"))
-    stored_nodes = spark.createDataFrame(nodes).select(F.lit(model_id).alias("model_id"), *NODE_COLUMNS)
-    write_parquet(stored_nodes.coalesce(1), table_path(folder, "forest_nodes"))
-    save = {
-        "model_id": model_id,
-        "saved_at": datetime.now(UTC).replace(tzinfo=None),
-        "readable": True,
-        "model_name": name,
-        "model_type": "forest",
-        "problem_type": "binary",
-        "label_column": target,
-        "eval_metric": "accuracy",
-        "model_path": folder,
-        "features": list(features),
-        "category_codes": listed_codes,
-    }
-    write_parquet(small_table(spark, [save], SAVED_MODELS), table_path(folder, "saved_models"))
-    logger.info("Saved model %d with %d nodes in %s", model_id, nodes.num_rows, folder)
+    def take_over(self, other: Registry) -> None:
+        """Copy the saves of another store that this one lacks."""
+        for table in _TABLES:
+            known = self._table(table).select("model_id").distinct()
+            self._append(table, other._table(table).join(known, "model_id", "anti"))
+
+    def add_forest(self, name: str, nodes: pa.Table, codes: DataFrame, features: Sequence[str], target: str) -> int:
+        """Make a forest the model in use, and return its id."""
+        stamp = self._next_stamp()
+        model_id = F.lit(stamp["model_id"]).alias("model_id")
+        codes, listed_codes = codes.select("feature", "category", "code"), []
+        if fits_broadcast(codes):
+            listed_codes = codes.toArrow().to_pylist()
+        else:
+            self._append("forest_codes", codes.select(model_id, "*"))
+        self._append("forest_nodes", self.spark.createDataFrame(nodes).select(model_id, *NODE_COLUMNS).coalesce(1))
+        purpose = {"problem_type": "binary", "label_column": target, "eval_metric": "accuracy"}
+        content = {"model_type": FOREST, "model_path": self.folder, "category_codes": listed_codes}
+        return self._add(stamp | purpose | content | {"model_name": name, "features": list(features)})
+
+    def add_winner(self, stored: ModelFolder) -> int:
+        """Make the chosen model of a search the model in use, and return its id."""
+        target = stored.target
+        purpose = {"problem_type": target.problem_type, "label_column": target.name, "eval_metric": stored.eval_metric}
+        content = {"model_type": SEARCH_WINNER, "model_path": stored.version_path, "category_codes": []}
+        names = {"model_name": stored.chosen, "features": stored.space.features}
+        return self._add(self._next_stamp() | purpose | content | names)
+
+    def _next_stamp(self) -> Save:
+        """An id and a time after those of all saves, even if another machine's clock ran ahead."""
+        last_id, last_time = only_record(self.saves.agg(F.max("model_id"), F.max("saved_at"))).values()
+        model_id, now = time.time_ns(), datetime.now(UTC).replace(tzinfo=None)
+        return {"model_id": max(model_id, (last_id or 0) + 1), "saved_at": max(now, last_time or now)}
+
+    def _add(self, save: Save) -> int:
+        self._append("saved_models", small_table(self.spark, [save | {"readable": True}], SAVED_MODELS).coalesce(1))
+        logger.info("Model %d, %s, is now in use in %s", save["model_id"], save["model_name"], self.folder)
+        return save["model_id"]
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.to(_TABLES[table]).write.mode("append").parquet(table_path(self.folder, table))
+
+    def _table(self, table: str) -> DataFrame:
+        path, schema = table_path(self.folder, table), _TABLES[table]
+        if files.exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return small_table(self.spark, [], schema)
+
+    def _fetch(self, few_saves: DataFrame) -> list[Save]:
+        """Collect saves. A list of codes too large to broadcast stays behind, and is read as a table when needed."""
+        n_bytes = F.expr("aggregate(category_codes, 0L, (n, entry) -> n + 32 + nvl(octet_length(entry.category), 0))")
+        listed = F.when(n_bytes <= broadcast_bytes(self.spark), F.col("category_codes"))
+        return [row.asDict(recursive=True) for row in few_saves.withColumn("category_codes", listed).collect()]

@@ -1,31 +1,38 @@
 """Answering validated requests: with a prediction, or with the reason why there is none."""
 
+import json
 import logging
-from collections.abc import Iterable, Mapping
+import re
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse.concurrency import in_parallel
-from cabinpulse.functions.columns import moment
 from cabinpulse.functions.labels import predicted_label
 from cabinpulse.models.ensembles import Model
 from cabinpulse.models.forest import Forest, forest_probability
+from cabinpulse.models.predictor import Predictor
 from cabinpulse.models.registry import DEFAULT_MODEL_NAME, ModelUnavailableError, Registry, Save
 from cabinpulse.models.trees import BrokenModelError
+from cabinpulse.operators.ordering import as_of_join
 from cabinpulse.schema import FEATURES
+from cabinpulse.scratch import checkpoint, staged
 
 logger = logging.getLogger(__name__)
 
 SCORED, INVALID, MODEL_MISSING, FAILED = "scored", "invalid", "model_missing", "failed"
 ANSWER_COLUMNS = ("status", "prediction", "model_name")
 
-# What reading damaged model files can raise.
-READ_ERRORS = (OSError, ValueError, KeyError, PySparkException, Py4JJavaError)
+# How absent or damaged model files show, in Python and in Spark's messages. Any other error, be it of size,
+# storage or cluster, stops the job: a request once answered with 'model_missing' is never tried again.
+_DAMAGE = (ModelUnavailableError, FileNotFoundError, json.JSONDecodeError, UnicodeDecodeError, zipfile.BadZipFile)
+_DAMAGE_IN_SPARK = re.compile("is not a Parquet file|ChecksumException|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA")
 
 
 @dataclass(frozen=True)
@@ -46,30 +53,46 @@ class ServedModel:
 
 def serve_save(registry: Registry, save: Save | None) -> ServedModel:
     """Load a save for serving. One that cannot be used gives a status, not an error."""
-    try:
-        forest = registry.load(save)
-    except ModelUnavailableError as error:
-        logger.warning("%s", error)
-        return ServedModel(MODEL_MISSING)
-    except BrokenModelError as error:
-        logger.warning("Model %s cannot predict: %s", save["model_id"], error)
-        return ServedModel(FAILED)
-    return ServedModel(SCORED, save["model_name"] or DEFAULT_MODEL_NAME, forest).for_features(save["features"] or ())
+
+    def load() -> ServedModel:
+        model = registry.load(save)
+        return ServedModel(SCORED, save["model_name"] or DEFAULT_MODEL_NAME, model).for_features(save["features"] or ())
+
+    return _despite_damage(load)
 
 
 def serve_newest(registry: Registry) -> ServedModel:
     """The model in use. Even a damaged registry does not stop the service."""
+    return _despite_damage(lambda: serve_save(registry, registry.newest_save()))
+
+
+def serve_predictor(spark: SparkSession, folder: str) -> ServedModel:
+    """Load the predictor of a model folder for serving. An absent or damaged one gives a status, not an error."""
+
+    def load() -> ServedModel:
+        predictor = Predictor.load(spark, folder)
+        return ServedModel(SCORED, predictor.name, predictor).for_features(predictor.space.features)
+
+    return _despite_damage(load)
+
+
+def _despite_damage(load: Callable[[], ServedModel]) -> ServedModel:
     try:
-        return serve_save(registry, registry.newest_save())
-    except READ_ERRORS:
-        logger.exception("The models in %s could not be read", registry.folder)
+        return load()
+    except BrokenModelError as error:
+        logger.warning("The model cannot predict: %s", error)
+        return ServedModel(FAILED)
+    except (*_DAMAGE, PySparkException, Py4JJavaError) as error:
+        if not (isinstance(error, _DAMAGE) or _DAMAGE_IN_SPARK.search(str(error))):
+            raise
+        logger.warning("No model could be loaded: %s", error)
         return ServedModel(MODEL_MISSING)
 
 
-def serve_history(registry: Registry) -> list[tuple[Save, ServedModel]]:
-    """Every save, oldest first, loaded for serving."""
-    saves = registry.history()
-    return list(zip(saves, in_parallel(registry.spark, [partial(serve_save, registry, save) for save in saves])))
+def _served_in_groups(registry: Registry, wanted: DataFrame) -> Iterator[dict[int, ServedModel]]:
+    for saves in registry.in_groups(wanted):
+        loaded = in_parallel(registry.spark, [partial(serve_save, registry, save) for save in saves])
+        yield {save["model_id"]: served for save, served in zip(saves, loaded)}
 
 
 def with_prediction(rows: DataFrame, model: Model) -> DataFrame:
@@ -93,28 +116,20 @@ def answer_requests(checked: DataFrame, served: ServedModel) -> DataFrame:
 def replay_requests(checked: DataFrame, registry: Registry) -> DataFrame:
     """Answer each request with the save that was the newest at its ``received_at``.
 
-    Adds ``model_id``, ``status``, ``probability`` and ``prediction``. The few saves become a chain of
-    comparisons, so no request has to be shuffled to find its save.
+    Adds ``model_id``, ``status``, ``probability`` and ``prediction``. Only the saves that valid requests
+    met are loaded, a group at a time, and each group's answers are stored before the next is loaded.
     """
-    history = serve_history(registry)
-
-    def of_the_time(values: list, before_any: Column) -> Column:
-        choices = [
-            F.when(F.col("received_at") >= moment(save["saved_at"]), value)
-            for (save, _), value in zip(history, values)
-        ]
-        return F.coalesce(*reversed(choices), before_any)
-
-    status = of_the_time([served.status for _, served in history], F.lit(MODEL_MISSING))
-    placed = checked.withColumns(
-        {
-            "model_id": of_the_time([save["model_id"] for save, _ in history], F.lit(None).cast("long")),
-            "status": F.when(F.col("valid"), status).otherwise(INVALID),
-        }
-    )
-    models = {save["model_id"]: served.model for save, served in history if served.model}
-    scored = _score_by_chosen(placed, models, F.when(F.col("valid"), F.col("model_id")))
-    return scored.withColumn("prediction", predicted_label(F.col("probability")))
+    history = registry.saves.selectExpr("saved_at AS received_at", "model_id")
+    placed = staged(as_of_join(checked, history, "received_at", "save").select(*checked.columns, "save.model_id"))
+    valid, model_id = F.col("valid"), F.col("model_id")
+    unanswered = {"status": F.when(valid, MODEL_MISSING).otherwise(INVALID), "probability": F.lit(None).cast("double")}
+    parts = [placed.where(~valid | model_id.isNull()).withColumns(unanswered)]
+    for group in _served_in_groups(registry, placed.where(valid)):
+        status = F.coalesce(*[F.when(model_id == key, served.status) for key, served in group.items()], F.lit(FAILED))
+        own = placed.where(valid & model_id.isin(list(group))).withColumn("status", status)
+        models = {key: served.model for key, served in group.items() if served.model}
+        parts.append(staged(_score_by_chosen(own, models, model_id)))
+    return reduce(DataFrame.unionByName, parts).withColumn("prediction", predicted_label(F.col("probability")))
 
 
 def _score_by_chosen(rows: DataFrame, models: Mapping[int, Model], chosen: Column) -> DataFrame:
@@ -127,11 +142,14 @@ def _score_by_chosen(rows: DataFrame, models: Mapping[int, Model], chosen: Colum
     return rows
 
 
-def predict_with_every_save(rows: DataFrame, registry: Registry) -> DataFrame:
-    """One row per input row and usable save, with ``model_id`` and ``prediction``, from a single pass."""
-    forests = {save["model_id"]: served.model for save, served in serve_history(registry) if served.model}
-    for model_id, forest in forests.items():
-        rows = forest.score(rows, f"_from_{model_id}")
-    by_model = F.create_map(*[part for key in forests for part in (F.lit(key), F.col(f"_from_{key}"))])
-    each = rows.select("*", F.explode(by_model.cast("map<bigint,double>")).alias("model_id", "probability"))
-    return each.withColumn("prediction", predicted_label(F.col("probability")))
+def judge_every_save(rows: DataFrame, registry: Registry, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Summarise the ``prediction`` of each usable save, by ``model_id``. A group of saves shares a pass."""
+    summaries = []
+    for group in _served_in_groups(registry, registry.saves):
+        scored, usable = rows, [model_id for model_id, served in group.items() if served.model]
+        for model_id in usable:
+            scored = group[model_id].model.score(scored, f"_from_{model_id}")
+        by_model = F.create_map(*[part for key in usable for part in (F.lit(key), F.col(f"_from_{key}"))])
+        each = scored.select("*", F.explode(by_model.cast("map<bigint,double>")).alias("model_id", "probability"))
+        summaries.append(checkpoint(summarise(each.withColumn("prediction", predicted_label(F.col("probability"))))))
+    return reduce(DataFrame.union, summaries)

@@ -1,8 +1,8 @@
-"""Training rows reduced to weighted cells.
+"""Training data in the two forms that the fits read: as rows, and as weighted cells.
 
-Rows that share all their bins are alike to a model, so they are counted once, in a single pass with
-map-side aggregation. There can be no more cells than combinations of bins, however many rows there
-are, and all further passes of all fits run over the cells.
+Rows that share all their bins are alike to a tree, so they are counted once, with map-side
+aggregation. Boosted and extremely randomised trees make all their passes over these cells. Forests
+draw their bootstrap samples from single rows, and linear models and networks need the real numbers.
 """
 
 from __future__ import annotations
@@ -11,104 +11,66 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabinpulse.concurrency import in_parallel
 from cabinpulse.config import SearchParams
-from cabinpulse.functions.columns import named, require_columns
-from cabinpulse.models.features import FeatureSpace
+from cabinpulse.functions.columns import named
+from cabinpulse.models.features import FeatureSpace, nominal
+from cabinpulse.models.targets import Target
 from cabinpulse.operators.split import random_fold
 from cabinpulse.schema import ROW_ID
-from cabinpulse.scratch import cached, checkpoint
-from cabinpulse.sizing import only_record, tasks_for
+from cabinpulse.scratch import cached, checkpoint_with_size
+from cabinpulse.sizing import tasks_for
 
-PROBLEM_TYPES = ("binary", "regression")
 
-_BOOTSTRAP_PIECES = 10_000
-
-
-def two_classes(label: str = "label") -> Column:
-    """Tells MLlib that there are two classes, which saves it a pass and holds even if one is absent."""
-    return F.col(label).alias(label, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-
-
-def with_known_target(rows: DataFrame, target: str) -> DataFrame:
-    """The rows whose target is neither null nor NaN, with the target as the double column ``label``."""
-    require_columns(rows, [target], "Target column")
-    return rows.withColumn("label", named(target).cast("double")).where("label IS NOT NULL AND NOT isnan(label)")
-
-
-@contextmanager
-def weighted_cells(binned: DataFrame, binary: bool, keep: Sequence[str] = ()) -> Iterator[tuple[DataFrame, int]]:
-    """Cached cells of ``bins``, ``label`` and ``weight``, and the number of rows behind them.
-
-    The cells are laid out by their content, so that a seeded fit does not depend on the order of the rows.
-    """
-    stored = checkpoint(_merge_alike(binned.withColumn("weight", F.lit(1)), binary, keep))
-    n_cells, n_rows = only_record(stored.selectExpr("count(*)", "sum(weight)")).values()
-    if n_cells == 0:
-        raise ValueError("There are no training rows")
-    n_tasks = tasks_for(stored.sparkSession, n_cells)
-    with cached(stored.repartition(n_tasks, "bins").sortWithinPartitions("bins", *keep, "label")) as cells:
-        yield cells, n_rows
-
-
-def _merge_alike(weighted: DataFrame, binary: bool, keep: Sequence[str] = ()) -> DataFrame:
+def merge_alike(weighted: DataFrame, has_classes: bool, keep: Sequence[str] = ()) -> DataFrame:
     """Add up the weights of equal bins and labels. Numeric labels are averaged, which changes no least-squares fit."""
     weight = F.sum("weight").alias("weight")
-    if binary:
+    if has_classes:
         return weighted.groupBy("bins", *keep, "label").agg(weight)
     return weighted.groupBy("bins", *keep).agg(F.expr("sum(label * weight) / sum(weight) AS label"), weight)
 
 
-def weighted_cases(binned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Rows counted by their bins and exact label. Every metric of a model is the same on these as on the rows."""
-    return binned.groupBy("bins", "label", *keep).agg(F.count("*").alias("weight"))
-
-
-def bootstrap_pieces(cells: DataFrame, n_rows: int) -> DataFrame:
-    """Cut heavy cells into light pieces, so that no tree's bootstrap sample loses a large share at one stroke."""
-    pieces = F.ceil(F.col("weight") / max(n_rows / _BOOTSTRAP_PIECES, 1)).cast("int")
-    numbered = cells.select("*", pieces.alias("_pieces"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece"))
-    return numbered.withColumn("weight", F.expr("(weight + _piece) div _pieces")).drop("_pieces", "_piece")
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """The same training data twice, both with ``bins``, ``label`` and ``fold``: as ``rows`` and as ``cells``."""
+    """The same data as ``rows`` and as ``cells``, both with ``bins``, ``label`` and ``fold``."""
 
     space: FeatureSpace
+    target: Target
     rows: DataFrame
     cells: DataFrame
-    n_rows: int
-    binary: bool
     seed: int
 
-    @property
-    def cases(self) -> DataFrame:
-        """The ``weighted_cases`` on which fitted models are judged."""
-        return self.cells if self.binary else weighted_cases(self.rows, keep=["fold"])
-
     def without(self, fold: int) -> TrainingSet:
         """All other folds, with a seed of their own. Their cells are merged, which needs no shuffle."""
         others = F.col("fold") != fold
-        cells = _merge_alike(self.cells.where(others), self.binary)
+        cells = merge_alike(self.cells.where(others), self.target.n_classes > 0)
         return replace(self, rows=self.rows.where(others), cells=cells, seed=self.seed + fold)
 
     def for_mllib(self, table: DataFrame) -> DataFrame:
-        encoded = self.space.with_vectors(table)
-        return encoded.withColumn("label", two_classes()) if self.binary else encoded
+        n_classes = self.target.n_classes
+        return table.withColumn("label", nominal(F.col("label"), "label", n_classes)) if n_classes else table
 
 
 @contextmanager
 def training_set(
-    train: DataFrame, features: Sequence[str], target: str, n_folds: int, params: SearchParams, key: str = ROW_ID
+    train: DataFrame, features: Sequence[str], target: Target, n_folds: int, params: SearchParams, key: str = ROW_ID
 ) -> Iterator[TrainingSet]:
-    """Bin ``train``, deal it into folds by ``key``, and keep its cells cached inside the ``with`` block."""
-    if params.problem_type not in PROBLEM_TYPES:
-        raise ValueError(f"Unknown problem type '{params.problem_type}'; choose from {PROBLEM_TYPES}")
-    binary, known = params.problem_type == "binary", with_known_target(train, target)
-    space = FeatureSpace.fit(known, features, params.n_bins)
-    rows = space.with_bins(known).withColumn("fold", random_fold(named(key), n_folds, params.seed))
-    with weighted_cells(rows, binary, keep=["fold"]) as (cells, n_rows):
-        yield TrainingSet(space, rows, cells, n_rows, binary, params.seed)
+    """Encode ``train``, deal it into folds by ``key``, and keep both forms cached inside the ``with`` block.
+
+    Both are laid out by their content, so that a seeded fit does not depend on the order of the input.
+    """
+    spark, known = train.sparkSession, target.labelled(train)
+    space, n_rows = in_parallel(spark, [lambda: FeatureSpace.fit(known, features, params.n_bins), known.count])
+    if n_rows == 0:
+        raise ValueError("There are no training rows")
+    fold = random_fold(named(key), n_folds, params.seed).alias("fold")
+    rows = space.with_bins(known).select(named(key), "bins", "numbers", "label", fold, F.lit(1).alias("weight"))
+    cells, n_cells = checkpoint_with_size(merge_alike(rows, target.n_classes > 0, keep=["fold"]))
+    with (
+        cached(rows.repartition(tasks_for(spark, n_rows), named(key)).sortWithinPartitions(named(key))) as rows,
+        cached(cells.repartition(tasks_for(spark, n_cells), "bins").sortWithinPartitions(*cells.columns)) as cells,
+    ):
+        yield TrainingSet(space, target, rows, cells, params.seed)

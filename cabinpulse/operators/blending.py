@@ -4,7 +4,6 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,7 @@ from cabinpulse.functions.columns import constant_array, named, nan_to_null, quo
 from cabinpulse.functions.labels import DECISION_CUT, predicted_label
 from cabinpulse.operators.metrics import Metric, report_at_half
 from cabinpulse.scratch import cached, checkpoint_with_size
-from cabinpulse.sizing import spread
-
-# About as many blended estimates as one core computes in the time it takes to start a Spark job.
-_ESTIMATES_PER_JOB = 4_000_000
-_MAX_BLENDS_PER_JOB = 1_000
+from cabinpulse.sizing import tasks_for
 
 
 def average_members(rows: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -57,26 +52,18 @@ def select_greedily(cases: DataFrame, members: Sequence[str], metric: Metric, n_
     ``cases`` has ``label``, ``weight`` and a complete column per member. Ties go to the first name in code
     point order. The first pick is the best single member, so the best blend is never worse than that.
 
-    One pass scores all candidates for the next pick. On small tables, where starting a job costs more
-    than the arithmetic, a pass also scores every blend that the following picks could lead to.
+    One pass scores all candidates for the next pick.
     """
     members = sorted(members)
     picks, scores = (), ()
     if metric.compute is report_at_half:
         cases = _merge_unanimous(cases, members)
     cases, n_cases = checkpoint_with_size(cases.select("label", "weight", *map(named, members)))
-    lookahead = _lookahead(n_cases, len(members))
-    with cached(spread(cases)) as stored:
-        while len(picks) < n_picks:
-            steps = range(1, min(lookahead, n_picks - len(picks)) + 1)
-            blends = [
-                tuple(sorted(picks + more)) for step in steps for more in combinations_with_replacement(members, step)
-            ]
-            score_of = _score_blends(stored, members, blends, metric)
-            for _ in steps:
-                options = {name: score_of[tuple(sorted((*picks, name)))] for name in members}
-                best = max(options, key=options.get)
-                picks, scores = (*picks, best), (*scores, options[best])
+    with cached(cases.repartition(tasks_for(cases.sparkSession, n_cases))) as stored:
+        for _ in range(n_picks):
+            options = dict(zip(members, _score_blends(stored, members, [(*picks, name) for name in members], metric)))
+            best = max(options, key=options.get)
+            picks, scores = (*picks, best), (*scores, options[best])
     return Selection(picks, scores)
 
 
@@ -88,22 +75,16 @@ def _merge_unanimous(cases: DataFrame, members: Sequence[str]) -> DataFrame:
     return cases.groupBy("label", *merged).agg(F.sum("weight").alias("weight"))
 
 
-def _lookahead(n_cases: int, n_members: int) -> int:
-    affordable = min(_ESTIMATES_PER_JOB / max(n_cases, 1), _MAX_BLENDS_PER_JOB)
-    steps = 1
-    while math.comb(n_members + steps + 1, n_members) <= affordable:
-        steps += 1
-    return steps
-
-
 def _score_blends(
     cases: DataFrame, members: Sequence[str], blends: Sequence[tuple[str, ...]], metric: Metric
-) -> dict[tuple[str, ...], float]:
-    """The score of each blend; 0 where it is undefined. The blends are data, so all passes share one compiled plan."""
+) -> list[float]:
+    """Each blend's score, or the metric's worst where it is undefined. As blends are data, all passes share a plan."""
     counts = constant_array([[*map(blend.count, members), len(blend)] for blend in blends], "array<double>")
     total = " + ".join(f"_counts[{index}] * {quoted(name)}" for index, name in enumerate(members))
     blended = cases.select("*", F.posexplode(counts).alias("blend", "_counts")).selectExpr(
         "blend", "label", "weight", f"({total}) / _counts[{len(members)}] AS estimate"
     )
     found = dict(metric.scores(blended, ["blend"]).collect())
-    return {blend: found.get(index) or 0.0 for index, blend in enumerate(blends)}
+    worst = 0.0 if metric.sign > 0 else -math.inf
+    scores = map(found.get, range(len(blends)))
+    return [worst if score is None or math.isnan(score) else score for score in scores]

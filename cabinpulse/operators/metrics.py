@@ -39,6 +39,19 @@ def report_at_half(cases: DataFrame, keys: Keys) -> DataFrame:
     return classification_report(cases, keys, F.col("label"), predicted_label(F.col("estimate")))
 
 
+def class_report(cases: DataFrame, keys: Keys) -> DataFrame:
+    """``n_rows``, ``accuracy`` and ``log_loss`` for estimates that are arrays of one probability per class."""
+    is_right = F.array_position("estimate", F.array_max("estimate")) - 1 == F.col("label")
+    for_true_class = F.coalesce(F.get("estimate", F.col("label").cast("int")), F.lit(0.0))
+    weight = _weight(cases)
+    n_rows = statistics.count_where(F.lit(True), weight)
+    return cases.groupBy(*keys).agg(
+        n_rows.alias("n_rows"),
+        F.try_divide(statistics.count_where(is_right, weight), n_rows).alias("accuracy"),
+        F.try_divide(F.sum(statistics.log_loss(F.lit(1), for_true_class) * weight), n_rows).alias("log_loss"),
+    )
+
+
 def mean_errors(cases: DataFrame, keys: Keys) -> DataFrame:
     """``n_rows`` and the metrics that are means over the cases."""
     error, weight = F.col("estimate") - F.col("label"), _weight(cases)
@@ -159,3 +172,9 @@ METRICS = {
         Metric("median_absolute_error", median_absolute_error, sign=-1, needs_classes=False),
     )
 }
+
+# The metrics for more than two classes.
+CLASS_METRICS = {
+    "accuracy": Metric("accuracy", class_report, sign=1, needs_classes=True),
+    "log_loss": Metric("log_loss", class_report, sign=-1, needs_classes=True),
+}

@@ -59,7 +59,9 @@ def as_of_join(rows: DataFrame, history: DataFrame, time: str, name: str) -> Dat
     entry = F.struct(time, *[column for column in history.columns if column != time])
     entries = history.where(F.col(time).isNotNull()).select(time, entry.alias("_entry"))
     merged = rows.unionByName(entries, allowMissingColumns=True).withColumn("_asks", F.col("_entry").isNull())
-    matched = _accumulate(merged, [], [time, "_asks"], ["_entry"], _MAXIMUM)
+    # The serial number lets the rows of one time fall into several ranges.
+    merged = merged.withColumn("_serial", F.monotonically_increasing_id())
+    matched = _accumulate(merged, [], [time, "_asks", "_serial"], ["_entry"], _MAXIMUM)
     return matched.where("_asks").select(*rows.columns, F.col("_entry_upto").alias(name))
 
 

@@ -4,6 +4,7 @@ Each returns at least ``row_id``, the true label and the ``probability`` of labe
 """
 
 from contextlib import AbstractContextManager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from cabinpulse.config import SearchParams
 from cabinpulse.functions.columns import weighted_sum
 from cabinpulse.functions.labels import predicted_label
 from cabinpulse.models import families
-from cabinpulse.models.ensembles import Model
+from cabinpulse.models.ensembles import Blend, Model, out_of_fold
 from cabinpulse.models.linear import fit_maximum_likelihood, with_all_numbers
-from cabinpulse.models.predictor import Predictor
-from cabinpulse.models.search import STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE, Preset, fit_bags, search_models
+from cabinpulse.models.search import STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE, Preset, fit_bag, one_of_each, search_models
 from cabinpulse.models.serving import with_prediction
+from cabinpulse.models.targets import Target
 from cabinpulse.models.training_set import TrainingSet, training_set
 from cabinpulse.operators.split import one_set
 from cabinpulse.schema import FEATURES, LABEL, ROW_ID, SPLIT
@@ -59,11 +60,12 @@ def bagged_forest(spark: SparkSession, data_dir: str, n_folds: int = 8) -> DataF
     """One forest per fold. Training rows get the forest that never saw them, validation rows the mean of all."""
     train, val = _train_and_val(spark, data_dir)
     with _training_set(train, n_folds) as training:
-        bag, _ = fit_bags(training, ["forest"], n_folds)["forest"]
-    out_of_fold = bag.score_out_of_fold(training.space.with_vectors(training.rows), "probability")
+        bag = fit_bag(training, *one_of_each("forest"), n_folds)
+    unseen = out_of_fold(training.space.with_coded(training.rows), {"probability": bag})
+    unseen = unseen.withColumns({SPLIT: F.lit("train"), LABEL: F.col("label").cast("int")})
     averaged = bag.score(training.space.encode(val), "probability").withColumn("fold", F.lit(None).cast("int"))
     columns = (ROW_ID, SPLIT, LABEL, "fold", "probability")
-    both = out_of_fold.select(*columns).union(averaged.select(*columns))
+    both = unseen.select(*columns).union(averaged.select(*columns))
     return both.withColumn("prediction", predicted_label(F.col("probability")))
 
 
@@ -73,12 +75,16 @@ def weighted_ensemble_fit(spark: SparkSession, data_dir: str, output_dir: str |
     The weights are chosen for F1 on training rows that the three fits did not see.
     """
     train, val = _train_and_val(spark, data_dir)
-    predictor = search_models(train, FEATURES, LABEL, preset=Preset(list(_BLENDED))).predictor(WEIGHTED_ENSEMBLE)
-    predictor.save(spark, Workspace.at(spark, output_dir).path(f"models/{WEIGHTED_ENSEMBLE}"))
-
-    weights = {short: predictor.model.weights[family] for family, short in _BLENDED.items()}
+    search = search_models(train, FEATURES, LABEL, preset=Preset(one_of_each(*_BLENDED)))
+    predictor = search.predictor(WEIGHTED_ENSEMBLE)
+    members = {family: search.candidates[family].model for family in _BLENDED}
+    blend = Blend(members, dict.fromkeys(members, 0.0) | predictor.model.weights)
+    replace(predictor, model=blend).save(spark, Workspace.at(spark, output_dir).path(f"models/{WEIGHTED_ENSEMBLE}"))
+
+    weights = {short: blend.weights[family] for family, short in _BLENDED.items()}
+    val = search.space.encode(val)
     for family, short in _BLENDED.items():
-        val = Predictor(family, predictor.space, predictor.model.members[family]).score(val, f"p_{short}")
+        val = members[family].score(val, f"p_{short}")
     probabilities = [f"p_{short}" for short in weights]
     blended = val.select(
         ROW_ID,
@@ -93,7 +99,7 @@ def weighted_ensemble_fit(spark: SparkSession, data_dir: str, output_dir: str |
 def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a logistic regression over the out-of-fold probabilities of three model families."""
     train, val = _train_and_val(spark, data_dir)
-    preset = Preset(list(_BLENDED), n_folds=3, bagged=True, blended=False, stacked=True)
+    preset = Preset(one_of_each(*_BLENDED), n_folds=3, bagged=True, blended=False, stacked=True)
     return _predictions(val, search_models(train, FEATURES, LABEL, preset=preset).predictor(STACKED_ENSEMBLE))
 
 
@@ -103,7 +109,7 @@ def _train_and_val(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def _training_set(train: DataFrame, n_folds: int = 1) -> AbstractContextManager[TrainingSet]:
-    return training_set(train, FEATURES, LABEL, n_folds, SearchParams())
+    return training_set(train, FEATURES, Target(LABEL), n_folds, SearchParams())
 
 
 def _predictions(val: DataFrame, model: Model) -> DataFrame:

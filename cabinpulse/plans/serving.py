@@ -55,8 +55,8 @@ def score_with_model_of_the_time(spark: SparkSession, data_dir: str) -> DataFram
 
 def score_raw_surveys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A stored prediction of the model in use for every distinct raw row, whatever its label says."""
-    model = Registry(spark, data_dir).load_newest()
-    return scoring.score_surveys(read_table(spark, data_dir, "surveys"), model, Workspace.at(spark, output_dir))
+    surveys, model = read_table(spark, data_dir, "surveys"), Registry(spark, data_dir).load_newest()
+    return scoring.score_surveys(surveys, model, Workspace.at(spark, output_dir)).drop(LABEL)
 
 
 def model_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,8 +67,11 @@ def model_info(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable save's metrics on each of the three sets. A gap between train and the others is overfitting."""
     sets = spread(read_table(spark, data_dir, "model_inputs"))
-    scored = serving.predict_with_every_save(sets, Registry(spark, data_dir))
-    return classification_report(scored, ["model_id", SPLIT], F.col(LABEL), F.col("prediction"))
+
+    def report(scored: DataFrame) -> DataFrame:
+        return classification_report(scored, ["model_id", SPLIT], F.col(LABEL), F.col("prediction"))
+
+    return serving.judge_every_save(sets, Registry(spark, data_dir), report)
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,5 +55,6 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered category texts that the model in use has never seen: a sign that it needs retraining."""
-    codes = Registry(spark, data_dir).newest().select(F.inline("category_codes"))
+    registry = Registry(spark, data_dir)
+    codes = registry.codes(registry.newest_save())
     return encoding.uncoded_categories(read_table(spark, data_dir, "survey_intake"), codes, TEXT_FEATURES)

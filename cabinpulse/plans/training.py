@@ -4,20 +4,24 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.config import ForestParams, Parameters
+from cabinpulse.functions.columns import is_complete
 from cabinpulse.functions.statistics import CONFUSION_COUNTS
 from cabinpulse.jobs import baseline
 from cabinpulse.jobs.stages import Stages
 from cabinpulse.models.baseline import fit_forest
 from cabinpulse.models.forest import ForestWithCodeTable
+from cabinpulse.models.importance import shuffle_importance
 from cabinpulse.models.registry import Registry
 from cabinpulse.models.serving import with_prediction
 from cabinpulse.operators.metrics import classification_report
+from cabinpulse.operators.requests import align_with_outcomes, check_requests
 from cabinpulse.operators.split import one_set
 from cabinpulse.schema import DOUBLE, FEATURES, LABEL, LONG, TEXT, struct
-from cabinpulse.sizing import small_table
+from cabinpulse.sizing import small_table, spread
 from cabinpulse.sources.tables import read_table, table_path
 from cabinpulse.workspace import Workspace
 
@@ -46,9 +50,33 @@ def final_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``accuracy_margin`` is the half-width of a 95% interval: smaller differences between models are noise.
     """
     test = one_set(read_table(spark, data_dir, "model_inputs"), "test")
-    scored = with_prediction(test, Registry(spark, data_dir).load_newest())
-    report = classification_report(scored, [], F.col(LABEL), F.col("prediction"))
-    return report.withColumn("accuracy_margin", F.expr("1.96 * sqrt(accuracy * (1 - accuracy) / nullif(n_rows, 0))"))
+    registry = Registry(spark, data_dir)
+    save = registry.newest_save()
+    report = classification_report(with_prediction(test, registry.load(save)), [], F.col(LABEL), F.col("prediction"))
+    margin = "1.96 * sqrt(accuracy * (1 - accuracy) / nullif(n_rows, 0)) AS accuracy_margin"
+    return report.selectExpr(f"bigint({save['model_id']}) AS model_id", "*", margin)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much validation accuracy the model in use loses when each feature is shuffled among the rows."""
+    val = one_set(read_table(spark, data_dir, "model_inputs"), "val")
+    return shuffle_importance(val, Registry(spark, data_dir).load_newest(), FEATURES)
+
+
+def retrain_on_outcomes_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, params: ForestParams = ForestParams()
+) -> DataFrame:
+    """Retrain the forest with the answered requests added, and put it in use only if it beats the current model."""
+    workspace = Workspace.at(spark, output_dir)
+    store = Registry(spark, workspace.root)
+    store.take_over(Registry(spark, data_dir))
+    checked = check_requests(spread(read_table(spark, data_dir, "score_requests")))
+    aligned = align_with_outcomes(checked, read_table(spark, data_dir, "request_outcomes"))
+    answered = aligned.where(is_complete([*FEATURES, LABEL]))
+    report = baseline.retrain(read_table(spark, data_dir, "model_inputs"), answered, store, workspace, params)
+    sizes = dict.fromkeys(("old_model_id", "n_added", "n_train", "n_val"), LONG)
+    schema = struct(**sizes, old_f1=DOUBLE, **_REPORT, replaced=BooleanType())
+    return small_table(spark, [report | {"n_val": report["n_rows"]}], schema)
 
 
 def baseline_job(

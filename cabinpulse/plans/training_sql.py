@@ -20,7 +20,7 @@ FROM {scored_set("val")}
 """
 
 FINAL_MODEL_EVALUATION = f"""
-SELECT count(*) AS n_rows, {CONFUSION}, {RATES},
+SELECT (SELECT model_id FROM {NEWEST_SAVE}) AS model_id, count(*) AS n_rows, {CONFUSION}, {RATES},
     1.96 * stddev_pop((satisfaction = prediction)::INT) / sqrt(count(*)) AS accuracy_margin
 FROM {scored_set("test")}
 """

@@ -51,12 +51,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of numbers and texts against the limit for broadcasts. This takes a pass over it."""
-    limit = broadcast_bytes(rows.sparkSession)
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of a table of numbers and texts. This takes a pass over it."""
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(rows)]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *texts])
-    return only_record(rows.selectExpr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))["n_bytes"] <= limit
+    return only_record(rows.selectExpr(f"coalesce(sum({row_bytes}), 0) AS n_bytes"))["n_bytes"]
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of numbers and texts against the limit for broadcasts."""
+    return measured_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

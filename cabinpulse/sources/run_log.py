@@ -22,7 +22,15 @@ RUN_ENTRIES = struct(
     job_type=TEXT,
     status=TEXT,
     tags=ArrayType(TEXT),
-    config=struct(presets=TEXT, time_limit=INT, eval_metric=TEXT, n_samples=LONG, model_type=TEXT, best_model=TEXT),
+    config=struct(
+        presets=TEXT,
+        time_limit=INT,
+        eval_metric=TEXT,
+        n_samples=LONG,
+        model_type=TEXT,
+        best_model=TEXT,
+        skipped=ArrayType(TEXT),
+    ),
     metrics=struct(accuracy=DOUBLE, f1=DOUBLE, diagnostic_score=DOUBLE, quality_score=DOUBLE, metric_value=DOUBLE),
 )
 LEADERBOARD_ROWS = struct(

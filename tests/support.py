@@ -18,11 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabinpulse import sizing
-from cabinpulse.schema import LABEL, RATINGS
+from cabinpulse.schema import LABEL, LONG, RATINGS, SYNTHETIC_ROWS, TEXT, struct
 
 NAN = float("nan")
 Record = Mapping[str, Any]
 
+MODEL_INPUTS = StructType([*struct(row_id=LONG, split_name=TEXT), *SYNTHETIC_ROWS[1:]])
+
 # Settings under which every size check fails, so that small tables take the plans meant for large ones.
 TINY_LIMITS = {
     sizing.ROWS_PER_TASK_SETTING: 100,

@@ -11,16 +11,14 @@ from cabinpulse.__main__ import main
 from cabinpulse.config import Parameters, SearchParams, with_overrides
 from cabinpulse.jobs import profiling
 from cabinpulse.jobs.data_processing import SETS
-from cabinpulse.jobs.search import MODEL_FOLDER
 from cabinpulse.jobs.stages import Stages
 from cabinpulse.models.predictor import Predictor
-from cabinpulse.plans import profiling_sql, search, tracking, training
+from cabinpulse.models.registry import Registry
+from cabinpulse.plans import profiling_sql, search, tracking
 from cabinpulse.plans.index import QUERIES
 from cabinpulse.schema import EXPORT_HEADERS
 from tests.support import assert_same_rows, read_frame, records, run_sql
 
-SMALL_MODELS = with_overrides(Parameters(), {"forest": {"n_trees": 10}, "search": {"presets": "medium_quality"}})
-
 
 def test_jobs_build_on_stored_outputs_and_can_be_resumed(spark, small_data, workspace, tmp_path, capsys):
     def run(*arguments):
@@ -40,7 +38,9 @@ def test_jobs_build_on_stored_outputs_and_can_be_resumed(spark, small_data, work
     assert spark.read.parquet(f"{workspace.table_path(SETS)}/split_name=val").count() == first["split"]["n_val"]
 
     resumed = run("baseline", "--start-at", "split")
-    assert resumed["evaluate"]["f1"] == first["evaluate"]["f1"] and workspace.read("saved_models").count() == 1
+    assert resumed["evaluate"]["f1"] == first["evaluate"]["f1"]
+    in_use = Registry(spark, workspace.root).newest_save()["model_id"]
+    assert in_use == resumed["evaluate"]["model_id"] != first["evaluate"]["model_id"]
     assert_same_rows(workspace.read(SETS), sets)
 
     drawn = run("synthetic")
@@ -50,30 +50,6 @@ def test_jobs_build_on_stored_outputs_and_can_be_resumed(spark, small_data, work
     assert runs == [("baseline", "finished")] * 2 + [("synthetic", "finished")] * 2
 
 
-def test_baseline_job_reports_its_sets_and_counts(spark, small_data):
-    [found] = records(training.baseline_job(spark, small_data, params=SMALL_MODELS))
-    n_rows = len(read_frame(small_data, "surveys").drop_duplicates())
-    held_out = (3 * n_rows + 9) // 10
-    assert found["n_train"] == n_rows - held_out
-    assert (found["n_val"], found["n_test"]) == (held_out // 2, (held_out + 1) // 2)
-    assert found["accuracy"] == (found["true_pos"] + found["true_neg"]) / found["n_val"]
-
-
-def test_full_job_judges_both_models_on_one_split_and_logs_both(spark, small_data, workspace):
-    found, forest = records(training.full_job(spark, small_data, workspace.root, SMALL_MODELS).orderBy("stage"))
-    assert found["true_pos"] + found["false_neg"] == forest["true_pos"] + forest["false_neg"]
-    [compared] = records(tracking.automl_versus_baseline(spark, workspace.root))
-    assert (compared["best_model"], compared["baseline_f1"]) == (found["model_name"], forest["f1"])
-    assert compared["f1"] == workspace.read_report("automl_metrics")["f1"]
-    with pytest.raises(FileExistsError):
-        Stages(workspace, Parameters(search=SearchParams(replace_model=False))).run("automl")
-
-    statuses = Stages(workspace, source=f"{small_data}/score_requests.parquet").run("score")["score"]
-    described = workspace.read_report("model_info")
-    assert set(statuses) == {"scored", "invalid"}
-    assert described.items() >= {"model_name": found["model_name"], "eval_metric": "f1", "feature_count": 8}.items()
-
-
 def test_requests_are_answered_even_before_any_search(small_data, workspace):
     statuses = Stages(workspace, source=f"{small_data}/score_requests.parquet").run("score")["score"]
     assert set(statuses) == {"model_missing", "invalid"} and workspace.read_report("model_info") == {"loaded": False}
@@ -86,14 +62,6 @@ def test_profile_is_stored_for_a_dashboard(small_data, workspace):
     assert Stages(workspace, source=workspace.path("absent.db")).run("profile")["profile"]["n_rows"] == 0
 
 
-def test_sweep_logs_each_search_and_leaves_the_last_winner(spark, small_data, workspace):
-    found = search.automl_experiment_sweep(spark, small_data, workspace.root)
-    shared = ["presets", "time_limit", "best_model", "n_models_trained"]
-    assert_same_rows(found.select(shared), tracking.best_model_per_run(spark, workspace.root).select(shared))
-    last = found.where("run_name = 'automl-good_quality-300s'").first()
-    assert Predictor.load(spark, workspace.path(MODEL_FOLDER)).name == last["best_model"]
-
-
 def test_summary_turns_a_negated_error_back(spark, small_data, workspace, tmp_path):
     params = SearchParams("medium_quality", 0, "mean_absolute_error", model_folder=str(tmp_path / "own"))
     [summary] = records(search.automl_job(spark, small_data, workspace.root, params))

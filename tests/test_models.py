@@ -7,12 +7,14 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cabinpulse.config import ForestParams, SearchParams
-from cabinpulse.models import families
+from cabinpulse.models import families, search
 from cabinpulse.models.baseline import fit_forest
 from cabinpulse.models.forest import ForestWithCodeTable
-from cabinpulse.models.predictor import Predictor, serve_predictor
-from cabinpulse.models.registry import Registry, save_forest
-from cabinpulse.models.search import STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE, Preset, search_models
+from cabinpulse.models.predictor import Predictor
+from cabinpulse.models.registry import Registry
+from cabinpulse.models.search import STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE, Preset, Search, search_models
+from cabinpulse.models.serving import serve_predictor
+from cabinpulse.models.targets import Target
 from cabinpulse.models.training_set import training_set
 from cabinpulse.plans import candidates, serving_sql
 from cabinpulse.plans.index import QUERIES
@@ -112,7 +114,7 @@ def test_forest_learns_from_missing_values_whatever_the_layout(puzzle):
 
 def test_reloaded_forest_predicts_alike_however_its_codes_are_stored(spark, puzzle, tmp_path, both_plans):
     fitted = fit_forest(puzzle, ["the group", "x"], "answer", ForestParams(n_trees=3, max_depth=3))
-    save_forest(str(tmp_path), "trial", *fitted, ["the group", "x"], "answer")
+    Registry(spark, str(tmp_path)).add_forest("trial", *fitted, ["the group", "x"], "answer")
     rows = puzzle.replace("0", "unseen", "the group")
     reloaded = Registry(spark, str(tmp_path)).load_newest()
     assert_same_rows(reloaded.score(rows), ForestWithCodeTable.from_nodes(*fitted).score(rows))
@@ -127,19 +129,24 @@ def test_forest_leaves_small_nodes_unsplit(puzzle):
 def test_every_family_copes_with_a_single_class_in_an_observed_session(puzzle, family):
     puzzle.observe(Observation(), F.count("*")).collect()
     rows = puzzle.where("answer = 0 AND row_id < 200")
-    with training_set(rows, ["the group", "x"], "answer", 1, SearchParams()) as small:
-        predictor = Predictor(family, small.space, families.FAMILIES[family](small))
+    with training_set(rows, ["the group", "x"], Target("answer"), 1, SearchParams()) as small:
+        predictor = Predictor(family, small.space, families.FAMILIES[family].fit(small))
     assert predictor.score(puzzle).agg(F.max("probability")).first()[0] < 0.5
 
 
 def test_every_kind_of_model_survives_saving(spark, puzzle, tmp_path):
-    preset = Preset(list(families.FAMILIES), n_folds=2, bagged=True, stacked=True)
+    preset = Preset(search.one_of_each(*families.FAMILIES), n_folds=2, bagged=True, stacked=True)
     found = search_models(puzzle, ["the group", "x"], "answer", preset=preset)
     scores = {name: candidate.score_val for name, candidate in found.candidates.items()}
     assert scores.pop(STACKED_ENSEMBLE) > 0.95 and scores[WEIGHTED_ENSEMBLE] == max(scores.values()) > 0.95
     for name in (STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE):
         found.predictor(name).save(spark, str(tmp_path))
         assert_same_rows(Predictor.load(spark, str(tmp_path)).score(puzzle), found.predictor(name).score(puzzle))
+    found.save(spark, str(tmp_path))
+    loaded = Search.load(spark, str(tmp_path))
+    for name, candidate in found.candidates.items():
+        assert loaded.candidates[name].score_val == candidate.score_val
+        assert_same_rows(loaded.predictor(name).score(puzzle), found.predictor(name).score(puzzle))
     assert serve_predictor(spark, str(tmp_path)).status == "failed"
     assert serve_predictor(spark, str(tmp_path / "absent")).status == "model_missing"
 
@@ -149,7 +156,25 @@ def test_no_third_family_starts_after_the_time_limit(puzzle):
     assert set(found.candidates) == {"boosted_trees", "forest", WEIGHTED_ENSEMBLE}
 
 
-@pytest.mark.parametrize("changes", [{"presets": "fast"}, {"eval_metric": "joy"}, {"problem_type": "regression"}])
+def test_a_longer_time_limit_reaches_further_down_the_queue(puzzle, monkeypatch):
+    started = []
+
+    def takes_100_seconds(training):
+        started.append(None)
+        return families.linear(training)
+
+    monkeypatch.setitem(families.FAMILIES, "slow", families.Family(takes_100_seconds, ["binary"]))
+    monkeypatch.setattr(search, "_CANDIDATES_AT_ONCE", 1)
+    preset, skipped = Preset([search.Recipe(name, "slow") for name in "abcde"], blended=False), {}
+    for limit in (120, 300):
+        params = SearchParams(time_limit=limit)
+        skipped[limit] = search_models(puzzle, ["x"], "answer", params, preset, lambda: 100 * len(started)).skipped
+    assert skipped == {120: ["c", "d", "e"], 300: ["d", "e"]}
+
+
+@pytest.mark.parametrize(
+    "changes", [{"presets": "fast"}, {"eval_metric": "joy"}, {"problem_type": "regression", "eval_metric": "f1"}]
+)
 def test_bad_search_settings_are_refused(puzzle, changes):
     with pytest.raises(ValueError):
         search_models(puzzle, ["x"], "answer", SearchParams(**changes))
@@ -157,7 +182,7 @@ def test_bad_search_settings_are_refused(puzzle, changes):
 
 def test_leaderboard_is_ranked_by_the_f1_of_its_counts(result_of, val):
     board = result_of("automl_leaderboard").toPandas().sort_values("position")
-    assert len(board) == 5 and board["score_test"].is_monotonic_decreasing
+    assert len(board) == len(search.QUEUE) + 1 and board["score_test"].is_monotonic_decreasing
     assert (board.eval("true_pos + false_pos + false_neg + true_neg") == len(val)).all()
     assert board["score_test"].equals(board.eval("2 * true_pos / (2 * true_pos + false_pos + false_neg)"))
     assert board["score_test"].iloc[0] >= f1(val[LABEL], val["rule"])

@@ -7,10 +7,9 @@ import pytest
 
 from cabinpulse.config import ForestParams
 from cabinpulse.plans import candidates, training
-from cabinpulse.schema import FEATURES, LABEL, LONG, SYNTHETIC_ROWS, TEXT, struct
-from tests.support import NAN, accuracy, add_file, side_by_side
+from cabinpulse.schema import FEATURES, LABEL
+from tests.support import MODEL_INPUTS, NAN, accuracy, add_file, side_by_side
 
-SCHEMA = struct(row_id=LONG, split_name=TEXT, **{name: SYNTHETIC_ROWS[name].dataType for name in (*FEATURES, LABEL)})
 FITS = {
     "forest": partial(training.model_training_job, params=ForestParams(n_trees=10)),
     "boosted_trees": candidates.boosted_trees_candidate,
@@ -35,7 +34,7 @@ def passengers():
         purpose = str(random.choice(["Business", "Personal"]))
         cabin = "First" if row_id % 30 == 2 else "Economy"
         features = ("Male", age, "Returning", purpose, cabin, int(random.integers(50, 4000)), random.random(), 0.0)
-        row = dict(zip(SCHEMA.names, (row_id, split_name, *features, int(purpose == "Business" or age < 30))))
+        row = dict(zip(MODEL_INPUTS.names, (row_id, split_name, *features, int(purpose == "Business" or age < 30))))
         yield row | (ODDITIES[row_id // 10 % len(ODDITIES)] if row_id % 10 == 0 else {})
 
 
@@ -46,7 +45,7 @@ def predictions(spark, tmp_path_factory):
     test_rows = [row | {"row_id": -1 - row["row_id"], "split_name": "test", "age": 3, "gender": "A"} for row in rows]
     folders = [str(tmp_path_factory.mktemp("inputs")) for _ in range(2)]
     for folder, table in zip(folders, (rows, relabelled + test_rows)):
-        add_file(folder, "model_inputs", table, SCHEMA)
+        add_file(folder, "model_inputs", table, MODEL_INPUTS)
     return side_by_side(lambda name: [FITS[name](spark, folder).sort("row_id").toPandas() for folder in folders], FITS)
 
 

@@ -6,13 +6,17 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from cabinpulse.jobs import scoring
+from cabinpulse.models import registry
 from cabinpulse.models.registry import FOREST_NODES, SAVED_MODELS, ModelUnavailableError, Registry
+from cabinpulse.models.trees import NODE_COLUMNS
 from cabinpulse.operators.requests import check_requests
-from cabinpulse.plans import serving
-from cabinpulse.schema import FEATURES, SCORE_REQUESTS
-from tests.support import NAN, add_file, records, request_body
+from cabinpulse.plans import serving, splitting, training
+from cabinpulse.schema import FEATURES, SCORE_REQUESTS, SURVEY_INTAKE
+from cabinpulse.sizing import TooLargeError
+from tests.support import MODEL_INPUTS, NAN, add_file, assert_same_rows, records, request_body, survey
 
 GOOD = request_body()
 
@@ -145,6 +149,50 @@ def test_replay_uses_the_save_of_each_moment(spark, tmp_path, both_plans):
     ]
 
 
+def test_replay_and_comparison_load_saves_in_groups(spark, small_data, monkeypatch):
+    queries = (serving.score_with_model_of_the_time, serving.compare_saved_models)
+    at_once = [query(spark, small_data).toArrow() for query in queries]
+    monkeypatch.setattr(registry, "_SAVES_PER_GROUP", 3)
+    for query, expected in zip(queries, at_once):
+        assert_same_rows(query(spark, small_data), expected)
+
+
+def test_a_model_too_large_or_a_failing_store_stops_the_job(spark, tmp_path, monkeypatch):
+    add_save(tmp_path, 1, day=1)
+    add_requests(tmp_path, (2, GOOD))
+    monkeypatch.setattr(registry, "MAX_NODES", 3)
+    with pytest.raises(TooLargeError):
+        serving.score_requests_job(spark, str(tmp_path))
+    monkeypatch.setattr(Registry, "load", lambda *_: spark.sql("SELECT raise_error('connection reset')").collect())
+    with pytest.raises(PySparkException, match="connection reset"):
+        serving.score_requests_job(spark, str(tmp_path))
+
+
+def test_a_save_that_stops_halfway_leaves_the_old_model_in_use(spark, tmp_path, monkeypatch, both_plans):
+    store, rows = Registry(spark, str(tmp_path)), spark.createDataFrame([("Male", 35)], "gender string, age int")
+    nodes = pa.Table.from_pylist([dict(zip(NODE_COLUMNS, node)) for node in NODES])
+    store.add_forest("old", nodes, spark.createDataFrame(CODES), ["gender", "age"], "satisfaction")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Registry, "_add", lambda *_: 1 / 0)
+        store.add_forest("new", nodes.slice(5), spark.createDataFrame(CODES[:1]), ["gender"], "satisfaction")
+    assert store.newest_save()["model_name"] == "old" and store.load_newest().score(rows).first().probability == 0.75
+
+    delivered = [survey(1, gender=text) for text in ("Male", "male", "male", None)]
+    add_file(tmp_path, "survey_intake", delivered, SURVEY_INTAKE)
+    unseen = splitting.unseen_categories(spark, str(tmp_path)).where("feature = 'gender'")
+    assert unseen.collect() == [("gender", "male", 2, 0.5, None)]
+
+
+def test_importance_is_the_expected_loss_of_accuracy(spark, tmp_path, both_plans):
+    add_save(tmp_path, 1, day=1)
+    passengers = [{"age": 20, "satisfaction": 1}] * 100 + [{"age": 60, "satisfaction": 0}] * 300
+    rows = [{"row_id": n, "flight_distance": n, **own} for n, own in enumerate(passengers)]
+    add_file(tmp_path, "model_inputs", [row | {"split_name": "val", "gender": "Male"} for row in rows], MODEL_INPUTS)
+    found = {row.feature: row[1:] for row in training.permutation_importance(spark, str(tmp_path)).collect()}
+    assert found.pop("age") == (400, 1.0, pytest.approx(2 * 0.25 * 0.75, abs=400**-0.5))
+    assert set(found.values()) == {(400, 1.0, 0.0)} and len(found) == 7
+
+
 def test_published_model_info_has_no_null_fields(spark, tmp_path, workspace):
     add_save(tmp_path, 1, day=1, model_path="/srv/app/models/first", features=[])
     [described] = records(serving.model_info(spark, str(tmp_path), workspace.root))
