@@ -2,8 +2,8 @@
 
 Either row of a pair may come first, and however late. A join of the two streams would have to hold
 all rows in its state for ever, and all answers to one request in one task. Instead predictions and
-answers are appended to a narrow table. Each batch is joined with the stored rows close to it in time,
-and counts the pairs that it completes.
+answers are appended to a narrow table with a folder per day. Each batch opens only the days in which
+its rows can have partners, and adds the pairs that it completes to the daily counts.
 """
 
 from datetime import timedelta
@@ -19,13 +19,15 @@ from cabinpulse.models.serving import with_prediction
 from cabinpulse.operators.metrics import classification_report, merge_reports
 from cabinpulse.operators.requests import check_requests
 from cabinpulse.schema import LABEL
-from cabinpulse.sizing import fits_broadcast, only_record
+from cabinpulse.scratch import cached
+from cabinpulse.sizing import fits_broadcast, small_table
+from cabinpulse.sources import files
 from cabinpulse.streaming import batches
 from cabinpulse.streaming.batches import BATCH
 from cabinpulse.workspace import Workspace
 
 EVENTS = "accuracy_events"
-BATCH_COUNTS = "accuracy_counts"
+DAILY_COUNTS = "accuracy_counts"
 DAILY_ACCURACY = "daily_accuracy"
 
 # An answer counts for a request if it is given within this time after it.
@@ -42,7 +44,6 @@ def start_accuracy(
         "request_id", F.col("answered_at").alias("happened_at"), answer_label(F.col(LABEL)).alias("label")
     )
     events = predictions.unionByName(answers.where("label IS NOT NULL"), allowMissingColumns=True)
-    # Spark skips Parquet files by their dates, but not by times without a zone.
     dated = events.withColumn("day", F.col("happened_at").cast("date"))
     return batches.start(dated, partial(_store, workspace), workspace, DAILY_ACCURACY, every)
 
@@ -63,18 +64,34 @@ def completed_pairs(events: DataFrame, batch_id: int) -> DataFrame:
 
 def _related_events(events: DataFrame, new: DataFrame) -> DataFrame:
     """The stored events that could pair with new ones, those included."""
-    first, last = only_record(new.selectExpr("min(day)", "max(day)")).values()
-    if first is None:
-        return new
-    near = events.where(F.col("day").between(first - ANSWER_WINDOW, last + ANSWER_WINDOW))
     new_ids = new.select("request_id")
-    return near.join(F.broadcast(new_ids), "request_id", "left_semi") if fits_broadcast(new_ids) else near
+    return events.join(F.broadcast(new_ids), "request_id", "left_semi") if fits_broadcast(new_ids) else events
 
 
 def _store(workspace: Workspace, batch: DataFrame, batch_id: int) -> None:
-    batches.append_batch(workspace, batch_id, {EVENTS: batch})
-    pairs = completed_pairs(workspace.read(EVENTS), batch_id)
-    counts = classification_report(pairs, ["request_date"], F.col("label"), F.col("prediction"))
-    batches.append_batch(workspace, batch_id, {BATCH_COUNTS: counts})
-    daily = merge_reports(workspace.read(BATCH_COUNTS), ["request_date"])
-    workspace.write(DAILY_ACCURACY, daily.selectExpr("request_date", "n_rows AS n_pairs", "accuracy", "f1"))
+    # Even a batch that has been counted must be read in full, or the stream cannot commit its state.
+    events, table = _store_events(workspace, batch, batch_id), workspace.live(DAILY_COUNTS)
+    totals = table.read()
+    # The counts say which batch they go up to, so one that is run again after a stop is not added twice.
+    if totals is None or totals.where(F.col(BATCH) >= batch_id).isEmpty():
+        pairs = completed_pairs(events, batch_id)
+        counts = classification_report(pairs, ["request_date"], F.col("label"), F.col("prediction"))
+        merged = merge_reports(counts if totals is None else counts.union(totals.drop(BATCH)), ["request_date"])
+        totals = table.replace(merged.withColumn(BATCH, F.lit(batch_id)))
+    daily = totals.selectExpr("request_date", "n_rows AS n_pairs", "accuracy", "f1")
+    workspace.live(DAILY_ACCURACY).replace(daily)
+
+
+def _store_events(workspace: Workspace, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to the folders of its days, and return the stored events of the days within its reach."""
+    spark, folder = workspace.spark, workspace.table_path(EVENTS)
+    with cached(batch.withColumn(BATCH, F.lit(batch_id))) as new:
+        writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", BATCH).parquet(folder)
+        reach = F.when(F.col("label").isNull(), ANSWER_WINDOW.days).otherwise(-ANSWER_WINDOW.days)
+        spans = new.select("day", F.date_add("day", reach).alias("furthest")).distinct()
+        days = spans.select(F.explode(F.sequence("day", "furthest"))).distinct().collect()
+    stored = [path for (day,) in days if files.exists(spark, path := f"{folder}/day={day}")]
+    if not stored:
+        return small_table(spark, [], new.schema)
+    return spark.read.schema(new.schema).option("basePath", folder).parquet(*stored)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabinpulse.scratch import is_local
+from cabinpulse.sizing import small_table
 from cabinpulse.sources import files
 from cabinpulse.workspace import Workspace
 
@@ -70,16 +71,22 @@ def start(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch to ``store``: at an interval such as '1 minute', or without one until all files are read."""
+    """Hand each batch to ``store``: at an interval such as '1 minute', or without one until all files are read.
+
+    A new stream first stores an empty batch, numbered -1, so that its tables exist before any file arrives.
+    """
+    progress = workspace.path(f"checkpoints/{name}")
+    if not files.exists(workspace.spark, progress):
+        store(small_table(workspace.spark, [], stream.schema), -1)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _starting, _state_defaults(stream.sparkSession):
-        return writer.start(checkpointLocation=workspace.path(f"checkpoints/{name}"))
+        return writer.start(checkpointLocation=progress)
 
 
 def keep_current(aggregate: DataFrame, workspace: Workspace, table: str, every: str | None) -> StreamingQuery:
-    """Replace a table by the whole of a small streaming aggregate after each batch."""
-    return start(aggregate, lambda rows, _: workspace.write(table, rows), workspace, table, every, "complete")
+    """Switch a live table to the whole of a small streaming aggregate after each batch."""
+    return start(aggregate, lambda rows, _: workspace.live(table).replace(rows), workspace, table, every, "complete")
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabinpulse.scratch import new_folder
 from cabinpulse.sources import files
 from cabinpulse.sources.run_log import RunLog
+from cabinpulse.sources.snapshots import SnapshotTable
 from cabinpulse.sources.tables import read_table, table_path, write_parquet
 
 Report = dict[str, Any]
@@ -33,6 +34,10 @@ class Workspace:
     def run_log(self) -> RunLog:
         return RunLog(self.spark, self.root)
 
+    def live(self, table: str) -> SnapshotTable:
+        """A table that a stream keeps current. Readers find it whole at every moment."""
+        return SnapshotTable(self.spark, self.path(table))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -40,7 +45,9 @@ class Workspace:
         return table_path(self.root, table)
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.root, table)
+        """A stored table, or the current state of a live one."""
+        current = self.live(table).read()
+        return read_table(self.spark, self.root, table) if current is None else current
 
     def read_finished(self, table: str) -> DataFrame:
         """Like ``read``, but refuse a table whose writer was stopped, as it may lack rows."""

@@ -1,6 +1,8 @@
 """Streams fed in several shuffled batches, and stopped between storing a batch and recording that they did."""
 
+from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,13 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cabinpulse.jobs.scoring import answer_with_predictor
-from cabinpulse.models.predictor import serve_predictor
-from cabinpulse.models.search import WEIGHTED_ENSEMBLE, Preset, search_models
+from cabinpulse.models.registry import Registry
+from cabinpulse.models.search import WEIGHTED_ENSEMBLE, Preset, one_of_each, search_models
 from cabinpulse.plans import streams, streams_sql
-from cabinpulse.schema import FEATURES, LABEL, SCORE_REQUESTS, SURVEY_INTAKE
+from cabinpulse.schema import FEATURES, LABEL, REQUEST_OUTCOMES, SCORE_REQUESTS, SURVEY_INTAKE
 from cabinpulse.sources.tables import read_table
-from cabinpulse.streaming import batches, intake, requests
-from tests.support import add_file, assert_same_rows, run_sql
+from cabinpulse.streaming import accuracy, batches, intake
+from tests.support import add_file, assert_same_rows, request_body, run_sql, side_by_side
 
 INPUTS = {
     streams.stream_score_requests: ["score_requests"],
@@ -70,11 +72,39 @@ def test_a_stream_with_an_interval_keeps_running(spark, small_data, workspace, t
 
 
 def test_the_winner_of_a_search_answers_a_stream_as_it_answers_a_table(spark, small_data, workspace):
-    preset, folder = Preset(["forest", "extra_trees"]), workspace.path("model")
+    preset, folder = Preset(one_of_each("forest", "extra_trees", "linear", "neural_net")), workspace.path("model")
     found = search_models(read_table(spark, small_data, "model_inputs"), FEATURES, LABEL, preset=preset)
-    found.predictor(WEIGHTED_ENSEMBLE).save(spark, folder)
+    Registry(spark, workspace.root).add_winner(found.predictor(WEIGHTED_ENSEMBLE).save(spark, folder))
 
-    arrivals = batches.read_arrivals(spark, f"{small_data}/score_requests.parquet", SCORE_REQUESTS)
-    requests.start_scoring(arrivals, serve_predictor(spark, folder), workspace).awaitTermination()
+    add_file(workspace.root, "score_requests", pq.read_table(f"{small_data}/score_requests.parquet"))
     at_once = answer_with_predictor(read_table(spark, small_data, "score_requests"), folder, workspace)
-    assert_same_rows(workspace.read(requests.ANSWERS).select(at_once.columns), at_once)
+    assert_same_rows(streams.stream_score_requests(spark, workspace.root).select(at_once.columns), at_once)
+    assert not at_once.where("status = 'scored'").isEmpty()
+
+
+def test_streams_over_empty_folders_give_typed_tables(spark, small_data, tmp_path):
+    for name in ("saved_models", "forest_nodes"):
+        add_file(tmp_path, name, pq.read_table(f"{small_data}/{name}.parquet"))
+    for name in ("score_requests", "request_outcomes", "survey_intake"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    for query, result in side_by_side(lambda query: query(spark, str(tmp_path)), INPUTS).items():
+        found = result.result().where("n_values > 0") if query is streams.stream_running_profile else result.result()
+        assert_same_rows(found, run_sql(small_data, getattr(streams_sql, query.__name__.upper())).slice(0, 0))
+
+
+def test_a_batch_of_answers_opens_only_the_days_within_its_reach(spark, small_data, workspace, tmp_path):
+    for name in ("saved_models", "forest_nodes"):
+        add_file(tmp_path, name, pq.read_table(f"{small_data}/{name}.parquet"))
+    days = dict(enumerate([datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 1)]))
+    asked = [{"request_id": number, "received_at": day, "body": request_body()} for number, day in days.items()]
+    add_file(tmp_path, "score_requests", asked, SCORE_REQUESTS)
+    add_file(tmp_path, "request_outcomes", [], REQUEST_OUTCOMES)
+    streams.stream_live_accuracy(spark, str(tmp_path), workspace.root)
+
+    # Damage made up for the test: a batch that read the day between its two answers would fail.
+    [between] = Path(workspace.table_path(accuracy.EVENTS), "day=2025-02-01").rglob("*.parquet")
+    between.write_text("no Parquet")
+    answers = [{"request_id": n, "answered_at": days[n] + timedelta(days=7), LABEL: "satisfied"} for n in (0, 2)]
+    add_file(tmp_path, "request_outcomes", answers, REQUEST_OUTCOMES)
+    daily = streams.stream_live_accuracy(spark, str(tmp_path), workspace.root).select("request_date", "n_pairs")
+    assert sorted(daily.collect()) == [(days[0].date(), 1), (days[2].date(), 1)]
