@@ -7,6 +7,7 @@ and adverts that vary as well, and a host with a single page has nothing to comp
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
 from cabinpulse.llm.dom import HEADINGS, Block, Element, Page
 
@@ -24,8 +25,17 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 
-# How much more a text counts towards its container if it stands in an article or main element.
+# How much more a text counts if it stands in an article or main element, and if it goes on from the title.
 _MARKED_WEIGHT = 10
+_TITLED_WEIGHT = 4
+
+
+class Weighed(NamedTuple):
+    """A block, the container whose text it is, and how much it speaks for that being the article's body."""
+
+    block: Block
+    container: Element
+    weight: int
 
 
 def candidate_blocks(page: Page) -> list[Block]:
@@ -56,38 +66,48 @@ def candidate_blocks(page: Page) -> list[Block]:
     return [block for block in page.blocks if counts(block.element)]
 
 
-def container_weights(blocks: Iterable[Block]) -> Counter[Element]:
-    """How much text each container holds itself."""
-    weights = Counter()
-    for block in blocks:
-        weights[container_of(block)] += weight_of(block)
-    return weights
+def weigh(blocks: list[Block]) -> list[Weighed]:
+    n_blocks = Counter(block.element for block in blocks)
+    n_alike = Counter((element.parent, element.label) for element in n_blocks)
 
+    def container_of(element: Element) -> Element:
+        """A ``div`` with a single block is a paragraph if it is bare or has namesakes beside it."""
+        is_one_of_many = element.label == "div" or n_alike[element.parent, element.label] > 1
+        is_paragraph = element.tag == "div" and not element.children and n_blocks[element] == 1 and is_one_of_many
+        return next(above for above in (element.parent if is_paragraph else element).lineage() if above.is_container)
 
-def container_of(block: Block) -> Element:
-    """The nearest element that groups blocks. A bare ``div`` with only text in it is a paragraph."""
-    above = (element for element in block.element.lineage() if element.is_container)
-    return next(element for element in above if element.children or element.label != "div")
+    containers = [container_of(block.element) for block in blocks]
+    after_titles = [container for block, container in zip(blocks, containers[1:]) if block.element.tag == "h1"]
+    factors = {
+        container: _MARKED_WEIGHT if any(above.tag in ("article", "main") for above in container.lineage()) else 1
+        for container in set(containers)
+    }
+    for container in after_titles[-1:]:
+        factors[container] *= _TITLED_WEIGHT
+    return [Weighed(block, own, len(block.text) * factors[own]) for block, own in zip(blocks, containers)]
 
 
-def weight_of(block: Block) -> int:
-    is_marked = any(element.tag in ("article", "main") for element in block.element.lineage())
-    return len(block.text) * (_MARKED_WEIGHT if is_marked else 1)
+def container_weights(weighed: Iterable[Weighed]) -> Counter[Element]:
+    weights = Counter()
+    for _, container, weight in weighed:
+        weights[container] += weight
+    return weights
 
 
 def article_blocks(blocks: list[Block], container: Element) -> list[Block]:
     """Of ``blocks``, those of the article whose body is in ``container``.
 
-    That is the article element around it, or else the container with its namesakes beside it. The last
-    ``h1`` before the body is its title.
+    That is the article element around it, or else the container with its namesakes beside it and the
+    headings between them. The last ``h1`` before the body is its title.
     """
     articles = [element for element in container.lineage() if element.tag == "article"]
     siblings = container.parent.children if container.parent and container.label != container.tag else [container]
     parts = set(articles[:1] or [sibling for sibling in siblings if sibling.label == container.label])
-    inside = [number for number, block in enumerate(blocks) if not parts.isdisjoint(block.element.lineage())]
+    inside = {number for number, block in enumerate(blocks) if not parts.isdisjoint(block.element.lineage())}
+    inside.update([number for number in range(min(inside), max(inside)) if blocks[number].element.tag in HEADINGS])
     if not any(blocks[number].element.tag == "h1" for number in inside):
-        inside = [number for number in range(inside[0]) if blocks[number].element.tag == "h1"][-1:] + inside
-    return [blocks[number] for number in inside]
+        inside.update([number for number in range(min(inside)) if blocks[number].element.tag == "h1"][-1:])
+    return [blocks[number] for number in sorted(inside)]
 
 
 def _is_furniture(element: Element, frames: Collection[Element]) -> bool:

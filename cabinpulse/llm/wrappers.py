@@ -113,13 +113,13 @@ def _outline(html: str) -> dict[str, Any]:
     page = dom.parse(html)
     layout, node_of = layout_of(page.elements)
     candidates = article.candidate_blocks(page)
+    weighed = article.weigh(candidates)
     # Only the heaviest container of a run counts, or many short comments would outweigh an article.
-    heaviest = {node_of[one]: one for one, _ in reversed(article.container_weights(candidates).most_common())}
+    heaviest = {node_of[one]: one for one, _ in reversed(article.container_weights(weighed).most_common())}
     blocks = {(node_of[block.element], _digest(block.text)): (0, 0.0) for block in page.blocks}
-    for block in candidates:
-        container = article.container_of(block)
+    for block, container, weight in weighed:
         if heaviest[node_of[container]] is container:
-            blocks[node_of[block.element], _digest(block.text)] = node_of[container], article.weight_of(block)
+            blocks[node_of[block.element], _digest(block.text)] = node_of[container], weight
     return {
         "article": _digest("\n".join(block.text for block in candidates)),
         "frame": _digest(" ".join(sorted({one.label for one in page.elements if one.depth <= _FRAME_DEPTH}))),
@@ -199,7 +199,8 @@ def _main_text(html: str, stored_wrapper: str | None) -> str:
         for block in candidates
         if not wrapper or (slots[node_of[block.element]], _digest(block.text)) not in wrapper.template
     ] or candidates
-    weights = article.container_weights(varying)
-    in_content_slot = [one for one in weights if wrapper and slots[node_of[one]] == wrapper.content]
+    weights = article.container_weights(article.weigh(varying))
+    with_text = dict.fromkeys(element for block in varying for element in block.element.lineage())
+    in_content_slot = [element for element in with_text if wrapper and slots[node_of[element]] == wrapper.content]
     container = max(in_content_slot or weights, key=weights.get)
     return "\n".join(block.text for block in article.article_blocks(varying, container))

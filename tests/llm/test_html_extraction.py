@@ -54,6 +54,37 @@ def unmarked_page(number):
     return (number, f"https://news.example/{number}", markup), "\n".join(lines)
 
 
+# Sites whose markup says nothing: the page, the form of a paragraph, and the form of a comment.
+SITES = {
+    "soup": ("<div><div>{menu}</div><div>{title}{body}</div><div>{comments}</div></div>", "<p>{}</p>", "<p>{}</p>"),
+    "table": ("<table><tr><td>{menu}<td>{title}{body}<td>{teaser}<tr><td>{comments}</table>", "{}<br><br>", "<p>{}"),
+    "divs": (
+        "<div class=m>{menu}</div><div class=n>{title}{body}</div><div class=o>{comments}</div>",
+        "<div class=t>{}</div>",
+        "<div class=u>{}</div>",
+    ),
+    "breaks": (
+        "{title}<div>{body}</div><div class=s><p>{teaser}</p></div><div class=c><ul>{comments}</ul></div>",
+        "{}<br>",
+        "<li>{}",
+    ),
+}
+
+
+def site_page(site, number):
+    frame, paragraph, comment = SITES[site]
+    title, *lines = [prose(100 * number + line, 40 if line else 6) for line in range(2 + number % 4)]
+    parts = {
+        "menu": "".join(f"<a href=/{n}>{prose(7000 + number + n, 2)}</a> " for n in range(5)),
+        "title": f"<h1>{title}</h1>",
+        "body": "".join(map(paragraph.format, lines)),
+        "teaser": prose(8000 + number, 25),
+        "comments": "".join(comment.format(prose(9000 + 10 * number + n, 45)) for n in range(number % 7)),
+    }
+    markup = f"<p>We value your privacy.</p>{frame.format(**parts)}<p>Example Press, since 1901.</p>"
+    return (number, f"https://{site}.example/{number}", markup), "\n".join([title, *lines])
+
+
 def layout(markup):
     return layout_of(dom.parse(markup).elements)[0]
 
@@ -75,6 +106,12 @@ def test_a_wrapper_finds_the_article_where_markup_cannot(spark, both_plans):
     assert extract_main_text(pages(spark, rows[:1])).first().text != texts[0]
 
 
+def test_articles_are_told_from_longer_comments_in_several_layouts(spark):
+    rows, texts = zip(*[site_page(site, number) for site in SITES for number in range(14)])
+    found = dict(extract_main_text(pages(spark, rows)).select("url", "text").collect())
+    assert [row[1] for row, text in zip(rows, texts) if found[row[1]] != text] == []
+
+
 def test_wrappers_ignore_partitioning_and_apply_to_later_pages(spark):
     known = pages(spark, [unmarked_page(number)[0] for number in range(6, 30)])
     wrappers, (later, text) = induce_wrappers(known), unmarked_page(5)
