@@ -8,10 +8,11 @@ once per block.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,7 +129,8 @@ def _window_hashes(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.nd
 class _WindowSet:
     """One block of benchmark windows, sorted by hash, behind a table of the leading hash bits that occur."""
 
-    def __init__(self, block: pa.Table):
+    def __init__(self, pairs: pa.Table):
+        block = pairs.group_by("window").aggregate([("item_id", "list")])
         words = Words.of(block["window"].combine_chunks(), _NORMALISED)
         self._lengths = set(words.counts.tolist())
         hashes = np.zeros(block.num_rows, np.uint64)
@@ -137,14 +139,14 @@ class _WindowSet:
         order = np.argsort(hashes)
         self._hashes = hashes[order]
         self._windows = block["window"].take(order).cast(pa.binary())
-        self._item_ids = block["item_id"].take(order)
+        self._item_ids = block["item_id_list"].take(order)
         n_bits = block.num_rows.bit_length() + 4
         self._shift = 64 - n_bits
         self._occupied = np.zeros(1 << n_bits, bool)
         self._occupied[hashes >> self._shift] = True
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, list[str]]]:
-        """Each verified occurrence: its text, its first and end word there, and the items that have the window."""
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Each verified occurrence: its text, its first and end word there, and the number of the window."""
         for length, hashes in _window_hashes(words, self._lengths):
             starts = np.flatnonzero(self._occupied[hashes >> self._shift])
             low, high = (np.searchsorted(self._hashes, hashes[starts], side) for side in ("left", "right"))
@@ -152,9 +154,12 @@ class _WindowSet:
             is_hit = (low < high) & (starts + length <= words.firsts[text + 1])
             hits = np.column_stack([text, starts - words.firsts[text], low, high])[is_hit].tolist()
             for (number, first, begin, end), window in zip(hits, words.windows(starts[is_hit], length)):
-                items = [self._item_ids[at].as_py() for at in range(begin, end) if self._windows[at].as_py() == window]
-                if items:
-                    yield number, first, first + length, items
+                equal = (at for at in range(begin, end) if self._windows[at].as_py() == window)
+                yield from ((number, first, first + length, at) for at in equal)
+
+    def items_with(self, windows: Collection[int]) -> list[str]:
+        """The ids of the items that have any of these windows."""
+        return pc.list_flatten(self._item_ids.take(list(windows))).unique().drop_null().to_pylist() if windows else []
 
 
 def _scanner(windows: Broadcast[_WindowSet]) -> Callable[..., Column]:
@@ -169,14 +174,14 @@ def _scan(texts: pa.Array, earlier: pa.Array, windows: _WindowSet) -> pa.StructA
     """Add one block's hits to the findings of the blocks before it."""
     words = Words.of(texts, _NORMALISED)
     before = [findings or {"item_ids": [], "spans": []} for findings in earlier.to_pylist()]
-    item_ids = [set(findings["item_ids"]) for findings in before]
     ranges = [[(span["first_word"], span["end_word"]) for span in findings["spans"]] for findings in before]
-    for text, first, end, items in windows.occurrences(words):
-        item_ids[text].update(items)
+    found = [set() for _ in before]
+    for text, first, end, window in windows.occurrences(words):
+        found[text].add(window)
         ranges[text].append((first, end))
     spans = [_spans(text.as_buffer().to_pybytes(), own) if own else [] for text, own in zip(texts, ranges)]
-    listed = pa.array([sorted(own - {None}) for own in item_ids], pa.list_(pa.string()))
-    columns = [pa.array(words.counts), listed, pa.array(spans, pa.list_(_SPAN))]
+    item_ids = [sorted({*findings["item_ids"], *windows.items_with(own)}) for findings, own in zip(before, found)]
+    columns = [pa.array(words.counts), pa.array(item_ids, pa.list_(pa.string())), pa.array(spans, pa.list_(_SPAN))]
     return pa.StructArray.from_arrays(columns, ["n_words", "item_ids", "spans"])
 
 

@@ -73,6 +73,13 @@ def test_a_benchmark_beyond_the_broadcast_limit_gives_the_same(spark):
     assert bag(in_blocks) == bag(find_contamination(docs, items).collect())
 
 
+def test_a_window_that_thousands_of_items_share(spark):
+    rows, items = [(1, "choose one " * 20_000), (2, "choose")], [(number, "Choose one:") for number in range(5000)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    expected = [(1, 40_000, 40_000, sorted(map(str, range(5000)))), (2, 1, 0, [])]
+    assert bag(row[:4] for row in found.collect()) == expected
+
+
 def test_equal_hashes_and_windows_across_two_documents_are_no_hits(spark):
     docs = documents(spark, [(1, "eightchrXeightchr"), (2, "red"), (3, "green"), (4, "eightchrYeightchr")]).coalesce(1)
     found = find_contamination(docs, benchmark(spark, [(1, "eightchrYeightchr"), (2, "red green")]))
