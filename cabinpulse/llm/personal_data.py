@@ -74,7 +74,7 @@ KINDS = (
     # Groups of digits, or a token of six characters or more that has a digit or an at sign.
     _Kind(
         "identifier",
-        r"(?<![\p{L}0-9_@./-])(?:(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[\x20-][0-9]{2,4}+){2,}+(?![\p{L}0-9])"
+        r"(?<![\p{L}0-9_@./-])(?:(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[\x20-][0-9]{2,4}+){2,5}+(?![\p{L}0-9])"
         r"|(?=[\p{L}_./-]*+[0-9@])(?=[\p{L}0-9_@./-]{6})[\p{L}0-9_@]++(?:[./-][\p{L}0-9_@]++)*+)",
         lambda value: F.when(F.length(value) < 6, False),
     ),

@@ -68,7 +68,7 @@ def test_tangled_matches_equal_plain_matching(spark):
 
 def test_odd_rows_and_long_runs(spark):
     runs = ["a" * 300_000 + " 1", "1 " * 100_000, "7" * 300_000, "1." * 3 + "9" * 30, "+1" * 50_000, "12-" * 50_000]
-    clean = [*odd_documents(), *enumerate(runs)]
+    clean = [*odd_documents(), *enumerate(runs), (69, "12 " * 100_000 + "12x")]
     rows = [(None, "é a@b.co"), (70, "a@b" + ".c" * 50_000), (71, "x@y.zz " * 3000), (71, "x@y.zz " * 3000)]
     found = find_personal_data(support.with_clashing_columns(documents(spark, clean + rows)))
     assert base_spans(found) == bag([(doc, []) for doc, _ in clean] + [(doc, plain_spans(text)) for doc, text in rows])
