@@ -21,5 +21,11 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
 
 
+def word_windows(words: Column, size: int) -> Column:
+    """Every run of ``size`` words, joined by spaces. Fewer words make one run."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - size, F.lit(0)))
+    return F.transform(starts, lambda start: F.concat_ws(" ", *[F.get(words, start + step) for step in range(size)]))
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.llm.documents import WORD, is_blank, restored, shelved, whole_text
-from cabinpulse.llm.expressions import let, once, total
+from cabinpulse.llm.expressions import let, once, total, word_windows
 
 _SYMBOLS = "#*$%&|<>"
 _SENTENCE_END = r"""[.!?…:;。！？؟।]["'”’»)\]]*+(?:\s|$)|[。！？]"""
@@ -181,6 +181,4 @@ def _n_repeat_words(words: Column, size: int) -> Column:
         n_repeated = let(let(F.sort_array(entries), repeated_starts), n_covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), n_repeated).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - (size - 1))
-    all_windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, size)))
-    return F.when(F.size(words) > size, let(all_windows, count)).otherwise(0)
+    return let(word_windows(words, size), count)

@@ -68,6 +68,11 @@ def test_odd_rows_without_python_or_a_shuffle(spark):
     assert not support.runs_python(report) and not support.shuffles(report)
 
 
+def test_a_book_sized_text(spark):
+    rows = [(1, prose(1, 400_000) + " " + prose(1, 50))]
+    assert bag(row[:7] for row in quality_report(documents(spark, rows)).collect()) == plain_measures(rows)
+
+
 def test_failing_lines_go_and_so_does_a_document_that_loses_too_much(spark):
     body = prose(1, 80)[:299] + "."
     rows = [(1, f"Read more\n{body}\n\n{'x' * 191}"), (2, f"{body}\n{'x' * 201}"), (3, None), (4, prose(2, 19))]
