@@ -9,6 +9,7 @@ once per block.
 
 import math
 from collections.abc import Callable, Collection, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.llm.documents import restored, shelved
-from cabinpulse.llm.expressions import ascii_lower, let, once
+from cabinpulse.llm.expressions import ascii_lower, let, once, word_windows
 from cabinpulse.llm.words import SPACE, Words, slices_by_size, spelling
 from cabinpulse.scratch import staged, staging
 from cabinpulse.session import ship_package
@@ -62,13 +63,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """All documents with all their columns, and with the spans of ``find_contamination`` cut from their texts."""
     spans = F.col("findings.spans")
-
-    def between_spans(characters: Column) -> Column:
-        starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
-        ends = F.array_append(spans["start"].cast("array<int>"), F.size(characters))
-        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(characters, start + 1, end - start)))
-
-    cut = F.when(F.size(spans) > 0, F.array_join(let(F.split("text", ""), between_spans), ""))
+    starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
+    ends = F.array_append(spans["start"].cast("array<int>"), F.length("text"))
+    between_spans = F.zip_with(starts, ends, lambda start, end: F.substr("text", start + 1, end - start))
+    cut = F.when(F.size(spans) > 0, F.array_join(between_spans, ""))
     return restored(_with_findings(docs, benchmark, window_words).withColumn("cut", once(cut)), docs, F.col("cut"))
 
 
@@ -89,14 +87,10 @@ def _window_blocks(benchmark: DataFrame, window_words: int) -> Iterator[pa.Table
     """The distinct pairs of ``window`` and ``item_id``, measured and then fetched in blocks of broadcast size."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
-
-    def windows_of(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (window_words - 1), F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, window_words), " "))
-
     spark = benchmark.sparkSession
     words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
-    windows = benchmark.select(F.col("item_id").cast("string"), F.explode(let(words, windows_of)).alias("window"))
+    each = F.explode(let(words, partial(word_windows, size=window_words)))
+    windows = benchmark.select(F.col("item_id").cast("string"), each.alias("window"))
     with staging(spark) as stage:
         windows = stage(windows.where("window != ''").distinct())
         size = F.sum(F.octet_length(F.concat_ws("", "window", "item_id")) + _BYTES_PER_WINDOW).alias("n_bytes")

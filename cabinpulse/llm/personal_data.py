@@ -107,23 +107,20 @@ def redact_personal_data(
     Spans that overlap are replaced together, under the kind of the first.
     """
 
-    def replace(characters: Column) -> Column:
-        def step(so_far: Column, span: Column) -> Column:
-            n_between = span["start"] - so_far["end"]
-            between = F.array_join(F.slice(characters, so_far["end"] + 1, n_between), "")
-            part = F.when(n_between >= 0, F.concat(between, F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-            return progress(F.concat(so_far["text"], part), F.greatest(so_far["end"], span["end"]))
-
-        def finish(so_far: Column) -> Column:
-            return F.concat(so_far["text"], F.substr("text", so_far["end"] + 1))
-
-        by_start = F.array_sort("spans", lambda one, other: one["start"] - other["start"])
-        return F.aggregate(by_start, progress(F.lit(""), F.lit(0)), step, finish)
-
     def progress(text: Column, end: Column) -> Column:
         return F.struct(text.alias("text"), end.alias("end"))
 
-    redacted = F.when(F.size("spans") > 0, let(F.split("text", ""), replace))
+    def replace(so_far: Column, span: Column) -> Column:
+        n_between = span["start"] - so_far["end"]
+        between = F.substr("text", so_far["end"] + 1, n_between)
+        part = F.when(n_between >= 0, F.concat(between, F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+        return progress(F.concat(so_far["text"], part), F.greatest(so_far["end"], span["end"]))
+
+    def finish(so_far: Column) -> Column:
+        return F.concat(so_far["text"], F.substr("text", so_far["end"] + 1))
+
+    by_start = F.array_sort("spans", lambda one, other: one["start"] - other["start"])
+    redacted = F.when(F.size("spans") > 0, F.aggregate(by_start, progress(F.lit(""), F.lit(0)), replace, finish))
     rows = _with_spans(keyed(docs), seeds, bootstrapping).withColumn("redacted", once(redacted))
     return restored(rows, docs, F.col("redacted"))
 
