@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -42,7 +43,7 @@ class Element:
     depth: int = 0
     children: list["Element"] = field(default_factory=list)
 
-    @property
+    @cached_property
     def label(self) -> str:
         """The tag and the first name without a digit: what the same element is likely to have on other pages."""
         steady = (name for name in self.names.split() if not any(map(str.isdigit, name)))
@@ -116,7 +117,7 @@ class _Reader(HTMLParser):
             element = Element(tag, names, parent, parent.depth + 1)
             parent.children.append(element)
             self.page.elements.append(element)
-        unseen = unseen or tag in _UNSEEN or _is_hidden(attributes)
+        unseen = unseen or tag in _UNSEEN or (bool(attributes) and _is_hidden(attributes))
         is_link = tag == "a" and "href" in attributes
         if is_block or unseen or (is_link and not in_link):
             self._open.append(_Open(tag, element, unseen, in_link or is_link))
