@@ -16,6 +16,7 @@ from cabinpulse.llm.words import LOWER_CASE, Words, small_batches
 from cabinpulse.operators.joins import salted_join
 from cabinpulse.scratch import staged, staging
 from cabinpulse.session import ship_package
+from cabinpulse.sizing import broadcast_if_small
 
 _SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -41,7 +42,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Keep, with all its columns, the earliest document of each group of ``near_duplicate_groups``."""
     rows = keyed(docs)
     copies = _groups(rows, shingle_words, max_distance).where("key != root")
-    return restored(rows.join(copies.select("key"), "key", "anti"), docs)
+    return restored(rows.join(broadcast_if_small(copies.select("key")), "key", "anti"), docs)
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
