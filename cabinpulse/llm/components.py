@@ -79,7 +79,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node, and its lesser neighbours, under the least of them."""
     moved = salted_join(links, _least_neighbours(links), ["node"], "root")
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return moved.select(node.alias("node"), F.col("least").alias("root"))
+    # Every node that two stars share gives the same link between them, and equal links could not be salted apart.
+    return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
