@@ -3,12 +3,16 @@
 The plan is made from the histogram alone, which has at most ``max_length`` rows at any corpus size.
 It consists of patterns: a list of lengths, and how many sequences look like that. The n-th piece of a
 length then takes the n-th slot of that length.
+
+Some lengths fit together badly: no two pieces of 600 share a sequence of 1,024. If too much padding is
+left, the emptiest sequences are given up, and their pieces are cut to fill the widest gaps of the others.
 """
 
 import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
 from functools import partial
 from itertools import groupby
 
@@ -29,10 +33,12 @@ from cabinpulse.sizing import collect_at_most, small_table
 Pattern = tuple[int, ...]
 
 _PIECES = "key long, doc_id long, start long, length long, doc_tokens long, ids binary"
+# The pieces of one length, laid end to end by rank, are a run of tokens. A slot deals a stretch of that run
+# to consecutive sequences, ``width`` tokens to each.
 _SLOTS = StructType(
     [
         StructField(name, LongType())
-        for name in ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+        for name in ("length", "first_token", "end_token", "width", "first_sequence", "first_offset")
     ]
 )
 _ID_TYPE = np.dtype("<u4")
@@ -55,24 +61,30 @@ def cut_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
-def place_pieces(pieces: DataFrame, max_length: int = 1024) -> DataFrame:
-    """Add a ``sequence_id``, consecutive from 0, and an ``offset``, gapless from 0, to each piece.
+def place_pieces(
+    pieces: DataFrame, max_length: int = 1024, max_padding: float = 0.01, keep_ids: bool = True
+) -> DataFrame:
+    """Add to each piece a ``sequence_id``, consecutive from 0, an ``offset``, gapless from 0, and its ``ids_crc32``.
+
+    Padding exceeds the share ``max_padding`` by less than one sequence. Pieces are cut again only as far
+    as that takes, so at 1 they all stay whole. Without ``keep_ids`` the result has no ``ids``, and only
+    those of lengths that are cut again get shuffled.
 
-    Only ``key``, ``start`` and ``length`` decide, so the result does not depend on partitioning, and
-    a caller that wants just the plan can leave the ids out. Pieces of equal length go in hash order,
-    which also mixes the sources.
+    Only ``key``, ``start`` and ``length`` decide, so the result does not depend on partitioning. Pieces
+    of equal length go in hash order, which also mixes the sources.
     """
-    stored = staged(pieces)
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be from 0 to 1")
+    stored = staged(pieces.withColumn("ids_crc32", F.crc32("ids")))
     counts = collect_at_most(stored.groupBy("length").count(), max_length, "different piece lengths")
     histogram = dict(zip(counts["length"].to_pylist(), counts["count"].to_pylist()))
+    patterns, spare = _without_emptiest(shortest_pack_first(histogram, max_length), max_length, max_padding)
     # The number of slot rows is bounded by max_length, whatever the corpus: see shortest_pack_first.
-    slots = small_table(pieces.sparkSession, _slots(shortest_pack_first(histogram, max_length)), _SLOTS)
-    placed = _ranked_by_length(stored, histogram).join(F.broadcast(slots), "length")
-    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        "piece.*",
-        "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
-        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
-    )
+    slots = small_table(pieces.sparkSession, _slots(patterns, spare, max_length), _SLOTS)
+    if keep_ids:
+        return _in_slots(_ranked_by_length(stored, histogram), slots)
+    narrow = stored.withColumn("ids", F.when(F.col("length").isin(list(spare)), F.col("ids")))
+    return _in_slots(_ranked_by_length(narrow, histogram), slots).drop("ids")
 
 
 def assemble_sequences(placed: DataFrame, max_length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -116,19 +128,75 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> Counte
     return patterns
 
 
-def _slots(patterns: Mapping[Pattern, int]) -> Iterator[dict[str, int]]:
-    """For each pattern and length in it: the ranks of the pieces that go there, and where they start."""
-    n_taken, first_sequence = Counter(), 0
+def _without_emptiest(
+    patterns: Mapping[Pattern, int], max_length: int, max_padding: float
+) -> tuple[dict[Pattern, int], Counter[int]]:
+    """As many sequences as ``max_padding`` allows, fullest first, and the histogram of the others' pieces."""
+    n_tokens = sum(sum(pattern) * count for pattern, count in patterns.items())
+    n_allowed = math.ceil(n_tokens / max(max_length * (1 - Fraction(max_padding)), 1))
+    kept, spare = {}, Counter()
+    for pattern in sorted(patterns, key=sum, reverse=True):
+        if n_kept := min(patterns[pattern], n_allowed):
+            kept[pattern] = n_kept
+            n_allowed -= n_kept
+        for length in pattern:
+            spare[length] += patterns[pattern] - n_kept
+    return kept, +spare
+
+
+def _slots(patterns: Mapping[Pattern, int], spare: Mapping[int, int], max_length: int) -> Iterator[dict[str, int]]:
+    """A slot for each pattern and length in it, and then slots for the ``spare`` pieces in the last patterns' gaps."""
+    n_taken, first_sequence, gaps = Counter(), 0, []
+
+    def slot(length: int, width: int, first_sequence: int, n_sequences: int, offset: int) -> dict[str, int]:
+        first_token = n_taken[length]
+        n_taken[length] += width * n_sequences
+        return dict(zip(_SLOTS.names, (length, first_token, n_taken[length], width, first_sequence, offset)))
+
     for pattern, n_sequences in patterns.items():
         offset = 0
         for length, run in groupby(pattern):
-            per_sequence = len(list(run))
-            first_rank = n_taken[length]
-            n_taken[length] += per_sequence * n_sequences
-            yield dict(zip(_SLOTS.names, (length, first_rank, n_taken[length], per_sequence, first_sequence, offset)))
-            offset += per_sequence * length
+            width = sum(run)
+            yield slot(length, width, first_sequence, n_sequences, offset)
+            offset += width
+        gaps.append((first_sequence, n_sequences, offset))
         first_sequence += n_sequences
 
+    for length, n_pieces in spare.items():
+        n_left = length * n_pieces
+        while n_left:
+            first_sequence, n_sequences, offset = gaps.pop()
+            width = min(max_length - offset, n_left)
+            n_filled = min(n_sequences, n_left // width)
+            yield slot(length, width, first_sequence, n_filled, offset)
+            n_left -= width * n_filled
+            if n_filled < n_sequences:
+                gaps.append((first_sequence + n_filled, n_sequences - n_filled, offset))
+            if offset + width < max_length:
+                gaps.append((first_sequence, n_filled, offset + width))
+
+
+def _in_slots(ranked: DataFrame, slots: DataFrame) -> DataFrame:
+    """One row per piece and sequence that it has tokens in."""
+    matched = ranked.withColumn("token", F.col("rank") * F.col("length")).join(F.broadcast(slots), "length")
+    parts = (
+        matched.where("token < end_token AND token + length > first_token")
+        .selectExpr("*", "token - first_token AS origin", "least(token + length, end_token) - first_token AS stop")
+        .selectExpr("*", "explode(sequence(greatest(origin, 0) DIV width, (stop - 1) DIV width)) AS number")
+        .selectExpr("*", "greatest(origin, number * width) AS first")
+        .selectExpr(
+            "piece.*",
+            "first_sequence + number AS sequence_id",
+            "first_offset + first % width AS offset",
+            "first - origin AS n_skipped",
+            "least(stop, (number + 1) * width) - first AS n_ids",
+        )
+    )
+    ids = F.expr(f"substring(ids, {_ID_TYPE.itemsize} * n_skipped + 1, {_ID_TYPE.itemsize} * n_ids)")
+    checksum = F.when(F.col("n_ids") < F.col("length"), F.crc32(ids)).otherwise(F.col("ids_crc32"))
+    own = {"start": F.col("start") + F.col("n_skipped"), "length": F.col("n_ids"), "ids": ids, "ids_crc32": checksum}
+    return parts.withColumns(own).drop("n_skipped", "n_ids")
+
 
 def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each ``piece`` as a struct, with its ``length`` and its ``rank`` from 0 among those of that length.

@@ -71,8 +71,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    placed = place_pieces(cut_pieces(docs), keep_ids=False)
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,32 @@ def test_plan_of_odd_rows_and_a_hot_length_ignores_partitioning(spark, ids_of, b
     assert bag(pieces) == bag(queries.packing_plan(docs.repartition(3)).collect())
 
 
+@pytest.mark.parametrize(
+    ("sizes", "max_length", "max_padding"),
+    [((599,), 1024, 0.01), ((2, 519, 700, 1800), 1024, 0.01), ((8, 9, 12), 16, 0)],
+)
+def test_lengths_that_fit_badly_are_cut_to_fill_the_gaps(spark, ids_of, sizes, max_length, max_padding):
+    draw = np.random.default_rng(0)
+    texts = dict(enumerate(" ".join(draw.choice(list("abcdefgh"), size)) for size in sizes * 61))
+    pieces = cut_pieces(documents(spark, texts.items()), max_length=max_length)
+    placed = place_pieces(pieces, max_length, max_padding)
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed, max_length).collect()}
+    plan, restored = place_pieces(pieces, max_length, max_padding, keep_ids=False).collect(), defaultdict(list)
+    for piece in sorted(plan, key=lambda piece: piece.start):
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset : piece.offset + piece.length]
+        assert (piece.start, piece.ids_crc32) == (len(restored[piece.doc_id]), zlib.crc32(ids)) and piece.length > 0
+        restored[piece.doc_id] += ids.tolist()
+    assert restored == {doc_id: ids_of(text) for doc_id, text in texts.items()}
+    assert sorted(sequences) == list(range(len(sequences)))
+    assert (len(sequences) - 1) * max_length * (1 - max_padding) < sum(piece.length for piece in plan)
+
+
+def test_pieces_stay_whole_if_any_padding_is_allowed(spark):
+    pieces = cut_pieces(documents(spark, enumerate(["a b c d e"] * 20)), max_length=10)
+    placed = place_pieces(pieces, max_length=10, max_padding=1).select("sequence_id", "length")
+    assert sorted(placed.collect()) == [(number, 6) for number in range(20)]
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark, ids_of):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g h i"), (3, "z")]
     placed = place_pieces(cut_pieces(documents(spark, rows), max_length=11), max_length=11)
