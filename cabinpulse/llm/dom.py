@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -16,8 +16,12 @@ _FLOW = HEADINGS | frozenset(
     "p section blockquote pre address ul ol li dl dt dd table caption tr th figure figcaption details summary".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = ("script", "style", "title", "textarea", "noscript", "iframe")
-_UNSEEN = frozenset((*_RAW_TEXT, *"template svg canvas object audio video select button label".split()))
+# Elements whose content is not markup and never shows, with what ends each.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "title", "textarea", "noscript", "iframe")
+}
+_UNSEEN = frozenset("template svg canvas object audio video select button label".split())
 # The open elements that a start tag ends. Every block also ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -28,8 +32,15 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS),
 }
+# A tag, comment or declaration. The end of the page closes any of them, so no text is searched twice.
+_MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<[!?/][^>]*+>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++|/\Z)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_WHITE_SPACE_TO_MEND = re.compile(r"[^\S ]|  ")
 
 # Deeper elements hang from the element at this depth. Their text is all kept.
 _MAX_DEPTH = 128
@@ -74,15 +85,30 @@ class Page(NamedTuple):
 
 def parse(html: str | None) -> Page:
     """Read a whole page. Block elements and line breaks end a block, and white space becomes single spaces."""
-    reader = _Reader()
-    reader.feed(html or "")
-    # A tag or comment that the page breaks off in is no text.
-    if not re.match(r"<[a-zA-Z/!?]", reader.rawdata):
-        reader.close()
+    reader, html, at = _Reader(), html or "", 0
+    while markup := _MARKUP.search(html, at):
+        if markup.start() > at:
+            reader.add_text(html[at : markup.start()])
+        (closes, tag, written), at = markup.groups(""), markup.end()
+        if closes:
+            reader.close(tag.lower())
+        elif tag := tag.lower():
+            attributes = _attributes(written) if written else {}
+            reader.open(tag, attributes)
+            if "/" in attributes:
+                reader.close(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    reader.add_text(html[at:])
     reader.end_block()
     return reader.page
 
 
+def _attributes(written: str) -> dict[str, str]:
+    """The values by name. The slash of a tag that closes itself counts as a name."""
+    return {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(written)}
+
+
 class _Open(NamedTuple):
     tag: str
     element: Element
@@ -90,25 +116,22 @@ class _Open(NamedTuple):
     in_link: bool
 
 
-class _Reader(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
-
+class _Reader:
     def __init__(self):
-        super().__init__()
         self.page = Page([Element("body")], [])
         self._open = [_Open("body", self.page.elements[0], False, False)]
         self._n_open = Counter()
         self._texts, self._n_link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr") and not self._open[-1].unseen:
             self.end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        is_block, attributes = tag in _FLOW or tag in _CONTAINERS, dict(attrs)
+        is_block = tag in _FLOW or tag in _CONTAINERS
         if is_block:
             while (inner := self._open[-1].element.tag) == "p" or inner in _ENDED_BY.get(tag, ()):
-                self.handle_endtag(inner)
+                self.close(inner)
         _, element, unseen, in_link = self._open[-1]
         if is_block:
             self.end_block()
@@ -123,7 +146,7 @@ class _Reader(HTMLParser):
             self._open.append(_Open(tag, element, unseen, in_link or is_link))
             self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         while self._n_open[tag]:
             if self._open[-1].element is not self._open[-2].element:
                 self.end_block()
@@ -132,23 +155,22 @@ class _Reader(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, written: str) -> None:
         if not self._open[-1].unseen:
-            self._texts.append(data)
-            self._n_link_chars += len(data.strip()) if self._open[-1].in_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """In HTML, ``<![`` opens a comment up to the next ``>``. The base class would raise on most of them."""
-        return self.parse_bogus_comment(i, report)
+            self._texts.append(text := unescape(written))
+            self._n_link_chars += len(text.strip()) if self._open[-1].in_link else 0
 
     def end_block(self) -> None:
+        if not self._texts:
+            return
         text = "".join(self._texts).strip()
         if text:
-            text = " ".join(text.split()) if _WHITE_SPACE_TO_MEND.search(text) else text
+            # The space is the only white space that is printable.
+            text = text if text.isprintable() and "  " not in text else " ".join(text.split())
             self.page.blocks.append(Block(self._open[-1].element, text, self._n_link_chars))
         self._texts, self._n_link_chars = [], 0
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    hiding_style = _HIDING_STYLE.search(attributes.get("style") or "")
-    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or hiding_style is not None
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    hiding_style = "style" in attributes and _HIDING_STYLE.search(attributes["style"]) is not None
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or hiding_style

@@ -21,6 +21,9 @@ ALONE = {
     "<nav>Menu</nav><footer>End</footer>": "",
     "<p>a<b>b</b>\n\t c&nbsp;&#x41;&eacute;<p>d<br>e<!-- no --><script>x='</p>'</script><![if x]>": "ab c Aé\nd\ne",
     "<title>T</title><ul><li>one<li>two</ul><table><tr><td>x<td>y</table><p hidden>no</p><div cla": "one\ntwo\nx\ny",
+    "<P title='a>b' data-x=it's>1 < 2<svg/> <SCRIPT src=/x/>a<b</scripts></Script >&lt;p&gt;<!-->!": "1 < 2 <p>!",
+    "<p>seen<p STYLE='display: none'>no<p>too<style>p{}": "seen\ntoo",
+    **{"kept" + unclosed * 50_000: "kept" for unclosed in ("<a ", "<!--", "<p x='")},
     "<div>" * 2000 + "deep": "deep",
     "<p>word</p>" * 20_000: "\n".join(["word"] * 20_000),
     (
