@@ -13,7 +13,7 @@ from cabinpulse.operators.reshape import with_every_column
 from cabinpulse.schema import REQUEST_OUTCOMES, SCORE_REQUESTS, SURVEY_INTAKE
 from cabinpulse.sources.tables import table_path
 from cabinpulse.streaming import accuracy, intake, requests
-from cabinpulse.streaming.batches import BATCH, read_arrivals
+from cabinpulse.streaming.batches import read_arrivals
 from cabinpulse.workspace import Workspace
 
 
@@ -63,4 +63,4 @@ def _result(query: StreamingQuery, workspace: Workspace, table: str) -> DataFram
         query.awaitTermination()
     finally:
         query.stop()
-    return workspace.read(table).drop(BATCH)
+    return workspace.read(table)

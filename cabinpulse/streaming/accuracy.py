@@ -2,7 +2,7 @@
 
 Either row of a pair may come first, and however late. A join of the two streams would have to hold
 all rows in its state for ever, and all answers to one request in one task. Instead predictions and
-answers are appended to a narrow table with a folder per day. Each batch opens only the days in which
+answers are appended to a narrow table that is cut by day. Each batch opens only the days in which
 its rows can have partners, and adds the pairs that it completes to the daily counts.
 """
 
@@ -20,16 +20,17 @@ from cabinpulse.operators.metrics import classification_report, merge_reports
 from cabinpulse.operators.requests import check_requests
 from cabinpulse.schema import LABEL
 from cabinpulse.scratch import cached
-from cabinpulse.sizing import fits_broadcast, small_table
-from cabinpulse.sources import files
+from cabinpulse.sizing import fits_broadcast
+from cabinpulse.sources.segments import SegmentedTable
 from cabinpulse.streaming import batches
-from cabinpulse.streaming.batches import BATCH
 from cabinpulse.workspace import Workspace
 
 EVENTS = "accuracy_events"
 DAILY_COUNTS = "accuracy_counts"
 DAILY_ACCURACY = "daily_accuracy"
 
+BATCH = "batch_id"
+
 # An answer counts for a request if it is given within this time after it.
 ANSWER_WINDOW = timedelta(hours=168)
 
@@ -45,7 +46,8 @@ def start_accuracy(
     )
     events = predictions.unionByName(answers.where("label IS NOT NULL"), allowMissingColumns=True)
     dated = events.withColumn("day", F.col("happened_at").cast("date"))
-    return batches.start(dated, partial(_store, workspace), workspace, DAILY_ACCURACY, every)
+    store = partial(_store, workspace, workspace.growing(EVENTS, "day"))
+    return batches.start(dated, store, workspace, DAILY_ACCURACY, every)
 
 
 def completed_pairs(events: DataFrame, batch_id: int) -> DataFrame:
@@ -68,10 +70,9 @@ def _related_events(events: DataFrame, new: DataFrame) -> DataFrame:
     return events.join(F.broadcast(new_ids), "request_id", "left_semi") if fits_broadcast(new_ids) else events
 
 
-def _store(workspace: Workspace, batch: DataFrame, batch_id: int) -> None:
-    # Even a batch that has been counted must be read in full, or the stream cannot commit its state.
-    events, table = _store_events(workspace, batch, batch_id), workspace.live(DAILY_COUNTS)
-    totals = table.read()
+def _store(workspace: Workspace, history: SegmentedTable, batch: DataFrame, batch_id: int) -> None:
+    events, table = _store_events(history, batch, batch_id), workspace.live(DAILY_COUNTS)
+    totals = table.read() if batch_id >= 0 else None
     # The counts say which batch they go up to, so one that is run again after a stop is not added twice.
     if totals is None or totals.where(F.col(BATCH) >= batch_id).isEmpty():
         pairs = completed_pairs(events, batch_id)
@@ -82,16 +83,11 @@ def _store(workspace: Workspace, batch: DataFrame, batch_id: int) -> None:
     workspace.live(DAILY_ACCURACY).replace(daily)
 
 
-def _store_events(workspace: Workspace, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch to the folders of its days, and return the stored events of the days within its reach."""
-    spark, folder = workspace.spark, workspace.table_path(EVENTS)
+def _store_events(history: SegmentedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to the history, and return the stored events of the days within its reach."""
     with cached(batch.withColumn(BATCH, F.lit(batch_id))) as new:
-        writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day", BATCH).parquet(folder)
+        history.append(batch_id, new)
         reach = F.when(F.col("label").isNull(), ANSWER_WINDOW.days).otherwise(-ANSWER_WINDOW.days)
         spans = new.select("day", F.date_add("day", reach).alias("furthest")).distinct()
         days = spans.select(F.explode(F.sequence("day", "furthest"))).distinct().collect()
-    stored = [path for (day,) in days if files.exists(spark, path := f"{folder}/day={day}")]
-    if not stored:
-        return small_table(spark, [], new.schema)
-    return spark.read.schema(new.schema).option("basePath", folder).parquet(*stored)
+    return history.read([day for (day,) in days])

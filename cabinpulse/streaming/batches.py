@@ -6,7 +6,7 @@ RocksDB, on disk, and is restored from the checkpoint when an executor is lost.
 
 import glob
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -20,8 +20,6 @@ from cabinpulse.sizing import small_table
 from cabinpulse.sources import files
 from cabinpulse.workspace import Workspace
 
-BATCH = "batch_id"
-
 # Used unless the session has chosen otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,12 +55,6 @@ def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates(list(keys))
 
 
-def append_batch(workspace: Workspace, batch_id: int, outputs: Mapping[str, DataFrame]) -> None:
-    """Add a batch to tables, as a partition of each. A batch that is run again replaces its earlier attempt."""
-    for table, rows in outputs.items():
-        rows.write.mode("overwrite").parquet(f"{workspace.table_path(table)}/{BATCH}={batch_id}")
-
-
 def start(
     stream: DataFrame,
     store: Callable[[DataFrame, int], object],

@@ -22,11 +22,12 @@ PROFILED_COLUMNS = (*MEASURES, *RATINGS)
 
 def start_cleaning(deliveries: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Append each delivery whose raw answers are new: with its label, or to a quarantine if it has none."""
+    clean, quarantine = workspace.growing(CLEAN), workspace.growing(QUARANTINE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as new:
-            clean = with_label(with_accepted_answer(new)).select(*CLEAN_COLUMNS)
-            batches.append_batch(workspace, batch_id, {CLEAN: clean, QUARANTINE: with_refused_answer(new)})
+            clean.append(batch_id, with_label(with_accepted_answer(new)).select(*CLEAN_COLUMNS))
+            quarantine.append(batch_id, with_refused_answer(new))
 
     distinct = batches.without_copies(nan_to_null(deliveries), SURVEYS.names)
     return batches.start(distinct, store, workspace, CLEAN, every)

@@ -19,11 +19,12 @@ def start_scoring(
     requests: DataFrame, served: ServedModel, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Append one answer per request id, and put invalid requests in a quarantine as well."""
+    answers, quarantine = workspace.growing(ANSWERS), workspace.growing(QUARANTINE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as answered:
-            answers = answered.select("request_id", "received_at", *ANSWER_COLUMNS)
-            batches.append_batch(workspace, batch_id, {ANSWERS: answers, QUARANTINE: rejected_requests(answered)})
+            answers.append(batch_id, answered.select("request_id", "received_at", *ANSWER_COLUMNS))
+            quarantine.append(batch_id, rejected_requests(answered))
 
     distinct = batches.without_copies(check_requests(requests), ["request_id"])
     return batches.start(answer_requests(distinct, served), store, workspace, ANSWERS, every)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabinpulse.scratch import new_folder
 from cabinpulse.sources import files
 from cabinpulse.sources.run_log import RunLog
+from cabinpulse.sources.segments import SegmentedTable
 from cabinpulse.sources.snapshots import SnapshotTable
 from cabinpulse.sources.tables import read_table, table_path, write_parquet
 
@@ -38,6 +39,10 @@ class Workspace:
         """A table that a stream keeps current. Readers find it whole at every moment."""
         return SnapshotTable(self.spark, self.path(table))
 
+    def growing(self, table: str, partition_by: str | None = None) -> SegmentedTable:
+        """A table that a stream appends to. Readers find each batch in it wholly or not at all."""
+        return SegmentedTable(self.spark, self.path(table), partition_by)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -45,9 +50,11 @@ class Workspace:
         return table_path(self.root, table)
 
     def read(self, table: str) -> DataFrame:
-        """A stored table, or the current state of a live one."""
-        current = self.live(table).read()
-        return read_table(self.spark, self.root, table) if current is None else current
+        """A stored table, or the current state of a live or growing one."""
+        for kept in (self.live(table), self.growing(table)):
+            if (current := kept.read()) is not None:
+                return current
+        return read_table(self.spark, self.root, table)
 
     def read_finished(self, table: str) -> DataFrame:
         """Like ``read``, but refuse a table whose writer was stopped, as it may lack rows."""

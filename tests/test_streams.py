@@ -102,7 +102,7 @@ def test_a_batch_of_answers_opens_only_the_days_within_its_reach(spark, small_da
     streams.stream_live_accuracy(spark, str(tmp_path), workspace.root)
 
     # Damage made up for the test: a batch that read the day between its two answers would fail.
-    [between] = Path(workspace.table_path(accuracy.EVENTS), "day=2025-02-01").rglob("*.parquet")
+    [between] = Path(workspace.path(accuracy.EVENTS)).glob("*/part=2025-02-01/*.parquet")
     between.write_text("no Parquet")
     answers = [{"request_id": n, "answered_at": days[n] + timedelta(days=7), LABEL: "satisfied"} for n in (0, 2)]
     add_file(tmp_path, "request_outcomes", answers, REQUEST_OUTCOMES)
