@@ -19,7 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,7 +28,7 @@ from cabinpulse.llm.tokens import BATCH_BYTES, encodable_text, encoder_for, shar
 from cabinpulse.llm.words import small_batches
 from cabinpulse.scratch import staged
 from cabinpulse.session import ship_package
-from cabinpulse.sizing import collect_at_most, small_table
+from cabinpulse.sizing import broadcast_if_small, collect_at_most, small_table
 
 Pattern = tuple[int, ...]
 
@@ -50,41 +50,49 @@ def cut_pieces(
     """Tokenize each document, end it with ``end_id``, and cut it after every ``max_length`` ids.
 
     A piece has its document's ``key``, ``doc_id`` and ``doc_tokens``, its own ``start`` and ``length``,
-    and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone.
-    Repeated rows and rows with a null id are documents of their own, told apart by ``key``. Other
-    columns are ignored, and an empty table gives no pieces.
+    its ``ids`` as little-endian unsigned 32-bit numbers, and their ``ids_crc32``. A null or empty text is
+    the end id alone. Repeated rows and rows with a null id are documents of their own, told apart by
+    ``key``. Other columns are ignored, and an empty table gives no pieces.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    cut = partial(_cut, tokenizer=shared_tokenizer(spark, tokenizer_file), max_length=max_length, end_id=end_id)
-    texts = keyed(docs.select("doc_id", "text")).select("key", F.col("doc_id").cast("long"), encodable_text())
-    return texts.mapInArrow(cut, _PIECES)
+    return _pieces(keyed(docs.select("doc_id", "text")), tokenizer_file, max_length, end_id)
 
 
-def place_pieces(
-    pieces: DataFrame, max_length: int = 1024, max_padding: float = 0.01, keep_ids: bool = True
-) -> DataFrame:
-    """Add to each piece a ``sequence_id``, consecutive from 0, an ``offset``, gapless from 0, and its ``ids_crc32``.
+def place_pieces(pieces: DataFrame, max_length: int = 1024, max_padding: float = 0.01) -> DataFrame:
+    """Add a ``sequence_id``, consecutive from 0, and an ``offset``, gapless from 0, to each piece.
 
     Padding exceeds the share ``max_padding`` by less than one sequence. Pieces are cut again only as far
-    as that takes, so at 1 they all stay whole. Without ``keep_ids`` the result has no ``ids``, and only
-    those of lengths that are cut again get shuffled.
+    as that takes, so at 1 they all stay whole.
 
     Only ``key``, ``start`` and ``length`` decide, so the result does not depend on partitioning. Pieces
     of equal length go in hash order, which also mixes the sources.
     """
-    if not 0 <= max_padding <= 1:
-        raise ValueError("max_padding must be from 0 to 1")
-    stored = staged(pieces.withColumn("ids_crc32", F.crc32("ids")))
-    counts = collect_at_most(stored.groupBy("length").count(), max_length, "different piece lengths")
-    histogram = dict(zip(counts["length"].to_pylist(), counts["count"].to_pylist()))
-    patterns, spare = _without_emptiest(shortest_pack_first(histogram, max_length), max_length, max_padding)
-    # The number of slot rows is bounded by max_length, whatever the corpus: see shortest_pack_first.
-    slots = small_table(pieces.sparkSession, _slots(patterns, spare, max_length), _SLOTS)
-    if keep_ids:
-        return _in_slots(_ranked_by_length(stored, histogram), slots)
-    narrow = stored.withColumn("ids", F.when(F.col("length").isin(list(spare)), F.col("ids")))
-    return _in_slots(_ranked_by_length(narrow, histogram), slots).drop("ids")
+    placed, _ = _place(pieces, max_length, max_padding)
+    return placed
+
+
+def plan_packing(
+    docs: DataFrame,
+    tokenizer_file: str | None = None,
+    max_length: int = 1024,
+    end_id: int = 0,
+    max_padding: float = 0.01,
+) -> DataFrame:
+    """What ``cut_pieces`` and ``place_pieces`` give, odd rows included, but without storing or returning ``ids``.
+
+    The documents of pieces that are cut again are tokenized a second time, for the checksums of the parts.
+    """
+    texts = keyed(docs.select("doc_id", "text"))
+    cut = partial(_pieces, tokenizer_file=tokenizer_file, max_length=max_length, end_id=end_id)
+    placed, cuts_again = _place(cut(texts).withColumn("ids", F.lit(None).cast("binary")), max_length, max_padding)
+    if not cuts_again:
+        return placed.drop("ids")
+    plan = staged(placed.drop("ids"))
+    parts = plan.where("ids_crc32 IS NULL").withColumn("number", F.floor(F.col("start") / max_length))
+    again = cut(texts.join(broadcast_if_small(parts.select("key")), "key", "semi"))
+    again = again.select("key", F.floor(F.col("start") / max_length).alias("number"), "ids")
+    checksum = F.crc32(_some_ids(F.col("start") % max_length, F.col("length")))
+    parts = parts.join(again.hint("merge"), ["key", "number"]).withColumn("ids_crc32", checksum)
+    return plan.where("ids_crc32 IS NOT NULL").union(parts.select(*plan.columns))
 
 
 def assemble_sequences(placed: DataFrame, max_length: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -128,6 +136,27 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> Counte
     return patterns
 
 
+def _pieces(texts: DataFrame, tokenizer_file: str | None, max_length: int, end_id: int) -> DataFrame:
+    spark = texts.sparkSession
+    ship_package(spark)
+    cut = partial(_cut, tokenizer=shared_tokenizer(spark, tokenizer_file), max_length=max_length, end_id=end_id)
+    pieces = texts.select("key", F.col("doc_id").cast("long"), encodable_text()).mapInArrow(cut, _PIECES)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _place(pieces: DataFrame, max_length: int, max_padding: float) -> tuple[DataFrame, bool]:
+    """The placed pieces, and whether any had to go into gaps."""
+    if not 0 <= max_padding <= 1:
+        raise ValueError("max_padding must be from 0 to 1")
+    stored = staged(pieces)
+    counts = collect_at_most(stored.groupBy("length").count(), max_length, "different piece lengths")
+    histogram = dict(zip(counts["length"].to_pylist(), counts["count"].to_pylist()))
+    patterns, spare = _without_emptiest(shortest_pack_first(histogram, max_length), max_length, max_padding)
+    # The number of slot rows is bounded by max_length, whatever the corpus: see shortest_pack_first.
+    slots = small_table(pieces.sparkSession, _slots(patterns, spare, max_length), _SLOTS)
+    return _in_slots(_ranked_by_length(stored, histogram), slots), bool(spare)
+
+
 def _without_emptiest(
     patterns: Mapping[Pattern, int], max_length: int, max_padding: float
 ) -> tuple[dict[Pattern, int], Counter[int]]:
@@ -192,12 +221,16 @@ def _in_slots(ranked: DataFrame, slots: DataFrame) -> DataFrame:
             "least(stop, (number + 1) * width) - first AS n_ids",
         )
     )
-    ids = F.expr(f"substring(ids, {_ID_TYPE.itemsize} * n_skipped + 1, {_ID_TYPE.itemsize} * n_ids)")
+    ids = _some_ids(F.col("n_skipped"), F.col("n_ids"))
     checksum = F.when(F.col("n_ids") < F.col("length"), F.crc32(ids)).otherwise(F.col("ids_crc32"))
     own = {"start": F.col("start") + F.col("n_skipped"), "length": F.col("n_ids"), "ids": ids, "ids_crc32": checksum}
     return parts.withColumns(own).drop("n_skipped", "n_ids")
 
 
+def _some_ids(n_skipped: Column, n_ids: Column) -> Column:
+    return F.substring("ids", _ID_TYPE.itemsize * n_skipped + 1, _ID_TYPE.itemsize * n_ids)
+
+
 def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each ``piece`` as a struct, with its ``length`` and its ``rank`` from 0 among those of that length.
 

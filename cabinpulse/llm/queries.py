@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabinpulse.llm.decontamination import find_contamination
 from cabinpulse.llm.line_dedup import line_dedup_report
-from cabinpulse.llm.packing import cut_pieces, place_pieces
+from cabinpulse.llm.packing import plan_packing
 from cabinpulse.llm.personal_data import KINDS, find_personal_data
 from cabinpulse.llm.quality import quality_report
 from cabinpulse.llm.simhash import near_duplicate_groups
@@ -71,8 +71,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
-    placed = place_pieces(cut_pieces(docs), keep_ids=False)
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return plan_packing(docs).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

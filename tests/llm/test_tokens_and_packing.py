@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cabinpulse.llm import queries
-from cabinpulse.llm.packing import assemble_sequences, cut_pieces, place_pieces, shortest_pack_first
+from cabinpulse.llm.packing import assemble_sequences, cut_pieces, place_pieces, plan_packing, shortest_pack_first
 from cabinpulse.llm.token_matrices import best_fit_decreasing, load_matrices, pack_token_ids, write_matrices
 from cabinpulse.llm.tokens import DEFAULT_TOKENIZER, Encoder
 from tests.llm import support
@@ -154,10 +154,10 @@ def test_plan_of_odd_rows_and_a_hot_length_ignores_partitioning(spark, ids_of, b
 def test_lengths_that_fit_badly_are_cut_to_fill_the_gaps(spark, ids_of, sizes, max_length, max_padding):
     draw = np.random.default_rng(0)
     texts = dict(enumerate(" ".join(draw.choice(list("abcdefgh"), size)) for size in sizes * 61))
-    pieces = cut_pieces(documents(spark, texts.items()), max_length=max_length)
-    placed = place_pieces(pieces, max_length, max_padding)
+    docs = documents(spark, texts.items()).coalesce(2)
+    placed = place_pieces(cut_pieces(docs, max_length=max_length), max_length, max_padding)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed, max_length).collect()}
-    plan, restored = place_pieces(pieces, max_length, max_padding, keep_ids=False).collect(), defaultdict(list)
+    plan, restored = plan_packing(docs, max_length=max_length, max_padding=max_padding).collect(), defaultdict(list)
     for piece in sorted(plan, key=lambda piece: piece.start):
         ids = np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset : piece.offset + piece.length]
         assert (piece.start, piece.ids_crc32) == (len(restored[piece.doc_id]), zlib.crc32(ids)) and piece.length > 0
