@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from cabinpulse.functions.columns import nan_to_null, quoted
 from cabinpulse.operators.ordering import running_totals
-from cabinpulse.operators.quantiles import QUARTILES, exact_quartiles
+from cabinpulse.operators.quantiles import QUARTILES, exact_summary
 from cabinpulse.operators.reshape import melt_numbered, per_column, value_counts, with_every_column
 from cabinpulse.schema import DOUBLE, LONG, TEXT
 from cabinpulse.scratch import checkpoint
@@ -36,11 +36,9 @@ def moments(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: ``n_rows``, ``n_values``, mean, deviation, extremes and exact quartiles."""
-    values = melt_numbered(rows, columns, DOUBLE)
-    quartiles = F.broadcast(exact_quartiles(values, ["column_no"]))
-    summary = moments(values, ["column_no"]).join(quartiles, "column_no", "left")
-    described = summary.selectExpr("column_no", "n_values + n_missing AS n_rows", "n_values", *STATISTICS)
-    return with_every_column(described, columns, counts=["n_rows", "n_values"])
+    summary = exact_summary(melt_numbered(rows, columns, DOUBLE), ["column_no"])
+    described = with_every_column(summary, columns, counts=["n_values"])
+    return described.select("column_name", F.lit(rows.count()).cast(LONG).alias("n_rows"), "n_values", *STATISTICS)
 
 
 def approx_describe(rows: DataFrame, columns: Sequence[str], sketch_size: int = 8192) -> DataFrame:

@@ -32,20 +32,33 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], n_parts: int, weight
     so store it first if it is costly to compute.
     """
     known = _in_buckets(values, keys, weight)
-    wanted = checkpoint(_with_wanted_ranks(_ordered_buckets(known, keys), n_parts, inner_only=True))
-
-    found = wanted.where("least = greatest").withColumnRenamed("least", "value")
-    still_open = wanted.where("least < greatest")
-    if n_open := still_open.count():
-        resolved = _resolve(known, still_open, keys, few=n_open <= rows_per_task(values.sparkSession))
-        found = found.unionByName(resolved, allowMissingColumns=True)
-    return _interpolate(found, keys)
+    return _knots(known, _ordered_buckets(known, keys), keys, n_parts)
 
 
 def exact_quartiles(values: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per group that has values: the keys, ``q25``, ``q50`` and ``q75``."""
-    columns = [F.max(F.when(F.col("knot") == k, F.col("knot_value"))).alias(q) for k, q in enumerate(QUARTILES, 1)]
-    return exact_quantiles(values, keys, 4, weight).groupBy(*keys).agg(*columns)
+    return _as_quartiles(exact_quantiles(values, keys, 4, weight), keys)
+
+
+def exact_summary(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``exact_quartiles`` with ``n_values``, ``mean``, the sample deviation ``std``, ``min_value`` and ``max_value``.
+
+    These take no pass of their own. They are merged from those of the buckets, whose spread adds to that within each.
+    """
+    known = _in_buckets(values, keys)
+    within = F.avg("value").alias("centre"), F.var_pop("value").alias("spread")
+    buckets = checkpoint(_ordered_buckets(known, keys, *within))
+    mean = F.expr("sum(n * centre)").over(Window.partitionBy(*keys)) / F.col("n_total")
+    quartiles = _as_quartiles(_knots(known, buckets, keys, 4), keys)
+    parts = buckets.withColumn("mean", mean).unionByName(quartiles, allowMissingColumns=True)
+    return parts.groupBy(*keys).agg(
+        F.sum("n").alias("n_values"),
+        F.max("mean").alias("mean"),
+        F.expr("sqrt(try_divide(sum(n * (spread + pow(centre - mean, 2))), sum(n) - 1)) AS std"),
+        F.min("least").alias("min_value"),
+        *[F.max(name).alias(name) for name in QUARTILES],
+        F.max("greatest").alias("max_value"),
+    )
 
 
 def exact_median(rows: DataFrame, column: str, weight: str | None = None) -> float | None:
@@ -68,6 +81,21 @@ def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], n_parts: int) ->
     return _interpolate(_with_wanted_ranks(counts, n_parts, inner_only=False), keys)
 
 
+def _knots(known: DataFrame, buckets: DataFrame, keys: Sequence[str], n_parts: int) -> DataFrame:
+    wanted = checkpoint(_with_wanted_ranks(buckets, n_parts, inner_only=True))
+    found = wanted.where("least = greatest").withColumnRenamed("least", "value")
+    still_open = wanted.where("least < greatest")
+    if n_open := still_open.count():
+        resolved = _resolve(known, still_open, keys, few=n_open <= rows_per_task(known.sparkSession))
+        found = found.unionByName(resolved, allowMissingColumns=True)
+    return _interpolate(found, keys)
+
+
+def _as_quartiles(knots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = [F.max(F.when(F.col("knot") == k, F.col("knot_value"))).alias(q) for k, q in enumerate(QUARTILES, 1)]
+    return knots.groupBy(*keys).agg(*columns)
+
+
 def _in_buckets(values: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     value = F.col("value").cast("double")
     return values.where(value.isNotNull() & ~F.isnan(value)).select(
@@ -81,9 +109,9 @@ def _bucket(value: Column) -> Column:
     return (F.signum(value) * F.least(root * _BUCKETS_PER_UNIT, F.lit(_LAST_BUCKET))).cast("int")
 
 
-def _ordered_buckets(known: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _ordered_buckets(known: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     buckets = known.groupBy(*keys, "bucket").agg(
-        F.sum("n").alias("n"), F.min("value").alias("least"), F.max("value").alias("greatest")
+        F.sum("n").alias("n"), F.min("value").alias("least"), F.max("value").alias("greatest"), *aggregates
     )
     # The number of buckets is fixed, so a group's buckets always fit one task.
     group = Window.partitionBy(*keys)

@@ -22,6 +22,14 @@ def test_columns_with_one_value_or_none(spark):
     assert profile.distributions(rows, rows.columns).collect() == [("one", 1, "value", 5.0, 5.0, 1)]
 
 
+def test_moments_stay_precise_far_from_zero(spark):
+    rows = spark.range(1000).selectExpr("1e9 + id % 7 AS far", "pow(-1.03, id) AS wide", "0.1D AS flat")
+    table = rows.toPandas()
+    for row in profile.describe(rows, rows.columns).collect():
+        values = table[row.column_name]
+        assert (row["mean"], row["std"]) == pytest.approx((values.mean(), values.std()), rel=1e-7)
+
+
 def test_an_absent_table_gives_an_empty_profile_and_a_message(spark, tmp_path, caplog):
     assert profiling.profile_job(spark, str(tmp_path)).collect() == []
     assert "No table at" in caplog.text
