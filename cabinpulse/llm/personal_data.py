@@ -5,6 +5,10 @@ seeds. The words around every identifier-like token of the corpus are its patter
 of patterns and instances. A pattern is as reliable as its instances are known to be personal, and a
 reliable pattern makes its other instances known in turn (after Brin, 1998, and Agichtein and Gravano,
 2000). So "reach me at _" finds a local phone number, and the next pass learns from where else that stands.
+
+Keys, the long mixtures of letters and digits that machines issue, often stand where no word gives them
+away. Their spelling is a second kind of pattern (after Collins and Singer, 1999): the keys that contexts
+reveal teach their form, and the form finds the others.
 """
 
 from collections.abc import Callable
@@ -21,6 +25,14 @@ from cabinpulse.scratch import Stage, staged, staging
 
 _CONTEXT_CHARS = 60
 
+_KEY = r"^(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[\w-]{12,}+\z"
+_KEY_PREFIX_CHARS = 4
+_KEY_ALPHABETS = ("[a-f]", "[g-z]", "[A-Z]", "[_-]")
+
+# Names under which settings, URLs and messages give a credential. A key that is assigned to one is a seed.
+_CREDENTIAL_NAMES = ("password", "passwd", "pwd", "secret", "token", "(?:api|access|private|secret)[ _-]?key")
+_ASSIGNMENT = rf"""(?i)(?:{"|".join(_CREDENTIAL_NAMES)})["']? *+[=:] *+["']?\z"""
+
 
 @dataclass(frozen=True)
 class Bootstrapping:
@@ -89,8 +101,9 @@ def find_personal_data(
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``score``. The four
     base kinds are leftmost, non-overlapping matches that pass their check, and score 1. Spans of kind
-    ``identifier`` are learned, or named in the ``value`` column of ``seeds``. They never overlap a base
-    span, nor an address or card number that fails its check.
+    ``identifier`` are learned, or are seeds: keys assigned to a name such as ``password``, and the ``value``
+    column of ``seeds``. Only an assigned key may overlap a base span, or an address or card number that
+    fails its check.
 
     Null and empty texts have no spans. Repeated rows each get their row, and an instance counts once
     per pattern however often it is repeated. A confidence at the threshold passes. Null ids are carried
@@ -129,11 +142,10 @@ def _with_spans(rows: DataFrame, seeds: DataFrame | None, bootstrapping: Bootstr
     with staging(rows.sparkSession) as stage:
         mentions = stage(_mentions(rows))
         base, open_mentions = mentions.where(F.col("kind_no") < _LEARNED), mentions.where(F.col("kind_no") == _LEARNED)
-        known = base.select("instance")
+        known = base.union(open_mentions.where("is_credential")).select("instance")
         if seeds is not None:
             known = known.union(seeds.where("value IS NOT NULL").select(_instance(F.col("value"))))
-        graph = stage(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
-        scores = _propagate(graph, known.distinct().withColumn("score", F.lit(1.0)), bootstrapping, stage)
+        scores = _propagate(mentions, known.distinct().withColumn("score", F.lit(1.0)), bootstrapping, stage)
         learned = salted_join(open_mentions, scores, ["instance"], "key", "inner")
         found = base.withColumn("score", F.lit(1.0)).unionByName(learned)
         ordered = F.sort_array(F.collect_list(F.struct("kind_no", "start", "end", "score")))
@@ -165,7 +177,9 @@ def _matches(kind_no: int, text: Column) -> Column:
                 F.length(value).alias("size"),
                 kind.check(value).alias("is_personal"),
                 _instance(value),
-                _patterns(gaps[number], gaps[number + 1]).alias("patterns"),
+                (value.rlike(_KEY) & _line_end(gaps[number]).rlike(_ASSIGNMENT)).alias("is_credential"),
+                _contexts(gaps[number], gaps[number + 1]).alias("contexts"),
+                _forms(value).alias("forms"),
             ),
         )
 
@@ -176,7 +190,11 @@ def _matches(kind_no: int, text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
 
 
-def _patterns(before: Column, after: Column) -> Column:
+def _line_end(text: Column) -> Column:
+    return F.substring_index(F.right(text, F.lit(_CONTEXT_CHARS)), "\n", -1)
+
+
+def _contexts(before: Column, after: Column) -> Column:
     """The lower-cased words next to a mention on its line: the last one, the last two, and one on each side."""
 
     def words(text: Column) -> Column:
@@ -188,7 +206,14 @@ def _patterns(before: Column, after: Column) -> Column:
         slot, space = F.concat(last, F.lit(" _")), F.lit(" ")
         return F.array_compact(F.array(slot, F.concat(second_last, space, slot), F.concat(slot, space, following)))
 
-    return let(words(F.substring_index(F.right(before, F.lit(_CONTEXT_CHARS)), "\n", -1)), patterns)
+    return let(words(_line_end(before)), patterns)
+
+
+def _forms(value: Column) -> Column:
+    """A key's length, hashed with its first characters and with its alphabet. Null for other tokens."""
+    by_prefix = F.xxhash64(F.length(value), F.left(value, F.lit(_KEY_PREFIX_CHARS)))
+    by_alphabet = F.xxhash64(F.length(value), *[value.rlike(alphabet) for alphabet in _KEY_ALPHABETS])
+    return F.when(value.rlike(_KEY), F.array(by_prefix, by_alphabet))
 
 
 def _mentions(rows: DataFrame) -> DataFrame:
@@ -205,23 +230,47 @@ def _mentions(rows: DataFrame) -> DataFrame:
     next_start = F.min(F.when(is_ruled, F.col("start"))).over(Window.partitionBy("key").orderBy(F.desc("start")))
     overlaps = F.coalesce((last_end > F.col("start")) | (next_start < F.col("end")), F.lit(False))
     counts = F.when(F.col("kind_no") == _LEARNED, is_open & ~overlaps).otherwise(F.col("is_personal"))
-    mentions = placed.withColumn("counts", counts).where("counts")
-    return mentions.select("key", "kind_no", "start", "end", "instance", "patterns")
+    mentions = placed.withColumn("counts", counts).where(F.col("counts") | F.col("is_credential"))
+    return mentions.select("key", "kind_no", "start", "end", "instance", "is_credential", "contexts", "forms")
 
 
-def _propagate(graph: DataFrame, scores: DataFrame, bootstrapping: Bootstrapping, stage: Stage) -> DataFrame:
-    """Score patterns from instances and instances from patterns, until a pass finds no new instance."""
+def _propagate(mentions: DataFrame, scores: DataFrame, bootstrapping: Bootstrapping, stage: Stage) -> DataFrame:
+    """Score patterns from instances and instances from patterns, until a pass finds no new instance.
+
+    A context is rated on all its instances. A form is rated only on those that are known or that a context
+    speaks against: a key among rare words says nothing about its form, while a checksum after "commit" does.
+    """
+    contexts, forms = (
+        stage(mentions.select("instance", F.explode(name).alias("pattern")).distinct())
+        for name in ("contexts", "forms")
+    )
+
+    def extended(known: DataFrame, graph: DataFrame, how: str) -> DataFrame:
+        patterns = _decided_patterns(salted_join(graph, known, ["instance"], "pattern", how), bootstrapping)
+        extracted = salted_join(graph, patterns, ["pattern"], "instance", "inner").select(*known.columns)
+        return stage(known.union(extracted).groupBy("instance").agg(F.max("score").alias("score")))
+
     scores = stage(scores)
     for _ in range(bootstrapping.n_passes):
-        patterns = salted_join(graph, scores, ["instance"], "pattern").groupBy("pattern")
-        confidence = F.sum("score") / (F.count("*") + bootstrapping.doubt)
-        patterns = patterns.agg(confidence.alias("score"), F.count("score").alias("n_known"))
-        is_trusted = (F.col("score") >= bootstrapping.min_confidence) & (
-            F.col("n_known") >= bootstrapping.min_known_instances
-        )
-        extracted = salted_join(graph, patterns.where(is_trusted), ["pattern"], "instance", "inner")
-        best = scores.union(extracted.select(*scores.columns)).groupBy("instance").agg(F.max("score").alias("score"))
-        n_known, scores = scores.count(), stage(best)
+        n_known, judged = scores.count(), extended(scores, contexts, "left")
+        scores = extended(judged, forms, "inner").where("score IS NOT NULL")
         if scores.count() == n_known:
             break
     return scores
+
+
+def _decided_patterns(scored_graph: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
+    """The trusted patterns with their confidence as ``score``, and with null those as clearly not personal."""
+    n_known, n_unknown = F.count("score"), F.count_if(F.col("score").isNull())
+
+    def share(weight: Column) -> Column:
+        return weight / (F.count("*") + bootstrapping.doubt)
+
+    def prevail(n_instances: Column, weight: Column) -> Column:
+        return (n_instances >= bootstrapping.min_known_instances) & (share(weight) >= bootstrapping.min_confidence)
+
+    patterns = scored_graph.groupBy("pattern").agg(
+        F.when(prevail(n_known, F.sum("score")), share(F.sum("score"))).alias("score"),
+        prevail(n_unknown, n_unknown).alias("is_refuted"),
+    )
+    return patterns.where("score IS NOT NULL OR is_refuted").select("pattern", "score")

@@ -96,6 +96,40 @@ def test_given_seeds_teach_patterns_and_copies_of_one_instance_do_not(spark):
     assert learned(spark, texts, seeds=seeds) == {f"AB{number}1234" for number in range(10)}
 
 
+def made_up_keys(prefix, alphabet, length, n_keys):
+    draw = random.Random(prefix + alphabet)
+    return [f"{prefix}{''.join(draw.choices(alphabet, k=length))}7" for _ in range(n_keys)]
+
+
+def among_rare_words(values):
+    return [f"{support.prose(2 * at, 3)} {value} {support.prose(2 * at + 1, 3)}" for at, value in enumerate(values)]
+
+
+def test_keys_that_contexts_reveal_teach_their_form(spark, both_plans):
+    keys, serials = made_up_keys("ZQKY", "ABCDXYZ234", 15, 60), made_up_keys("SN", "ABCDXYZ234", 11, 20)
+    texts = [
+        *[f"Signed in as person{number}@example.org today." for number in range(400)],
+        *[f"Signed in as {key} today." for key in keys[:12]],
+        *among_rare_words(keys[12:] + serials),
+    ]
+    assert learned(spark, texts) == set(keys)
+
+
+def test_assigned_keys_are_seeds_and_checksums_refute_their_form(spark):
+    hashes = made_up_keys("", "0123456789abcdef", 39, 41)
+    tokens, checksums, stray = hashes[:10], hashes[10:40], hashes[40:]
+    assignments = ('token = "{}"', "PASSWORD={}", '{{"api_key": "{}"}}', "?access_token={}&page=2", "secret: {}") * 2
+    texts = [*map(str.format, assignments, tokens), *among_rare_words(stray), "token: 2024-01-15, password: unknown"]
+    assert learned(spark, texts) == {*tokens, *stray}
+    assert learned(spark, texts + [f"Fixed in commit {checksum} today." for checksum in checksums]) == set(tokens)
+
+
+def test_an_assigned_key_goes_whole_even_if_it_holds_a_card_number(spark):
+    rows = [(1, "token=ab4111111111111111cd end"), (2, "token=ab4111111111111112cd end")]
+    redacted = redact_personal_data(documents(spark, rows)).collect()
+    assert [row.text for row in redacted] == ["token=<identifier> end"] * 2
+
+
 def test_redaction(spark):
     rows = [(1, "😀 a@b.co, 10.0.0.1 and +1 10.20.30.40 9 end"), (2, "Nothing here."), (3, None)]
     docs = support.with_clashing_columns(documents(spark, rows))
