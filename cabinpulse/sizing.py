@@ -21,6 +21,9 @@ _BYTES_PER_FIELD = 8
 # Below this many rows, a task spends more on being scheduled than on arithmetic.
 _LEAST_ROWS_PER_TASK = 30_000
 
+# By default, Spark cuts no file into smaller parts than this, however many cores are idle.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 class TooLargeError(ValueError):
     """Something that has to fit into one process, such as a model, does not."""
@@ -91,8 +94,9 @@ def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
-def spread(scan: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Share a small scan among idle cores, at most ``n_tasks``, before costly work. Large scans are left alone."""
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among the cores before costly work, if its files would leave at least half of them idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    wanted = min(n_tasks or cores, cores)
-    return scan.repartition(wanted) if 2 * scan.rdd.getNumPartitions() <= wanted else scan
+    n_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = n_bytes <= cores // 2 * _LEAST_SPLIT_BYTES and len(scan.inputFiles()) <= cores // 2
+    return scan.repartition(cores) if is_small else scan

@@ -10,6 +10,8 @@ from cabinpulse.operators.intake import merge_deliveries
 from cabinpulse.operators.ordering import running_totals
 from cabinpulse.operators.requests import check_requests, range_warnings
 from cabinpulse.plans import serving, splitting
+from cabinpulse.scratch import staged
+from cabinpulse.sizing import spread
 from cabinpulse.sources.tables import read_table
 from cabinpulse.streaming.accuracy import completed_pairs
 from tests.support import settings
@@ -41,6 +43,13 @@ def test_the_choice_of_set_reaches_the_scan(spark, small_data, plan_of):
     assert "EqualTo(split_name,val)" in plan and "row_id" not in plan
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    one_file, many_files = (staged(spark.range(1000, numPartitions=n_files)) for n_files in (1, cores))
+    assert ("Exchange" in plan_of(spread(one_file))) == (cores > 1)
+    assert "Exchange" not in plan_of(spread(many_files)) + plan_of(spread(spark.range(10**12)))
+
+
 def test_encoding_and_scoring_move_no_rows(spark, small_data, plan_of):
     scored = Registry(spark, small_data).load_newest().score(read_table(spark, small_data, "model_inputs"))
     assert "Exchange" not in plan_of(scored) + plan_of(splitting.encode_features(spark, small_data))
