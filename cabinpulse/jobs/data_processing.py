@@ -3,12 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabinpulse.config import SplitParams
 from cabinpulse.functions.columns import named
 from cabinpulse.operators import prepare
-from cabinpulse.operators.split import stratified_split
+from cabinpulse.operators.split import set_sizes, stratified_split
 from cabinpulse.schema import LABEL, ROW_ID, SPLIT
 from cabinpulse.scratch import staging
 from cabinpulse.sizing import only_record
@@ -48,10 +47,10 @@ def prepare_table(surveys: DataFrame, workspace: Workspace, target: str = LABEL)
 def split_table(workspace: Workspace, target: str = LABEL, params: SplitParams = SplitParams()) -> Report:
     """Replace the three sets by a new split of the prepared table. Each set is a folder of its own."""
     prepared = workspace.read_finished(PREPARED)
-    if prepared.isEmpty():
+    n_rows = prepared.count()
+    if n_rows == 0:
         raise ValueError("The prepared table has no rows to split")
-    sets = workspace.write(SETS, stratified_split(prepared, target, ROW_ID, params), SPLIT)
-    sizes = dict(sets.groupBy(SPLIT).agg(F.count("*")).collect())
-    report = {f"n_{name}": sizes.get(name, 0) for name in ("train", "val", "test")}
+    workspace.write(SETS, stratified_split(prepared, target, ROW_ID, params), SPLIT)
+    report = {f"n_{name}": size for name, size in set_sizes(n_rows, params).items()}
     logger.info("Split the prepared table: %s", report)
     return report

@@ -47,18 +47,23 @@ def largest_remainder(counts: Counts, size: int) -> dict[Hashable, int]:
     return shares
 
 
+def set_sizes(n_rows: int, params: SplitParams) -> dict[str, int]:
+    """The rows in train, val and test. Held-out and test sizes are rounded up."""
+    # As exact decimals: in binary floating point 0.55 * 100 exceeds 55 and would be rounded up.
+    n_held_out = math.ceil(Fraction(str(params.holdout_share)) * n_rows)
+    n_test = math.ceil(Fraction(str(params.test_share)) * n_held_out)
+    return {"train": n_rows - n_held_out, "val": n_held_out - n_test, "test": n_test}
+
+
 def split_quotas(counts: Counts, params: SplitParams) -> Quotas:
-    """The rows of each class in train, val and test. Held-out and test sizes are rounded up."""
+    """The rows of each class in train, val and test."""
     scarce = [label for label, n in counts.items() if n < 2]
     if scarce:
         raise ValueError(f"Cannot stratify: labels {scarce} have fewer than two rows")
-    n_rows = sum(counts.values())
-    # As exact decimals: in binary floating point 0.55 * 100 exceeds 55 and would be rounded up.
-    n_held_out = math.ceil(Fraction(str(params.holdout_share)) * n_rows)
-    n_test = math.ceil(Fraction(str(params.test_share)) * n_held_out)
-    train = largest_remainder(counts, n_rows - n_held_out)
+    sizes = set_sizes(sum(counts.values()), params)
+    train = largest_remainder(counts, sizes["train"])
     held_out = {label: counts[label] - train[label] for label in counts}
-    val = largest_remainder(held_out, n_held_out - n_test)
+    val = largest_remainder(held_out, sizes["val"])
     return {"train": train, "val": val, "test": {label: held_out[label] - val[label] for label in counts}}
 
 

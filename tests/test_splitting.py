@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabinpulse.config import SplitParams
+from cabinpulse.jobs.data_processing import PREPARED, SETS, split_table
 from cabinpulse.operators import encoding, split
 from cabinpulse.operators.sampling import uniform_sample
 from cabinpulse.plans import preparation_sql, profiling, splitting
@@ -110,3 +111,10 @@ def test_codes_follow_code_points_and_unseen_texts_get_minus_one(spark, both_pla
     rows = spark.createDataFrame(list(enumerate([*known, None, "First"])), "id int, `seat class` string")
     coded = encoding.apply_codes(rows, encoding.fit_codes(train, ["seat class"]), ["seat class", "absent"])
     assert [code for _, code in sorted(coded.collect())] == [0, 1, 2, 3, 4, 5, 6, 2, -1]
+
+
+def test_reported_sizes_are_those_of_the_stored_sets_even_with_repeated_ids(spark, workspace):
+    workspace.write(PREPARED, spark.range(103).selectExpr("id % 40 AS row_id", "int(id % 3 = 0) AS satisfaction"))
+    report = split_table(workspace)
+    stored = Counter(f"n_{row.split_name}" for row in workspace.read(SETS).collect())
+    assert report == stored == {"n_train": 72, "n_val": 15, "n_test": 16}
