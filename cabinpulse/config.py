@@ -39,7 +39,7 @@ class ForestParams:
 
 @dataclass(frozen=True)
 class SearchParams:
-    """The model search. ``time_limit`` is in seconds.
+    """The model search. ``time_limit`` is in seconds; with None, every candidate is fitted.
 
     Without a ``problem_type``, the target's values decide between 'binary', 'multiclass' and 'regression'.
     Without an ``eval_metric``, these are judged by F1, accuracy and root mean squared error. All models
@@ -47,7 +47,7 @@ class SearchParams:
     """
 
     presets: str = "good_quality"
-    time_limit: int = 300
+    time_limit: int | None = 300
     eval_metric: str | None = None
     problem_type: str | None = None
     model_folder: str | None = None
@@ -57,7 +57,8 @@ class SearchParams:
 
     @property
     def run_name(self) -> str:
-        return f"automl-{self.presets}-{self.time_limit}s"
+        limit = "untimed" if self.time_limit is None else f"{self.time_limit}s"
+        return f"automl-{self.presets}-{limit}"
 
 
 @dataclass(frozen=True)

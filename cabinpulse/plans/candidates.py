@@ -27,6 +27,9 @@ from cabinpulse.workspace import Workspace
 # The families of the three-way blend, and the short names in its columns.
 _BLENDED = {"forest": "forest", "boosted_trees": "boosted", "linear": "linear"}
 
+# The blend and the stack need all three families, however long they take to fit.
+_UNTIMED = SearchParams(time_limit=None)
+
 
 def logistic_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from an unpenalised logistic regression, for the rows that have all four numbers."""
@@ -75,7 +78,7 @@ def weighted_ensemble_fit(spark: SparkSession, data_dir: str, output_dir: str |
     The weights are chosen for F1 on training rows that the three fits did not see.
     """
     train, val = _train_and_val(spark, data_dir)
-    search = search_models(train, FEATURES, LABEL, preset=Preset(one_of_each(*_BLENDED)))
+    search = search_models(train, FEATURES, LABEL, _UNTIMED, Preset(one_of_each(*_BLENDED)))
     predictor = search.predictor(WEIGHTED_ENSEMBLE)
     members = {family: search.candidates[family].model for family in _BLENDED}
     blend = Blend(members, dict.fromkeys(members, 0.0) | predictor.model.weights)
@@ -100,7 +103,7 @@ def stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a logistic regression over the out-of-fold probabilities of three model families."""
     train, val = _train_and_val(spark, data_dir)
     preset = Preset(one_of_each(*_BLENDED), n_folds=3, bagged=True, blended=False, stacked=True)
-    return _predictions(val, search_models(train, FEATURES, LABEL, preset=preset).predictor(STACKED_ENSEMBLE))
+    return _predictions(val, search_models(train, FEATURES, LABEL, _UNTIMED, preset).predictor(STACKED_ENSEMBLE))
 
 
 def _train_and_val(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
