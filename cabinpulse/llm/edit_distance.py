@@ -1,4 +1,4 @@
-"""Edit distance up to a small threshold, as column expressions. Distances count code points."""
+"""Edit distance up to a threshold, as column expressions. Distances count code points or whole words."""
 
 from functools import reduce
 
@@ -10,6 +10,9 @@ from cabinpulse.llm.expressions import let
 # The band of 2 * max_edits + 1 diagonals, and the carry out of it, have to fit a signed 64-bit number.
 MAX_EDITS = 30
 
+# From here on, a million code points follow without a gap.
+_FIRST_WORD_CODE = 0x10000
+
 
 def shared_prefix_length(one: Column, other: Column) -> Column:
     """How many leading characters two texts share, by binary search."""
@@ -55,6 +58,32 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     return F.when(F.abs(F.length(one) - F.length(other)) <= max_edits, distance <= max_edits).otherwise(False)
 
 
+def word_parities(words: Column) -> Column:
+    """A 64-bit sketch in which each word flips one bit. An edit of a word flips at most two."""
+    return F.aggregate(words, _long(0), lambda so_far, word: so_far.bitwiseXOR(_shifted(_long(1), F.hash(word))))
+
+
+def within_word_edits(one: Column, other: Column, max_edits: Column) -> Column:
+    """Whether at most ``max_edits`` inserted, deleted and replaced words turn one array of words into the other.
+
+    The threshold may exceed any band of bits, so each word is spelled as one character for Spark's own distance.
+    """
+
+    def spelled(words: Column, vocabulary: Column) -> Column:
+        codes = F.transform(words, lambda word: F.array_position(vocabulary, word) + _FIRST_WORD_CODE)
+        digits = F.transform(codes, lambda code: F.lpad(F.hex(code), 8, "0"))
+        return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+
+    def is_within(pair: Column) -> Column:
+        texts = let(F.array_distinct(pair[0]), lambda known: F.transform(pair, lambda words: spelled(words, known)))
+        distance = let(texts, lambda both: F.call_function("levenshtein", both[0], both[1], max_edits))
+        at_least = F.size(F.array_except(pair[0], pair[1]))
+        at_most = F.size(F.array_remove(F.zip_with(pair[0], pair[1], lambda word, twin: word.eqNullSafe(twin)), True))
+        return F.when(at_least > max_edits, False).when(at_most <= max_edits, True).otherwise(distance >= 0)
+
+    return let(F.array(one, other), is_within)
+
+
 def _banded_distance(rows: Column, columns: Column, max_edits: int) -> Column:
     """The distance of two character arrays if it is at most ``max_edits``, else some greater number.
 

@@ -8,6 +8,9 @@ Index and probes first meet as hashes alone. Only the few lines that share a buc
 their text fetched. A bucket with many lines, as a template makes, is split by the same rule applied to
 what its lines do not share. Within the small buckets that remain, each line looks for one earlier line
 that passes the bit-parallel check; no pairs are written out.
+
+Copies of a paragraph differ by whole words, and by more of them the longer it is. The join of ``word_edits``
+finds those, in the same passes over the texts.
 """
 
 from functools import reduce
@@ -18,43 +21,56 @@ from pyspark.sql import functions as F
 from cabinpulse.llm.documents import is_blank, keyed, restored, whole_text
 from cabinpulse.llm.edit_distance import bigram_parities, shared_prefix_length, sketches_allow, within_edits
 from cabinpulse.llm.expressions import let, once
+from cabinpulse.llm.word_edits import allowed_edits, near_by_words, sharing_a_run, word_runs, words_of
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.scratch import Stage, staged, staging
 from cabinpulse.sizing import fits_broadcast
 
 
-def line_dedup_report(docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_lines: int = 256) -> DataFrame:
+def line_dedup_report(
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_lines: int = 256, words_per_edit: int = 20
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_lines``, ``n_exact``, ``n_near`` and the ``text`` that is left.
 
     Lines end at line feeds. A line goes if an earlier line of the input, in any document, equals it
-    (``n_exact``), or else if both have ``min_length`` characters or more and are within ``max_edits``
-    edits (``n_near``); in shorter lines an edit or two usually changes the meaning. ``bucket_lines``
-    is the size from which a bucket is split, and has no effect on the result.
+    (``n_exact``), or else if both have ``min_length`` characters or more and are near (``n_near``); in
+    shorter lines an edit or two usually changes the meaning. Lines are near within ``max_edits`` edits
+    of characters, or within one inserted, deleted or replaced word for every ``words_per_edit`` words of
+    the one with fewer, rounded half up: by default one from 10 words on, two from 30, and so on. Words
+    end at white space. ``bucket_lines`` is the size from which a bucket is split, and has no effect on
+    the result.
 
     Blank lines stay and are not counted. A null text is empty. Of two repeated rows the second loses
     all its lines, and null ids come last. Other columns are ignored, lines of any length count in
     full, and an empty table gives an empty result.
     """
-    rows = _deduplicated(keyed(docs.select("doc_id", "text")), max_edits, min_length, bucket_lines)
+    rows = _deduplicated(keyed(docs.select("doc_id", "text")), max_edits, min_length, bucket_lines, words_per_edit)
     return rows.select("doc_id", "outcome.*")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_lines: int = 256
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_lines: int = 256, words_per_edit: int = 20
 ) -> DataFrame:
     """The documents with all their columns and the texts of ``line_dedup_report``, less those that lost every line."""
-    rows, outcome = _deduplicated(keyed(docs), max_edits, min_length, bucket_lines), F.col("outcome")
+    rows, outcome = _deduplicated(keyed(docs), max_edits, min_length, bucket_lines, words_per_edit), F.col("outcome")
     is_emptied = (outcome["n_lines"] > 0) & (outcome["n_exact"] + outcome["n_near"] == outcome["n_lines"])
     return restored(rows.where(~is_emptied), docs, outcome["text"])
 
 
-def _deduplicated(rows: DataFrame, max_edits: int, min_length: int, bucket_lines: int) -> DataFrame:
+def _deduplicated(
+    rows: DataFrame, max_edits: int, min_length: int, bucket_lines: int, words_per_edit: int
+) -> DataFrame:
     with staging(rows.sparkSession) as stage:
-        originals = stage(_first_occurrences(rows, max_edits, min_length))
-        suspects = stage(_with_lines(stage(_sharing_a_bucket(originals, max_edits)), rows))
-        entries = _entries(suspects, F.col("line"), max_edits).where(F.array_contains("shared", F.col("bucket")))
+        originals = stage(_first_occurrences(rows, max_edits, min_length, words_per_edit))
+        met = _sharing_a_bucket(originals, max_edits).unionByName(
+            sharing_a_run(originals, bucket_lines, stage), allowMissingColumns=True
+        )
+        suspects = stage(_with_lines(stage(_by_document(met)), rows))
+        probing = suspects.where("size(shared) > 0").drop("runs", "crowded")
+        entries = _entries(probing, F.col("line"), max_edits).where(F.array_contains("shared", F.col("bucket")))
         entries = _in_small_buckets(entries.drop("shared"), max_edits, bucket_lines, stage)
-        near = _near_an_earlier_line(entries, max_edits)
+        near = _near_an_earlier_line(entries, max_edits).select("place")
+        near = near.union(near_by_words(suspects, words_per_edit, stage))
         marked = originals.select("place.key", F.col("place.line_no").alias("original")).unionByName(
             near.select("place.key", F.col("place.line_no").alias("near")), allowMissingColumns=True
         )
@@ -107,8 +123,8 @@ def _substrings(text: Column, length: Column, max_edits: int, *within: Column) -
     return found
 
 
-def _first_occurrences(rows: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The ``place`` where each distinct line first stands, and the ``buckets`` of its probes.
+def _first_occurrences(rows: DataFrame, max_edits: int, min_length: int, words_per_edit: int) -> DataFrame:
+    """The ``place`` where each distinct line first stands, the ``buckets`` of its probes and its ``runs`` of words.
 
     Lines are told apart by 128 bits of hash, and the copies of a line collapse before the shuffle.
     """
@@ -118,18 +134,24 @@ def _first_occurrences(rows: DataFrame, max_edits: int, min_length: int) -> Data
         F.when(length - shorter_by >= min_length, bucket)
         for (shorter_by, _, _), (bucket, _, _) in zip(_probes(max_edits), _substrings(line, length, max_edits))
     ]
-    hashed = lines.withColumn("length", F.length(line)).select(
+    # An edit of a character costs at most two edits of words, so the join over words covers long lines alone.
+    needs_probes = allowed_edits(F.size("words") - max_edits, words_per_edit) < 2 * max_edits
+    lines = lines.withColumn("length", F.length(line)).withColumn("words", words_of(line))
+    hashed = lines.select(
         F.xxhash64(line).alias("digest"),
         F.xxhash64(length, line).alias("second_digest"),
         F.struct("key", "line_no").alias("place"),
-        F.array(*buckets).alias("buckets"),
+        F.when(needs_probes, F.array(*buckets)).alias("buckets"),
+        F.when(length >= min_length, word_runs(F.col("words"), words_per_edit)).alias("runs"),
     )
-    firsts = hashed.groupBy("digest", "second_digest")
-    return firsts.agg(F.min("place").alias("place"), F.first("buckets").alias("buckets")).select("place", "buckets")
+    firsts = hashed.groupBy("digest", "second_digest").agg(
+        F.min("place").alias("place"), F.first("buckets").alias("buckets"), F.first("runs").alias("runs")
+    )
+    return firsts.select("place", "buckets", "runs")
 
 
 def _sharing_a_bucket(originals: DataFrame, max_edits: int) -> DataFrame:
-    """Per document, the ``suspects``: its lines that meet another line, each with the buckets ``shared``."""
+    """The ``place`` of each line that meets another line, with the ``bucket`` in which it does."""
     own_buckets = F.slice("buckets", 1, max_edits + 1)
     segments = originals.select("place.*", F.posexplode(own_buckets).alias("segment", "bucket"))
     # Grouping by the segment too makes the join shuffle both sides, so adaptive execution can split hot buckets.
@@ -139,9 +161,15 @@ def _sharing_a_bucket(originals: DataFrame, max_edits: int) -> DataFrame:
     hits = originals.select("place", F.explode("buckets").alias("bucket")).join(index, "bucket")
     # A line that is indexed alone never hits another, so those that hit it report it.
     met = hits.where(~F.col("place").eqNullSafe(F.col("only_line")))
-    met = met.select("bucket", F.explode(F.array("place", "only_line")).alias("place")).where("place IS NOT NULL")
-    lines = met.groupBy("place.key", "place.line_no").agg(F.collect_set("bucket").alias("shared"))
-    return lines.groupBy("key").agg(F.collect_list(F.struct("line_no", "shared")).alias("suspects"))
+    return met.select("bucket", F.explode(F.array("place", "only_line")).alias("place")).where("place IS NOT NULL")
+
+
+def _by_document(met: DataFrame) -> DataFrame:
+    """Per document, the ``suspects``: its lines that meet another line, each with all that it shares."""
+    lines = met.groupBy("place.key", "place.line_no").agg(
+        F.collect_set("bucket").alias("shared"), F.collect_set("run").alias("runs"), F.max("crowded").alias("crowded")
+    )
+    return lines.groupBy("key").agg(F.collect_list(F.struct("line_no", "shared", "runs", "crowded")).alias("suspects"))
 
 
 def _with_lines(suspects: DataFrame, rows: DataFrame) -> DataFrame:
@@ -152,8 +180,8 @@ def _with_lines(suspects: DataFrame, rows: DataFrame) -> DataFrame:
     if fits_broadcast(suspects.select("key")):
         rows = rows.join(F.broadcast(suspects.select("key")), "key", "semi")
     fetched = rows.join(suspects, "key").select("key", F.inline(let(_lines(), fetch)))
-    sketch = bigram_parities(F.col("line")).alias("sketch")
-    return fetched.select(F.struct("key", "line_no").alias("place"), "line", sketch, "shared")
+    sketch = F.when(F.size("shared") > 0, bigram_parities(F.col("line"))).alias("sketch")
+    return fetched.select(F.struct("key", "line_no").alias("place"), "line", sketch, "shared", "runs", "crowded")
 
 
 def _entries(lines: DataFrame, text: Column, max_edits: int) -> DataFrame:

@@ -28,7 +28,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that equal an earlier line or are within two edits of one."""
+    """Each document without the lines that equal an earlier line but for two characters or one word in twenty."""
     return line_dedup_report(read_documents(spark, data_dir))
 
 

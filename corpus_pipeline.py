@@ -21,7 +21,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat earlier ones but for two edits at most, and documents that have no others."""
+    """Remove lines that repeat earlier ones but for two characters or one word in twenty, and emptied documents."""
     return drop_repeated_lines(docs)
 
 

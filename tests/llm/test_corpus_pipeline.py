@@ -24,13 +24,15 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         (5, prose(12, 60)[1:] + "\n" + fresh),
         (6, "Some new words. " + long_text),
         (7, f"{prose(15, 40)} {prose(50, 15)}"),
+        (8, " ".join(long_text.split()[:2000]) + ".\n" + " ".join(long_text.split()[2000:])),
     ]
     data_dir = data_folder(spark, tmp_path, rows)
     docs, kept = read_table(spark, data_dir, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = staged(stage(spark, docs, data_dir))
         kept[name], docs = dict(support.assert_columns_survive(result, docs)), result
-    assert [sorted(texts) for texts in kept.values()] == [[1, 2, 4, 5, 6, 7], [1, 2, 5, 6, 7], [1, 2, 5, 7], [1, 2, 5]]
+    kept_ids = [sorted(texts) for texts in kept.values()]
+    assert kept_ids == [[1, 2, 4, 5, 6, 7, 8], [1, 2, 5, 7, 8], [1, 2, 5, 7], [1, 2, 5]]
     assert kept["decontamination"] == {1: long_text, 2: prose(12, 60), 5: fresh}
     assert bag(corpus_pipeline.run(spark, data_dir).collect()) == bag(corpus_pipeline.pack(spark, docs, "").collect())
 

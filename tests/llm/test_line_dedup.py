@@ -1,4 +1,5 @@
 import random
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,24 @@ def is_within(one, other, n_edits):
     return any(is_within(one[at + a :], other[at + b :], n_edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
 
 
-def all_pairs_report(rows, max_edits=2, min_length=20):
+def is_within_words(one, other, words_per_edit):
+    n_edits = int(min(len(one), len(other)) / words_per_edit + 0.5)
+    if not n_edits or abs(len(one) - len(other)) > n_edits or len(set(one) - set(other)) > n_edits:
+        return False
+    row = list(range(len(other) + 1))
+    for number, word in enumerate(one, 1):
+        above, row = row, [number]
+        for at, other_word in enumerate(other):
+            row.append(min(above[at] + (word != other_word), above[at + 1] + 1, row[at] + 1))
+    return row[-1] <= n_edits
+
+
+def all_pairs_report(rows, max_edits=2, min_length=20, words_per_edit=20):
+    words_of = cache(support.words_of)
+
+    def is_near(one, other):
+        return is_within(one, other, max_edits) or is_within_words(words_of(one), words_of(other), words_per_edit)
+
     seen, report = set(), []
     for doc_id, text in support.in_order(rows):
         kept, n_lines, n_exact, n_near = [], 0, 0, 0
@@ -28,7 +46,7 @@ def all_pairs_report(rows, max_edits=2, min_length=20):
             n_lines += 1
             if line in seen:
                 n_exact += 1
-            elif any(min(len(line), len(other)) >= min_length and is_within(line, other, max_edits) for other in seen):
+            elif any(min(len(line), len(other)) >= min_length and is_near(line, other) for other in seen):
                 n_near += 1
             else:
                 kept.append(line)
@@ -98,6 +116,45 @@ def test_a_template_in_every_document(spark, as_if_large):
     assert bag(line_dedup_report(documents(spark, rows), bucket_lines=60).collect()) == all_pairs_report(rows)
 
 
+def test_longer_lines_may_differ_by_more_words(spark):
+    rows, expected = [], []
+    for n_words, n_allowed in [(9, 0), (10, 1), (29, 1), (30, 2), (110, 6), (2000, 100)]:
+        for n_changed in {max(n_allowed, 1), n_allowed + 1}:
+            line = prose(len(rows), n_words)
+            changed = random.Random(n_words).sample(range(n_words), n_changed)
+            copy = " ".join("uncharacteristically" if at in changed else word for at, word in enumerate(line.split()))
+            expected.append((len(rows), int(n_changed <= n_allowed)))
+            rows.append((len(rows), f"{line}\n{copy}"))
+    assert bag(line_dedup_report(documents(spark, rows)).select("doc_id", "n_near").collect()) == bag(expected)
+
+
+@pytest.mark.parametrize("words_per_edit, bucket_lines", [(20, 256), (20, 2), (5, 256)])
+def test_families_of_reworded_lines(spark, as_if_large, words_per_edit, bucket_lines):
+    # The lines and the damage to them are made up for the test.
+    draw, lines = random.Random(words_per_edit + bucket_lines), []
+    for n_words in [*range(1, 130), *[9, 10, 11, 29, 30, 31, 49, 50] * 8]:
+        stem = prose(len(lines), n_words).split()
+        for _ in range(3):
+            words = list(stem)
+            for _ in range(draw.randint(0, n_words // words_per_edit + 2)):
+                at = draw.randint(0, len(words))
+                words[at : at + draw.randint(0, 1)] = draw.choice([[], ["new"], [draw.choice(stem)]])
+            lines.append(" ".join(words))
+    draw.shuffle(lines)
+    rows = list(enumerate(lines))
+    found = line_dedup_report(documents(spark, rows), 0, 1, bucket_lines, words_per_edit)
+    assert bag(found.collect()) == all_pairs_report(rows, 0, 1, words_per_edit)
+
+
+def test_two_lost_spaces_are_near_at_every_length(spark):
+    rows = []
+    for n_words in range(8, 90):
+        words = prose(n_words, n_words).split()
+        pair = [" ".join(words), " ".join(["".join(words[:2]), *words[2:-2], "".join(words[-2:])])]
+        rows.append((n_words, "\n".join(pair)))
+    assert {row.n_near for row in line_dedup_report(documents(spark, rows)).collect()} == {1}
+
+
 def test_odd_rows(spark):
     rows = [*odd_documents(), (9006, "y" + "x" * 199_998 + "y"), (9007, "\n\nOne\r\n \nOne\n")]
     found = line_dedup_report(support.with_clashing_columns(documents(spark, rows)))
