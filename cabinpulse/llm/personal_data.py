@@ -13,6 +13,7 @@ reveal teach their form, and the form finds the others.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,9 +37,9 @@ _ASSIGNMENT = rf"""(?i)(?:{"|".join(_CREDENTIAL_NAMES)})["']? *+[=:] *+["']?\z""
 
 @dataclass(frozen=True)
 class Bootstrapping:
-    """When a pattern is trusted, and how often the graph is scored."""
+    """When a pattern is trusted, and how often the graph is scored: without ``n_passes``, until nothing is new."""
 
-    n_passes: int = 3
+    n_passes: int | None = None
     # A pattern's confidence is the sum of its instances' scores over their number plus this doubt.
     doubt: float = 1.0
     min_confidence: float = 0.8
@@ -239,6 +240,7 @@ def _propagate(mentions: DataFrame, scores: DataFrame, bootstrapping: Bootstrapp
 
     A context is rated on all its instances. A form is rated only on those that are known or that a context
     speaks against: a key among rare words says nothing about its form, while a checksum after "commit" does.
+    The known instances only grow, so the passes end. They end sooner only if the caller gives ``n_passes``.
     """
     contexts, forms = (
         stage(mentions.select("instance", F.explode(name).alias("pattern")).distinct())
@@ -251,7 +253,7 @@ def _propagate(mentions: DataFrame, scores: DataFrame, bootstrapping: Bootstrapp
         return stage(known.union(extracted).groupBy("instance").agg(F.max("score").alias("score")))
 
     scores = stage(scores)
-    for _ in range(bootstrapping.n_passes):
+    for _ in count() if bootstrapping.n_passes is None else range(bootstrapping.n_passes):
         n_known, judged = scores.count(), extended(scores, contexts, "left")
         scores = extended(judged, forms, "inner").where("score IS NOT NULL")
         if scores.count() == n_known:

@@ -89,6 +89,17 @@ def test_patterns_find_unseen_identifiers_and_these_find_more(spark, both_plans)
     assert learned(spark, texts) == {*handles, "(555) 010-4477"}
 
 
+def test_a_chain_of_patterns_is_followed_to_its_end(spark):
+    cues = ["Ask", "Call", "Ping", "Text", "Write"]
+    handles, texts = [f"handle{number}" for number in range(len(cues))], []
+    for number, cue in enumerate(cues):
+        # Ten addresses outweigh one unknown handle but not two, so each cue has to wait for the one before it.
+        texts += [f"{cue} person{person}@example.org" for person in range(10)]
+        texts += [f"{cue} {handle}" for handle in handles[max(number - 1, 0) : number + 1]]
+    assert learned(spark, texts, bootstrapping=Bootstrapping(n_passes=3)) == set(handles[:3])
+    assert learned(spark, texts) == set(handles)
+
+
 def test_given_seeds_teach_patterns_and_copies_of_one_instance_do_not(spark):
     texts = [f"Patient number AB{number}1234 was seen." for number in range(10)]
     texts += ["Sold by a@example.org"] * 50 + ["Sold by shop2024"]
