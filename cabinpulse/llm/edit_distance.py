@@ -1,5 +1,6 @@
 """Edit distance up to a threshold, as column expressions. Distances count code points or whole words."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ MAX_EDITS = 30
 # From here on, a million code points follow without a gap.
 _FIRST_WORD_CODE = 0x10000
 
+_LETTERS = [chr(code) for code in range(64, 96)]
+
 
 def shared_prefix_length(one: Column, other: Column) -> Column:
     """How many leading characters two texts share, by binary search."""
@@ -58,24 +61,50 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     return F.when(F.abs(F.length(one) - F.length(other)) <= max_edits, distance <= max_edits).otherwise(False)
 
 
-def word_parities(words: Column) -> Column:
-    """A 64-bit sketch in which each word flips one bit. An edit of a word flips at most two."""
-    return F.aggregate(words, _long(0), lambda so_far, word: so_far.bitwiseXOR(_shifted(_long(1), F.hash(word))))
+def outline(words: Column) -> Column:
+    """Hashed words as a text with one of a few letters for each. Outlines are never further apart than their lines."""
+    letters = F.transform(words, lambda word: F.char(F.pmod(word, _long(len(_LETTERS))) + ord(_LETTERS[0])))
+    return F.array_join(letters, "")
+
+
+def letter_counts(text: Column) -> Column:
+    """How often each letter occurs in an ``outline``."""
+    return F.array(*[F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter))) for letter in _LETTERS])
+
+
+def counts_allow(one: Column, other: Column, max_edits: Column) -> Column:
+    """False only if lines with these ``letter_counts`` are more than ``max_edits`` apart. An edit moves two by one."""
+    return sum(F.abs(F.get(one, at) - F.get(other, at)) for at in range(len(_LETTERS))) <= 2 * max_edits
+
+
+def outlines_allow(one: Column, other: Column, max_edits: Column) -> Column:
+    """False only if lines with these outlines are more than ``max_edits`` apart."""
+    return F.call_function("levenshtein", one, other, max_edits) >= 0
 
 
 def within_word_edits(one: Column, other: Column, max_edits: Column) -> Column:
-    """Whether at most ``max_edits`` inserted, deleted and replaced words turn one array of words into the other.
+    """Whether at most ``max_edits`` inserted, deleted and replaced words turn one array of hashed words into the other.
 
     The threshold may exceed any band of bits, so each word is spelled as one character for Spark's own distance.
+    That is the low bits of its hash if they tell the pair's words apart, and else its place among them.
     """
 
-    def spelled(words: Column, vocabulary: Column) -> Column:
-        codes = F.transform(words, lambda word: F.array_position(vocabulary, word) + _FIRST_WORD_CODE)
-        digits = F.transform(codes, lambda code: F.lpad(F.hex(code), 8, "0"))
-        return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+    def low_bits(word: Column) -> Column:
+        return word.bitwiseAND(_long(2**20 - 1))
+
+    def spelled(pair: Column, number: Callable[[Column], Column]) -> Column:
+        def digits(word: Column) -> Column:
+            return F.lpad(F.hex(number(word) + _FIRST_WORD_CODE), 8, "0")
+
+        return F.transform(pair, lambda own: F.decode(F.unhex(F.array_join(F.transform(own, digits), "")), "UTF-32"))
+
+    def as_texts(pair: Column, vocabulary: Column) -> Column:
+        bits_suffice = F.size(F.array_distinct(F.transform(vocabulary, low_bits))) == F.size(vocabulary)
+        by_position = spelled(pair, lambda word: F.array_position(vocabulary, word))
+        return F.when(bits_suffice, spelled(pair, low_bits)).otherwise(by_position)
 
     def is_within(pair: Column) -> Column:
-        texts = let(F.array_distinct(pair[0]), lambda known: F.transform(pair, lambda words: spelled(words, known)))
+        texts = let(F.array_union(pair[0], pair[1]), lambda vocabulary: as_texts(pair, vocabulary))
         distance = let(texts, lambda both: F.call_function("levenshtein", both[0], both[1], max_edits))
         at_least = F.size(F.array_except(pair[0], pair[1]))
         at_most = F.size(F.array_remove(F.zip_with(pair[0], pair[1], lambda word, twin: word.eqNullSafe(twin)), True))

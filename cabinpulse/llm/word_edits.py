@@ -6,19 +6,30 @@ distance from that end. Lines meet in the buckets of such runs of words, of whic
 
 The lines of a crowded bucket, as a template makes, meet by their rarest words instead. Neither step loses a
 near pair, and every pair that counts is verified on its words, which are told apart by 64 bits of hash.
+That is costly, so a pair first has to pass on the lines' outlines, which hold one letter for each word.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinpulse.llm.edit_distance import within_word_edits, word_parities
+from cabinpulse.llm.documents import WHITE_SPACE
+from cabinpulse.llm.edit_distance import counts_allow, letter_counts, outline, outlines_allow, within_word_edits
 from cabinpulse.llm.expressions import once
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.scratch import Stage
 
+# Spark interprets a loop over an array. The segments that most lines have are written out, and so are compiled.
+_WRITTEN_OUT = 4
+
 
 def words_of(line: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(line, r"[\x09-\x0D]", " "), " "), "")
+    # Looking for the rare kinds of white space costs less than running the expression over every line.
+    has_others = reduce(or_, [line.contains(space) for space in WHITE_SPACE if space != " "])
+    spaced = F.when(has_others, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def allowed_edits(n_words: Column, words_per_edit: int) -> Column:
@@ -36,22 +47,32 @@ def word_runs(words: Column, words_per_edit: int) -> Column:
     n_words = F.size(words)
     n_edits = allowed_edits(n_words, words_per_edit)
 
-    def offsets(last_segment: Column, size: int) -> Column:
+    def run(offset: Column | int, size: int, from_back: bool) -> Column:
+        return F.xxhash64(F.slice(words, (n_words - size - offset if from_back else offset) + 1, size))
+
+    def runs(last_segment: Column, size: int, from_back: bool) -> Column:
         def shifted(segment: Column) -> Column:
             furthest = segment * (size + 1)
             return F.sequence(furthest - F.least(2 * segment, F.lit(size)), furthest)
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), last_segment.cast("int")), shifted))
+        def written_out(segment: int) -> Column:
+            shifts = range(min(2 * segment, size) + 1)
+            return F.array(*[run(segment * (size + 1) - shift, size, from_back) for shift in shifts])
 
-    def runs(n_edits: Column, size: int, is_needed: Column) -> Column:
-        from_back = F.transform(offsets((n_edits - 1) / 2, size), lambda offset: n_words - size - offset)
-        starts = F.concat(offsets(n_edits / 2, size), from_back)
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, size)))
-        return F.when(is_needed, hashes).otherwise(F.array())
+        further = F.flatten(F.transform(F.sequence(F.lit(_WRITTEN_OUT), last_segment), shifted))
+        parts = [*map(written_out, range(_WRITTEN_OUT)), F.transform(further, lambda at: run(at, size, from_back))]
+        return F.concat(*[_only_if(last_segment >= segment, part) for segment, part in enumerate(parts)])
 
     # A line that allows only one edit may be too short for two segments of the full size.
-    short = runs(F.lit(1), words_per_edit // 4, (n_edits > 0) & (allowed_edits(n_words - 1, words_per_edit) <= 1))
-    return F.array_union(short, runs(n_edits, words_per_edit // 2, n_edits > 1))
+    is_short = (n_edits > 0) & (allowed_edits(n_words - 1, words_per_edit) <= 1)
+    short = F.array(*[run(0, words_per_edit // 4, from_back) for from_back in (False, True)])
+    front = runs(F.shiftright(n_edits, 1), words_per_edit // 2, from_back=False)
+    back = runs(F.shiftright(n_edits - 1, 1), words_per_edit // 2, from_back=True)
+    return F.array_union(_only_if(is_short, short), _only_if(n_edits > 1, F.concat(front, back)))
+
+
+def _only_if(condition: Column, values: Column) -> Column:
+    return F.when(condition, values).otherwise(F.array())
 
 
 def sharing_a_run(originals: DataFrame, bucket_lines: int, stage: Stage) -> DataFrame:
@@ -68,15 +89,17 @@ def near_by_words(suspects: DataFrame, words_per_edit: int, stage: Stage) -> Dat
     hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
     lines = suspects.where("crowded OR size(runs) > 0").withColumn("words", once(hashes))
     n_edits = allowed_edits(F.size("words"), words_per_edit).alias("n_edits")
-    lines = stage(lines.select("place", "crowded", "words", n_edits, word_parities(F.col("words")).alias("sketch")))
+    lines = lines.select("place", "crowded", "words", n_edits, outline(F.col("words")).alias("outline"))
+    lines = stage(lines.withColumn("counts", letter_counts(F.col("outline"))))
     by_run = suspects.select("place", F.explode("runs").alias("bucket"))
     members = _in_distinct_buckets(stage(by_run.union(_by_rarest_words(lines.where("crowded"), stage))), stage)
     # Near copies compress so well that their stored size says nothing about the memory that a broadcast needs.
     lines, others = lines.hint("merge"), _as_other(lines).hint("merge")
 
-    # Most copies are near the earliest line that they meet. Only the rest search through all their buckets.
+    # Most copies are near the line that leads most of their buckets. Only the rest search through all of these.
     later = members.where("earliest < place")
-    likely = later.groupBy("place").agg(F.min("earliest").alias("other_place"))
+    leaders = later.groupBy("place", "earliest").count()
+    likely = leaders.groupBy("place").agg(F.max(F.struct("count", "earliest"))["earliest"].alias("other_place"))
     settled = stage(likely.join(lines, "place").join(others, "other_place").where(_is_near()).select("place"))
     later = stage(later.join(settled, "place", "anti"))
     earlier = lookup_join(members, stage(later.select("bucket").distinct()), ["bucket"], "place", "inner")
@@ -91,9 +114,12 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 def _is_near() -> Column:
     n_edits = F.least("n_edits", "other_n_edits")
-    n_flipped = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
-    surplus = F.abs(F.size("words") - F.size("other_words"))
-    may_be_near = (n_flipped <= 2 * n_edits) & (surplus <= n_edits) & (F.col("other_place") < F.col("place"))
+    may_be_near = (
+        (F.abs(F.size("words") - F.size("other_words")) <= n_edits)
+        & (F.col("other_place") < F.col("place"))
+        & counts_allow(F.col("counts"), F.col("other_counts"), n_edits)
+        & outlines_allow(F.col("outline"), F.col("other_outline"), n_edits)
+    )
     return F.when(may_be_near, within_word_edits(F.col("words"), F.col("other_words"), n_edits))
 
 
@@ -101,8 +127,11 @@ def _by_rarest_words(lines: DataFrame, stage: Stage) -> DataFrame:
     """Each line in the buckets of its ``n_edits`` + 1 rarest words.
 
     A near line lacks at most ``n_edits`` of its words, so the rarest word that both have is among these in both.
+    Each repeat of a word counts as a word of its own, or lines with few different words would meet by common ones.
     """
-    words = lines.select("place", "n_edits", F.explode(F.array_distinct("words")).alias("bucket"))
+    repeats = lines.select("place", "n_edits", F.explode("words").alias("word")).groupBy("place", "n_edits", "word")
+    numbered = repeats.count().withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    words = stage(numbered.select("place", "n_edits", F.xxhash64("word", "repeat").alias("bucket")))
     counted = lookup_join(words, stage(words.groupBy("bucket").count()), ["bucket"], "place", "inner")
     ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy("count", "bucket")))
     return ranked.where("rank <= n_edits + 1").select("place", "bucket")

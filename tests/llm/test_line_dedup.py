@@ -4,7 +4,7 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from cabinpulse.llm import queries
+from cabinpulse.llm import queries, word_edits
 from cabinpulse.llm.edit_distance import bigram_parities, shared_prefix_length, sketches_allow, within_edits
 from cabinpulse.llm.line_dedup import drop_repeated_lines, line_dedup_report
 from tests.llm import support
@@ -146,6 +146,29 @@ def test_families_of_reworded_lines(spark, as_if_large, words_per_edit, bucket_l
     assert bag(found.collect()) == all_pairs_report(rows, 0, 1, words_per_edit)
 
 
+def test_repetitive_lines_are_told_apart_without_aligning_them(spark, monkeypatch):
+    # The lines are made up for the test. All have one length, begin alike and hold each word an even number of times.
+    rows = [(n, " ".join(["buy"] * n + ["cheap"] * (400 - n))) for n in range(30, 400, 30)]
+    monkeypatch.setattr(word_edits, "within_word_edits", lambda *_: F.raise_error("A far pair").cast("boolean"))
+    assert bag(line_dedup_report(documents(spark, rows)).collect()) == all_pairs_report(rows)
+
+
+def test_crowded_repetitive_lines_lose_no_near_pair(spark):
+    # The lines are made up for the test.
+    draw, words = random.Random(5), ["buy", "cheap", "tickets", "today"]
+    lines = ["".join(f"{word} " * draw.randint(12, 20) for word in draw.sample(words, 3)) for _ in range(200)]
+    rows = list(enumerate(lines))
+    assert bag(line_dedup_report(documents(spark, rows), 0, 1, 4).collect()) == all_pairs_report(rows, 0, 1)
+
+
+@pytest.mark.parametrize("spacing", [1, -(2**20) - 1, 2**40])
+def test_words_are_told_apart_by_all_bits_of_their_hashes(spark, spacing):
+    line, *copies = ([int(word) * spacing for word in words] for words in ("123456", "23457", "23465"))
+    verdicts = [word_edits.within_word_edits(F.col("one"), F.col("other"), F.lit(n_edits)) for n_edits in (2, 3)]
+    rows = spark.createDataFrame([(line, copy) for copy in copies], "one array<long>, other array<long>")
+    assert [tuple(row) for row in rows.select(*verdicts).collect()] == [(True, True), (False, True)]
+
+
 def test_two_lost_spaces_are_near_at_every_length(spark):
     rows = []
     for n_words in range(8, 90):
