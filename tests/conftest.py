@@ -2,9 +2,11 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from pyspark.ml import classification, regression
 from pyspark.sql import SparkSession
 
 from cabinpulse.session import build_session
+from cabinpulse.sizing import MLLIB_ROWS_SETTING
 from cabinpulse.workspace import Workspace
 from tests.support import TINY_LIMITS, settings
 
@@ -48,6 +50,16 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def beyond_mllib(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Every table counts as large, and handing its single rows to one of MLlib's forests or networks fails."""
+    forests = (classification.RandomForestClassifier, regression.RandomForestRegressor)
+    for estimator in (*forests, classification.MultilayerPerceptronClassifier):
+        monkeypatch.setattr(estimator, "fit", lambda *_: pytest.fail("A large table was fitted row by row"))
+    with settings(spark, {MLLIB_ROWS_SETTING: 0}):
+        yield
+
+
 @pytest.fixture(params=["small", "large"])
 def both_plans(request: pytest.FixtureRequest) -> None:
     if request.param == "large":

@@ -30,6 +30,7 @@ TINY_LIMITS = {
     sizing.ROWS_PER_TASK_SETTING: 100,
     sizing.LOOKUP_ROWS_SETTING: 0,
     sizing.BROADCAST_BYTES_SETTING: 0,
+    sizing.MLLIB_ROWS_SETTING: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
