@@ -1,4 +1,7 @@
-"""The baseline random forest: grown by MLlib, and exported as the node table that the registry stores."""
+"""The baseline random forest, exported as the node table that the registry stores.
+
+MLlib grows it on the rows of a small table. On a large one it grows on the counted cells of equal rows.
+"""
 
 import math
 import sys
@@ -6,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from cabinpulse.concurrency import in_parallel
 from cabinpulse.config import ForestParams
 from cabinpulse.functions.columns import constant_array, named, require_columns, text_columns
+from cabinpulse.models.cell_forest import Growth, grow_forest
 from cabinpulse.models.features import bin_edges, nominal, quantile_knots
 from cabinpulse.models.targets import Target
 from cabinpulse.models.training_set import merge_alike
@@ -22,7 +27,7 @@ from cabinpulse.models.trees import MAX_NODES, NODE_COLUMNS
 from cabinpulse.operators.binning import with_bins
 from cabinpulse.operators.encoding import apply_codes, fit_codes
 from cabinpulse.scratch import cached, checkpoint, new_folder
-from cabinpulse.sizing import collect_at_most, only_record, tasks_for
+from cabinpulse.sizing import collect_at_most, mllib_rows, only_record, tasks_for
 
 # MLlib sends all unfinished trees to every task at every level. Groups of trees, grown side by side,
 # keep those messages and the per-row bootstrap counts small.
@@ -58,9 +63,15 @@ def fit_forest(
     codes, edges = checkpoint(codes), {name: bin_edges(knots[name]) for name in numbers}
     bins = F.concat(F.array(*map(named, texts)).cast("array<int>"), "bins")
     binned = with_bins(apply_codes(train, codes, texts), edges).withColumns({"bins": bins, "weight": F.lit(1)})
-    label = nominal(F.col("label"), "label", 2)
-    vectors = _single_rows(binned).select(array_to_vector("bins").alias("features"), label)
+    cells = checkpoint(merge_alike(binned, has_classes=True))
+    [n_rows] = only_record(cells.agg(F.sum("weight"))).values()
+    if not n_rows:
+        raise ValueError("There are no training rows")
+    if n_rows > mllib_rows(spark):
+        return FittedForest(_grow_on_cells(cells, texts, edges, params), codes)
 
+    label = nominal(F.col("label"), "label", 2)
+    vectors = _single_rows(cells, n_rows).select(array_to_vector("bins").alias("features"), label)
     n_groups = math.ceil(params.n_trees / _TREES_PER_GROUP)
     groups = [range(first, params.n_trees, n_groups) for first in range(n_groups)]
     with cached(vectors) as rows:
@@ -68,15 +79,38 @@ def fit_forest(
     return FittedForest(pa.concat_tables(grown), codes)
 
 
-def _single_rows(binned: DataFrame) -> DataFrame:
+def _grow_on_cells(
+    cells: DataFrame, texts: Sequence[str], edges: Mapping[str, list[float]], params: ForestParams
+) -> pa.Table:
+    n_cells, highest_bin = only_record(cells.agg(F.count("*"), F.max(F.array_max("bins")))).values()
+    names, tables = pa.array([*texts, *edges]), []
+    shape = (params.n_trees, params.max_depth, len(names), highest_bin + 1)
+    growth = Growth(*shape, n_classes=2, seed=params.seed, min_rows_to_split=params.min_rows_to_split)
+    forest = grow_forest(cells.repartition(tasks_for(cells.sparkSession, n_cells), "bins"), growth)
+    for number, tree in enumerate(forest.trees):
+        nodes, cuts = np.arange(len(tree.left), dtype=np.int32), growth.last_left_bins(tree)
+        splits = tree.left != nodes
+        thresholds = np.where(splits, cuts + 0.5, 0.0)
+        for index, upper_ends in enumerate(_upper_ends(edges), len(texts)):
+            own = splits & (tree.feature == index)
+            thresholds[own] = np.take(upper_ends, cuts[own])
+        features = names.take(pa.array(tree.feature, mask=~splits))
+        left, right = (np.where(splits, tree.left + side, -1).astype(np.int32) for side in (0, 1))
+        columns = [np.full_like(nodes, number), nodes, features, thresholds, left, right, tree.value[:, 1]]
+        tables.append(pa.table(columns, names=NODE_COLUMNS))
+    return pa.concat_tables(tables).combine_chunks()
+
+
+def _upper_ends(edges: Mapping[str, list[float]]) -> list[list[float]]:
+    """The greatest value in each bin of each number. Beyond the last edge, all numbers part from the missing ones."""
+    return [[*own, sys.float_info.max] for own in edges.values()]
+
+
+def _single_rows(cells: DataFrame, n_rows: int) -> DataFrame:
     """The rows laid out by their content, so that a seeded fit does not depend on the order of the input.
 
     They are shuffled as counted pieces, and many copies of one row make pieces for many tasks.
     """
-    cells = checkpoint(merge_alike(binned, has_classes=True))
-    [n_rows] = only_record(cells.agg(F.sum("weight"))).values()
-    if not n_rows:
-        raise ValueError("There are no training rows")
     pieces = cells.withColumn("first", F.expr(f"explode(sequence(1, weight, {_ROWS_PER_PIECE}))"))
     place = ("bins", "label", "first")
     dealt = pieces.repartition(tasks_for(cells.sparkSession, n_rows), *place).sortWithinPartitions(*place)
@@ -115,8 +149,7 @@ def _node_table(
     n_rows = F.expr("impurityStats[0] + impurityStats[1]")
     splits = (F.col("leftChild") >= 0) & (n_rows >= min_rows_to_split)
     index, cut = F.col("split.featureIndex"), F.get("split.leftCategoriesOrThreshold", 0)
-    # Beyond the last edge lies the split of all numbers from the missing ones.
-    upper_ends = constant_array([[*own, sys.float_info.max] for own in edges.values()], "array<double>")
+    upper_ends = constant_array(_upper_ends(edges), "array<double>")
     edge = F.when(index < len(texts), cut).otherwise(F.get(F.get(upper_ends, index - len(texts)), cut.cast("int")))
     nodes = saved.select("treeID", "nodeData.*").select(
         F.col("treeID").alias("tree_no"),
