@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cabinpulse.operators import intake, prepare
+from cabinpulse.sizing import tasks_sized_for
 from cabinpulse.workspace import Workspace
 
 PREPARED_DELIVERIES = "prepared_deliveries"
@@ -21,4 +22,5 @@ def prepare_deliveries(deliveries: DataFrame, surveys: DataFrame, workspace: Wor
 def merge_deliveries(deliveries: DataFrame, surveys: DataFrame, workspace: Workspace) -> DataFrame:
     """Store and return the raw table with the deliveries merged in. Both inputs stay as they are."""
     workspace.write(QUARANTINE, prepare.with_refused_answer(deliveries))
-    return workspace.write(MERGED, intake.merge_deliveries(surveys, deliveries))
+    with tasks_sized_for(surveys, deliveries):
+        return workspace.write(MERGED, intake.merge_deliveries(surveys, deliveries))
