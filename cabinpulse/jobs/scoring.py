@@ -1,10 +1,13 @@
 """The prediction service's work, over whole tables of requests or raw passenger surveys."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.labels import answer_label
 from cabinpulse.models.ensembles import Model
+from cabinpulse.models.predictor import Predictor
 from cabinpulse.models.registry import Registry
 from cabinpulse.models.serving import ANSWER_COLUMNS, ServedModel, answer_requests, serve_predictor, with_prediction
 from cabinpulse.operators import prepare
@@ -44,6 +47,8 @@ def score_surveys(surveys: DataFrame, model: Model, workspace: Workspace) -> Dat
 
     The row's own label, or null if it has no accepted one, is stored beside the prediction.
     """
+    if isinstance(model, Predictor):
+        model = replace(model, moves_rows=True)
     distinct = staged(prepare.distinct_surveys(surveys).withColumn(LABEL, answer_label(F.col(LABEL))))
     scored = with_prediction(prepare.with_delay_logs(distinct, prepare.arrival_fill_value(distinct)), model)
     return workspace.write(PREDICTIONS, scored.select("survey_id", "probability", "prediction", LABEL))
