@@ -10,8 +10,10 @@ from cabinpulse.jobs import scoring
 from cabinpulse.models import families
 from cabinpulse.models.features import FeatureSpace
 from cabinpulse.models.predictor import Predictor
+from cabinpulse.models.search import Candidate, Search
 from cabinpulse.models.targets import Target
 from cabinpulse.models.training_set import training_set
+from cabinpulse.operators.metrics import METRICS
 from cabinpulse.sources.tables import read_table
 
 
@@ -47,3 +49,9 @@ def test_gathering_rows_changes_no_estimate(rows, beyond_mllib, fit):
     in_place = sorted(Predictor("trees", training.space, model).score(rows).collect())
     assert sorted(Predictor("trees", training.space, model, moves_rows=True).score(rows).collect()) == in_place
     assert len({row.probability for row in in_place}) > 2
+
+
+def test_candidates_are_ranked_cell_by_cell(rows):
+    space, candidates = FeatureSpace.fit(rows, ["kind", "x"], 4), {"gathered": Candidate(Gathered(), 0.0, 0.0)}
+    [ranked] = Search(space, Target("y"), METRICS["f1"], candidates).leaderboard(rows)
+    assert ranked["true_pos"] + ranked["false_pos"] == rows.count()
