@@ -10,8 +10,8 @@ from cabinpulse.jobs import scoring
 from cabinpulse.models import families
 from cabinpulse.models.features import FeatureSpace
 from cabinpulse.models.predictor import Predictor
-from cabinpulse.models.search import Candidate, Search
-from cabinpulse.models.targets import Target
+from cabinpulse.models.search import Candidate, Preset, Search, one_of_each, search_models
+from cabinpulse.models.targets import BINARY, Target
 from cabinpulse.models.training_set import training_set
 from cabinpulse.operators.metrics import METRICS
 from cabinpulse.sources.tables import read_table
@@ -55,3 +55,9 @@ def test_candidates_are_ranked_cell_by_cell(rows):
     space, candidates = FeatureSpace.fit(rows, ["kind", "x"], 4), {"gathered": Candidate(Gathered(), 0.0, 0.0)}
     [ranked] = Search(space, Target("y"), METRICS["f1"], candidates).leaderboard(rows)
     assert ranked["true_pos"] + ranked["false_pos"] == rows.count()
+
+
+def test_held_out_rows_are_scored_cell_by_cell(rows, monkeypatch):
+    monkeypatch.setitem(families.FAMILIES, "gathered", families.Family(lambda _: Gathered(), [BINARY]))
+    search = search_models(rows, ["kind", "x"], "y", preset=Preset(one_of_each("gathered"), blended=False))
+    assert search.candidates["gathered"].score_val > 0.5
