@@ -1,9 +1,13 @@
 """How often fits compute their input. All rows and labels that are built here are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from cabinpulse.config import SearchParams
 from cabinpulse.models.extra_trees import grow_extra_trees
 from cabinpulse.models.features import FeatureSpace
+from cabinpulse.models.targets import Target
+from cabinpulse.models.training_set import training_set
 
 
 def counted(binned, counter):
@@ -16,6 +20,13 @@ def counted(binned, counter):
     return binned.withColumn("bins", F.udf(count, "array<int>", useArrow=False).asNondeterministic()("bins"))
 
 
+@pytest.fixture
+def n_binned(spark, monkeypatch):
+    counter, with_bins = spark.sparkContext.accumulator(0), FeatureSpace.with_bins
+    monkeypatch.setattr(FeatureSpace, "with_bins", lambda space, rows: counted(with_bins(space, rows), counter))
+    return counter
+
+
 def test_deeper_extra_trees_read_their_cells_no_more_often(spark):
     space = FeatureSpace(["x"], {}, {"x": [float(edge) for edge in range(6)]}, {})
     cells = spark.range(8, numPartitions=2).selectExpr("array(int(id)) AS bins", "id / 4 - 1 AS label", "3 AS weight")
@@ -24,3 +35,10 @@ def test_deeper_extra_trees_read_their_cells_no_more_often(spark):
     model = grow_extra_trees(counted(cells, deep), space, 2, 7, 1, seed=1)
     assert deep.value == shallow.value > 0
     assert all(row.estimate == row.label for row in model.score(cells, "estimate").collect())
+
+
+def test_a_training_set_bins_each_row_once(spark, n_binned):
+    rows = spark.range(60, numPartitions=2).selectExpr("id AS row_id", "id % 7 AS x", "id % 2 AS y")
+    with training_set(rows, ["x"], Target("y"), 3, SearchParams()) as training:
+        assert len(training.rows.collect()) == sum(cell.weight for cell in training.cells.collect()) == 60
+    assert n_binned.value == 60
