@@ -14,6 +14,7 @@ from cabinpulse.functions.columns import weighted_sum
 from cabinpulse.functions.labels import predicted_label
 from cabinpulse.models import families
 from cabinpulse.models.ensembles import Blend, Model, out_of_fold
+from cabinpulse.models.features import by_cell
 from cabinpulse.models.linear import fit_maximum_likelihood, with_all_numbers
 from cabinpulse.models.search import STACKED_ENSEMBLE, WEIGHTED_ENSEMBLE, Preset, fit_bag, one_of_each, search_models
 from cabinpulse.models.serving import with_prediction
@@ -21,6 +22,7 @@ from cabinpulse.models.targets import Target
 from cabinpulse.models.training_set import TrainingSet, training_set
 from cabinpulse.operators.split import one_set
 from cabinpulse.schema import FEATURES, LABEL, ROW_ID, SPLIT
+from cabinpulse.scratch import staged
 from cabinpulse.sources.tables import read_table
 from cabinpulse.workspace import Workspace
 
@@ -62,13 +64,14 @@ def neural_net_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 def bagged_forest(spark: SparkSession, data_dir: str, n_folds: int = 8) -> DataFrame:
     """One forest per fold. Training rows get the forest that never saw them, validation rows the mean of all."""
     train, val = _train_and_val(spark, data_dir)
+    columns = (ROW_ID, SPLIT, LABEL, "fold", "probability")
     with _training_set(train, n_folds) as training:
         bag = fit_bag(training, *one_of_each("forest"), n_folds)
-    unseen = out_of_fold(training.space.with_coded(training.rows), {"probability": bag})
-    unseen = unseen.withColumns({SPLIT: F.lit("train"), LABEL: F.col("label").cast("int")})
-    averaged = bag.score(training.space.encode(val), "probability").withColumn("fold", F.lit(None).cast("int"))
-    columns = (ROW_ID, SPLIT, LABEL, "fold", "probability")
-    both = unseen.select(*columns).union(averaged.select(*columns))
+        unseen = out_of_fold(training.space.with_coded(by_cell(training.rows)), {"probability": bag})
+        # Once the rows have left the cache, every fold would bin all of them again.
+        unseen = staged(unseen.withColumns({SPLIT: F.lit("train"), LABEL: F.col("label").cast("int")}).select(*columns))
+    averaged = bag.score(training.space.with_coded(by_cell(training.space.with_bins(val))), "probability")
+    both = unseen.union(averaged.withColumn("fold", F.lit(None).cast("int")).select(*columns))
     return both.withColumn("prediction", predicted_label(F.col("probability")))
 
 

@@ -8,6 +8,7 @@ from cabinpulse.models.extra_trees import grow_extra_trees
 from cabinpulse.models.features import FeatureSpace
 from cabinpulse.models.targets import Target
 from cabinpulse.models.training_set import training_set
+from cabinpulse.plans import candidates
 
 
 def counted(binned, counter):
@@ -42,3 +43,7 @@ def test_a_training_set_bins_each_row_once(spark, n_binned):
     with training_set(rows, ["x"], Target("y"), 3, SearchParams()) as training:
         assert len(training.rows.collect()) == sum(cell.weight for cell in training.cells.collect()) == 60
     assert n_binned.value == 60
+
+
+def test_a_bagged_forest_bins_each_row_once_for_all_folds(spark, small_data, n_binned):
+    assert len(candidates.bagged_forest(spark, small_data, n_folds=2).collect()) == n_binned.value
