@@ -24,7 +24,7 @@ from cabinpulse.llm.expressions import let, once
 from cabinpulse.llm.word_edits import allowed_edits, near_by_words, sharing_a_run, word_runs, words_of
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.scratch import Stage, staged, staging
-from cabinpulse.sizing import fits_broadcast
+from cabinpulse.sizing import broadcast_if_small, fits_broadcast
 
 
 def line_dedup_report(
@@ -61,11 +61,14 @@ def _deduplicated(
     rows: DataFrame, max_edits: int, min_length: int, bucket_lines: int, words_per_edit: int
 ) -> DataFrame:
     with staging(rows.sparkSession) as stage:
-        originals = stage(_first_occurrences(rows, max_edits, min_length, words_per_edit))
-        met = _sharing_a_bucket(originals, max_edits).unionByName(
-            sharing_a_run(originals, bucket_lines, stage), allowMissingColumns=True
-        )
-        suspects = stage(_with_lines(stage(_by_document(met)), rows))
+        # The hashes of all lines take much room, and go as soon as the suspects are known.
+        with staging(rows.sparkSession) as stage_briefly:
+            hashed = stage_briefly(_first_occurrences(rows, max_edits, min_length, words_per_edit))
+            met = _sharing_a_bucket(hashed, max_edits, stage_briefly).unionByName(
+                sharing_a_run(hashed, bucket_lines, stage_briefly), allowMissingColumns=True
+            )
+            originals, suspects = stage(hashed.select("place")), stage(_by_document(met))
+        suspects = stage(_with_lines(suspects, rows))
         probing = suspects.where("size(shared) > 0").drop("runs", "crowded")
         entries = _entries(probing, F.col("line"), max_edits).where(F.array_contains("shared", F.col("bucket")))
         entries = _in_small_buckets(entries.drop("shared"), max_edits, bucket_lines, stage)
@@ -150,24 +153,20 @@ def _first_occurrences(rows: DataFrame, max_edits: int, min_length: int, words_p
     return firsts.select("place", "buckets", "runs")
 
 
-def _sharing_a_bucket(originals: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of each line that meets another line, with the ``bucket`` in which it does."""
-    own_buckets = F.slice("buckets", 1, max_edits + 1)
-    segments = originals.select("place.*", F.posexplode(own_buckets).alias("segment", "bucket"))
-    # Grouping by the segment too makes the join shuffle both sides, so adaptive execution can split hot buckets.
-    index = segments.where("bucket IS NOT NULL").groupBy("segment", "bucket")
-    index = index.agg(F.count("*").alias("n_lines"), F.max("key").alias("key"), F.max("line_no").alias("line_no"))
-    index = index.select("bucket", F.when(F.col("n_lines") == 1, F.struct("key", "line_no")).alias("only_line"))
-    hits = originals.select("place", F.explode("buckets").alias("bucket")).join(index, "bucket")
-    # A line that is indexed alone never hits another, so those that hit it report it.
-    met = hits.where(~F.col("place").eqNullSafe(F.col("only_line")))
-    return met.select("bucket", F.explode(F.array("place", "only_line")).alias("place")).where("place IS NOT NULL")
+def _sharing_a_bucket(originals: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
+    """Each ``place`` with each ``bucket`` of its line that holds an indexed segment and more than one probe."""
+    probes = originals.select("place", F.posexplode("buckets").alias("probe", "bucket")).where("bucket IS NOT NULL")
+    is_shared = (F.count("*") > 1) & (F.min("probe") <= max_edits)
+    shared = stage(probes.groupBy("bucket").agg(is_shared.alias("shared")).where("shared"))
+    return probes.join(broadcast_if_small(shared), "bucket").select("bucket", "place")
 
 
 def _by_document(met: DataFrame) -> DataFrame:
     """Per document, the ``suspects``: its lines that meet another line, each with all that it shares."""
     lines = met.groupBy("place.key", "place.line_no").agg(
-        F.collect_set("bucket").alias("shared"), F.collect_set("run").alias("runs"), F.max("crowded").alias("crowded")
+        F.collect_set("bucket").alias("shared"),
+        F.collect_set("run").alias("runs"),
+        F.collect_set("crowded").alias("crowded"),
     )
     return lines.groupBy("key").agg(F.collect_list(F.struct("line_no", "shared", "runs", "crowded")).alias("suspects"))
 

@@ -4,8 +4,9 @@ This is a segment-partition join over words. A line that allows k edits has k +
 counted from its front and half from its back, and a line near to it holds one of them at nearly the same
 distance from that end. Lines meet in the buckets of such runs of words, of which they have at most one a word.
 
-The lines of a crowded bucket, as a template makes, meet by their rarest words instead. Neither step loses a
-near pair, and every pair that counts is verified on its words, which are told apart by 64 bits of hash.
+The lines of a crowded bucket, as a template makes, meet by the rarest of the words that set them apart
+from one of them. Neither step loses a near pair, and every pair that counts is verified on its words,
+which are told apart by 64 bits of hash.
 That is costly, so a pair first has to pass on the lines' outlines, which hold one letter for each word.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabinpulse.llm.documents import WHITE_SPACE
 from cabinpulse.llm.edit_distance import counts_allow, letter_counts, outline, outlines_allow, within_word_edits
-from cabinpulse.llm.expressions import once
+from cabinpulse.llm.expressions import let, once, total
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.scratch import Stage
 
@@ -76,33 +77,37 @@ def _only_if(condition: Column, values: Column) -> Column:
 
 
 def sharing_a_run(originals: DataFrame, bucket_lines: int, stage: Stage) -> DataFrame:
-    """Each ``place`` with each ``run`` that another line has too. The run is null if its bucket is ``crowded``."""
+    """Each ``place`` with each run that another line has too: as ``crowded`` if its bucket is, else as ``run``."""
     entries = originals.select("place", F.explode("runs").alias("run"))
     shared = stage(entries.groupBy("run").count().where("count > 1"))
-    crowded = F.col("count") > bucket_lines
+    run, crowded = F.col("run"), F.col("count") > bucket_lines
     met = lookup_join(entries, shared, ["run"], "place", "inner")
-    return met.select("place", F.when(~crowded, F.col("run")).alias("run"), crowded.alias("crowded"))
+    return met.select("place", F.when(~crowded, run).alias("run"), F.when(crowded, run).alias("crowded"))
 
 
 def near_by_words(suspects: DataFrame, words_per_edit: int, stage: Stage) -> DataFrame:
     """The ``place`` of each suspect that is near an earlier one, given its ``line``, ``runs`` and ``crowded``."""
     hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
-    lines = suspects.where("crowded OR size(runs) > 0").withColumn("words", once(hashes))
+    lines = suspects.withColumn("crowded", F.size("crowded") > 0)
+    lines = lines.where("crowded OR size(runs) > 0").withColumn("words", once(hashes))
     n_edits = allowed_edits(F.size("words"), words_per_edit).alias("n_edits")
     lines = lines.select("place", "crowded", "words", n_edits, outline(F.col("words")).alias("outline"))
     lines = stage(lines.withColumn("counts", letter_counts(F.col("outline"))))
     by_run = suspects.select("place", F.explode("runs").alias("bucket"))
-    members = _in_distinct_buckets(stage(by_run.union(_by_rarest_words(lines.where("crowded"), stage))), stage)
+    by_word = _by_rarest_words(lines.where("crowded"), _templates(suspects, stage), stage)
+    members = _in_distinct_buckets(stage(by_run.union(by_word)), stage)
     # Near copies compress so well that their stored size says nothing about the memory that a broadcast needs.
     lines, others = lines.hint("merge"), _as_other(lines).hint("merge")
 
     # Most copies are near the line that leads most of their buckets. Only the rest search through all of these.
     later = members.where("earliest < place")
     leaders = later.groupBy("place", "earliest").count()
-    likely = leaders.groupBy("place").agg(F.max(F.struct("count", "earliest"))["earliest"].alias("other_place"))
+    leader = F.min(F.struct(-F.col("count"), "earliest"))["earliest"]
+    likely = leaders.groupBy("place").agg(leader.alias("other_place"))
     settled = stage(likely.join(lines, "place").join(others, "other_place").where(_is_near()).select("place"))
     later = stage(later.join(settled, "place", "anti"))
-    earlier = lookup_join(members, stage(later.select("bucket").distinct()), ["bucket"], "place", "inner")
+    searched = stage(later.groupBy("bucket").agg(F.max("place").alias("latest")))
+    earlier = lookup_join(members, searched, ["bucket"], "place", "inner").where("place < latest")
     earlier = _as_other(earlier).join(others, "other_place").hint("merge")
     near = later.join(lines, "place").join(earlier, (F.col("bucket") == F.col("other_bucket")) & _is_near(), "semi")
     return settled.union(near.select("place"))
@@ -123,18 +128,65 @@ def _is_near() -> Column:
     return F.when(may_be_near, within_word_edits(F.col("words"), F.col("other_words"), n_edits))
 
 
-def _by_rarest_words(lines: DataFrame, stage: Stage) -> DataFrame:
-    """Each line in the buckets of its ``n_edits`` + 1 rarest words.
+def _templates(suspects: DataFrame, stage: Stage) -> DataFrame:
+    """Each ``place`` with the ``other_place`` of each line that stands for one of its crowded buckets.
 
-    A near line lacks at most ``n_edits`` of its words, so the rarest word that both have is among these in both.
-    Each repeat of a word counts as a word of its own, or lines with few different words would meet by common ones.
+    Any line of a bucket would do. The one in the most crowded buckets is the most typical, and stands for them all.
     """
-    repeats = lines.select("place", "n_edits", F.explode("words").alias("word")).groupBy("place", "n_edits", "word")
-    numbered = repeats.count().withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
-    words = stage(numbered.select("place", "n_edits", F.xxhash64("word", "repeat").alias("bucket")))
+    entries = suspects.select("place", F.size("crowded").alias("n_crowded"), F.explode("crowded").alias("run"))
+    typical = stage(entries.groupBy("run").agg(F.max(F.struct("n_crowded", "place"))["place"].alias("other_place")))
+    return lookup_join(entries, typical, ["run"], "place", "inner").select("place", "other_place").distinct()
+
+
+def _by_rarest_words(lines: DataFrame, templates: DataFrame, stage: Stage) -> DataFrame:
+    """Each line in the buckets of the ``n_edits`` + 1 rarest of its own words, which are those that a template lacks.
+
+    A near line lacks at most ``n_edits`` of them, so the rarest that both have is among these in both. If they
+    share none, neither has more than ``n_edits``, and such lines meet in the bucket of the template itself.
+
+    Each repeat of a word counts as a word of its own, or lines with few different words would all look alike.
+    A word is still looked up only once a line: its repeats rank where it does, the last one first.
+    """
+    lines = lines.select("place", "n_edits", _word_counts(F.col("words")).alias("words"))
+    pairs = templates.join(lines.hint("merge"), "place").join(_as_other(lines).hint("merge"), "other_place")
+    pair = ("place", "other_place", "n_edits")
+    pairs = stage(pairs.select(*pair, _own_words(F.col("words"), F.col("other_words")).alias("own")))
+    words = pairs.select(*pair, F.explode("own").alias("word", "repeats"))
+    words = words.select(*pair, F.xxhash64("other_place", "word").alias("bucket"), "repeats.*")
     counted = lookup_join(words, stage(words.groupBy("bucket").count()), ["bucket"], "place", "inner")
-    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy("count", "bucket")))
-    return ranked.where("rank <= n_edits + 1").select("place", "bucket")
+    rarest_first = Window.partitionBy("place", "other_place").orderBy("count", "bucket")
+    n_rarer = F.sum("n_own").over(rarest_first) - F.col("n_own")
+    taken = counted.withColumn("n_taken", F.least("n_own", F.col("n_edits") + 1 - n_rarer))
+    repeats = F.expr("explode(sequence(n_all - n_taken + 1, n_all))")
+    rarest = taken.where("n_taken > 0 AND count > 1").withColumn("repeat", repeats)
+    close = pairs.where(total(F.map_values("own")["n_own"]) <= F.col("n_edits"))
+    by_template = close.select("place", F.xxhash64("other_place").alias("bucket"))
+    return by_template.union(rarest.select("place", F.xxhash64("bucket", "repeat")))
+
+
+def _word_counts(words: Column) -> Column:
+    """A map from each word to how often it occurs."""
+
+    def counted(ordered: Column, starts: Column) -> Column:
+        def entry(start: Column, number: Column) -> Column:
+            return F.struct(ordered[start], F.coalesce(F.get(starts, number + 1), F.size(ordered)) - start)
+
+        return F.map_from_entries(F.transform(starts, entry))
+
+    def from_ordered(ordered: Column) -> Column:
+        firsts = F.transform(ordered, lambda word, at: F.when(~word.eqNullSafe(F.get(ordered, at - 1)), at))
+        return let(F.filter(firsts, lambda at: at.isNotNull()), lambda starts: counted(ordered, starts))
+
+    return let(F.sort_array(words), from_ordered)
+
+
+def _own_words(counts: Column, template_counts: Column) -> Column:
+    """A map from each word that a line has more often than its template to how often, and how much more often."""
+
+    def repeats(_: Column, n_all: Column, n_given: Column) -> Column:
+        return F.struct(n_all.alias("n_all"), (n_all - F.coalesce(n_given, F.lit(0))).alias("n_own"))
+
+    return F.map_filter(F.map_zip_with(counts, template_counts, repeats), lambda _, found: found["n_own"] > 0)
 
 
 def _in_distinct_buckets(members: DataFrame, stage: Stage) -> DataFrame:

@@ -4,9 +4,11 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from cabinpulse.llm import queries, word_edits
+from cabinpulse.llm import line_dedup, queries, word_edits
 from cabinpulse.llm.edit_distance import bigram_parities, shared_prefix_length, sketches_allow, within_edits
 from cabinpulse.llm.line_dedup import drop_repeated_lines, line_dedup_report
+from cabinpulse.operators.joins import lookup_join
+from cabinpulse.sources import files
 from tests.llm import support
 from tests.llm.support import bag, documents, odd_documents, prose
 
@@ -161,6 +163,49 @@ def test_crowded_repetitive_lines_lose_no_near_pair(spark):
     assert bag(line_dedup_report(documents(spark, rows), 0, 1, 4).collect()) == all_pairs_report(rows, 0, 1)
 
 
+@pytest.fixture
+def lookup_sizes(monkeypatch):
+    sizes = []
+
+    def counting(looked_up, stored, keys, *arguments):
+        if keys == ["bucket"]:
+            sizes.append(looked_up.count())
+        return lookup_join(looked_up, stored, keys, *arguments)
+
+    monkeypatch.setattr(word_edits, "lookup_join", counting)
+    return sizes
+
+
+@pytest.mark.parametrize("stem", [prose(6, 60), "buy " * 20 + "cheap " * 40], ids=["prose", "repetitive"])
+def test_a_crowd_of_near_copies_is_looked_up_by_its_changed_words_alone(spark, lookup_sizes, stem):
+    # The paragraphs and the damage to their copies are made up for the test.
+    draw, rows = random.Random(6), []
+    for number in range(90):
+        changed = draw.sample(range(60), draw.randint(0, 5))
+        words = [f"new{draw.randrange(9)}" if at in changed else word for at, word in enumerate(stem.split())]
+        rows.append((number, " ".join(words)))
+    assert bag(line_dedup_report(documents(spark, rows), bucket_lines=8).collect()) == all_pairs_report(rows)
+    assert max(lookup_sizes) < 10 * len(rows)
+
+
+def test_the_hashes_of_all_lines_are_gone_before_the_suspects_are_compared(spark, monkeypatch):
+    stored, left = [], []
+
+    def sharing_a_run(hashed, *arguments):
+        stored.extend(hashed.inputFiles())
+        return word_edits.sharing_a_run(hashed, *arguments)
+
+    def near_by_words(*arguments):
+        left.extend(path for path in stored if files.exists(spark, path))
+        return word_edits.near_by_words(*arguments)
+
+    monkeypatch.setattr(line_dedup, "sharing_a_run", sharing_a_run)
+    monkeypatch.setattr(line_dedup, "near_by_words", near_by_words)
+    rows = [(1, prose(1, 30)), (2, prose(1, 30) + "!")]
+    assert bag(line_dedup_report(documents(spark, rows)).collect()) == all_pairs_report(rows)
+    assert stored and not left
+
+
 @pytest.mark.parametrize("spacing", [1, -(2**20) - 1, 2**40])
 def test_words_are_told_apart_by_all_bits_of_their_hashes(spark, spacing):
     line, *copies = ([int(word) * spacing for word in words] for words in ("123456", "23457", "23465"))
