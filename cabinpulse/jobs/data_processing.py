@@ -10,7 +10,7 @@ from cabinpulse.operators import prepare
 from cabinpulse.operators.split import set_sizes, stratified_split
 from cabinpulse.schema import LABEL, ROW_ID, SPLIT
 from cabinpulse.scratch import staging
-from cabinpulse.sizing import only_record
+from cabinpulse.sizing import only_record, tasks_sized_for
 from cabinpulse.workspace import Report, Workspace
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ def prepare_table(surveys: DataFrame, workspace: Workspace, target: str = LABEL)
     """
     prepare.check_labels(surveys, target)
     with staging(workspace.spark) as stage:
-        kept = stage(prepare.with_label(prepare.drop_id_and_ratings(prepare.count_survey_copies(surveys)), target))
+        with tasks_sized_for(surveys):
+            kept = stage(prepare.with_label(prepare.drop_id_and_ratings(prepare.count_survey_copies(surveys)), target))
         arrival_fill = prepare.arrival_fill_value(kept)
         prepared = prepare.with_delay_logs(kept.drop("n_copies"), arrival_fill)
         in_order = sorted(prepared.columns, key=lambda name: (name != ROW_ID, name == target))
@@ -50,7 +51,9 @@ def split_table(workspace: Workspace, target: str = LABEL, params: SplitParams =
     n_rows = prepared.count()
     if n_rows == 0:
         raise ValueError("The prepared table has no rows to split")
-    workspace.write(SETS, stratified_split(prepared, target, ROW_ID, params), SPLIT)
+    sets = stratified_split(prepared, target, ROW_ID, params)
+    with tasks_sized_for(prepared):
+        workspace.write(SETS, sets, SPLIT)
     report = {f"n_{name}": size for name, size in set_sizes(n_rows, params).items()}
     logger.info("Split the prepared table: %s", report)
     return report
