@@ -14,6 +14,9 @@ MAX_EDITS = 30
 # From here on, a million code points follow without a gap.
 _FIRST_WORD_CODE = 0x10000
 
+# Spark's distance takes quadratic time despite a threshold. From this length on, cutting shared ends first pays.
+_LONG_TEXT = 192
+
 _LETTERS = [chr(code) for code in range(64, 96)]
 
 
@@ -47,6 +50,14 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     """Whether at most ``max_edits`` insertions, deletions and substitutions turn one text into the other."""
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
+    middles = _middles(one, other)
+    characters = F.transform(middles, lambda text: F.array_remove(F.split(text, ""), ""))
+    distance = let(characters, lambda pair: _banded_distance(pair[0], pair[1], max_edits))
+    return F.when(F.abs(F.length(one) - F.length(other)) <= max_edits, distance <= max_edits).otherwise(False)
+
+
+def _middles(one: Column, other: Column) -> Column:
+    """Both texts without their shared ends, which cost no edits."""
 
     def without_prefix(pair: Column, _: Column) -> Column:
         return let(
@@ -54,17 +65,24 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
             lambda n_shared: F.transform(pair, lambda text: F.reverse(F.substr(text, n_shared + 1))),
         )
 
-    # Shared ends cost no edits. Cutting the prefix and reversing, twice, removes both.
-    middles = F.aggregate(F.array(F.lit("front"), F.lit("back")), F.array(one, other), without_prefix)
-    characters = F.transform(middles, lambda text: F.array_remove(F.split(text, ""), ""))
-    distance = let(characters, lambda pair: _banded_distance(pair[0], pair[1], max_edits))
-    return F.when(F.abs(F.length(one) - F.length(other)) <= max_edits, distance <= max_edits).otherwise(False)
+    # Cutting the prefix and reversing, twice, removes both.
+    return F.aggregate(F.array(F.lit("front"), F.lit("back")), F.array(one, other), without_prefix)
+
+
+def _aligns(one: Column, other: Column, max_edits: Column) -> Column:
+    """Whether two texts are within ``max_edits`` by Spark's own distance."""
+
+    def distance(*texts: Column) -> Column:
+        return F.call_function("levenshtein", *texts, max_edits)
+
+    of_middles = let(_middles(one, other), lambda pair: distance(pair[0], pair[1]))
+    return F.when(F.length(one) < _LONG_TEXT, distance(one, other)).otherwise(of_middles) >= 0
 
 
 def outline(words: Column) -> Column:
-    """Hashed words as a text with one of a few letters for each. Outlines are never further apart than their lines."""
-    letters = F.transform(words, lambda word: F.char(F.pmod(word, _long(len(_LETTERS))) + ord(_LETTERS[0])))
-    return F.array_join(letters, "")
+    """Words as a text with one of a few letters for each. Outlines are never further apart than their lines."""
+    letters = F.lit(_LETTERS)
+    return F.array_join(F.transform(words, lambda word: letters[F.hash(word).bitwiseAND(len(_LETTERS) - 1)]), "")
 
 
 def letter_counts(text: Column) -> Column:
@@ -79,7 +97,7 @@ def counts_allow(one: Column, other: Column, max_edits: Column) -> Column:
 
 def outlines_allow(one: Column, other: Column, max_edits: Column) -> Column:
     """False only if lines with these outlines are more than ``max_edits`` apart."""
-    return F.call_function("levenshtein", one, other, max_edits) >= 0
+    return _aligns(one, other, max_edits)
 
 
 def within_word_edits(one: Column, other: Column, max_edits: Column) -> Column:
@@ -105,10 +123,10 @@ def within_word_edits(one: Column, other: Column, max_edits: Column) -> Column:
 
     def is_within(pair: Column) -> Column:
         texts = let(F.array_union(pair[0], pair[1]), lambda vocabulary: as_texts(pair, vocabulary))
-        distance = let(texts, lambda both: F.call_function("levenshtein", both[0], both[1], max_edits))
+        aligns = let(texts, lambda both: _aligns(both[0], both[1], max_edits))
         at_least = F.size(F.array_except(pair[0], pair[1]))
         at_most = F.size(F.array_remove(F.zip_with(pair[0], pair[1], lambda word, twin: word.eqNullSafe(twin)), True))
-        return F.when(at_least > max_edits, False).when(at_most <= max_edits, True).otherwise(distance >= 0)
+        return F.when(at_least > max_edits, False).when(at_most <= max_edits, True).otherwise(aligns)
 
     return let(F.array(one, other), is_within)
 

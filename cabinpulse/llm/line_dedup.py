@@ -4,8 +4,8 @@ The search is a segment-partition join (Pass-Join; Li et al., 2011). A line is i
 length and each of ``max_edits + 1`` segments. The edits cannot touch them all, so a line near to it
 holds one of these segments at nearly the same position, and finds it by probing with its substrings.
 
-Index and probes first meet as hashes alone. Only the few lines that share a bucket with another have
-their text fetched. A bucket with many lines, as a template makes, is split by the same rule applied to
+All lines first meet by the hashes of a few pieces, and only those that share one have their text fetched,
+are indexed and probe. A bucket with many lines, as a template makes, is split by the same rule applied to
 what its lines do not share. Within the small buckets that remain, each line looks for one earlier line
 that passes the bit-parallel check; no pairs are written out.
 
@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from cabinpulse.llm.documents import is_blank, keyed, restored, whole_text
 from cabinpulse.llm.edit_distance import bigram_parities, shared_prefix_length, sketches_allow, within_edits
 from cabinpulse.llm.expressions import let, once
+from cabinpulse.llm.segments import piece_starts
 from cabinpulse.llm.word_edits import allowed_edits, near_by_words, sharing_a_run, word_runs, words_of
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.scratch import Stage, staged, staging
 from cabinpulse.sizing import broadcast_if_small, fits_broadcast
 
+# Checking every pair of so few probes costs less than sketching their lines.
+_UNSKETCHED_PROBES = 4
+
 
 def line_dedup_report(
     docs: DataFrame, max_edits: int = 2, min_length: int = 20, bucket_lines: int = 256, words_per_edit: int = 20
@@ -60,24 +64,24 @@ def drop_repeated_lines(
 def _deduplicated(
     rows: DataFrame, max_edits: int, min_length: int, bucket_lines: int, words_per_edit: int
 ) -> DataFrame:
-    with staging(rows.sparkSession) as stage:
+    with staging(rows.sparkSession, dictionaries=False) as stage:
         # The hashes of all lines take much room, and go as soon as the suspects are known.
-        with staging(rows.sparkSession) as stage_briefly:
+        with staging(rows.sparkSession, dictionaries=False) as stage_briefly:
             hashed = stage_briefly(_first_occurrences(rows, max_edits, min_length, words_per_edit))
-            met = _sharing_a_bucket(hashed, max_edits, stage_briefly).unionByName(
-                sharing_a_run(hashed, bucket_lines, stage_briefly), allowMissingColumns=True
+            met = _sharing_a_piece(hashed, stage_briefly).unionByName(
+                sharing_a_run(hashed, words_per_edit, bucket_lines, stage_briefly), allowMissingColumns=True
             )
             originals, suspects = stage(hashed.select("place")), stage(_by_document(met))
-        suspects = stage(_with_lines(suspects, rows))
-        probing = suspects.where("size(shared) > 0").drop("runs", "crowded")
+        suspects = stage(_with_lines(suspects, rows, max_edits, min_length))
+        probing = _sharing_a_bucket(suspects.where("buckets IS NOT NULL"), max_edits, stage)
         entries = _entries(probing, F.col("line"), max_edits).where(F.array_contains("shared", F.col("bucket")))
-        entries = _in_small_buckets(entries.drop("shared"), max_edits, bucket_lines, stage)
+        entries = _in_small_buckets(stage(entries.drop("shared")), max_edits, bucket_lines, stage)
         near = _near_an_earlier_line(entries, max_edits).select("place")
         near = near.union(near_by_words(suspects, words_per_edit, stage))
         marked = originals.select("place.key", F.col("place.line_no").alias("original")).unionByName(
             near.select("place.key", F.col("place.line_no").alias("near")), allowMissingColumns=True
         )
-        numbers = [F.collect_set(name).alias(name) for name in ("original", "near")]
+        numbers = [F.collect_list("original").alias("original"), F.collect_set("near").alias("near")]
         verdicts = staged(marked.groupBy("key").agg(*numbers))
     return rows.join(verdicts, "key", "left").withColumn("outcome", once(let(_lines(), _outcome)))
 
@@ -88,15 +92,18 @@ def _lines() -> Column:
 
 def _outcome(lines: Column) -> Column:
     original, near = (F.coalesce(name, F.array().cast("array<int>")) for name in ("original", "near"))
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(is_blank(line), number)))
-    kept = F.sort_array(F.concat(F.array_except(original, near), blank))
-    n_lines = F.size(lines) - F.size(blank)
-    return F.struct(
-        n_lines.cast("long").alias("n_lines"),
-        (n_lines - F.size(original)).cast("long").alias("n_exact"),
-        F.size(near).cast("long").alias("n_near"),
-        F.array_join(F.transform(kept, lambda number: lines[number]), "\n").alias("text"),
-    )
+
+    def given(blank: Column) -> Column:
+        kept = F.sort_array(F.concat(F.array_except(original, near), blank))
+        n_lines = F.size(lines) - F.size(blank)
+        return F.struct(
+            n_lines.cast("long").alias("n_lines"),
+            (n_lines - F.size(original)).cast("long").alias("n_exact"),
+            F.size(near).cast("long").alias("n_near"),
+            F.concat_ws("\n", F.transform(kept, lambda number: lines[number])).alias("text"),
+        )
+
+    return let(F.array_compact(F.transform(lines, lambda line, number: F.when(is_blank(line), number))), given)
 
 
 def _probes(max_edits: int) -> list[tuple[int, int, int]]:
@@ -126,52 +133,72 @@ def _substrings(text: Column, length: Column, max_edits: int, *within: Column) -
     return found
 
 
+def _pieces(line: Column, length: Column, max_edits: int, min_length: int) -> Column:
+    """The hashes of some pieces of a line, far fewer than it has probes. Near lines share at least one.
+
+    Lengths fall into classes, each cut like its shortest. A line within reach of the class below is cut both ways.
+    """
+    class_width = max(4 * max_edits, 1)
+    beyond_class = (length - min_length) % class_width
+
+    def piece(start: Column, size: Column) -> Column:
+        # Spark walks a text to find a character, but goes straight to a byte.
+        in_bytes = F.substring(line.cast("binary"), start, size)
+        return F.when(length == F.octet_length(line), in_bytes).otherwise(F.substring(line, start, size).cast("binary"))
+
+    def cut_like(shortest: Column) -> Column:
+        size, pieces = (shortest / (max_edits + 1)).cast("int"), []
+        for number in range(max_edits + 1):
+            segment, from_back = divmod(number, 2)
+            begin = length - (segment + 1) * size if from_back else segment * size
+            texts = [piece(begin + (offset + 1), size - segment) for offset in piece_starts(segment)]
+            pieces += [F.xxhash64(shortest, F.lit(number), text) for text in texts]
+        return F.array(*pieces)
+
+    own = length - beyond_class
+    is_on_border = (beyond_class < max_edits) & (own > min_length)
+    return F.concat(cut_like(own), F.when(is_on_border, cut_like(own - class_width)).otherwise(F.array()))
+
+
 def _first_occurrences(rows: DataFrame, max_edits: int, min_length: int, words_per_edit: int) -> DataFrame:
-    """The ``place`` where each distinct line first stands, the ``buckets`` of its probes and its ``runs`` of words.
+    """The ``place`` where each distinct line first stands, its ``n_words`` and its hashed ``pieces`` and ``runs``.
 
-    Lines are told apart by 128 bits of hash, and the copies of a line collapse before the shuffle.
+    The copies of a line collapse before the shuffle, and only what is left after it is cut up.
     """
     line, length = F.col("line"), F.col("length")
     lines = rows.select("key", F.posexplode(_lines()).alias("line_no", "line")).where(~is_blank(line))
-    buckets = [
-        F.when(length - shorter_by >= min_length, bucket)
-        for (shorter_by, _, _), (bucket, _, _) in zip(_probes(max_edits), _substrings(line, length, max_edits))
-    ]
+    # Spark sorts the lines to group them, which is quicker by a number.
+    firsts = lines.groupBy(F.xxhash64(line), line).agg(F.min(F.struct("key", "line_no")).alias("place"))
     # An edit of a character costs at most two edits of words, so the join over words covers long lines alone.
     needs_probes = allowed_edits(F.size("words") - max_edits, words_per_edit) < 2 * max_edits
-    lines = lines.withColumn("length", F.length(line)).withColumn("words", words_of(line))
-    hashed = lines.select(
-        F.xxhash64(line).alias("digest"),
-        F.xxhash64(length, line).alias("second_digest"),
-        F.struct("key", "line_no").alias("place"),
-        F.when(needs_probes, F.array(*buckets)).alias("buckets"),
+    return firsts.withColumns({"length": F.length(line), "words": words_of(line)}).select(
+        "place",
+        F.size("words").alias("n_words"),
+        F.when((length >= min_length) & needs_probes, _pieces(line, length, max_edits, min_length)).alias("pieces"),
         F.when(length >= min_length, word_runs(F.col("words"), words_per_edit)).alias("runs"),
     )
-    firsts = hashed.groupBy("digest", "second_digest").agg(
-        F.min("place").alias("place"), F.first("buckets").alias("buckets"), F.first("runs").alias("runs")
-    )
-    return firsts.select("place", "buckets", "runs")
 
 
-def _sharing_a_bucket(originals: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
-    """Each ``place`` with each ``bucket`` of its line that holds an indexed segment and more than one probe."""
-    probes = originals.select("place", F.posexplode("buckets").alias("probe", "bucket")).where("bucket IS NOT NULL")
-    is_shared = (F.count("*") > 1) & (F.min("probe") <= max_edits)
-    shared = stage(probes.groupBy("bucket").agg(is_shared.alias("shared")).where("shared"))
-    return probes.join(broadcast_if_small(shared), "bucket").select("bucket", "place")
+def _sharing_a_piece(originals: DataFrame, stage: Stage) -> DataFrame:
+    """The ``place`` of each line that ``probes``, once for each of its pieces that occurs again."""
+    pieces = originals.select("place", F.explode("pieces").alias("piece"))
+    shared = stage(pieces.groupBy("piece").count().where("count > 1").select("piece"))
+    return pieces.join(broadcast_if_small(shared), "piece").select("place", F.lit(True).alias("probes"))
 
 
 def _by_document(met: DataFrame) -> DataFrame:
     """Per document, the ``suspects``: its lines that meet another line, each with all that it shares."""
     lines = met.groupBy("place.key", "place.line_no").agg(
-        F.collect_set("bucket").alias("shared"),
-        F.collect_set("run").alias("runs"),
-        F.collect_set("crowded").alias("crowded"),
+        F.bool_or("probes").alias("probes"),
+        F.collect_list("run").alias("runs"),
+        F.collect_list("crowded").alias("crowded"),
     )
-    return lines.groupBy("key").agg(F.collect_list(F.struct("line_no", "shared", "runs", "crowded")).alias("suspects"))
+    return lines.groupBy("key").agg(F.collect_list(F.struct("line_no", "probes", "runs", "crowded")).alias("suspects"))
+
 
+def _with_lines(suspects: DataFrame, rows: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """Each suspect with its ``line`` and, if it probes, the ``buckets`` of its probes."""
 
-def _with_lines(suspects: DataFrame, rows: DataFrame) -> DataFrame:
     def fetch(lines: Column) -> Column:
         return F.transform("suspects", lambda suspect: suspect.withField("line", lines[suspect["line_no"]]))
 
@@ -179,8 +206,28 @@ def _with_lines(suspects: DataFrame, rows: DataFrame) -> DataFrame:
     if fits_broadcast(suspects.select("key")):
         rows = rows.join(F.broadcast(suspects.select("key")), "key", "semi")
     fetched = rows.join(suspects, "key").select("key", F.inline(let(_lines(), fetch)))
-    sketch = F.when(F.size("shared") > 0, bigram_parities(F.col("line"))).alias("sketch")
-    return fetched.select(F.struct("key", "line_no").alias("place"), "line", sketch, "shared", "runs", "crowded")
+    line, length = F.col("line"), F.col("length")
+    probed = [
+        F.when(length - shorter_by >= min_length, bucket)
+        for (shorter_by, _, _), (bucket, _, _) in zip(_probes(max_edits), _substrings(line, length, max_edits))
+    ]
+    place, buckets = F.struct("key", "line_no"), F.when(F.col("probes"), F.array(*probed))
+    fetched = fetched.withColumn("length", F.length(line))
+    return fetched.select(place.alias("place"), "line", buckets.alias("buckets"), "runs", "crowded")
+
+
+def _sharing_a_bucket(lines: DataFrame, max_edits: int, stage: Stage) -> DataFrame:
+    """The lines with ``shared`` buckets, which hold an indexed segment and more than one probe.
+
+    Those that meet many others get a ``sketch``.
+    """
+    probes = lines.select("place", F.posexplode("buckets").alias("probe", "bucket")).where("bucket IS NOT NULL")
+    buckets = probes.groupBy("bucket").agg(F.count("*").alias("n_probes"), F.min("probe").alias("probe"))
+    shared = stage(buckets.where((F.col("n_probes") > 1) & (F.col("probe") <= max_edits)).drop("probe"))
+    met = probes.join(broadcast_if_small(shared), "bucket").groupBy("place")
+    met = met.agg(F.collect_set("bucket").alias("shared"), F.max("n_probes").alias("n_probes"))
+    sketch = F.when(F.col("n_probes") > _UNSKETCHED_PROBES, bigram_parities(F.col("line")))
+    return met.join(lines.hint("merge"), "place").select("place", "line", sketch.alias("sketch"), "shared")
 
 
 def _entries(lines: DataFrame, text: Column, max_edits: int) -> DataFrame:
@@ -241,9 +288,8 @@ def _near_an_earlier_line(entries: DataFrame, max_edits: int) -> DataFrame:
     meets = F.when(F.col("indexed"), F.lit([True, False])).otherwise(F.lit([True]))
     later = entries.select("bucket", "place", "line", "sketch", F.explode(meets).alias("meets_indexed"))
     earlier = entries.select(*[F.col(name).alias(f"other_{name}") for name in entries.columns])
-    may_be_near = (F.col("other_place") < F.col("place")) & sketches_allow(
-        F.col("sketch"), F.col("other_sketch"), max_edits
-    )
+    is_allowed = F.coalesce(sketches_allow(F.col("sketch"), F.col("other_sketch"), max_edits), F.lit(True))
+    may_be_near = (F.col("other_place") < F.col("place")) & is_allowed
     is_near = F.when(may_be_near, within_edits(F.col("line"), F.col("other_line"), max_edits))
     same_bucket = (F.col("bucket") == F.col("other_bucket")) & (F.col("meets_indexed") == F.col("other_indexed"))
     return later.join(earlier, same_bucket & is_near, "semi")

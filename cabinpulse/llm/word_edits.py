@@ -2,7 +2,7 @@
 
 This is a segment-partition join over words. A line that allows k edits has k + 1 segments, half of them
 counted from its front and half from its back, and a line near to it holds one of them at nearly the same
-distance from that end. Lines meet in the buckets of such runs of words, of which they have at most one a word.
+distance from that end. Lines meet in the buckets of a few runs of words from each segment.
 
 The lines of a crowded bucket, as a template makes, meet by the rarest of the words that set them apart
 from one of them. Neither step loses a near pair, and every pair that counts is verified on its words,
@@ -11,25 +11,32 @@ That is costly, so a pair first has to pass on the lines' outlines, which hold o
 """
 
 from functools import reduce
-from operator import or_
+from itertools import accumulate
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabinpulse.llm.documents import WHITE_SPACE
 from cabinpulse.llm.edit_distance import counts_allow, letter_counts, outline, outlines_allow, within_word_edits
-from cabinpulse.llm.expressions import let, once, total
+from cabinpulse.llm.expressions import let, total
+from cabinpulse.llm.segments import piece_starts
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.scratch import Stage
 
 # Spark interprets a loop over an array. The segments that most lines have are written out, and so are compiled.
-_WRITTEN_OUT = 4
+_WRITTEN_OUT = 6
+
+# In a larger bucket, stopping at the first near line saves more than passing over the pairs that met elsewhere.
+_SKIMMED_LINES = 1024
+
+# Aligning the outlines of shorter lines costs less than counting their letters.
+_COUNTED_WORDS = 128
 
 
 def words_of(line: Column) -> Column:
-    # Looking for the rare kinds of white space costs less than running the expression over every line.
-    has_others = reduce(or_, [line.contains(space) for space in WHITE_SPACE if space != " "])
-    spaced = F.when(has_others, F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    # Ruling out the rare kinds of white space costs less than replacing them in every line.
+    has_only_spaces = line.rlike(r"^[\x20-\x{10FFFF}]*\z")
+    spaced = F.when(has_only_spaces, line).otherwise(F.regexp_replace(line, r"[\x09-\x0D]", " "))
     return F.array_remove(F.split(spaced, " "), "")
 
 
@@ -41,45 +48,55 @@ def allowed_edits(n_words: Column, words_per_edit: int) -> Column:
 
 
 def word_runs(words: Column, words_per_edit: int) -> Column:
-    """The distinct hashes of the runs at which a line can hold a segment of itself or of a shorter near line.
+    """The distinct hashes of some runs of a line's words. Near lines share at least one.
 
-    From one of the two ends, some untouched segment i has at most i edits before it, which bounds its shift.
+    The first segments from each end grow by one word each, so that runs at their ``piece_starts`` suffice.
+    Further inward, a run starts at every word to which a segment can be shifted.
     """
     n_words = F.size(words)
     n_edits = allowed_edits(n_words, words_per_edit)
-
-    def run(offset: Column | int, size: int, from_back: bool) -> Column:
-        return F.xxhash64(F.slice(words, (n_words - size - offset if from_back else offset) + 1, size))
-
-    def runs(last_segment: Column, size: int, from_back: bool) -> Column:
-        def shifted(segment: Column) -> Column:
-            furthest = segment * (size + 1)
-            return F.sequence(furthest - F.least(2 * segment, F.lit(size)), furthest)
-
-        def written_out(segment: int) -> Column:
-            shifts = range(min(2 * segment, size) + 1)
-            return F.array(*[run(segment * (size + 1) - shift, size, from_back) for shift in shifts])
-
-        further = F.flatten(F.transform(F.sequence(F.lit(_WRITTEN_OUT), last_segment), shifted))
-        parts = [*map(written_out, range(_WRITTEN_OUT)), F.transform(further, lambda at: run(at, size, from_back))]
-        return F.concat(*[_only_if(last_segment >= segment, part) for segment, part in enumerate(parts)])
+    # Three segments fit the shortest line that allows two edits, and each further one the words that an edit adds.
+    size = (2 * words_per_edit - words_per_edit // 2 - 1) // 3
+    n_written_out = min(_WRITTEN_OUT, words_per_edit - size + 1)
+    *starts, further_start = accumulate((size + segment for segment in range(n_written_out)), initial=0)
+
+    def run(offset: int, size: int, from_back: bool) -> Column:
+        return F.xxhash64(F.slice(words, -(offset + size) if from_back else offset + 1, size))
+
+    def runs(last_segment: Column, from_back: bool) -> list[Column]:
+        parts = [
+            F.array(*[run(start + offset, size, from_back) for offset in piece_starts(segment)])
+            for segment, start in enumerate(starts)
+        ]
+        first = F.lit(further_start - n_written_out)
+        last = further_start + (last_segment - n_written_out) * size + last_segment
+        further = F.sequence(n_words - size - last, n_words - size - first) if from_back else F.sequence(first, last)
+        # Inside a loop, a slice would copy all words of the line for each run.
+        parts.append(F.transform(further, lambda at: F.xxhash64(*[F.get(words, at + step) for step in range(size)])))
+        return [_only_if(last_segment >= segment, part) for segment, part in enumerate(parts)]
 
     # A line that allows only one edit may be too short for two segments of the full size.
     is_short = (n_edits > 0) & (allowed_edits(n_words - 1, words_per_edit) <= 1)
     short = F.array(*[run(0, words_per_edit // 4, from_back) for from_back in (False, True)])
-    front = runs(F.shiftright(n_edits, 1), words_per_edit // 2, from_back=False)
-    back = runs(F.shiftright(n_edits - 1, 1), words_per_edit // 2, from_back=True)
-    return F.array_union(_only_if(is_short, short), _only_if(n_edits > 1, F.concat(front, back)))
+    front = runs(F.shiftright(n_edits, 1), from_back=False)
+    back = runs(F.shiftright(n_edits - 1, 1), from_back=True)
+    return F.array_union(_only_if(is_short, short), _only_if(n_edits > 1, F.concat(*front, *back)))
 
 
 def _only_if(condition: Column, values: Column) -> Column:
     return F.when(condition, values).otherwise(F.array())
 
 
-def sharing_a_run(originals: DataFrame, bucket_lines: int, stage: Stage) -> DataFrame:
-    """Each ``place`` with each run that another line has too: as ``crowded`` if its bucket is, else as ``run``."""
-    entries = originals.select("place", F.explode("runs").alias("run"))
-    shared = stage(entries.groupBy("run").count().where("count > 1"))
+def sharing_a_run(originals: DataFrame, words_per_edit: int, bucket_lines: int, stage: Stage) -> DataFrame:
+    """Each ``place`` with each run that another line has too: as ``crowded`` if its bucket is, else as ``run``.
+
+    A run of only two lines is left out if their ``n_words`` are too far apart for them to be near.
+    """
+    entries = originals.select("place", "n_words", F.explode("runs").alias("run"))
+    fewest, most, count = F.min("n_words"), F.max("n_words"), F.count("*")
+    may_meet = (count > 2) | ((count == 2) & (most - fewest <= allowed_edits(fewest, words_per_edit)))
+    buckets = entries.groupBy("run").agg(count.alias("count"), may_meet.alias("may_meet"))
+    shared = stage(buckets.where("may_meet").select("run", "count"))
     run, crowded = F.col("run"), F.col("count") > bucket_lines
     met = lookup_join(entries, shared, ["run"], "place", "inner")
     return met.select("place", F.when(~crowded, run).alias("run"), F.when(crowded, run).alias("crowded"))
@@ -87,12 +104,12 @@ def sharing_a_run(originals: DataFrame, bucket_lines: int, stage: Stage) -> Data
 
 def near_by_words(suspects: DataFrame, words_per_edit: int, stage: Stage) -> DataFrame:
     """The ``place`` of each suspect that is near an earlier one, given its ``line``, ``runs`` and ``crowded``."""
-    hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
-    lines = suspects.withColumn("crowded", F.size("crowded") > 0)
-    lines = lines.where("crowded OR size(runs) > 0").withColumn("words", once(hashes))
-    n_edits = allowed_edits(F.size("words"), words_per_edit).alias("n_edits")
-    lines = lines.select("place", "crowded", "words", n_edits, outline(F.col("words")).alias("outline"))
-    lines = stage(lines.withColumn("counts", letter_counts(F.col("outline"))))
+    lines = suspects.withColumn("crowded", F.size("crowded") > 0).where("crowded OR size(runs) > 0")
+    lines = lines.select("place", "crowded", "line", outline(words_of(F.col("line"))).alias("outline"))
+    n_words = F.octet_length("outline")
+    n_edits = allowed_edits(n_words, words_per_edit)
+    counts = F.when(n_words >= _COUNTED_WORDS, letter_counts(F.col("outline")))
+    lines = stage(lines.withColumns({"n_words": n_words, "n_edits": n_edits, "counts": counts}))
     by_run = suspects.select("place", F.explode("runs").alias("bucket"))
     by_word = _by_rarest_words(lines.where("crowded"), _templates(suspects, stage), stage)
     members = _in_distinct_buckets(stage(by_run.union(by_word)), stage)
@@ -108,24 +125,41 @@ def near_by_words(suspects: DataFrame, words_per_edit: int, stage: Stage) -> Dat
     later = stage(later.join(settled, "place", "anti"))
     searched = stage(later.groupBy("bucket").agg(F.max("place").alias("latest")))
     earlier = lookup_join(members, searched, ["bucket"], "place", "inner").where("place < latest")
-    earlier = _as_other(earlier).join(others, "other_place").hint("merge")
-    near = later.join(lines, "place").join(earlier, (F.col("bucket") == F.col("other_bucket")) & _is_near(), "semi")
+
+    # Lines that share many buckets are compared only in the least of them.
+    lesser = F.filter("buckets", lambda bucket: bucket < F.col("bucket"))
+    later = _with_lines(later, lines).withColumn("buckets", _only_if(F.col("n_lines") <= _SKIMMED_LINES, lesser))
+    earlier = _as_other(_with_lines(earlier, lines)).hint("merge")
+    is_near = _is_near(~F.arrays_overlap("buckets", "other_buckets"))
+    near = later.join(earlier, (F.col("bucket") == F.col("other_bucket")) & is_near, "semi")
     return settled.union(near.select("place"))
 
 
+def _with_lines(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each member with its line and with all ``buckets`` that it is a member of."""
+    found = members.groupBy("place").agg(F.collect_list(F.struct("bucket", "n_lines")).alias("memberships"))
+    buckets = F.col("memberships.bucket").alias("buckets")
+    return found.join(lines, "place").select(*lines.columns, buckets, F.inline("memberships"))
+
+
+def _hashed_words(line: str) -> Column:
+    return F.transform(words_of(F.col(line)), lambda word: F.xxhash64(word))
+
+
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*[f"other_{name}" for name in rows.columns])
 
 
-def _is_near() -> Column:
+def _is_near(*cheap_tests: Column) -> Column:
     n_edits = F.least("n_edits", "other_n_edits")
-    may_be_near = (
-        (F.abs(F.size("words") - F.size("other_words")) <= n_edits)
-        & (F.col("other_place") < F.col("place"))
-        & counts_allow(F.col("counts"), F.col("other_counts"), n_edits)
-        & outlines_allow(F.col("outline"), F.col("other_outline"), n_edits)
-    )
-    return F.when(may_be_near, within_word_edits(F.col("words"), F.col("other_words"), n_edits))
+    tests = [
+        F.abs(F.col("n_words") - F.col("other_n_words")) <= n_edits,
+        F.col("other_place") < F.col("place"),
+        F.coalesce(counts_allow(F.col("counts"), F.col("other_counts"), n_edits), F.lit(True)),
+        *cheap_tests,
+        outlines_allow(F.col("outline"), F.col("other_outline"), n_edits),
+    ]
+    return F.when(reduce(and_, tests), within_word_edits(_hashed_words("line"), _hashed_words("other_line"), n_edits))
 
 
 def _templates(suspects: DataFrame, stage: Stage) -> DataFrame:
@@ -147,7 +181,7 @@ def _by_rarest_words(lines: DataFrame, templates: DataFrame, stage: Stage) -> Da
     Each repeat of a word counts as a word of its own, or lines with few different words would all look alike.
     A word is still looked up only once a line: its repeats rank where it does, the last one first.
     """
-    lines = lines.select("place", "n_edits", _word_counts(F.col("words")).alias("words"))
+    lines = lines.select("place", "n_edits", _word_counts(_hashed_words("line")).alias("words"))
     pairs = templates.join(lines.hint("merge"), "place").join(_as_other(lines).hint("merge"), "other_place")
     pair = ("place", "other_place", "n_edits")
     pairs = stage(pairs.select(*pair, _own_words(F.col("words"), F.col("other_words")).alias("own")))
@@ -197,6 +231,6 @@ def _in_distinct_buckets(members: DataFrame, stage: Stage) -> DataFrame:
         F.bit_xor(F.xxhash64("place")).alias("digest"),
         F.bit_xor(F.xxhash64(F.lit(1), "place")).alias("second_digest"),
     )
-    alike = buckets.where("n_lines > 1").groupBy("digest", "second_digest", "earliest")
-    distinct = stage(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "earliest"))
+    alike = buckets.where("n_lines > 1").groupBy("digest", "second_digest", "earliest", "n_lines")
+    distinct = stage(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "earliest", "n_lines"))
     return stage(lookup_join(members, distinct, ["bucket"], "place", "inner"))

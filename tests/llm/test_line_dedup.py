@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cabinpulse.llm import line_dedup, queries, word_edits
 from cabinpulse.llm.edit_distance import bigram_parities, shared_prefix_length, sketches_allow, within_edits
 from cabinpulse.llm.line_dedup import drop_repeated_lines, line_dedup_report
+from cabinpulse.llm.segments import piece_starts
 from cabinpulse.operators.joins import lookup_join
 from cabinpulse.sources import files
 from tests.llm import support
@@ -223,6 +224,54 @@ def test_two_lost_spaces_are_near_at_every_length(spark):
     assert {row.n_near for row in line_dedup_report(documents(spark, rows)).collect()} == {1}
 
 
+def test_two_piece_starts_lie_every_shift_apart():
+    for max_shift in range(40):
+        starts = piece_starts(max_shift)
+        assert {abs(one - other) for one in starts for other in starts} == set(range(max_shift + 1))
+
+
+def test_a_line_is_stored_under_few_hashes(spark, monkeypatch):
+    n_hashes = {}
+
+    def sharing_a_run(hashed, *arguments):
+        for row in hashed.collect():
+            n_hashes[row.place.key] = sum(len(value) for value in row if isinstance(value, list))
+        return word_edits.sharing_a_run(hashed, *arguments)
+
+    monkeypatch.setattr(line_dedup, "sharing_a_run", sharing_a_run)
+    line_dedup_report(documents(spark, [(n_words, prose(n_words, n_words)) for n_words in (20, 60, 200)]))
+    assert n_hashes[20] <= 10 and n_hashes[60] <= 14 and n_hashes[200] <= 30
+
+
+@pytest.mark.parametrize("max_edits, min_length", [(1, 1), (2, 20), (5, 9)])
+def test_lines_within_the_edits_share_a_piece(spark, max_edits, min_length):
+    # The lines and the damage to them are made up for the test. No character of a line occurs twice.
+    draw = random.Random(max_edits)
+    lines = ["".join(map(chr, range(first, first + n))) for first in (33, 0x1F600) for n in range(min_length, 70)]
+    pairs = [(line, edited(draw, line, max_edits, "xé")) for line in lines * 60]
+    rows = spark.createDataFrame([pair for pair in pairs if len(pair[1]) >= min_length], "one string, other string")
+    pieces = [line_dedup._pieces(F.col(name), F.length(name), max_edits, min_length) for name in rows.columns]
+    assert all(shared for [shared] in rows.select(F.arrays_overlap(*pieces)).collect())
+
+
+@pytest.mark.parametrize("words_per_edit", [4, 7, 20])
+def test_lines_share_a_run_however_far_their_words_are_shifted(spark, words_per_edit):
+    # The lines and the damage to them are made up for the test. Evenly spaced edits spoil the most segments.
+    draw, pairs = random.Random(words_per_edit), []
+    for n_edits in [*range(1, 21)] * 150:
+        line = [str(at) for at in range(n_edits * words_per_edit - words_per_edit // 2)]
+        gap, n_front = draw.uniform(0.25, 0.7) * words_per_edit, draw.randint(n_edits // 2, n_edits // 2 + 1)
+        front = [int((number + 0.5) * gap) for number in range(n_front)]
+        back = [len(line) - int((number + 0.5) * gap) for number in range(n_edits - n_front)]
+        copy = list(line)
+        for at in sorted(front + back, reverse=True):
+            copy.insert(at, "new")
+        pairs.append((line, copy))
+    rows = spark.createDataFrame(pairs, "one array<string>, other array<string>")
+    runs = [word_edits.word_runs(F.col(name), words_per_edit) for name in rows.columns]
+    assert all(shared for [shared] in rows.select(F.arrays_overlap(*runs)).collect())
+
+
 def test_odd_rows(spark):
     rows = [*odd_documents(), (9006, "y" + "x" * 199_998 + "y"), (9007, "\n\nOne\r\n \nOne\n")]
     found = line_dedup_report(support.with_clashing_columns(documents(spark, rows)))
