stream_live_accuracy: store each batch in few files per day

Symptom: Live accuracy took 2,597 CPU seconds per input GB, over half of the JVM's share for storing its history and opening it again.
Evidence: Every task wrote a file for each day it held, so 553,175 events lay in about 1,200 tiny files. Four scans of 304 tasks each then read them back.
Fix: Range-partition a thinly spread batch by day and request before writing it. Busy days and requests are still shared among tasks, and a batch that fills its files already is not moved.
Effect: at 1 GB of input CPU 1036 -> 605 s, shuffle 0.24 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 93 -> 93 MB; at 6 GB of input CPU 1878 -> 1412 s, shuffle 1.39 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 3.28 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1147 -> 589 s, shuffle 0.24 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 93 -> 93 MB.

@@ -46,6 +46,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / rows_per_task(spark)), worthwhile, 1)
 
 
+def tasks_worth_keeping(rows: DataFrame, n_rows: int) -> int:
+    """As many tasks as a cached table of ``n_rows`` has now, or fewer if they would not have work enough."""
+    return max(min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), rows.rdd.getNumPartitions()), 1)
+
+
 @contextmanager
 def tasks_sized_for(*tables: DataFrame) -> Iterator[None]:
     """Inside the block, cut scans and shuffles into enough tasks to hold the largest table's rows in memory.

@@ -6,10 +6,11 @@ answers are appended to a narrow table that is cut by day. Each batch opens only
 its rows can have partners, and adds the pairs that it completes to the daily counts.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +21,7 @@ from cabinpulse.operators.metrics import classification_report, merge_reports
 from cabinpulse.operators.requests import check_requests
 from cabinpulse.schema import LABEL
 from cabinpulse.scratch import cached
-from cabinpulse.sizing import fits_broadcast
+from cabinpulse.sizing import fits_broadcast, tasks_worth_keeping
 from cabinpulse.sources.segments import SegmentedTable
 from cabinpulse.streaming import batches
 from cabinpulse.workspace import Workspace
@@ -34,6 +35,9 @@ BATCH = "batch_id"
 # An answer counts for a request if it is given within this time after it.
 ANSWER_WINDOW = timedelta(hours=168)
 
+# Writing a Parquet file and opening it again costs more than shuffling this many narrow rows.
+_ROWS_WORTH_A_FILE = 5_000
+
 
 def start_accuracy(
     requests: DataFrame, outcomes: DataFrame, model: Model, workspace: Workspace, every: str | None = None
@@ -86,8 +90,30 @@ def _store(workspace: Workspace, history: SegmentedTable, batch: DataFrame, batc
 def _store_events(history: SegmentedTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Add a batch to the history, and return the stored events of the days within its reach."""
     with cached(batch.withColumn(BATCH, F.lit(batch_id))) as new:
-        history.append(batch_id, new)
-        reach = F.when(F.col("label").isNull(), ANSWER_WINDOW.days).otherwise(-ANSWER_WINDOW.days)
-        spans = new.select("day", F.date_add("day", reach).alias("furthest")).distinct()
-        days = spans.select(F.explode(F.sequence("day", "furthest"))).distinct().collect()
-    return history.read([day for (day,) in days])
+        days = _daily_summary(new)
+        history.append(batch_id, _in_few_files(new, days))
+    return history.read({reached for day in days for reached in day["within_reach"] or ()})
+
+
+def _daily_summary(events: DataFrame) -> list[Row]:
+    """For each day's predictions, and for its answers: ``n_rows``, the ``n_tasks`` that hold them, and their reach."""
+    reach = F.when(F.col("label").isNull(), ANSWER_WINDOW.days).otherwise(-ANSWER_WINDOW.days)
+    return (
+        events.select("day", F.date_add("day", reach).alias("furthest"), F.spark_partition_id().alias("task"))
+        .groupBy("day", "furthest")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("task").alias("n_tasks"))
+        .select("n_rows", "n_tasks", F.sequence("day", "furthest").alias("within_reach"))
+        .collect()
+    )
+
+
+def _in_few_files(events: DataFrame, days: Sequence[Row]) -> DataFrame:
+    """Gather thinly spread events by day, since a task writes a file for every day of which it holds a row.
+
+    Tasks get about equally many rows: a busy day is divided by request, and a request with very many
+    answers by the task that read them. Events that fill their files already stay where they are.
+    """
+    n_rows, n_extra_files = sum(day["n_rows"] for day in days), sum(day["n_tasks"] - 1 for day in days)
+    if n_rows >= n_extra_files * _ROWS_WORTH_A_FILE:
+        return events
+    return events.repartitionByRange(tasks_worth_keeping(events, n_rows), "day", "request_id", F.spark_partition_id())
