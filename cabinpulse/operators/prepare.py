@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from cabinpulse.functions.columns import columns_of_type, named, nan_to_null
+from cabinpulse.functions.columns import columns_of_type, named, nan_to_null, text_columns
 from cabinpulse.functions.labels import answer_label
 from cabinpulse.functions.randomness import fingerprint
 from cabinpulse.operators.quantiles import exact_median
@@ -19,6 +19,10 @@ from cabinpulse.scratch import checkpoint
 _LABELS_TO_NAME = 100
 _PACKED_RATINGS = ("_ratings", "_unfit_ratings")
 
+# Numbered combinations of texts are broadcast. These limits keep them to about 2 MB, whatever the table holds.
+_COMBINATIONS_TO_NUMBER = 2_000
+_MAX_COMBINATION_BYTES = 1_000
+
 
 class UnexpectedLabelError(ValueError):
     """Some answers are neither of the two accepted ones. ``values`` holds the most frequent of them."""
@@ -54,6 +58,28 @@ def with_packed_ratings(surveys: DataFrame) -> DataFrame:
     return surveys.withColumns(dict(zip(_PACKED_RATINGS, map(F.expr, (packed, unfit))))).drop(*ratings)
 
 
+def with_numbered_texts(rows: DataFrame) -> DataFrame:
+    """Replace the text columns by two columns that are equal exactly where all texts are.
+
+    Texts are the widest part of a survey, but few combinations of them are common. One pass over the text
+    columns finds those, and their rows carry only a number. Any other row keeps its texts.
+    """
+    texts = [named(name) for name in text_columns(rows)]
+    if not texts:
+        return rows
+    combination = F.struct(*texts).alias("_texts")
+    common = checkpoint(
+        rows.groupBy(*texts)
+        .agg(F.count("*").alias("_n_rows"))
+        .orderBy(F.desc("_n_rows"))
+        .limit(_COMBINATIONS_TO_NUMBER)
+        .where(F.octet_length(F.concat_ws("", *texts)) <= _MAX_COMBINATION_BYTES)
+        .select(combination, F.monotonically_increasing_id().alias("_texts_no"))
+    )
+    numbered = rows.select("*", combination).drop(*texts).join(F.broadcast(common), "_texts", "left")
+    return numbered.withColumn("_texts", F.when(F.isnull("_texts_no"), F.col("_texts")))
+
+
 def distinct_surveys(surveys: DataFrame) -> DataFrame:
     """The distinct raw rows, without their ratings."""
     return distinct_rows(with_packed_ratings(surveys)).drop(*_PACKED_RATINGS)
@@ -110,8 +136,10 @@ def with_delay_logs(rows: DataFrame, arrival_fill: float | None) -> DataFrame:
 
 def audit(surveys: DataFrame) -> DataFrame:
     """One row on what preparation would remove, fill and label. Refused answers are reported, not raised."""
+    # The answer as written stays beside its label, because two spellings of it make two different rows.
+    labelled = with_label(surveys.withColumn("_answer", F.col(LABEL)))
     profile = checkpoint(
-        with_label(count_survey_copies(surveys))
+        count_survey_copies(with_numbered_texts(labelled))
         .groupBy("arrival_delay", LABEL, F.isnull("departure_delay").alias("no_departure"))
         .agg(F.sum("n_copies").alias("n_in"), F.count("*").alias("n_kept"))
     )
